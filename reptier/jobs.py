@@ -15,6 +15,7 @@ from reptier import config
 from reptier.functions import dates
 from reptier.plans import kpi as kpi_plans
 from reptier.plans import ranking
+from reptier.plans import reports
 from reptier.sources.warehouse import Warehouse
 
 
@@ -79,3 +80,94 @@ def kpi_weekly(spark: SparkSession, root: str) -> DataFrame:
 def rank_coverage_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Per week: KPI rows and calls that are ranked, unranked or without a rank row."""
     return kpi_plans.rank_coverage_weekly(kpi_plans.kpi_daily(_wh(spark, root)))
+
+
+# --- reports ------------------------------------------------------------------------------
+
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kpi_labelled(kpi_plans.kpi_daily(_wh(spark, root)))
+
+
+def kpi_labelled(spark: SparkSession, root: str, salt: str = "") -> DataFrame:
+    """KPI rows prepared for publishing."""
+    return reports.kpi_labelled(kpi_plans.kpi_daily(_wh(spark, root)), salt)
+
+
+def report_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Grand totals of the published report."""
+    return reports.report_totals(_labelled(spark, root))
+
+
+def segment_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per-segment totals and rep counts."""
+    return reports.segment_totals(_labelled(spark, root))
+
+
+def segment_rank_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Segment x calls-rank cells with shares and rates."""
+    return reports.segment_rank_cells(_labelled(spark, root), "calls")
+
+
+def segment_rank_contacted(spark: SparkSession, root: str) -> DataFrame:
+    """Segment x contacts-rank cells with shares and rates."""
+    return reports.segment_rank_cells(_labelled(spark, root), "contacted")
+
+
+def segment_baselines(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline SOV per call and orders per 100 calls per segment."""
+    return reports.segment_baselines(_labelled(spark, root))
+
+
+def rep_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment and rep scorecard, published under pseudonyms."""
+    return reports.rep_scorecard(_labelled(spark, root))
+
+
+def monthly_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rollup by segment, pseudonym and both rank labels."""
+    return reports.monthly_facts(_labelled(spark, root))
+
+
+def monthly_facts_language(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rollup with the language as a dimension."""
+    return reports.monthly_facts(_labelled(spark, root), by_language=True)
+
+
+def monthly_facts_live(spark: SparkSession, root: str,
+                       segments=config.LIVE_SEGMENTS, languages=config.LIVE_LANGUAGES) -> DataFrame:
+    """Monthly rollup by language limited to the live scope."""
+    return reports.monthly_facts(_labelled(spark, root), by_language=True,
+                                 segments=segments, languages=languages)
+
+
+def export_metadata(spark: SparkSession, root: str,
+                    generated_at: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """The metadata record of the monthly export."""
+    labelled = _labelled(spark, root)
+    facts = reports.monthly_facts(labelled, by_language=True)
+    return reports.export_metadata(labelled, facts, generated_at)
+
+
+def pseudonym_map(spark: SparkSession, root: str, salt: str = "", length: int = 6) -> DataFrame:
+    """The pseudonym of every rep."""
+    return reports.pseudonym_map(_wh(spark, root).rep_dim, salt, length)
+
+
+def pseudonym_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Pseudonyms shared by more than one rep."""
+    return reports.pseudonym_collisions(_wh(spark, root).rep_dim)
+
+
+def segment_language_rank_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Segment x language x calls-rank cells."""
+    return reports.segment_language_rank_calls(_labelled(spark, root))
+
+
+def segment_language_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per segment and language pair."""
+    return reports.segment_language_totals(_labelled(spark, root))
+
+
+def live_scope_share(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the labelled KPI table the live scope keeps."""
+    return reports.live_scope_share(_labelled(spark, root))
