@@ -15,7 +15,7 @@ from reptier import config
 from reptier.functions import dates
 from reptier.plans import kpi as kpi_plans
 from reptier.plans import ranking
-from reptier.plans import reports
+from reptier.plans import diagnostics, quality, reports
 from reptier.sources.warehouse import Warehouse
 
 
@@ -171,3 +171,202 @@ def segment_language_totals(spark: SparkSession, root: str) -> DataFrame:
 def live_scope_share(spark: SparkSession, root: str) -> DataFrame:
     """How much of the labelled KPI table the live scope keeps."""
     return reports.live_scope_share(_labelled(spark, root))
+
+
+# --- rank table views ---------------------------------------------------------------------
+
+def peer_group_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Size and total volume of every peer group per Sunday."""
+    return ranking.peer_group_sizes(_wh(spark, root))
+
+
+def rank_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Rank rows per Sunday, rank type and rank."""
+    return ranking.rank_distribution(ranking.rank_history(_wh(spark, root)))
+
+
+def rank_min_volume(spark: SparkSession, root: str, min_contacts: int = 20,
+                    min_calls: int = 100) -> DataFrame:
+    """Ranks with a minimum trailing volume."""
+    return ranking.rank_min_volume(_wh(spark, root), min_contacts, min_calls)
+
+
+def rank_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Calls-weighted quartiles of trailing revenue per call."""
+    return ranking.rank_by_revenue(_wh(spark, root))
+
+
+def rank_listing(spark: SparkSession, root: str,
+                 sunday: dt.date = dt.date(2025, 6, 29)) -> DataFrame:
+    """One Sunday's rank rows in inspection order."""
+    return ranking.rank_listing(_wh(spark, root), sunday)
+
+
+def rank_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between calls ranks from one Sunday to the next."""
+    return ranking.rank_transitions(ranking.rank_history(_wh(spark, root)))
+
+
+def new_hire_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Calls rank distribution of new hires against tenured reps."""
+    return ranking.new_hire_ranks(ranking.rank_history(_wh(spark, root)))
+
+
+def rep_rank_timeline(spark: SparkSession, root: str, employee_id: int = 1001) -> DataFrame:
+    """One rep's weekly ranks and trailing counts."""
+    return ranking.rep_rank_timeline(ranking.rank_history(_wh(spark, root)), employee_id)
+
+
+# --- diagnostics --------------------------------------------------------------------------
+
+def quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One-row data-quality profile of the KPI table."""
+    return diagnostics.quality_profile(kpi_plans.kpi_daily(_wh(spark, root)))
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The two revenue definitions per segment and overall."""
+    return diagnostics.revenue_reconciliation(kpi_plans.kpi_daily(_wh(spark, root)))
+
+
+def segment_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Segment shares, rates and confidence."""
+    return diagnostics.segment_comparison(reports.segment_totals(_labelled(spark, root)))
+
+
+def rank_efficiency(spark: SparkSession, root: str, rank_type: str = "calls") -> DataFrame:
+    """Efficiency per rank pooled over segments."""
+    return diagnostics.rank_efficiency(_labelled(spark, root), rank_type)
+
+
+def monthly_reslice(spark: SparkSession, root: str, month_from: str = "2024-07",
+                    month_to: str = "2025-06", segment: str | None = None) -> DataFrame:
+    """Segment x calls-rank rollup recomputed from monthly facts for a month range."""
+    return diagnostics.monthly_reslice(reports.monthly_facts(_labelled(spark, root)),
+                                       month_from, month_to, segment)
+
+
+def rank_monotonicity(spark: SparkSession, root: str, metric: str = "SOVperCall") -> DataFrame:
+    """Does the metric rise strictly from R1 to R4 per segment?"""
+    return diagnostics.rank_monotonicity(
+        reports.segment_rank_cells(_labelled(spark, root), "calls"), metric)
+
+
+def acquisition_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Do acquisitions and orders per call order the ranks alike?"""
+    return diagnostics.acquisition_agreement(
+        reports.segment_rank_cells(_labelled(spark, root), "calls"))
+
+
+def allocation_gap(spark: SparkSession, root: str, threshold: float = 10.0,
+                   rank_type: str = "calls") -> DataFrame:
+    """SOV share minus call share per segment and rank, flagged."""
+    _, label = reports._rank_columns(rank_type)
+    return diagnostics.allocation_gap(
+        reports.segment_rank_cells(_labelled(spark, root), rank_type), threshold, label)
+
+
+def high_potential_reps(spark: SparkSession, root: str, lift: float = 20.0) -> DataFrame:
+    """Strong reps receiving fewer calls than their segment median."""
+    return diagnostics.high_potential_reps(reports.rep_scorecard(_labelled(spark, root)), lift)
+
+
+def over_exposed_reps(spark: SparkSession, root: str, lift: float = 20.0) -> DataFrame:
+    """Weak reps receiving more calls than their segment median."""
+    return diagnostics.over_exposed_reps(reports.rep_scorecard(_labelled(spark, root)), lift)
+
+
+def best_weakest_reps(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k best and weakest high-confidence reps per segment."""
+    return diagnostics.best_weakest_reps(reports.rep_scorecard(_labelled(spark, root)), k)
+
+
+def rep_leaderboard(spark: SparkSession, root: str, segment: str = "Biblical Related",
+                    min_calls: int = 200, confidence: str = "Medium") -> DataFrame:
+    """Top twenty reps of a segment by orders per 100 calls."""
+    return diagnostics.rep_leaderboard(reports.rep_scorecard(_labelled(spark, root)),
+                                       segment, min_calls, confidence)
+
+
+def allocation_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Exploit / develop / explore buckets with target calls per rep (70/20/10)."""
+    wh = _wh(spark, root)
+    ranks = ranking.rank_history(wh)
+    labelled = reports.kpi_labelled(kpi_plans.kpi_daily(wh, ranks=ranks))
+    return diagnostics.allocation_plan(
+        reports.rep_scorecard(labelled, keep_ids=True), ranks,
+        diagnostics.segment_comparison(reports.segment_totals(labelled)))
+
+
+def concentration_caps(spark: SparkSession, root: str, rank_cap: float = 40.0,
+                       rep_cap: float = 15.0, margin: float = 50.0) -> DataFrame:
+    """Cells and reps over the concentration caps without the efficiency to justify it."""
+    labelled = _labelled(spark, root)
+    return diagnostics.concentration_caps(reports.segment_rank_cells(labelled, "calls"),
+                                          reports.rep_scorecard(labelled), rank_cap, rep_cap,
+                                          margin)
+
+
+def under_tested(spark: SparkSession, root: str, min_rank_share: float = 5.0,
+                 min_contacts: int = 30) -> DataFrame:
+    """Ranks with too small a call share and rank rows with too few contacts."""
+    wh = _wh(spark, root)
+    ranks = ranking.rank_history(wh)
+    labelled = reports.kpi_labelled(kpi_plans.kpi_daily(wh, ranks=ranks))
+    return diagnostics.under_tested(reports.segment_rank_cells(labelled, "calls"), ranks,
+                                    min_rank_share, min_contacts)
+
+
+def shift_value(spark: SparkSession, root: str, from_rank: str = "R1", to_rank: str = "R4",
+                calls: float = 1000) -> DataFrame:
+    """Extra SOV from moving calls between ranks per segment."""
+    return diagnostics.shift_value(reports.segment_rank_cells(_labelled(spark, root), "calls"),
+                                   from_rank, to_rank, calls)
+
+
+def feedback_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly call share against the calls rank held the week before."""
+    wh = _wh(spark, root)
+    ranks = ranking.rank_history(wh)
+    return diagnostics.feedback_audit(kpi_plans.kpi_daily(wh, ranks=ranks), ranks,
+                                      wh.language_dim)
+
+
+def experiment_readout(spark: SparkSession, root: str,
+                       period_from: dt.date = dt.date(2025, 5, 4),
+                       period_to: dt.date = dt.date(2025, 6, 28)) -> DataFrame:
+    """Revenue, orders and calls of test and control reps by segment."""
+    return diagnostics.experiment_readout(kpi_plans.kpi_daily(_wh(spark, root)),
+                                          period_from, period_to)
+
+
+def segment_call_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of rep call volume per segment."""
+    return diagnostics.segment_call_quantiles(reports.rep_scorecard(_labelled(spark, root)))
+
+
+# --- fact quality -------------------------------------------------------------------------
+
+def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Ids loaded more than once per fact table and month."""
+    return quality.duplicate_loads(_wh(spark, root))
+
+
+def late_arrivals(spark: SparkSession, root: str, min_lag_days: int = 2) -> DataFrame:
+    """Rows loaded well after their day, and the Sundays they change."""
+    return quality.late_arrivals(_wh(spark, root), min_lag_days)
+
+
+def roster_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Activity dropped because the rep was off that week's roster."""
+    return quality.roster_gaps(_wh(spark, root))
+
+
+def unmapped_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Categories that fall to the unmapped key, with their activity."""
+    return quality.unmapped_categories(_wh(spark, root))
+
+
+def order_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """New-business orders and revenue reversed per month and category."""
+    return quality.order_reversals(_wh(spark, root))

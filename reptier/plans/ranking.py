@@ -269,3 +269,95 @@ SELECT EmployeeID, Date,
   NumOfReg, RegFromContacted, RegFromCalls, RankRegFromContacted, RankRegFromCalls
 FROM ({RANKED_BY_CATEGORY_SQL}) ranked
 """
+
+
+# --- jobs on the rank rows ----------------------------------------------------------------
+
+def peer_group_sizes(wh: Warehouse, as_of: dt.date = config.AS_OF) -> DataFrame:
+    """Size and total volume of every peer group (raw Category; NULL is its own group)."""
+    ranked = rank_rows_by_category(wh, as_of)
+    return ranked.groupBy(*PEER_GROUP).agg(
+        F.count(F.lit(1)).alias("reps"), F.sum("NumOfCalls").alias("total_calls"),
+        F.sum("NumOfContacted").alias("total_contacted"),
+        F.count_if(F.col("RankRegFromCalls") != -1).alias("calls_ranked"),
+        F.count_if(F.col("RankRegFromContacted") != -1).alias("contacted_ranked"))
+
+
+def rank_distribution(ranks: DataFrame) -> DataFrame:
+    """Rank rows and their volume per Sunday, rank type and rank."""
+    long = ranks.select("Date", F.expr(
+        "stack(2, 'calls', RankRegFromCalls, NumOfCalls, "
+        "'contacted', RankRegFromContacted, NumOfContacted) AS (rank_type, rank, volume)"))
+    return long.groupBy("Date", "rank_type", "rank").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("volume").cast("bigint").alias("volume"))
+
+
+def rank_min_volume(wh: Warehouse, min_contacts: int = 20, min_calls: int = 100,
+                    as_of: dt.date = config.AS_OF, tiers: int = config.TIERS) -> DataFrame:
+    """Ranks in which reps below a minimum trailing volume are unranked and weigh nothing."""
+    keys = rostered_keys(wh, as_of)
+    eligible = (F.col("NumOfContacted") >= min_contacts) & (F.col("NumOfCalls") >= min_calls)
+    weighted = keys.select("*", F.when(eligible, F.col("NumOfContacted")).otherwise(F.lit(0))
+                           .cast("bigint").alias("_wc"),
+                           F.when(eligible, F.col("NumOfCalls")).otherwise(F.lit(0))
+                           .cast("bigint").alias("_wk"))
+    ranked = add_weighted_tiers(weighted, PEER_GROUP, [
+        ("RankRegFromContacted", "_wc", ["RegFromContacted", "NumOfReg", "EmployeeID"]),
+        ("RankRegFromCalls", "_wk", ["RegFromCalls", "NumOfReg", "EmployeeID"]),
+    ], tiers)
+    return ranked.select("EmployeeID", "Date", canonical_key("Category").alias("gk_semester"),
+                         "MainLanguageID", "RankRegFromContacted", "RankRegFromCalls")
+
+
+def rank_by_revenue(wh: Warehouse, as_of: dt.date = config.AS_OF,
+                    tiers: int = config.TIERS) -> DataFrame:
+    """Calls-weighted quartiles of trailing revenue per call (all order types, reversals
+    included) instead of orders per call."""
+    keys = rostered_keys(wh, as_of, with_revenue=True)
+    scored = keys.select("*", F.when(F.col("NumOfCalls") == 0, F.lit(0.0))
+                         .otherwise(F.col("TrailingSOV").cast("double") / F.col("NumOfCalls"))
+                         .alias("SOVPerCall"))
+    ranked = add_weighted_tiers(scored, PEER_GROUP, [
+        ("RankSOVFromCalls", "NumOfCalls", ["SOVPerCall", "TrailingSOV", "EmployeeID"])], tiers)
+    return ranked.select("EmployeeID", "Date", canonical_key("Category").alias("gk_semester"),
+                         "MainLanguageID", "TrailingSOV", "SOVPerCall", "RankSOVFromCalls")
+
+
+def rank_listing(wh: Warehouse, sunday: dt.date = dt.date(2025, 6, 29)) -> DataFrame:
+    """The rank rows of one Sunday in inspection order. Only that Sunday's window is read."""
+    sunday = dates.sunday_on_or_before(sunday)
+    return (rank_history(wh, sundays=(sunday, sunday))
+            .orderBy("gk_semester", "MainLanguageID", "RankRegFromCalls", "EmployeeID"))
+
+
+def rank_transitions(ranks: DataFrame) -> DataFrame:
+    """Moves between calls ranks from one Sunday to the next, per segment key.
+
+    Only keys with exactly one row on both Sundays are paired (duplicated unmapped keys are
+    ambiguous and left out).
+    """
+    key = ["EmployeeID", "gk_semester", "MainLanguageID"]
+    single = (ranks.groupBy(*key, "Date")
+              .agg(F.count(F.lit(1)).alias("_n"), F.first("RankRegFromCalls").alias("_rank"))
+              .where(F.col("_n") == 1).drop("_n"))
+    prev = single.select(*key, F.date_add("Date", 7).alias("Date"), F.col("_rank").alias("from_rank"))
+    return (single.join(prev, [*key, "Date"])
+            .groupBy("Date", "gk_semester", "from_rank", F.col("_rank").alias("to_rank"))
+            .agg(F.count(F.lit(1)).alias("pairs")))
+
+
+def new_hire_ranks(ranks: DataFrame) -> DataFrame:
+    """Calls rank distribution of new hires against tenured reps per Sunday."""
+    return ranks.groupBy("Date", "IsBelow2Months", "RankRegFromCalls").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("NumOfCalls").alias("calls"))
+
+
+def rep_rank_timeline(ranks: DataFrame, employee_id: int = 1001) -> DataFrame:
+    """One rep's weekly ranks with the trailing counts behind them.
+
+    The filter runs after ranking: a rep's rank depends on the whole peer group.
+    """
+    return (ranks.where(F.col("EmployeeID") == employee_id)
+            .select("Date", "gk_semester", "MainLanguageID", "NumOfCalls", "NumOfContacted",
+                    "NumOfReg", "RankRegFromCalls", "RankRegFromContacted")
+            .orderBy("Date", "gk_semester", "MainLanguageID"))
