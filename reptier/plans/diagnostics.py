@@ -403,3 +403,224 @@ def allocation_plan(scorecard: DataFrame, ranks: DataFrame, segments: DataFrame,
         ratio("Calls", "_seg_calls", 100.0).alias("current_share"),
         (bucket_target * rep_part).alias("target_calls"),
         (F.col("_w") / present * 100.0).alias("bucket_share"))
+
+
+# DuckDB statements of the diagnostics at default parameters; tests compare against them.
+def _sql():
+    from reptier.plans import kpi as k
+    from reptier.plans import ranking as rk
+    from reptier.plans import reports as r
+    return k, rk, r
+
+
+_k, _rk, _r = _sql()
+
+QUALITY_PROFILE_SQL = f"""
+WITH kpi AS ({_k.KPI_DAILY_SQL})
+SELECT count(*) AS rows, min(Date) AS date_min, max(Date) AS date_max,
+  count(DISTINCT EmployeeID) AS reps, count(DISTINCT SemesterCategory) AS segments,
+  count(DISTINCT LanguageName) AS languages,
+  count(*) FILTER (WHERE SemesterCategory IS NULL) AS null_segment_rows,
+  count(*) FILTER (WHERE RankRegFromCalls IS NULL) AS calls_rank_null,
+  count(*) FILTER (WHERE RankRegFromCalls = -1) AS calls_rank_unranked,
+  count(*) FILTER (WHERE RankRegFromContacted IS NULL) AS contacts_rank_null,
+  count(*) FILTER (WHERE RankRegFromContacted = -1) AS contacts_rank_unranked,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT Date, SemesterCategory, LanguageName,
+                                     EmployeeID FROM kpi)) AS duplicate_key_rows
+FROM kpi
+"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH kpi AS ({_k.KPI_DAILY_SQL}),
+s AS (
+  SELECT SemesterCategory AS segment, coalesce(sum(ActualStatCRMCourseSOV), 0) AS a,
+    coalesce(sum(StatSOVCRM), 0) AS t FROM kpi GROUP BY SemesterCategory
+  UNION ALL
+  SELECT 'ALL', coalesce(sum(ActualStatCRMCourseSOV), 0), coalesce(sum(StatSOVCRM), 0) FROM kpi)
+SELECT segment, CAST(a AS DECIMAL(28,2)) AS actual_sov, CAST(t AS DECIMAL(28,2)) AS stat_sov,
+  CAST(t - a AS DECIMAL(28,2)) AS gap,
+  CASE WHEN t <> 0 THEN 100.0 * CAST(t - a AS DOUBLE) / CAST(t AS DOUBLE) END AS gap_pct
+FROM s
+"""
+
+SEGMENT_COMPARISON_SQL = f"""
+WITH t AS ({_r.SEGMENT_TOTALS_SQL})
+SELECT SemesterCategory, Calls, Contacted, SOV, Orders,
+  100.0 * Calls / nullif(sum(Calls) OVER (), 0) AS CallShare,
+  100.0 * Contacted / nullif(sum(Contacted) OVER (), 0) AS ContactShare,
+  100.0 * SOV / nullif(sum(SOV) OVER (), 0) AS SOVShare,
+  100.0 * Orders / nullif(sum(Orders) OVER (), 0) AS OrderShare,
+  SOV / nullif(Calls, 0) AS SOVperCall, 100.0 * Orders / nullif(Calls, 0) AS OrdersPerCall,
+  CASE WHEN Calls < 200 OR Contacted < 30 THEN 'Low'
+       WHEN Calls < 1000 OR Contacted < 100 THEN 'Medium' ELSE 'High' END AS Confidence
+FROM t
+"""
+
+RANK_EFFICIENCY_SQL = f"""
+WITH c AS (
+  SELECT RankCalls AS Rank, CAST(sum(Calls) AS BIGINT) AS Calls,
+    CAST(sum(Contacted) AS BIGINT) AS Contacted, CAST(sum(Orders) AS BIGINT) AS Orders,
+    CAST(sum(Acquisitions) AS BIGINT) AS Acquisitions,
+    CAST(coalesce(sum(StatSOVCRM), 0) AS DOUBLE) AS SOV
+  FROM ({_r.KPI_LABELLED_SQL}) l WHERE RankRegFromCalls BETWEEN 1 AND 4 GROUP BY RankCalls)
+SELECT *, SOV / nullif(Calls, 0) AS SOVperCall, 100.0 * Orders / nullif(Calls, 0) AS OrdersPerCall,
+  SOV / nullif(Contacted, 0) AS SOVperContact,
+  100.0 * Orders / nullif(Contacted, 0) AS OrdersPerContact,
+  100.0 * Acquisitions / nullif(Calls, 0) AS AcqPerCall,
+  CAST(Calls AS DOUBLE) / nullif(Contacted, 0) AS CallsPerContact
+FROM c
+"""
+
+MONTHLY_RESLICE_SQL = f"""
+WITH c AS (
+  SELECT SemesterCategory, RankCalls, CAST(sum(Calls) AS BIGINT) AS Calls,
+    CAST(sum(Contacted) AS BIGINT) AS Contacted, CAST(sum(Orders) AS BIGINT) AS Orders,
+    CAST(sum(Acquisitions) AS BIGINT) AS Acquisitions, sum(SOV) AS SOV
+  FROM ({_r.MONTHLY_FACTS_SQL}) m
+  WHERE Month BETWEEN '2024-07' AND '2025-06' AND RankCalls IN ('R1', 'R2', 'R3', 'R4')
+  GROUP BY ALL)
+SELECT *, 100.0 * Calls / nullif(sum(Calls) OVER w, 0) AS CallShare,
+  100.0 * SOV / nullif(sum(SOV) OVER w, 0) AS SOVShare,
+  SOV / nullif(Calls, 0) AS SOVperCall, 100.0 * Orders / nullif(Calls, 0) AS OrdersPerCall
+FROM c WINDOW w AS (PARTITION BY SemesterCategory)
+"""
+
+RANK_MONOTONICITY_SQL = f"""
+WITH cells AS ({_r.SEGMENT_RANK_CALLS_SQL}),
+v AS (SELECT SemesterCategory, RankCalls, CAST(substr(RankCalls, 2) AS INTEGER) AS rk,
+             SOVperCall AS m FROM cells WHERE SOVperCall IS NOT NULL),
+steps AS (SELECT *, lag(m) OVER (PARTITION BY SemesterCategory ORDER BY rk) AS prev FROM v),
+agg AS (
+  SELECT SemesterCategory, bool_and(prev IS NULL OR m > prev) AS monotonic,
+    arg_max(RankCalls, (m, -rk)) AS best_rank,
+    max(m) FILTER (WHERE rk = 4) AS r4, max(m) FILTER (WHERE rk = 1) AS r1
+  FROM steps GROUP BY SemesterCategory)
+SELECT s.SemesterCategory, coalesce(a.monotonic, true) AS monotonic, a.best_rank,
+  a.r4 / nullif(a.r1, 0) AS multiple
+FROM (SELECT DISTINCT SemesterCategory FROM cells) s LEFT JOIN agg a USING (SemesterCategory)
+"""
+
+ACQUISITION_AGREEMENT_SQL = f"""
+WITH cells AS ({_r.SEGMENT_RANK_CALLS_SQL}),
+p AS (SELECT SemesterCategory,
+        dense_rank() OVER (PARTITION BY SemesterCategory ORDER BY OrdersPerCall) AS o,
+        dense_rank() OVER (PARTITION BY SemesterCategory ORDER BY AcqPerCall) AS a
+      FROM cells WHERE OrdersPerCall IS NOT NULL AND AcqPerCall IS NOT NULL),
+g AS (SELECT SemesterCategory, count(*) AS ranks, bool_and(o = a) AS agree FROM p GROUP BY 1)
+SELECT s.SemesterCategory, coalesce(g.ranks, 0) AS ranks, coalesce(g.agree, true) AS agree
+FROM (SELECT DISTINCT SemesterCategory FROM cells) s LEFT JOIN g USING (SemesterCategory)
+"""
+
+ALLOCATION_GAP_SQL = f"""
+SELECT SemesterCategory, RankCalls AS Rank, CallShare, ContactShare, SOVShare,
+  SOVShare - CallShare AS gap, SOVShare - ContactShare AS contact_gap,
+  CASE WHEN SOVShare - CallShare > 10 THEN 'under-allocated'
+       WHEN SOVShare - CallShare < -10 THEN 'over-allocated'
+       WHEN SOVShare - CallShare IS NOT NULL THEN 'balanced' END AS flag
+FROM ({_r.SEGMENT_RANK_CALLS_SQL}) c
+"""
+
+_SCORECARD_MEDIAN_SQL = f"""
+SELECT s.*, CAST(median(Calls) OVER (PARTITION BY SemesterCategory) AS DOUBLE) AS median_calls
+FROM ({_r.REP_SCORECARD_SQL}) s
+"""
+
+HIGH_POTENTIAL_REPS_SQL = f"""
+SELECT SemesterCategory, Rep, Calls, SOVperCall, LiftSOVperCall, median_calls
+FROM ({_SCORECARD_MEDIAN_SQL}) s
+WHERE Confidence = 'High' AND LiftSOVperCall > 20 AND Calls < median_calls
+"""
+
+OVER_EXPOSED_REPS_SQL = f"""
+SELECT SemesterCategory, Rep, Calls, SOVperCall, LiftSOVperCall, median_calls
+FROM ({_SCORECARD_MEDIAN_SQL}) s
+WHERE Confidence = 'High' AND LiftSOVperCall < -20 AND Calls > median_calls
+"""
+
+BEST_WEAKEST_REPS_SQL = f"""
+WITH s AS (SELECT * FROM ({_r.REP_SCORECARD_SQL}) x
+           WHERE Confidence = 'High' AND SOVperCall IS NOT NULL),
+b AS (SELECT SemesterCategory, 'best' AS side, CAST(row_number() OVER (
+        PARTITION BY SemesterCategory ORDER BY SOVperCall DESC, Rep) AS INTEGER) AS position,
+        Rep, SOVperCall, Calls FROM s),
+w AS (SELECT SemesterCategory, 'weakest' AS side, CAST(row_number() OVER (
+        PARTITION BY SemesterCategory ORDER BY SOVperCall ASC, Rep) AS INTEGER) AS position,
+        Rep, SOVperCall, Calls FROM s)
+SELECT * FROM b WHERE position <= 5 UNION ALL SELECT * FROM w WHERE position <= 5
+"""
+
+REP_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY OrdersPerCall DESC, Rep) AS INTEGER) AS position,
+  Rep, Calls, Orders, OrdersPerCall, Confidence
+FROM ({_r.REP_SCORECARD_SQL}) s
+WHERE SemesterCategory = 'Biblical Related' AND Calls >= 200
+  AND Confidence IN ('Medium', 'High') AND OrdersPerCall IS NOT NULL
+ORDER BY OrdersPerCall DESC, Rep LIMIT 20
+"""
+
+SHIFT_VALUE_SQL = f"""
+WITH c AS ({_r.SEGMENT_RANK_CALLS_SQL}),
+r AS (SELECT SemesterCategory, max(SOVperCall) FILTER (WHERE RankCalls = 'R1') AS from_rate,
+        max(SOVperCall) FILTER (WHERE RankCalls = 'R4') AS to_rate FROM c GROUP BY 1)
+SELECT SemesterCategory, from_rate, to_rate, 1000.0 * (to_rate - from_rate) AS value
+FROM r WHERE from_rate IS NOT NULL AND to_rate IS NOT NULL
+"""
+
+CONCENTRATION_CAPS_SQL = f"""
+WITH c AS ({_r.SEGMENT_RANK_CALLS_SQL}),
+o AS (SELECT a.SemesterCategory, a.RankCalls, a.CallShare, a.SOVperCall,
+        (SELECT max(b.SOVperCall) FROM c b WHERE b.SemesterCategory = a.SemesterCategory
+           AND b.RankCalls <> a.RankCalls) AS other_best
+      FROM c a),
+ranks AS (
+  SELECT SemesterCategory, 'rank' AS kind, RankCalls AS subject, CallShare AS share,
+    SOVperCall / nullif(other_best, 0) AS tested
+  FROM o WHERE CallShare > 40 AND NOT coalesce(SOVperCall / nullif(other_best, 0) >= 1.5, false)),
+s AS (SELECT *, 100.0 * Calls / nullif(sum(Calls) OVER (PARTITION BY SemesterCategory), 0) AS share
+      FROM ({_r.REP_SCORECARD_SQL}) x),
+reps AS (
+  SELECT SemesterCategory, 'rep' AS kind, Rep AS subject, share, LiftSOVperCall AS tested
+  FROM s WHERE share > 15 AND NOT coalesce(LiftSOVperCall >= 50 AND Confidence = 'High', false))
+SELECT * FROM ranks UNION ALL SELECT * FROM reps
+"""
+
+UNDER_TESTED_SQL = f"""
+SELECT 'rank' AS kind, SemesterCategory AS segment, CAST(NULL AS DATE) AS Date,
+  RankCalls AS subject, CAST(CallShare AS DOUBLE) AS value
+FROM ({_r.SEGMENT_RANK_CALLS_SQL}) c WHERE CallShare < 5
+UNION ALL
+SELECT 'rep', CAST(gk_semester AS VARCHAR), Date, CAST(EmployeeID AS VARCHAR),
+  CAST(NumOfContacted AS DOUBLE)
+FROM ({_rk.RANK_HISTORY_SQL}) r WHERE NumOfContacted < 30
+"""
+
+FEEDBACK_AUDIT_SQL = f"""
+WITH kpi AS ({_k.KPI_DAILY_SQL}),
+pl AS (SELECT k.RankDate, k.SemesterCategory, k.EmployeeID, l.LanguageID, sum(k.Calls) AS c
+       FROM kpi k JOIN language_dim l ON l.LanguageName = k.LanguageName GROUP BY ALL),
+wk AS (SELECT RankDate, SemesterCategory, EmployeeID, CAST(sum(c) AS BIGINT) AS Calls,
+         arg_min(LanguageID, (-c, LanguageID)) AS lang
+       FROM pl GROUP BY ALL),
+sh AS (SELECT *, sum(Calls) OVER (PARTITION BY RankDate, SemesterCategory) AS seg FROM wk),
+ranks AS (SELECT EmployeeID, gk_semester, MainLanguageID, Date, min(RankRegFromCalls) AS rk
+          FROM ({_rk.RANK_HISTORY_SQL}) r GROUP BY ALL)
+SELECT sh.RankDate, sh.SemesterCategory, sh.EmployeeID, sh.Calls,
+  100.0 * sh.Calls / nullif(sh.seg, 0) AS call_share, ranks.rk AS prior_rank
+FROM sh LEFT JOIN ranks ON ranks.EmployeeID = sh.EmployeeID
+  AND ranks.gk_semester = CAST(CASE sh.SemesterCategory WHEN 'Biblical Related' THEN 330
+      WHEN 'Hebrew Related' THEN 327 WHEN 'Langaroo' THEN 1044
+      WHEN 'Popular Languages' THEN 2083 WHEN 'Coding' THEN 652 ELSE -1 END AS BIGINT)
+  AND ranks.MainLanguageID = sh.lang AND ranks.Date = sh.RankDate - 7
+WHERE sh.Calls > 0
+"""
+
+EXPERIMENT_READOUT_SQL = f"""
+SELECT SemesterCategory, CASE WHEN EmployeeID % 2 = 1 THEN 'test' ELSE 'control' END AS arm,
+  count(DISTINCT EmployeeID) AS reps, CAST(sum(Calls) AS BIGINT) AS Calls,
+  CAST(sum(Orders) AS BIGINT) AS Orders,
+  CAST(coalesce(sum(ActualStatCRMCourseSOV), 0) AS DOUBLE) AS SOV,
+  CAST(coalesce(sum(ActualStatCRMCourseSOV), 0) AS DOUBLE) / nullif(sum(Calls), 0) AS SOVperCall
+FROM ({_k.KPI_DAILY_SQL}) kpi
+WHERE Date BETWEEN DATE '2025-05-04' AND DATE '2025-06-28'
+GROUP BY ALL
+"""

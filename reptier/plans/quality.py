@@ -189,3 +189,98 @@ def order_reversals(wh: Warehouse) -> DataFrame:
         F.coalesce(F.sum(F.when(n > 0, sov)), F.lit(0)).cast("decimal(28,2)").alias("gross_sov"),
         (-F.coalesce(F.sum(F.when(n < 0, sov)), F.lit(0))).cast("decimal(28,2)").alias("reversed_sov"))
     return agg.select("*", ratio("reversed_sov", "gross_sov", 100.0).alias("reversal_pct"))
+
+
+# DuckDB statements of the fact-quality jobs at default parameters; tests compare against them.
+def _fact_union_sql(select: str, where: str = "", tables=FACTS) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS fact_table, {select.format(id=ROW_ID[t], rep=REP_COLUMN[t])} "
+        f"FROM {t} {where}" for t in tables)
+
+
+DUPLICATE_LOADS_SQL = f"""
+WITH ids AS ({_fact_union_sql("{id} AS id, strftime(CAST(Date AS DATE), '%Y-%m') AS month")}),
+per AS (SELECT fact_table, month, id, count(*) AS n FROM ids GROUP BY ALL HAVING count(*) > 1)
+SELECT fact_table, month, count(*) AS ids_repeated, CAST(sum(n - 1) AS BIGINT) AS extra_rows
+FROM per GROUP BY ALL
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH rows AS ({_fact_union_sql("CAST(Date AS DATE) AS day, LoadedAt")}),
+late AS (SELECT * FROM rows WHERE CAST(LoadedAt AS DATE) - day > 2),
+sundays AS (SELECT CAST(s AS DATE) AS S
+            FROM range(TIMESTAMP '2023-12-31', TIMESTAMP '2025-06-30', INTERVAL 7 DAY) t(s))
+SELECT fact_table, day, count(*) AS late_rows, min(LoadedAt) AS first_loaded,
+  max(LoadedAt) AS last_loaded,
+  CAST((SELECT count(*) FROM sundays WHERE S BETWEEN day AND day + 70) AS INTEGER) AS affected_sundays
+FROM late GROUP BY ALL
+"""
+
+ROSTER_GAPS_SQL = """
+WITH rows AS (
+  SELECT EmployeeID, CAST(Date AS DATE) AS day, 1 AS c, 0 AS l, 0 AS o,
+    coalesce(CallCounter, 0) AS calls FROM rep_calls
+  UNION ALL SELECT SalePersonID, CAST(Date AS DATE), 0, 1, 0, 0 FROM rep_leads
+  UNION ALL SELECT EmployeeID, CAST(Date AS DATE), 0, 0, 1, 0 FROM rep_orders),
+w AS (SELECT EmployeeID, CAST(day - CAST(dayofweek(day) AS INTEGER) AS DATE) AS week, c, l, o, calls
+      FROM rows WHERE day >= DATE '2024-01-01' AND day < DATE '2025-07-01'
+        AND EmployeeID IN (SELECT EmployeeID FROM rep_dim))
+SELECT EmployeeID, week, CAST(sum(c) AS BIGINT) AS call_rows, CAST(sum(l) AS BIGINT) AS lead_rows,
+  CAST(sum(o) AS BIGINT) AS order_rows, CAST(sum(calls) AS BIGINT) AS calls
+FROM w
+WHERE NOT EXISTS (SELECT 1 FROM rep_roster r WHERE r.EmployeeID = w.EmployeeID AND r.Date = w.week)
+GROUP BY ALL
+"""
+
+UNMAPPED_CATEGORIES_SQL = """
+WITH u AS (SELECT * FROM semester_dim WHERE Category IS NULL OR Category NOT IN
+           ('Biblical Related', 'Hebrew Related', 'Langaroo', 'Popular Languages', 'Coding'))
+SELECT Category, count(*) AS semesters,
+  CAST(coalesce(sum((SELECT count(*) FROM rep_calls f WHERE f.gk_semester = u.gk_semester)), 0) AS BIGINT) AS call_rows,
+  CAST(coalesce(sum((SELECT count(*) FROM rep_leads f WHERE f.gk_semester = u.gk_semester)), 0) AS BIGINT) AS lead_rows,
+  CAST(coalesce(sum((SELECT count(*) FROM rep_orders f WHERE f.gk_semester = u.gk_semester)), 0) AS BIGINT) AS order_rows
+FROM u GROUP BY Category
+"""
+
+ORDER_REVERSALS_SQL = """
+WITH o AS (
+  SELECT strftime(CAST(f.Date AS DATE), '%Y-%m') AS Month, d.Category, f.OrderCounter AS n,
+    coalesce(f.ActualStatCRMCourseSOV, 0) AS sov
+  FROM rep_orders f JOIN semester_dim d ON d.gk_semester = f.gk_semester
+  JOIN order_type_dim t ON t.SubOrderTypeID = f.SubOrderTypeID
+  WHERE t.OrderTypeName = 'New'),
+a AS (
+  SELECT Month, Category,
+    CAST(coalesce(sum(n) FILTER (WHERE n > 0), 0) AS BIGINT) AS gross_orders,
+    CAST(-coalesce(sum(n) FILTER (WHERE n < 0), 0) AS BIGINT) AS reversed_orders,
+    CAST(coalesce(sum(sov) FILTER (WHERE n > 0), 0) AS DECIMAL(28,2)) AS gross_sov,
+    CAST(-coalesce(sum(sov) FILTER (WHERE n < 0), 0) AS DECIMAL(28,2)) AS reversed_sov
+  FROM o GROUP BY ALL)
+SELECT *, CASE WHEN gross_sov <> 0 THEN 100.0 * CAST(reversed_sov AS DOUBLE) / CAST(gross_sov AS DOUBLE) END AS reversal_pct
+FROM a
+"""
+
+
+def _validation_sql() -> str:
+    parts = []
+    for t in FACTS:
+        rep = REP_COLUMN[t]
+        checks = {
+            "null_semester": "f.gk_semester IS NULL",
+            "unknown_semester": "f.gk_semester IS NOT NULL AND f.gk_semester NOT IN (SELECT gk_semester FROM semester_dim)",
+            "unknown_language": "f.MainLanguageID NOT IN (SELECT LanguageID FROM language_dim)",
+            "unknown_rep": f"f.{rep} NOT IN (SELECT EmployeeID FROM rep_dim)",
+        }
+        if t == "rep_leads":
+            checks["unknown_status"] = "f.LeadStatusID NOT IN (SELECT LeadStatusID FROM lead_status_dim)"
+        if t in TYPE_COLUMN:
+            checks["unknown_type"] = f"f.{TYPE_COLUMN[t]} NOT IN (SELECT SubOrderTypeID FROM order_type_dim)"
+        checks["null_counter"] = " OR ".join(f"f.{c} IS NULL" for c in COUNTERS[t])
+        checks["future_date"] = "CAST(f.Date AS DATE) > DATE '2025-07-01'"
+        for name, cond in checks.items():
+            parts.append(f"SELECT '{t}' AS fact_table, '{name}' AS problem, "
+                         f"count(*) FILTER (WHERE {cond}) AS rows FROM {t} f")
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) v WHERE rows > 0"
+
+
+FACT_VALIDATION_SQL = _validation_sql()

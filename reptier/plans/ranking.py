@@ -361,3 +361,109 @@ def rep_rank_timeline(ranks: DataFrame, employee_id: int = 1001) -> DataFrame:
             .select("Date", "gk_semester", "MainLanguageID", "NumOfCalls", "NumOfContacted",
                     "NumOfReg", "RankRegFromCalls", "RankRegFromContacted")
             .orderBy("Date", "gk_semester", "MainLanguageID"))
+
+
+PEER_GROUP_SIZES_SQL = f"""
+SELECT Date, Category, MainLanguageID, count(*) AS reps,
+  CAST(sum(NumOfCalls) AS BIGINT) AS total_calls,
+  CAST(sum(NumOfContacted) AS BIGINT) AS total_contacted,
+  count(*) FILTER (WHERE RankRegFromCalls <> -1) AS calls_ranked,
+  count(*) FILTER (WHERE RankRegFromContacted <> -1) AS contacted_ranked
+FROM ({RANKED_BY_CATEGORY_SQL}) r GROUP BY ALL
+"""
+
+RANK_DISTRIBUTION_SQL = f"""
+WITH r AS ({RANK_HISTORY_SQL})
+SELECT Date, rank_type, rank, count(*) AS rows, CAST(sum(volume) AS BIGINT) AS volume FROM (
+  SELECT Date, 'calls' AS rank_type, RankRegFromCalls AS rank, NumOfCalls AS volume FROM r
+  UNION ALL
+  SELECT Date, 'contacted', RankRegFromContacted, NumOfContacted FROM r) t
+GROUP BY ALL
+"""
+
+RANK_LISTING_SQL = f"""
+SELECT * FROM ({RANK_HISTORY_SQL}) r WHERE Date = DATE '2025-06-29'
+ORDER BY gk_semester, MainLanguageID, RankRegFromCalls, EmployeeID
+"""
+
+RANK_TRANSITIONS_SQL = f"""
+WITH r AS ({RANK_HISTORY_SQL}),
+single AS (
+  SELECT EmployeeID, gk_semester, MainLanguageID, Date, min(RankRegFromCalls) AS rank
+  FROM r GROUP BY ALL HAVING count(*) = 1)
+SELECT cur.Date, cur.gk_semester, prev.rank AS from_rank, cur.rank AS to_rank, count(*) AS pairs
+FROM single cur JOIN single prev ON prev.EmployeeID = cur.EmployeeID
+  AND prev.gk_semester = cur.gk_semester AND prev.MainLanguageID = cur.MainLanguageID
+  AND prev.Date = cur.Date - 7
+GROUP BY ALL
+"""
+
+NEW_HIRE_RANKS_SQL = f"""
+SELECT Date, IsBelow2Months, RankRegFromCalls, count(*) AS rows,
+  CAST(sum(NumOfCalls) AS BIGINT) AS calls
+FROM ({RANK_HISTORY_SQL}) r GROUP BY ALL
+"""
+
+REP_RANK_TIMELINE_SQL = f"""
+SELECT Date, gk_semester, MainLanguageID, NumOfCalls, NumOfContacted, NumOfReg,
+  RankRegFromCalls, RankRegFromContacted
+FROM ({RANK_HISTORY_SQL}) r WHERE EmployeeID = 1001
+ORDER BY Date, gk_semester, MainLanguageID
+"""
+
+_MAPPED_KEY_SQL = """CAST(CASE Category WHEN 'Biblical Related' THEN 330
+  WHEN 'Hebrew Related' THEN 327 WHEN 'Langaroo' THEN 1044 WHEN 'Popular Languages' THEN 2083
+  WHEN 'Coding' THEN 652 ELSE -1 END AS BIGINT)"""
+
+
+def _position_sql(weight: str, cum: str, tot: str) -> str:
+    return f"""CAST(CASE WHEN {weight} = 0 OR {tot} = 0 THEN -1
+       WHEN ({cum} - {weight} / 2.0) / {tot} <= 0.25 THEN 1
+       WHEN ({cum} - {weight} / 2.0) / {tot} <= 0.50 THEN 2
+       WHEN ({cum} - {weight} / 2.0) / {tot} <= 0.75 THEN 3 ELSE 4 END AS INTEGER)"""
+
+
+RANK_MIN_VOLUME_SQL = f"""
+WITH base AS (
+  SELECT *, CASE WHEN NumOfContacted >= 20 AND NumOfCalls >= 100 THEN NumOfContacted ELSE 0 END AS wc,
+    CASE WHEN NumOfContacted >= 20 AND NumOfCalls >= 100 THEN NumOfCalls ELSE 0 END AS wk
+  FROM ({RANKED_BY_CATEGORY_SQL}) r),
+win AS (
+  SELECT *, sum(wc) OVER (PARTITION BY Date, Category, MainLanguageID) AS tc,
+    sum(wc) OVER (PARTITION BY Date, Category, MainLanguageID
+      ORDER BY RegFromContacted, NumOfReg, EmployeeID ROWS UNBOUNDED PRECEDING) AS cc,
+    sum(wk) OVER (PARTITION BY Date, Category, MainLanguageID) AS tk,
+    sum(wk) OVER (PARTITION BY Date, Category, MainLanguageID
+      ORDER BY RegFromCalls, NumOfReg, EmployeeID ROWS UNBOUNDED PRECEDING) AS ck
+  FROM base)
+SELECT EmployeeID, Date, {_MAPPED_KEY_SQL} AS gk_semester, MainLanguageID,
+  {_position_sql('wc', 'cc', 'tc')} AS RankRegFromContacted,
+  {_position_sql('wk', 'ck', 'tk')} AS RankRegFromCalls
+FROM win
+"""
+
+RANK_BY_REVENUE_SQL = f"""
+WITH sundays AS ({SNAPSHOT_SUNDAYS_SQL}),
+sov AS (
+  SELECT s.S, o.EmployeeID, d.Category, o.MainLanguageID,
+    sum(coalesce(o.ActualStatCRMCourseSOV, 0)) AS v
+  FROM rep_orders o JOIN semester_dim d ON d.gk_semester = o.gk_semester
+  JOIN sundays s ON CAST(o.Date AS DATE) BETWEEN s.S - 70 AND s.S
+  GROUP BY ALL),
+base AS (
+  SELECT r.*, CAST(coalesce(v.v, 0) AS DECIMAL(28,2)) AS TrailingSOV
+  FROM ({RANKED_BY_CATEGORY_SQL}) r
+  LEFT JOIN sov v ON v.S = r.Date AND v.EmployeeID = r.EmployeeID AND v.Category = r.Category
+    AND v.MainLanguageID = r.MainLanguageID),
+scored AS (
+  SELECT *, CASE WHEN NumOfCalls = 0 THEN 0.0
+    ELSE CAST(TrailingSOV AS DOUBLE) / NumOfCalls END AS SOVPerCall FROM base),
+win AS (
+  SELECT *, sum(NumOfCalls) OVER (PARTITION BY Date, Category, MainLanguageID) AS t,
+    sum(NumOfCalls) OVER (PARTITION BY Date, Category, MainLanguageID
+      ORDER BY SOVPerCall, TrailingSOV, EmployeeID ROWS UNBOUNDED PRECEDING) AS c
+  FROM scored)
+SELECT EmployeeID, Date, {_MAPPED_KEY_SQL} AS gk_semester, MainLanguageID, TrailingSOV,
+  SOVPerCall, {_position_sql('NumOfCalls', 'c', 't')} AS RankSOVFromCalls
+FROM win
+"""
