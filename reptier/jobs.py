@@ -15,7 +15,8 @@ from reptier import config
 from reptier.functions import dates
 from reptier.plans import kpi as kpi_plans
 from reptier.plans import ranking
-from reptier.plans import diagnostics, quality, reports
+from reptier.plans import diagnostics, quality, reports, storage
+from reptier.sources import tables
 from reptier.sources.warehouse import Warehouse
 
 
@@ -370,3 +371,63 @@ def unmapped_categories(spark: SparkSession, root: str) -> DataFrame:
 def order_reversals(spark: SparkSession, root: str) -> DataFrame:
     """New-business orders and revenue reversed per month and category."""
     return quality.order_reversals(_wh(spark, root))
+
+
+# --- stored tables and exports ------------------------------------------------------------
+
+def _store(spark: SparkSession, root: str, store: str | None, name: str) -> str:
+    return f"{(store or tables.store_root(spark, root)).rstrip('/')}/{name}"
+
+
+def rank_backfill(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
+                  store: str | None = None) -> DataFrame:
+    """Rebuild and store the whole rank table; returns the stored rows."""
+    return storage.rank_backfill(_wh(spark, root), _store(spark, root, store, "rank_table"), as_of)
+
+
+def rank_weekly_refresh(spark: SparkSession, root: str, from_sunday: dt.date | None = None,
+                        to_sunday: dt.date | None = None, as_of: dt.date = config.AS_OF,
+                        store: str | None = None) -> DataFrame:
+    """Recompute a range of Sundays and replace only those weeks of the stored rank table."""
+    return storage.rank_weekly_refresh(_wh(spark, root), _store(spark, root, store, "rank_table"),
+                                       from_sunday, to_sunday, as_of)
+
+
+def rank_incremental_refresh(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
+                             store: str | None = None) -> DataFrame:
+    """Apply rows loaded since the last run to the stored rank table."""
+    table = _store(spark, root, store, "rank_table_incremental")
+    return storage.rank_incremental_refresh(_wh(spark, root), table, as_of=as_of)
+
+
+def rank_table_merge(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
+                     store: str | None = None) -> DataFrame:
+    """Upsert the recomputed last Sunday into the stored rank table."""
+    return storage.rank_table_merge(_wh(spark, root), _store(spark, root, store, "rank_table"),
+                                    as_of=as_of)
+
+
+def kpi_incremental_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply rows loaded since the last run to the stored daily KPI table."""
+    return storage.kpi_incremental_refresh(_wh(spark, root),
+                                           _store(spark, root, store, "kpi_table_incremental"))
+
+
+def report_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write the all-time report sections as JSON; returns records per section."""
+    return storage.report_export(_labelled(spark, root), _store(spark, root, store, "report"))
+
+
+def compact_export(spark: SparkSession, root: str, store: str | None = None,
+                   generated_at: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """Write the compact monthly facts and metadata as JSON; returns the fact records."""
+    return storage.compact_export(_labelled(spark, root), _store(spark, root, store, "compact"),
+                                  generated_at)
+
+
+def fact_validation(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
+                    store: str | None = None) -> DataFrame:
+    """Count rows per fact and problem and write rows with unknown keys to quarantine."""
+    wh = _wh(spark, root)
+    storage.write_quarantine(quality.quarantine(wh, as_of), _store(spark, root, store, "quarantine"))
+    return quality.fact_validation(wh, as_of)
