@@ -63,11 +63,16 @@ FIXED_DIMENSIONS = ("semester_dim", "lead_status_dim", "order_type_dim", "langua
 
 
 class Warehouse:
-    """The warehouse tables under one root folder (``<root>/<table>.parquet``)."""
+    """The warehouse tables under one root folder (``<root>/<table>.parquet``).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``loaded_until`` reads the facts as they stood at a past load time (rows with
+    ``LoadedAt`` after it are not visible yet), which replays how the warehouse filled up.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, loaded_until: dt.datetime | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.loaded_until = loaded_until
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -76,6 +81,8 @@ class Warehouse:
         df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         if name in FIXED_DIMENSIONS:
             df = F.broadcast(df)
+        if name in FACTS and self.loaded_until is not None:
+            df = df.where(F.col("LoadedAt") <= F.lit(self.loaded_until).cast(TS))
         return df
 
     def __getattr__(self, name: str) -> DataFrame:
