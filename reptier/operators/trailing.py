@@ -28,6 +28,42 @@ def window_days_span(first_sunday: dt.date, last_sunday: dt.date,
     return first_sunday - dt.timedelta(days=window_days), last_sunday
 
 
+BUCKET_COLUMNS = ["_wk", "_sun"]
+
+
+def week_buckets(df: DataFrame, keys: Sequence[str], measures: dict[str, Column],
+                 day: str) -> DataFrame:
+    """Sum ``measures`` per key, week (Sunday start, ``_wk``) and is-Sunday flag (``_sun``).
+
+    Buckets from separate batches of rows can be summed again with the same keys, which is
+    how a stream keeps partial sums.
+    """
+    d = F.col(day)
+    return df.groupBy(*keys, week_start(d).alias("_wk"), is_sunday(d).alias("_sun")).agg(
+        *[F.sum(expr).alias(name) for name, expr in measures.items()])
+
+
+def fan_out(buckets: DataFrame, keys: Sequence[str], names: Sequence[str],
+            first_sunday: dt.date, last_sunday: dt.date, window_days: int = 70,
+            out_col: str = "Date") -> DataFrame:
+    """Send each week bucket to the snapshot Sundays whose window holds it and sum there.
+
+    A bucket of non-Sunday days of the week starting W feeds W + 7 .. W + window_days; the
+    Sunday W itself also feeds W. ``window_days`` must be whole weeks.
+    """
+    if window_days % 7:
+        raise ValueError("week buckets need a window of whole weeks")
+    first = F.when(F.col("_sun"), F.col("_wk")).otherwise(F.date_add("_wk", 7))
+    last = F.date_add("_wk", window_days)
+    lo = F.greatest(first, F.lit(first_sunday))
+    hi = F.least(last, F.lit(last_sunday))
+    fanned = (buckets
+              .withColumn("_lo", lo).withColumn("_hi", hi)
+              .where(F.col("_lo") <= F.col("_hi"))
+              .select(F.explode(F.sequence("_lo", "_hi", _week())).alias(out_col), *keys, *names))
+    return fanned.groupBy(out_col, *keys).agg(*[F.sum(n).alias(n) for n in names])
+
+
 def trailing_sums(df: DataFrame, keys: Sequence[str], measures: dict[str, Column],
                   day: str, first_sunday: dt.date, last_sunday: dt.date,
                   window_days: int = 70, out_col: str = "Date") -> DataFrame:
@@ -37,24 +73,20 @@ def trailing_sums(df: DataFrame, keys: Sequence[str], measures: dict[str, Column
     column per measure. ``measures`` maps an output name to a per-row expression; rows are
     assumed to be filtered to the days that can matter (see :func:`window_days_span`).
     """
-    d = F.col(day)
     if window_days % 7 == 0:
-        # Bucket by week and "is Sunday": F1(d + w) == F1(d) + w when w is whole weeks.
-        bucket_cols = [week_start(d).alias("_wk"), is_sunday(d).alias("_sun")]
-        first = F.when(F.col("_sun"), F.col("_wk")).otherwise(F.date_add("_wk", 7))
-        last = F.date_add("_wk", window_days)
-    else:
-        bucket_cols = [d.alias("_day")]
-        first = F.when(is_sunday("_day"), F.col("_day")).otherwise(
-            F.date_add(week_start("_day"), 7))
-        last = week_start(F.date_add("_day", window_days))
+        buckets = week_buckets(df, keys, measures, day)
+        return fan_out(buckets, keys, list(measures), first_sunday, last_sunday, window_days,
+                       out_col)
+    # Windows of odd length: bucket by day; the last Sunday is F1(d + window_days).
+    d = F.col(day)
     names = list(measures)
-    partial = df.groupBy(*keys, *bucket_cols).agg(
+    partial = df.groupBy(*keys, d.alias("_day")).agg(
         *[F.sum(expr).alias(name) for name, expr in measures.items()])
-    lo = F.greatest(first, F.lit(first_sunday))
-    hi = F.least(last, F.lit(last_sunday))
+    first = F.when(is_sunday("_day"), F.col("_day")).otherwise(F.date_add(week_start("_day"), 7))
+    last = week_start(F.date_add("_day", window_days))
     fanned = (partial
-              .withColumn("_lo", lo).withColumn("_hi", hi)
+              .withColumn("_lo", F.greatest(first, F.lit(first_sunday)))
+              .withColumn("_hi", F.least(last, F.lit(last_sunday)))
               .where(F.col("_lo") <= F.col("_hi"))
               .select(F.explode(F.sequence("_lo", "_hi", _week())).alias(out_col), *keys, *names))
     return fanned.groupBy(out_col, *keys).agg(*[F.sum(n).alias(n) for n in names])

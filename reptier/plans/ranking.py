@@ -22,7 +22,8 @@ from reptier import config
 from reptier.functions import dates
 from reptier.functions.segments import canonical_key
 from reptier.operators.tiers import add_weighted_tiers
-from reptier.operators.trailing import trailing_sums, window_days_span
+from reptier.operators.trailing import (BUCKET_COLUMNS, fan_out, trailing_sums, week_buckets,
+                                        window_days_span)
 from reptier.sources.warehouse import Warehouse, day_of, days_between
 
 RANK_COLUMNS = [
@@ -62,6 +63,47 @@ def _rank_activity(wh: Warehouse, start: dt.date | None, end: dt.date | None,
     return reduce(DataFrame.unionByName, parts)
 
 
+def counted_rows(wh: Warehouse, start: dt.date | None, end: dt.date | None,
+                 with_revenue: bool = False) -> DataFrame:
+    """Rows the rank job counts, keyed by raw Category: (EmployeeID, MainLanguageID, day,
+    Category, c, r, k[, sov]). Facts need a semester present in semester_dim."""
+    return (_rank_activity(wh, start, end, with_revenue)
+            .join(wh.semester_dim, "gk_semester")
+            .drop("gk_semester"))
+
+
+def _measures(with_revenue: bool) -> dict[str, Column]:
+    measures = {"NumOfContacted": F.col("c").cast("bigint"),
+                "NumOfReg": F.col("r").cast("bigint"),
+                "NumOfCalls": F.col("k").cast("bigint")}
+    if with_revenue:
+        measures["TrailingSOV"] = F.col("sov").cast("decimal(28,2)")
+    return measures
+
+
+def rank_buckets(rows: DataFrame, with_revenue: bool = False) -> DataFrame:
+    """Weekly partial counts of counted rows (see ``operators.trailing.week_buckets``)."""
+    return week_buckets(rows, KEY, _measures(with_revenue), "day")
+
+
+def counts_from_buckets(buckets: DataFrame, first: dt.date, last: dt.date,
+                        window_days: int = config.WINDOW_DAYS) -> DataFrame:
+    """Trailing counts per Sunday from weekly partial counts (NULL categories zeroed)."""
+    names = [c for c in ["NumOfContacted", "NumOfReg", "NumOfCalls", "TrailingSOV"]
+             if c in buckets.columns]
+    regrouped = buckets.groupBy(*KEY, *BUCKET_COLUMNS).agg(*[F.sum(n).alias(n) for n in names])
+    return _zero_null_category(fan_out(regrouped, KEY, names, first, last, window_days))
+
+
+def _zero_null_category(counts: DataFrame) -> DataFrame:
+    null_cat = F.col("Category").isNull()
+    names = [c for c in counts.columns if c not in ("Date", *KEY)]
+    return counts.select(
+        "Date", "EmployeeID", "Category", "MainLanguageID",
+        *[F.when(null_cat, F.lit(0).cast(counts.schema[m].dataType)).otherwise(F.col(m)).alias(m)
+          for m in names])
+
+
 def trailing_counts(wh: Warehouse, as_of: dt.date = config.AS_OF,
                     backfill_from: dt.date = config.BACKFILL_FROM,
                     window_days: int = config.WINDOW_DAYS, with_revenue: bool = False,
@@ -74,20 +116,9 @@ def trailing_counts(wh: Warehouse, as_of: dt.date = config.AS_OF,
     """
     first, last = sundays or dates.snapshot_range(as_of, backfill_from)
     lo, hi = window_days_span(first, last, window_days)
-    rows = (_rank_activity(wh, lo, hi, with_revenue)
-            .join(wh.semester_dim, "gk_semester")
-            .drop("gk_semester"))
-    measures = {"NumOfContacted": F.col("c").cast("bigint"),
-                "NumOfReg": F.col("r").cast("bigint"),
-                "NumOfCalls": F.col("k").cast("bigint")}
-    if with_revenue:
-        measures["TrailingSOV"] = F.col("sov").cast("decimal(28,2)")
-    counts = trailing_sums(rows, KEY, measures, "day", first, last, window_days)
-    null_cat = F.col("Category").isNull()
-    return counts.select(
-        "Date", "EmployeeID", "Category", "MainLanguageID",
-        *[F.when(null_cat, F.lit(0).cast(counts.schema[m].dataType)).otherwise(F.col(m)).alias(m)
-          for m in measures])
+    rows = counted_rows(wh, lo, hi, with_revenue)
+    counts = trailing_sums(rows, KEY, _measures(with_revenue), "day", first, last, window_days)
+    return _zero_null_category(counts)
 
 
 def rep_tenure(wh: Warehouse, as_of: dt.date = config.AS_OF,
@@ -124,6 +155,11 @@ def rostered_keys(wh: Warehouse, as_of: dt.date = config.AS_OF,
     """Trailing counts of reps known to rep_dim and rostered on the Sunday, with tenure and
     the two ratios, keyed by raw Category (the peer-group rows, before ranking)."""
     counts = trailing_counts(wh, as_of, backfill_from, window_days, with_revenue, sundays)
+    return rostered_from_counts(wh, counts)
+
+
+def rostered_from_counts(wh: Warehouse, counts: DataFrame) -> DataFrame:
+    """Keep counts of reps in rep_dim and on the Sunday's roster; add tenure and ratios."""
     roster = wh.rep_roster.select("EmployeeID", "Date")
     reps = wh.rep_dim.select("EmployeeID", "StartWorkingDate")
     return (counts
@@ -144,6 +180,11 @@ def rank_rows_by_category(wh: Warehouse, as_of: dt.date = config.AS_OF,
                           sundays: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Ranked rows keyed by raw Category (before the canonical key is applied)."""
     keys = rostered_keys(wh, as_of, backfill_from, window_days, sundays=sundays)
+    return rank_keys(keys, tiers)
+
+
+def rank_keys(keys: DataFrame, tiers: int = config.TIERS) -> DataFrame:
+    """Both weighted tiers of rostered keys within their peer groups."""
     return add_weighted_tiers(keys, PEER_GROUP, [
         ("RankRegFromContacted", "NumOfContacted", ["RegFromContacted", "NumOfReg", "EmployeeID"]),
         ("RankRegFromCalls", "NumOfCalls", ["RegFromCalls", "NumOfReg", "EmployeeID"]),
@@ -161,6 +202,11 @@ def rank_history(wh: Warehouse, as_of: dt.date = config.AS_OF,
     so two unmapped categories of one rep and language give two rows with key -1.
     """
     ranked = rank_rows_by_category(wh, as_of, backfill_from, window_days, tiers, sundays)
+    return to_rank_table(ranked, segment_keys)
+
+
+def to_rank_table(ranked: DataFrame, segment_keys: dict[str, int] | None = None) -> DataFrame:
+    """Map the category to its canonical key and keep the rank table columns."""
     return ranked.withColumn("gk_semester", canonical_key("Category", segment_keys)) \
         .select(*RANK_COLUMNS)
 
