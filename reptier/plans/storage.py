@@ -205,7 +205,8 @@ def write_kpi_export(kpi: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write an export of the KPI table (parquet or csv with a header)."""
     writer = kpi.select(*tables.KPI_SCHEMA.names).write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", "true").csv(path)
+        writer.options(header="true", ignoreLeadingWhiteSpace="false",
+                       ignoreTrailingWhiteSpace="false").csv(path)
     else:
         writer.format(fmt).save(path)
 
@@ -220,7 +221,8 @@ def read_kpi_export(spark, path: str, fmt: str = "parquet") -> DataFrame:
         raise FileNotFoundError(f"KPI export not found: {path}")
     reader = spark.read.schema(tables.KPI_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", "true").option("mode", "FAILFAST").csv(path)
+        return reader.options(header="true", mode="FAILFAST", ignoreLeadingWhiteSpace="false",
+                              ignoreTrailingWhiteSpace="false").csv(path)
     return reader.format(fmt).load(path).select(*tables.KPI_SCHEMA.names)
 
 
