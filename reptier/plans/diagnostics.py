@@ -22,9 +22,10 @@ from reptier.plans import reports
 
 
 def quality_profile(kpi: DataFrame) -> DataFrame:
-    """One-row data-quality profile of the KPI table."""
+    """One-row data-quality profile of the KPI table, in a single aggregate."""
     cr, tr = F.col("RankRegFromCalls"), F.col("RankRegFromContacted")
-    profile = kpi.agg(
+    key = F.struct("Date", "SemesterCategory", "LanguageName", "EmployeeID")
+    return kpi.agg(
         F.count(F.lit(1)).alias("rows"), F.min("Date").alias("date_min"),
         F.max("Date").alias("date_max"), F.count_distinct("EmployeeID").alias("reps"),
         F.count_distinct("SemesterCategory").alias("segments"),
@@ -33,11 +34,10 @@ def quality_profile(kpi: DataFrame) -> DataFrame:
         F.count_if(cr.isNull()).alias("calls_rank_null"),
         F.count_if(cr == -1).alias("calls_rank_unranked"),
         F.count_if(tr.isNull()).alias("contacts_rank_null"),
-        F.count_if(tr == -1).alias("contacts_rank_unranked"))
-    dupes = (kpi.groupBy("Date", "SemesterCategory", "LanguageName", "EmployeeID").count()
-             .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint")
-                  .alias("duplicate_key_rows")))
-    return profile.crossJoin(dupes)
+        F.count_if(tr == -1).alias("contacts_rank_unranked"),
+        # A struct with NULL fields is itself not NULL, so every key is counted.
+        F.count_distinct(key).alias("_keys")) \
+        .withColumn("duplicate_key_rows", F.col("rows") - F.col("_keys")).drop("_keys")
 
 
 def revenue_reconciliation(kpi: DataFrame) -> DataFrame:
@@ -63,23 +63,24 @@ def revenue_reconciliation(kpi: DataFrame) -> DataFrame:
 def segment_comparison(totals: DataFrame) -> DataFrame:
     """Each segment's share of all calls, contacts, SOV and orders, rates and confidence.
 
-    ``totals`` is the segment_totals report (one row per segment); the grand totals are a
-    one-row aggregate joined back by broadcast.
+    ``totals`` is the segment_totals report: one row per distinct category, so the
+    all-segment totals are a window over a few rows.
     """
-    grand = totals.agg(*[F.sum(c).alias(f"_all_{c}") for c in
-                         ["Calls", "Contacted", "SOV", "Orders"]])
-    joined = totals.crossJoin(F.broadcast(grand))
-    return joined.select(
+    return totals.select(
         "SemesterCategory", "Calls", "Contacted", "SOV", "Orders",
-        ratio("Calls", "_all_Calls", 100.0).alias("CallShare"),
-        ratio("Contacted", "_all_Contacted", 100.0).alias("ContactShare"),
-        ratio("SOV", "_all_SOV", 100.0).alias("SOVShare"),
-        ratio("Orders", "_all_Orders", 100.0).alias("OrderShare"),
+        share_of_all("Calls").alias("CallShare"), share_of_all("Contacted").alias("ContactShare"),
+        share_of_all("SOV").alias("SOVShare"), share_of_all("Orders").alias("OrderShare"),
         ratio("SOV", "Calls").alias("SOVperCall"),
         ratio("Orders", "Calls", 100.0).alias("OrdersPerCall"),
         confidence("Calls", "Contacted").alias("Confidence"))
 
 
+def share_of_all(value: str) -> Column:
+    """100 * value / total over all rows; only for inputs bounded by a dimension."""
+    total = F.sum(F.col(value).cast("double")).over(Window.partitionBy(F.lit(0)))
+    return F.when(total != 0, F.lit(100.0) * F.col(value).cast("double") / total)
+
+
 def rank_efficiency(labelled: DataFrame, rank_type: str = "calls") -> DataFrame:
     """Efficiency of each rank pooled over all segments, with calls per contact."""
     raw, label = reports._rank_columns(rank_type)

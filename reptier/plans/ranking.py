@@ -124,8 +124,9 @@ def trailing_counts(wh: Warehouse, as_of: dt.date = config.AS_OF,
 def rep_tenure(wh: Warehouse, as_of: dt.date = config.AS_OF,
                backfill_from: dt.date = config.BACKFILL_FROM) -> DataFrame:
     """Tenure of every rep on every snapshot Sunday (months, weeks, new-hire flag)."""
-    cal = F.broadcast(dates.snapshot_calendar(wh.spark, as_of, backfill_from).select("Date"))
-    return (wh.rep_dim.select("EmployeeID", "StartWorkingDate").crossJoin(cal)
+    first, last = dates.snapshot_range(as_of, backfill_from)
+    sundays = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS")))
+    return (wh.rep_dim.select("EmployeeID", "StartWorkingDate", sundays.alias("Date"))
             .select("EmployeeID", "Date", *_tenure_columns()))
 
 

@@ -184,18 +184,24 @@ def monthly_facts(labelled: DataFrame, by_language: bool = False,
 
 def export_metadata(labelled: DataFrame, facts: DataFrame,
                     generated_at: dt.datetime) -> DataFrame:
-    """The metadata record of the monthly export (one row).
+    """The metadata record of the monthly export (one row, one aggregate).
 
     ``facts`` is the monthly-by-language rollup being exported; the sorted lists are its
     distinct months, segments and languages (bounded by the calendar and the dimensions).
+    The date range comes from the labelled rows with a language.
     """
-    span = (labelled.where(F.col("LanguageName").isNotNull())
-            .agg(iso_day(F.min("Date")).alias("DateMin"), iso_day(F.max("Date")).alias("DateMax")))
-    lists = facts.agg(F.sort_array(F.collect_set("Month")).alias("Months"),
-                      F.sort_array(F.collect_set("SemesterCategory")).alias("Schools"),
-                      F.sort_array(F.collect_set("LanguageName")).alias("Languages"),
-                      F.count(F.lit(1)).alias("TotalRows"))
-    return (span.crossJoin(lists)
+    days = (labelled.where(F.col("LanguageName").isNotNull())
+            .select(F.col("Date"), *[F.lit(None).cast("string").alias(c) for c in
+                                     ("Month", "SemesterCategory", "LanguageName")],
+                    F.lit(0).alias("_fact")))
+    lists = facts.select(F.lit(None).cast("date").alias("Date"), "Month", "SemesterCategory",
+                         "LanguageName", F.lit(1).alias("_fact"))
+    return (days.unionByName(lists)
+            .agg(iso_day(F.min("Date")).alias("DateMin"), iso_day(F.max("Date")).alias("DateMax"),
+                 F.sort_array(F.collect_set("Month")).alias("Months"),
+                 F.sort_array(F.collect_set("SemesterCategory")).alias("Schools"),
+                 F.sort_array(F.collect_set("LanguageName")).alias("Languages"),
+                 F.sum("_fact").cast("bigint").alias("TotalRows"))
             .select("DateMin", "DateMax", "Months", "Schools", "Languages",
                     F.lit(generated_at).cast("timestamp").alias("GeneratedAt"), "TotalRows"))
 
