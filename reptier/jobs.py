@@ -42,9 +42,10 @@ def rep_tenure(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF) ->
     return ranking.rep_tenure(_wh(spark, root), as_of=as_of)
 
 
-def rank_history(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF) -> DataFrame:
+def rank_history(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
+                 split_groups: bool = config.SPLIT_PEER_GROUPS) -> DataFrame:
     """Weekly volume-weighted conversion quartiles of every rostered rep."""
-    return ranking.rank_history(_wh(spark, root), as_of=as_of)
+    return ranking.rank_history(_wh(spark, root), as_of=as_of, split_groups=split_groups)
 
 
 # --- KPI table ----------------------------------------------------------------------------

@@ -49,3 +49,47 @@ def add_weighted_tiers(df: DataFrame, group: Sequence[str],
         total = F.sum(w).over(by_group)
         df = df.withColumn(out_col, tier_from_position(w, running, total, tiers))
     return df
+
+
+def add_weighted_tiers_split(df: DataFrame, group: Sequence[str],
+                             specs: Sequence[tuple[str, str, Sequence[str]]],
+                             tiers: int = 4, chunks: int | None = None) -> DataFrame:
+    """:func:`add_weighted_tiers` for peer groups too large for one task.
+
+    Rows are range-partitioned by (group, score order), so a large group is cut into
+    consecutive chunks held by different tasks. Running sums are taken inside each chunk;
+    the chunk totals (a few rows per group) give each chunk the weight of the chunks before
+    it, and that offset is joined back. No group is ever gathered in one task, whatever its
+    size. ``order_by`` entries must be column names here.
+
+    Range boundaries come from a sample, so two evaluations of the same range shuffle can cut
+    differently; the chunked rows are therefore written once to the shared checkpoint folder
+    (an eager step) and both the running sums and the chunk totals read that copy.
+    """
+    from reptier.sources.tables import materialise
+    spark = df.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unbounded, current = Window.unboundedPreceding, Window.currentRow
+    for out_col, weight_col, order_by in specs:
+        order = list(order_by)
+        ranged = materialise(
+            df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (*group, *order)])
+            .withColumn("_chunk", F.spark_partition_id()))
+        local = ranged.withColumn("_local", F.sum(weight_col).over(
+            Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(unbounded, current)))
+        sizes = ranged.groupBy(*group, "_chunk").agg(F.sum(weight_col).alias("_w"))
+        by_group = Window.partitionBy(*group)
+        offsets = sizes.select(
+            *[F.col(c).alias(f"_g_{c}") for c in group], F.col("_chunk").alias("_g_chunk"),
+            F.coalesce(F.sum("_w").over(by_group.orderBy("_chunk").rowsBetween(unbounded, -1)),
+                       F.lit(0)).alias("_offset"),
+            F.sum("_w").over(by_group).alias("_total"))
+        cond = [local[c].eqNullSafe(offsets[f"_g_{c}"]) for c in group] + \
+            [local["_chunk"] == offsets["_g_chunk"]]
+        df = (local.join(offsets, cond)
+              .withColumn(out_col, tier_from_position(F.col(weight_col),
+                                                      F.col("_offset") + F.col("_local"),
+                                                      F.col("_total"), tiers))
+              .drop("_chunk", "_local", "_offset", "_total", "_g_chunk",
+                    *[f"_g_{c}" for c in group]))
+    return df

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from reptier import config
 from reptier.functions import dates
 from reptier.functions.segments import canonical_key
-from reptier.operators.tiers import add_weighted_tiers
+from reptier.operators.tiers import add_weighted_tiers, add_weighted_tiers_split
 from reptier.operators.trailing import (BUCKET_COLUMNS, fan_out, trailing_sums, week_buckets,
                                         window_days_span)
 from reptier.sources.warehouse import Warehouse, day_of, days_between
@@ -178,15 +178,23 @@ PEER_GROUP = ["Date", "Category", "MainLanguageID"]
 def rank_rows_by_category(wh: Warehouse, as_of: dt.date = config.AS_OF,
                           backfill_from: dt.date = config.BACKFILL_FROM,
                           window_days: int = config.WINDOW_DAYS, tiers: int = config.TIERS,
-                          sundays: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                          sundays: tuple[dt.date, dt.date] | None = None,
+                          split_groups: bool = config.SPLIT_PEER_GROUPS) -> DataFrame:
     """Ranked rows keyed by raw Category (before the canonical key is applied)."""
     keys = rostered_keys(wh, as_of, backfill_from, window_days, sundays=sundays)
-    return rank_keys(keys, tiers)
+    return rank_keys(keys, tiers, split_groups)
 
 
-def rank_keys(keys: DataFrame, tiers: int = config.TIERS) -> DataFrame:
-    """Both weighted tiers of rostered keys within their peer groups."""
-    return add_weighted_tiers(keys, PEER_GROUP, [
+def rank_keys(keys: DataFrame, tiers: int = config.TIERS,
+              split_groups: bool = config.SPLIT_PEER_GROUPS) -> DataFrame:
+    """Both weighted tiers of rostered keys within their peer groups.
+
+    ``split_groups`` spreads each peer group over several tasks (range chunks with offsets)
+    instead of ranking it in one task; use it when one segment and language hold a large
+    share of all reps.
+    """
+    rank = add_weighted_tiers_split if split_groups else add_weighted_tiers
+    return rank(keys, PEER_GROUP, [
         ("RankRegFromContacted", "NumOfContacted", ["RegFromContacted", "NumOfReg", "EmployeeID"]),
         ("RankRegFromCalls", "NumOfCalls", ["RegFromCalls", "NumOfReg", "EmployeeID"]),
     ], tiers)
@@ -196,13 +204,15 @@ def rank_history(wh: Warehouse, as_of: dt.date = config.AS_OF,
                  backfill_from: dt.date = config.BACKFILL_FROM,
                  window_days: int = config.WINDOW_DAYS, tiers: int = config.TIERS,
                  segment_keys: dict[str, int] | None = None,
-                 sundays: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                 sundays: tuple[dt.date, dt.date] | None = None,
+                 split_groups: bool = config.SPLIT_PEER_GROUPS) -> DataFrame:
     """The rank table: one row per snapshot Sunday, rostered rep, category and language.
 
     The category is stored as its canonical segment key; every other category becomes -1,
     so two unmapped categories of one rep and language give two rows with key -1.
     """
-    ranked = rank_rows_by_category(wh, as_of, backfill_from, window_days, tiers, sundays)
+    ranked = rank_rows_by_category(wh, as_of, backfill_from, window_days, tiers, sundays,
+                                   split_groups)
     return to_rank_table(ranked, segment_keys)
 
 

@@ -164,3 +164,29 @@ def test_snapshot_calendar(spark):
     cal = dates.snapshot_calendar(spark).collect()
     assert cal[0].Date == D(2023, 12, 31) and cal[-1].Date == D(2025, 6, 29)
     assert all(r.window_from == r.Date - dt.timedelta(days=70) for r in cal)
+
+
+def test_split_groups_give_the_same_ranks(spark, sf001):
+    from reptier.sources.warehouse import Warehouse
+    from tests.compare import assert_same_rows
+    wh = Warehouse(spark, sf001)
+    one_task = ranking.rank_history(wh).toPandas()
+    split = ranking.rank_history(wh, split_groups=True).toPandas()
+    assert_same_rows(split, one_task)
+
+
+def test_split_groups_on_one_hot_group(spark, tmp_path):
+    """One peer group cut into many chunks: ranks equal the single-task window."""
+    spec = [(r, 1 + r % 7, r % 3) for r in range(1, 121)]
+    calls = [mini.call(r, S) for r, c, _ in spec for _ in range(c)]
+    orders = [mini.order(r, S) for r, _, o in spec for _ in range(o)]
+    wh = mini.build(spark, tmp_path, rep_calls=calls, rep_orders=orders,
+                    rep_dim=[mini.rep(r) for r, *_ in spec],
+                    rep_roster=mini.roster([r for r, *_ in spec], [S]))
+    keys = ranking.rostered_keys(wh, as_of=AS_OF, sundays=(S, S))
+    from reptier.operators.tiers import add_weighted_tiers, add_weighted_tiers_split
+    specs = [("t", "NumOfCalls", ["RegFromCalls", "NumOfReg", "EmployeeID"])]
+    a = {r.EmployeeID: r.t for r in add_weighted_tiers(keys, ranking.PEER_GROUP, specs).collect()}
+    b = {r.EmployeeID: r.t for r in
+         add_weighted_tiers_split(keys, ranking.PEER_GROUP, specs, chunks=16).collect()}
+    assert a == b and set(a.values()) == {1, 2, 3, 4}
