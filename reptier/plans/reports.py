@@ -131,12 +131,24 @@ def rep_scorecard(labelled: DataFrame, keep_ids: bool = False, digits: int | Non
     Rates, means and lifts are rounded half to even to ``digits`` places after the lift is
     taken from unrounded values.
     """
+    ranked = F.col("RankRegFromCalls").between(1, 4)
     reps = (labelled.groupBy("SemesterCategory", "EmployeeID")
             .agg(F.first("Rep").alias("Rep"), F.sum("Contacted").alias("Contacted"),
                  F.sum("Calls").alias("Calls"), F.sum("Orders").alias("Orders"),
                  F.sum("Acquisitions").alias("Acquisitions"), _money("StatSOVCRM").alias("SOV"),
                  F.avg("RankRegFromCalls").alias("AvgRankCalls"),
-                 F.avg("RankRegFromContacted").alias("AvgRankCont")))
+                 F.avg("RankRegFromContacted").alias("AvgRankCont"),
+                 # The calls-ranked part of each rep's activity, for the segment baseline.
+                 F.sum(F.when(ranked, F.col("StatSOVCRM"))).alias("_b_sov"),
+                 F.sum(F.when(ranked, F.col("Calls"))).alias("_b_calls"),
+                 F.sum(F.when(ranked, F.col("Orders"))).alias("_b_orders")))
+    baselines = (reps.groupBy("SemesterCategory")
+                 .agg(F.coalesce(F.sum("_b_sov"), F.lit(0)).cast("double").alias("_sov"),
+                      F.sum("_b_calls").alias("_calls"), F.sum("_b_orders").alias("_orders"))
+                 .where(F.col("_calls").isNotNull())
+                 .select("SemesterCategory",
+                         ratio("_sov", "_calls").alias("BaselineSOVperCall"),
+                         ratio("_orders", "_calls", 100.0).alias("BaselineOrdersPerCall")))
     scored = (reps.select(
         "*",
         ratio("SOV", "Calls").alias("SOVperCall"),
@@ -145,7 +157,7 @@ def rep_scorecard(labelled: DataFrame, keep_ids: bool = False, digits: int | Non
         ratio("Orders", "Contacted", 100.0).alias("OrdersPerContact"),
         ratio("Acquisitions", "Calls", 100.0).alias("AcqPerCall"),
         confidence("Calls", "Contacted").alias("Confidence"))
-        .join(segment_baselines(labelled), "SemesterCategory", "left")
+        .join(baselines, "SemesterCategory", "left")
         .withColumn("LiftSOVperCall", lift("SOVperCall", "BaselineSOVperCall"))
         .withColumn("LiftOrdersPerCall", lift("OrdersPerCall", "BaselineOrdersPerCall")))
     if digits is not None:
