@@ -133,7 +133,7 @@ def rep_scorecard(labelled: DataFrame, keep_ids: bool = False, digits: int | Non
     """
     ranked = F.col("RankRegFromCalls").between(1, 4)
     reps = (labelled.groupBy("SemesterCategory", "EmployeeID")
-            .agg(F.first("Rep").alias("Rep"), F.sum("Contacted").alias("Contacted"),
+            .agg(F.min("Rep").alias("Rep"), F.sum("Contacted").alias("Contacted"),
                  F.sum("Calls").alias("Calls"), F.sum("Orders").alias("Orders"),
                  F.sum("Acquisitions").alias("Acquisitions"), _money("StatSOVCRM").alias("SOV"),
                  F.avg("RankRegFromCalls").alias("AvgRankCalls"),

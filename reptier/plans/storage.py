@@ -252,7 +252,7 @@ def report_export(labelled: DataFrame, out_dir: str) -> DataFrame:
         if leaked:
             raise ValueError(f"section {name} would publish {sorted(leaked)}")
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
         counts.append(spark.read.schema(df.schema).json(path)
                       .agg(F.count(F.lit(1)).alias("records"))
                       .select(F.lit(name).alias("section"), "records"))
