@@ -99,6 +99,32 @@ def _sundays_holding(days: list[dt.date], first: dt.date, last: dt.date,
     return sorted(out)
 
 
+def contiguous_runs(sundays: list[dt.date], max_runs: int = 8) -> list[tuple[dt.date, dt.date]]:
+    """Group sorted Sundays into runs of consecutive weeks.
+
+    Each run is recomputed from its own window only, so a late row from months ago plus this
+    week's rows cost two short scans rather than a rebuild of everything in between. Past
+    ``max_runs`` runs, the closest runs are merged to bound the number of scans.
+    """
+    runs: list[list[dt.date]] = []
+    for s in sorted(sundays):
+        if runs and (s - runs[-1][1]).days == 7:
+            runs[-1][1] = s
+        else:
+            runs.append([s, s])
+    while len(runs) > max_runs:
+        gaps = [(runs[i + 1][0] - runs[i][1]).days for i in range(len(runs) - 1)]
+        i = gaps.index(min(gaps))
+        runs[i:i + 2] = [[runs[i][0], runs[i + 1][1]]]
+    return [(a, b) for a, b in runs]
+
+
+def _ranks_for(wh: Warehouse, sundays: list[dt.date], as_of: dt.date) -> DataFrame:
+    """Rank rows of exactly ``sundays``, one trailing-window pass per run of weeks."""
+    parts = [ranking.rank_history(wh, as_of=as_of, sundays=run) for run in contiguous_runs(sundays)]
+    return reduce(DataFrame.unionByName, parts).where(F.col("Date").isin(sundays))
+
+
 def _counts(spark, path: str, schema: T.StructType, col: str, values: list[dt.date],
             out: str) -> DataFrame:
     stored = tables.read_table(spark, path, schema).where(F.col(col).isin(values)) \
@@ -126,8 +152,7 @@ def rank_incremental_refresh(wh: Warehouse, table_path: str, state_path: str | N
         return empty
     if sundays:
         ranks = tables.materialise(
-            ranking.rank_history(wh, as_of=as_of, sundays=(sundays[0], sundays[-1]))
-            .where(F.col("Date").isin(sundays) & F.col("MainLanguageID").isNotNull()))
+            _ranks_for(wh, sundays, as_of).where(F.col("MainLanguageID").isNotNull()))
         tables.write_partitions(ranks, table_path, "Date", sundays, tables.RANK_SCHEMA, RANK_SORT)
     tables.record_watermark(spark, state_path, newest)
     if not sundays:
@@ -187,12 +212,13 @@ def kpi_incremental_refresh(wh: Warehouse, table_path: str, state_path: str | No
         touched.update(s + dt.timedelta(days=i) for i in range(7))
     touched = sorted(d for d in touched if kpi_from <= d < as_of)
     if touched:
-        ranks = ranking.rank_history(wh, as_of=as_of, sundays=(
-            dates.sunday_on_or_before(touched[0]), dates.sunday_on_or_before(touched[-1])))
+        weeks = sorted({dates.sunday_on_or_before(d) for d in touched})
+        ranks = _ranks_for(wh, weeks, as_of)
+        parts = [kpi_plans.kpi_daily(wh, max(lo, kpi_from), min(hi + dt.timedelta(days=7), as_of),
+                                     ranks=ranks, view_name=None)
+                 for lo, hi in contiguous_runs(weeks)]
         kpi = tables.materialise(
-            kpi_plans.kpi_daily(wh, touched[0], touched[-1] + dt.timedelta(days=1), ranks=ranks,
-                                view_name=None)
-            .where(F.col("Date").isin(touched)))
+            reduce(DataFrame.unionByName, parts).where(F.col("Date").isin(touched)))
         tables.write_partitions(kpi, table_path, "Date", touched, tables.KPI_SCHEMA,
                                 ["SemesterCategory", "LanguageName", "EmployeeID"])
     tables.record_watermark(spark, state_path, newest)

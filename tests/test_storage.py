@@ -129,3 +129,13 @@ def test_compact_export(spark, sf0001, tmp_path):
     assert_same_rows(written, _pdf(renamed))
     meta = spark.read.json(str(out / "meta")).first()
     assert meta.TotalRows == len(written)
+
+
+def test_contiguous_runs():
+    d = dt.date
+    weeks = [d(2024, 1, 7), d(2024, 1, 14), d(2024, 1, 21), d(2024, 6, 2), d(2024, 6, 16)]
+    assert storage.contiguous_runs(weeks) == [(d(2024, 1, 7), d(2024, 1, 21)),
+                                              (d(2024, 6, 2), d(2024, 6, 2)),
+                                              (d(2024, 6, 16), d(2024, 6, 16))]
+    merged = storage.contiguous_runs(weeks, max_runs=2)
+    assert merged == [(d(2024, 1, 7), d(2024, 1, 21)), (d(2024, 6, 2), d(2024, 6, 16))]
