@@ -69,16 +69,22 @@ class Warehouse:
     ``LoadedAt`` after it are not visible yet), which replays how the warehouse filled up.
     """
 
-    def __init__(self, spark: SparkSession, root: str, loaded_until: dt.datetime | None = None):
+    def __init__(self, spark: SparkSession, root: str, loaded_until: dt.datetime | None = None,
+                 layout: str = "{root}/{name}.parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.loaded_until = loaded_until
+        self.layout = layout
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        """Where a table lives; ``layout`` may name a folder of part files instead."""
+        return self.layout.format(root=self.root, name=name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        df = self.read(name)
         if name in FIXED_DIMENSIONS:
             df = F.broadcast(df)
         if name in FACTS and self.loaded_until is not None:
@@ -111,3 +117,22 @@ def days_between(start: dt.date | None, end_exclusive: dt.date | None, ts: str =
 
 def _midnight(day: dt.date) -> Column:
     return F.lit(f"{day.isoformat()} 00:00:00").cast(TS)
+
+
+class CatalogWarehouse(Warehouse):
+    """The warehouse tables registered in the session catalog (``<database>.<table>``, or
+    bare names for temporary views). Columns are selected and cast to the fixed schemas,
+    so a table with extra columns or wider types still feeds the jobs."""
+
+    def __init__(self, spark: SparkSession, database: str | None = None,
+                 loaded_until: dt.datetime | None = None):
+        super().__init__(spark, database or "", loaded_until)
+        self.database = database
+
+    def path(self, name: str) -> str:
+        return f"{self.database}.{name}" if self.database else name
+
+    def read(self, name: str) -> DataFrame:
+        df = self.spark.read.table(self.path(name))
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
+                           for f in SCHEMAS[name].fields])

@@ -139,3 +139,15 @@ def test_contiguous_runs():
                                               (d(2024, 6, 16), d(2024, 6, 16))]
     merged = storage.contiguous_runs(weeks, max_runs=2)
     assert merged == [(d(2024, 1, 7), d(2024, 1, 21)), (d(2024, 6, 2), d(2024, 6, 16))]
+
+
+def test_catalog_and_folder_layouts(spark, sf0001, tmp_path):
+    from reptier.sources.warehouse import SCHEMAS, CatalogWarehouse
+    expected = _pdf(ranking.rank_history(Warehouse(spark, sf0001)))
+    for name in SCHEMAS:
+        df = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        df.createOrReplaceTempView(name)
+        df.repartition(3).write.parquet(str(tmp_path / name))
+    assert_same_rows(_pdf(ranking.rank_history(CatalogWarehouse(spark))), expected)
+    folders = Warehouse(spark, str(tmp_path), layout="{root}/{name}")
+    assert_same_rows(_pdf(ranking.rank_history(folders)), expected)
