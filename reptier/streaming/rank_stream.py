@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reptier import config
@@ -22,10 +23,14 @@ from reptier.plans import ranking
 from reptier.sources import tables
 from reptier.sources.warehouse import Warehouse
 from reptier.streaming.sources import StreamingWarehouse
+from reptier.streaming.state import PartialSums
 
-BUCKET_SCHEMA = ("EmployeeID bigint, Category string, MainLanguageID bigint, _wk date, "
-                 "_sun boolean, NumOfContacted bigint, NumOfReg bigint, NumOfCalls bigint, "
-                 "batch_id bigint")
+BUCKET_SCHEMA = T.StructType([
+    T.StructField("EmployeeID", T.LongType()), T.StructField("Category", T.StringType()),
+    T.StructField("MainLanguageID", T.LongType()), T.StructField("_wk", T.DateType()),
+    T.StructField("_sun", T.BooleanType()), T.StructField("NumOfContacted", T.LongType()),
+    T.StructField("NumOfReg", T.LongType()), T.StructField("NumOfCalls", T.LongType())])
+MEASURES = ["NumOfContacted", "NumOfReg", "NumOfCalls"]
 
 
 def _affected(buckets: DataFrame, first: dt.date, last: dt.date,
@@ -42,20 +47,17 @@ def _affected(buckets: DataFrame, first: dt.date, last: dt.date,
     return sorted(out)
 
 
-def _apply_batch(wh: Warehouse, state_dir: str, table_path: str, as_of: dt.date,
+def _apply_batch(wh: Warehouse, state: PartialSums, table_path: str, as_of: dt.date,
                  window_days: int):
     first, last = dates.snapshot_range(as_of)
-    partials_path = f"{state_dir}/partials"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         buckets = tables.materialise(ranking.rank_buckets(batch))
-        (buckets.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(partials_path))
+        state.append(buckets, batch_id)
         sundays = _affected(buckets, first, last, window_days)
         if not sundays:
             return
-        everything = wh.spark.read.schema(BUCKET_SCHEMA).parquet(partials_path).drop("batch_id")
+        everything = state.current()
         counts = ranking.counts_from_buckets(everything, sundays[0], sundays[-1], window_days) \
             .where(F.col("Date").isin(sundays))
         ranks = ranking.to_rank_table(ranking.rank_keys(ranking.rostered_from_counts(wh, counts)))
@@ -67,15 +69,18 @@ def _apply_batch(wh: Warehouse, state_dir: str, table_path: str, as_of: dt.date,
 
 def start_rank_stream(wh: Warehouse, landing: str, state_dir: str, table_path: str,
                       as_of: dt.date = config.AS_OF, window_days: int = config.WINDOW_DAYS,
-                      max_files_per_trigger: int | None = 1, available_now: bool = True
-                      ) -> StreamingQuery:
+                      max_files_per_trigger: int | None = 1, available_now: bool = True,
+                      compact_every: int = 20) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once all landed files are taken."""
     source = StreamingWarehouse(wh, landing, max_files_per_trigger)
+    state = PartialSums(wh.spark, f"{state_dir}/buckets", BUCKET_SCHEMA,
+                        [f.name for f in BUCKET_SCHEMA.fields if f.name not in MEASURES],
+                        MEASURES, compact_every)
     first, last = dates.snapshot_range(as_of)
     lo, hi = window_days_span(first, last, window_days)
     rows = ranking.counted_rows(source, lo, hi)
     writer = (rows.writeStream
-              .foreachBatch(_apply_batch(wh, state_dir, table_path, as_of, window_days))
+              .foreachBatch(_apply_batch(wh, state, table_path, as_of, window_days))
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")
