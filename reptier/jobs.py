@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reptier import config
-from reptier.functions import dates
 from reptier.plans import kpi as kpi_plans
 from reptier.plans import ranking
 from reptier.plans import diagnostics, quality, reports, storage
@@ -28,8 +27,9 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 def snapshot_calendar(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
                       backfill_from: dt.date = config.BACKFILL_FROM) -> DataFrame:
-    """Snapshot Sundays with their trailing window bounds."""
-    return dates.snapshot_calendar(spark, as_of, backfill_from)
+    """Snapshot Sundays with their window bounds, rostered reps and the fact rows each
+    trailing window holds."""
+    return ranking.snapshot_coverage(_wh(spark, root), as_of, backfill_from)
 
 
 def trailing_counts(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF) -> DataFrame:

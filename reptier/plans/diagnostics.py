@@ -10,7 +10,6 @@ large inputs, and they do so with map-side combining ``groupBy`` aggregates.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -524,3 +524,46 @@ SELECT EmployeeID, Date, {_MAPPED_KEY_SQL} AS gk_semester, MainLanguageID, Trail
   SOVPerCall, {_position_sql('NumOfCalls', 'c', 't')} AS RankSOVFromCalls
 FROM win
 """
+
+
+def snapshot_coverage(wh: Warehouse, as_of: dt.date = config.AS_OF,
+                      backfill_from: dt.date = config.BACKFILL_FROM,
+                      window_days: int = config.WINDOW_DAYS) -> DataFrame:
+    """Every snapshot Sunday with its window bounds, the reps rostered on it and the rows of
+    calls, leads and orders its trailing window holds (copies counted, no other filter)."""
+    first, last = dates.snapshot_range(as_of, backfill_from)
+    lo, hi = window_days_span(first, last, window_days)
+    span = days_between(lo, hi + dt.timedelta(days=1))
+    rows = reduce(DataFrame.unionByName, [
+        wh.table(name).where(span).select(
+            day_of("Date").alias("day"),
+            *[F.lit(1 if name == n else 0).alias(col) for n, col in
+              (("rep_calls", "c"), ("rep_leads", "l"), ("rep_orders", "o"))])
+        for name in ("rep_calls", "rep_leads", "rep_orders")])
+    windows = trailing_sums(rows, [], {"call_rows": F.col("c").cast("bigint"),
+                                       "lead_rows": F.col("l").cast("bigint"),
+                                       "order_rows": F.col("o").cast("bigint")},
+                            "day", first, last, window_days)
+    rostered = (wh.rep_roster.where(F.col("Date").between(F.lit(first), F.lit(last)))
+                .groupBy("Date").agg(F.count_distinct("EmployeeID").alias("rostered_reps")))
+    calendar = dates.snapshot_calendar(wh.spark, as_of, backfill_from)
+    return (calendar.join(rostered, "Date", "left").join(windows, "Date", "left")
+            .select("Date", "window_from", "window_to",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("rostered_reps", "call_rows", "lead_rows", "order_rows")]))
+
+
+SNAPSHOT_COVERAGE_SQL = f"""
+WITH sundays AS ({SNAPSHOT_SUNDAYS_SQL}),
+facts AS (
+  SELECT CAST(Date AS DATE) AS day, 1 AS c, 0 AS l, 0 AS o FROM rep_calls
+  UNION ALL SELECT CAST(Date AS DATE), 0, 1, 0 FROM rep_leads
+  UNION ALL SELECT CAST(Date AS DATE), 0, 0, 1 FROM rep_orders)
+SELECT s.S AS Date, CAST(s.S - 70 AS DATE) AS window_from, s.S AS window_to,
+  (SELECT count(DISTINCT r.EmployeeID) FROM rep_roster r WHERE r.Date = s.S) AS rostered_reps,
+  CAST(coalesce(sum(f.c), 0) AS BIGINT) AS call_rows,
+  CAST(coalesce(sum(f.l), 0) AS BIGINT) AS lead_rows,
+  CAST(coalesce(sum(f.o), 0) AS BIGINT) AS order_rows
+FROM sundays s LEFT JOIN facts f ON f.day BETWEEN s.S - 70 AND s.S
+GROUP BY s.S
+"""

@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import DATA, duck_frame
 
 CASES = [
+    (jobs.snapshot_calendar, ranking.SNAPSHOT_COVERAGE_SQL, None),
     (jobs.trailing_counts, ranking.TRAILING_COUNTS_SQL, None),
     (jobs.rep_tenure, ranking.REP_TENURE_SQL, None),
     (jobs.rank_history, ranking.RANK_HISTORY_SQL, None),
