@@ -367,12 +367,18 @@ def rank_min_volume(wh: Warehouse, min_contacts: int = 20, min_calls: int = 100,
 
 
 def rank_by_revenue(wh: Warehouse, as_of: dt.date = config.AS_OF,
-                    tiers: int = config.TIERS) -> DataFrame:
+                    tiers: int = config.TIERS, score: Column | None = None) -> DataFrame:
     """Calls-weighted quartiles of trailing revenue per call (all order types, reversals
-    included) instead of orders per call."""
+    included) instead of orders per call.
+
+    ``score`` replaces revenue per call by the caller's own expression over the trailing
+    counts (e.g. a blend of revenue and orders per call); ties still fall to TrailingSOV
+    and EmployeeID.
+    """
     keys = rostered_keys(wh, as_of, with_revenue=True)
-    scored = keys.select("*", F.when(F.col("NumOfCalls") == 0, F.lit(0.0))
-                         .otherwise(F.col("TrailingSOV").cast("double") / F.col("NumOfCalls"))
+    per_call = F.when(F.col("NumOfCalls") == 0, F.lit(0.0)) \
+        .otherwise(F.col("TrailingSOV").cast("double") / F.col("NumOfCalls"))
+    scored = keys.select("*", (per_call if score is None else score.cast("double"))
                          .alias("SOVPerCall"))
     ranked = add_weighted_tiers(scored, PEER_GROUP, [
         ("RankSOVFromCalls", "NumOfCalls", ["SOVPerCall", "TrailingSOV", "EmployeeID"])], tiers)

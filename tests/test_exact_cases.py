@@ -189,3 +189,22 @@ def test_split_groups_on_one_hot_group(spark, tmp_path):
     b = {r.EmployeeID: r.t for r in
          add_weighted_tiers_split(keys, ranking.PEER_GROUP, specs, chunks=16).collect()}
     assert a == b and set(a.values()) == {1, 2, 3, 4}
+
+
+def test_revenue_choices(spark, sf0001):
+    from reptier.sources.warehouse import Warehouse
+    wh = Warehouse(spark, sf0001)
+    labelled = reports.kpi_labelled(kpi.kpi_daily(wh, view_name=None))
+    actual = reports.monthly_facts(labelled).agg(F.sum("SOV")).first()[0]
+    stat = reports.monthly_facts(labelled, revenue_col="StatSOVCRM").agg(F.sum("SOV")).first()[0]
+    expected = labelled.agg(F.sum("ActualStatCRMCourseSOV"), F.sum("StatSOVCRM")).first()
+    assert abs(actual - float(expected[0])) < 1e-6 and abs(stat - float(expected[1])) < 1e-6
+    # A blended score still ranks every row; equal blends reproduce the default ranks.
+    default = ranking.rank_by_revenue(wh).toPandas()
+    same = ranking.rank_by_revenue(wh, score=F.when(F.col("NumOfCalls") == 0, F.lit(0.0))
+                                   .otherwise(F.col("TrailingSOV").cast("double")
+                                              / F.col("NumOfCalls"))).toPandas()
+    from tests.compare import assert_same_rows
+    assert_same_rows(same, default)
+    blend = ranking.rank_by_revenue(wh, score=F.col("NumOfReg") / F.greatest(F.col("NumOfCalls"), F.lit(1)))
+    assert blend.count() == len(default)
