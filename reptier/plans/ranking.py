@@ -573,3 +573,15 @@ SELECT s.S AS Date, CAST(s.S - 70 AS DATE) AS window_from, s.S AS window_to,
 FROM sundays s LEFT JOIN facts f ON f.day BETWEEN s.S - 70 AND s.S
 GROUP BY s.S
 """
+
+
+def ranks_from_counted(wh: Warehouse, counted: DataFrame, first: dt.date, last: dt.date,
+                       window_days: int = config.WINDOW_DAYS, tiers: int = config.TIERS,
+                       segment_keys: dict[str, int] | None = None,
+                       split_groups: bool = config.SPLIT_PEER_GROUPS) -> DataFrame:
+    """The rank table from counted rows (EmployeeID, Category, MainLanguageID, day, c, r, k),
+    which may already be summed per day."""
+    counts = _zero_null_category(
+        trailing_sums(counted, KEY, _measures(False), "day", first, last, window_days))
+    ranked = rank_keys(rostered_from_counts(wh, counts), tiers, split_groups)
+    return to_rank_table(ranked, segment_keys)

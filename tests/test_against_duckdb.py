@@ -96,3 +96,11 @@ def test_odd_tables(spark, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the test data")
     assert_same_rows(job(spark, odd).toPandas(), duck_frame(odd, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_scan_kpi_matches_duckdb(spark, folder):
+    from reptier.sources.warehouse import Warehouse
+    root = os.path.join(DATA, folder)
+    actual = kpi.kpi_daily(Warehouse(spark, root), view_name=None, one_scan=True).toPandas()
+    assert_same_rows(actual, duck_frame(root, kpi.KPI_DAILY_SQL))
