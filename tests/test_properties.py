@@ -92,3 +92,19 @@ def test_shares_sum_to_100_and_monthly_equals_daily(spark, sf001):
     daily = labelled.agg(F.sum("Calls"), F.sum("Orders"),
                          F.sum("ActualStatCRMCourseSOV").cast("double")).first()
     assert monthly[0] == daily[0] and monthly[1] == daily[1] and abs(monthly[2] - daily[2]) < 1e-6
+
+
+def test_kpi_view_serves_sql(spark, sf001):
+    wh = Warehouse(spark, sf001)
+    by_job = kpi.conversion_by_rank(kpi.kpi_daily(wh)).toPandas()
+    by_sql = spark.sql("""
+        SELECT RankRegFromCalls, sum(Calls) AS Calls, sum(Contacted) AS Contacted,
+               sum(Orders) AS Orders,
+               try_divide(100.0D * sum(Orders), sum(Calls)) AS OrdersPer100Calls,
+               try_divide(100.0D * sum(Orders), sum(Contacted)) AS OrdersPer100Contacted
+        FROM kpi_daily
+        WHERE SemesterCategory = :segment AND LanguageName = :language
+        GROUP BY RankRegFromCalls
+        ORDER BY RankRegFromCalls NULLS FIRST""",
+                       args={"segment": "Biblical Related", "language": "English"}).toPandas()
+    assert_same_rows(by_sql, by_job, order_by=["RankRegFromCalls"])
