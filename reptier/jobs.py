@@ -23,6 +23,14 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def _kpi(spark: SparkSession, root: str, rank_table: str | None = None,
+         kpi_from: dt.date = config.KPI_FROM, as_of: dt.date = config.AS_OF) -> DataFrame:
+    """The KPI table; with ``rank_table`` the stored ranks are attached instead of being
+    recomputed from the facts."""
+    ranks = tables.read_table(spark, rank_table, tables.RANK_SCHEMA) if rank_table else None
+    return kpi_plans.kpi_daily(_wh(spark, root), kpi_from, as_of, ranks=ranks)
+
+
 # --- ranks --------------------------------------------------------------------------------
 
 def snapshot_calendar(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
@@ -57,9 +65,9 @@ def daily_activity(spark: SparkSession, root: str, kpi_from: dt.date = config.KP
 
 
 def kpi_daily(spark: SparkSession, root: str, kpi_from: dt.date = config.KPI_FROM,
-              as_of: dt.date = config.AS_OF) -> DataFrame:
+              as_of: dt.date = config.AS_OF, rank_table: str | None = None) -> DataFrame:
     """The daily KPI table, also registered as the temporary view ``kpi_daily``."""
-    return kpi_plans.kpi_daily(_wh(spark, root), kpi_from, as_of)
+    return _kpi(spark, root, rank_table, kpi_from, as_of)
 
 
 def kpi_slice(spark: SparkSession, root: str, segment: str = "Hebrew Related",
@@ -86,8 +94,8 @@ def rank_coverage_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reports ------------------------------------------------------------------------------
 
-def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    return reports.kpi_labelled(kpi_plans.kpi_daily(_wh(spark, root)))
+def _labelled(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
+    return reports.kpi_labelled(_kpi(spark, root, rank_table))
 
 
 def kpi_labelled(spark: SparkSession, root: str, salt: str = "") -> DataFrame:
@@ -95,44 +103,46 @@ def kpi_labelled(spark: SparkSession, root: str, salt: str = "") -> DataFrame:
     return reports.kpi_labelled(kpi_plans.kpi_daily(_wh(spark, root)), salt)
 
 
-def report_totals(spark: SparkSession, root: str) -> DataFrame:
+def report_totals(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Grand totals of the published report."""
-    return reports.report_totals(_labelled(spark, root))
+    return reports.report_totals(_labelled(spark, root, rank_table))
 
 
-def segment_totals(spark: SparkSession, root: str) -> DataFrame:
+def segment_totals(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Per-segment totals and rep counts."""
-    return reports.segment_totals(_labelled(spark, root))
+    return reports.segment_totals(_labelled(spark, root, rank_table))
 
 
-def segment_rank_calls(spark: SparkSession, root: str) -> DataFrame:
+def segment_rank_calls(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Segment x calls-rank cells with shares and rates."""
-    return reports.segment_rank_cells(_labelled(spark, root), "calls")
+    return reports.segment_rank_cells(_labelled(spark, root, rank_table), "calls")
 
 
-def segment_rank_contacted(spark: SparkSession, root: str) -> DataFrame:
+def segment_rank_contacted(spark: SparkSession, root: str,
+                           rank_table: str | None = None) -> DataFrame:
     """Segment x contacts-rank cells with shares and rates."""
-    return reports.segment_rank_cells(_labelled(spark, root), "contacted")
+    return reports.segment_rank_cells(_labelled(spark, root, rank_table), "contacted")
 
 
-def segment_baselines(spark: SparkSession, root: str) -> DataFrame:
+def segment_baselines(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Baseline SOV per call and orders per 100 calls per segment."""
-    return reports.segment_baselines(_labelled(spark, root))
+    return reports.segment_baselines(_labelled(spark, root, rank_table))
 
 
-def rep_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def rep_scorecard(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Per segment and rep scorecard, published under pseudonyms."""
-    return reports.rep_scorecard(_labelled(spark, root))
+    return reports.rep_scorecard(_labelled(spark, root, rank_table))
 
 
-def monthly_facts(spark: SparkSession, root: str) -> DataFrame:
+def monthly_facts(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Monthly rollup by segment, pseudonym and both rank labels."""
-    return reports.monthly_facts(_labelled(spark, root))
+    return reports.monthly_facts(_labelled(spark, root, rank_table))
 
 
-def monthly_facts_language(spark: SparkSession, root: str) -> DataFrame:
+def monthly_facts_language(spark: SparkSession, root: str,
+                           rank_table: str | None = None) -> DataFrame:
     """Monthly rollup with the language as a dimension."""
-    return reports.monthly_facts(_labelled(spark, root), by_language=True)
+    return reports.monthly_facts(_labelled(spark, root, rank_table), by_language=True)
 
 
 def monthly_facts_live(spark: SparkSession, root: str,
@@ -160,19 +170,21 @@ def pseudonym_collisions(spark: SparkSession, root: str) -> DataFrame:
     return reports.pseudonym_collisions(_wh(spark, root).rep_dim)
 
 
-def segment_language_rank_calls(spark: SparkSession, root: str) -> DataFrame:
+def segment_language_rank_calls(spark: SparkSession, root: str,
+                                rank_table: str | None = None) -> DataFrame:
     """Segment x language x calls-rank cells."""
-    return reports.segment_language_rank_calls(_labelled(spark, root))
+    return reports.segment_language_rank_calls(_labelled(spark, root, rank_table))
 
 
-def segment_language_totals(spark: SparkSession, root: str) -> DataFrame:
+def segment_language_totals(spark: SparkSession, root: str,
+                            rank_table: str | None = None) -> DataFrame:
     """Totals per segment and language pair."""
-    return reports.segment_language_totals(_labelled(spark, root))
+    return reports.segment_language_totals(_labelled(spark, root, rank_table))
 
 
-def live_scope_share(spark: SparkSession, root: str) -> DataFrame:
+def live_scope_share(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """How much of the labelled KPI table the live scope keeps."""
-    return reports.live_scope_share(_labelled(spark, root))
+    return reports.live_scope_share(_labelled(spark, root, rank_table))
 
 
 # --- rank table views ---------------------------------------------------------------------
@@ -231,9 +243,10 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.revenue_reconciliation(kpi_plans.kpi_daily(_wh(spark, root)))
 
 
-def segment_comparison(spark: SparkSession, root: str) -> DataFrame:
+def segment_comparison(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Segment shares, rates and confidence."""
-    return diagnostics.segment_comparison(reports.segment_totals(_labelled(spark, root)))
+    return diagnostics.segment_comparison(
+        reports.segment_totals(_labelled(spark, root, rank_table)))
 
 
 def rank_efficiency(spark: SparkSession, root: str, rank_type: str = "calls") -> DataFrame:
@@ -268,19 +281,25 @@ def allocation_gap(spark: SparkSession, root: str, threshold: float = 10.0,
         reports.segment_rank_cells(_labelled(spark, root), rank_type), threshold, label)
 
 
-def high_potential_reps(spark: SparkSession, root: str, lift: float = 20.0) -> DataFrame:
+def high_potential_reps(spark: SparkSession, root: str, lift: float = 20.0,
+                        rank_table: str | None = None) -> DataFrame:
     """Strong reps receiving fewer calls than their segment median."""
-    return diagnostics.high_potential_reps(reports.rep_scorecard(_labelled(spark, root)), lift)
+    return diagnostics.high_potential_reps(
+        reports.rep_scorecard(_labelled(spark, root, rank_table)), lift)
 
 
-def over_exposed_reps(spark: SparkSession, root: str, lift: float = 20.0) -> DataFrame:
+def over_exposed_reps(spark: SparkSession, root: str, lift: float = 20.0,
+                      rank_table: str | None = None) -> DataFrame:
     """Weak reps receiving more calls than their segment median."""
-    return diagnostics.over_exposed_reps(reports.rep_scorecard(_labelled(spark, root)), lift)
+    return diagnostics.over_exposed_reps(
+        reports.rep_scorecard(_labelled(spark, root, rank_table)), lift)
 
 
-def best_weakest_reps(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def best_weakest_reps(spark: SparkSession, root: str, k: int = 5,
+                      rank_table: str | None = None) -> DataFrame:
     """The k best and weakest high-confidence reps per segment."""
-    return diagnostics.best_weakest_reps(reports.rep_scorecard(_labelled(spark, root)), k)
+    return diagnostics.best_weakest_reps(
+        reports.rep_scorecard(_labelled(spark, root, rank_table)), k)
 
 
 def rep_leaderboard(spark: SparkSession, root: str, segment: str = "Biblical Related",
@@ -342,9 +361,11 @@ def experiment_readout(spark: SparkSession, root: str,
                                           period_from, period_to)
 
 
-def segment_call_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def segment_call_quantiles(spark: SparkSession, root: str,
+                           rank_table: str | None = None) -> DataFrame:
     """Approximate quartiles of rep call volume per segment."""
-    return diagnostics.segment_call_quantiles(reports.rep_scorecard(_labelled(spark, root)))
+    return diagnostics.segment_call_quantiles(
+        reports.rep_scorecard(_labelled(spark, root, rank_table)))
 
 
 # --- fact quality -------------------------------------------------------------------------
@@ -430,5 +451,6 @@ def fact_validation(spark: SparkSession, root: str, as_of: dt.date = config.AS_O
                     store: str | None = None) -> DataFrame:
     """Count rows per fact and problem and write rows with unknown keys to quarantine."""
     wh = _wh(spark, root)
-    storage.write_quarantine(quality.quarantine(wh, as_of), _store(spark, root, store, "quarantine"))
+    storage.write_quarantine(quality.quarantine(wh, as_of),
+                             _store(spark, root, store, "quarantine"))
     return quality.fact_validation(wh, as_of)

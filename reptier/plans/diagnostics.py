@@ -199,7 +199,8 @@ def best_weakest_reps(scorecard: DataFrame, k: int = 5) -> DataFrame:
     rows = scorecard.where((F.col("Confidence") == "High") & F.col("SOVperCall").isNotNull())
     w = Window.partitionBy("SemesterCategory")
     sides = []
-    for side, order in (("best", F.col("SOVperCall").desc()), ("weakest", F.col("SOVperCall").asc())):
+    for side, order in (("best", F.col("SOVperCall").desc()),
+                        ("weakest", F.col("SOVperCall").asc())):
         pos = F.row_number().over(w.orderBy(order, F.col("Rep").asc()))
         sides.append(rows.select("*", pos.alias("position")).where(F.col("position") <= k)
                      .select("SemesterCategory", F.lit(side).alias("side"),
@@ -212,9 +213,9 @@ def rep_leaderboard(scorecard: DataFrame, segment: str = "Biblical Related",
                     min_calls: int = 200, min_confidence: str = "Medium", top: int = 20
                     ) -> DataFrame:
     """The ``top`` reps of a segment by orders per 100 calls (a top-k report)."""
+    graded = confidence_level("Confidence") >= confidence_level(F.lit(min_confidence))
     rows = scorecard.where((F.col("SemesterCategory") == segment) & (F.col("Calls") >= min_calls)
-                           & (confidence_level("Confidence") >= confidence_level(F.lit(min_confidence)))
-                           & F.col("OrdersPerCall").isNotNull())
+                           & graded & F.col("OrdersPerCall").isNotNull())
     leaders = rows.orderBy(F.col("OrdersPerCall").desc(), F.col("Rep").asc()).limit(top)
     pos = F.row_number().over(Window.orderBy(F.col("OrdersPerCall").desc(), F.col("Rep").asc()))
     return leaders.select(pos.cast("int").alias("position"), "Rep", "Calls", "Orders",

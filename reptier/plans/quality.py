@@ -52,7 +52,8 @@ def _flagged(wh: Warehouse, table: str, as_of: dt.date) -> DataFrame:
         flags["unknown_status"] = F.col("_st_ok").isNull()
     if table in TYPE_COLUMN:
         tc = TYPE_COLUMN[table]
-        ty = wh.order_type_dim.select(F.col("SubOrderTypeID").alias(tc), F.lit(True).alias("_ty_ok"))
+        ty = wh.order_type_dim.select(F.col("SubOrderTypeID").alias(tc),
+                                      F.lit(True).alias("_ty_ok"))
         df = df.join(ty, tc, "left")
         flags["unknown_type"] = F.col("_ty_ok").isNull()
     flags["null_counter"] = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in COUNTERS[table]])
@@ -132,7 +133,8 @@ def late_arrivals(wh: Warehouse, min_lag_days: int = 2, as_of: dt.date = config.
             F.min("LoadedAt").cast("timestamp").alias("first_loaded"),
             F.max("LoadedAt").cast("timestamp").alias("last_loaded"))
             .select(F.lit(table).alias("fact_table"), "day", "late_rows", "first_loaded",
-                    "last_loaded", affected_sundays(F.col("day"), first, last).alias("affected_sundays")))
+                    "last_loaded",
+                    affected_sundays(F.col("day"), first, last).alias("affected_sundays")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -153,7 +155,8 @@ def roster_gaps(wh: Warehouse, kpi_from: dt.date = config.KPI_FROM,
     parts = [p.select("EmployeeID", "week", *[(F.col(c) if c in p.columns else F.lit(0)).alias(c)
                                               for c in cols], "calls") for p in parts]
     per_week = reduce(DataFrame.unionByName, parts).groupBy("EmployeeID", "week").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in cols], F.sum("calls").cast("bigint").alias("calls"))
+        *[F.sum(c).cast("bigint").alias(c) for c in cols],
+        F.sum("calls").cast("bigint").alias("calls"))
     roster = wh.rep_roster.select("EmployeeID", F.col("Date").alias("week"))
     return (per_week.join(wh.rep_dim.select("EmployeeID"), "EmployeeID", "left_semi")
             .join(roster, ["EmployeeID", "week"], "left_anti"))
@@ -187,7 +190,8 @@ def order_reversals(wh: Warehouse) -> DataFrame:
         F.coalesce(F.sum(F.when(n > 0, n)), F.lit(0)).cast("bigint").alias("gross_orders"),
         (-F.coalesce(F.sum(F.when(n < 0, n)), F.lit(0))).cast("bigint").alias("reversed_orders"),
         F.coalesce(F.sum(F.when(n > 0, sov)), F.lit(0)).cast("decimal(28,2)").alias("gross_sov"),
-        (-F.coalesce(F.sum(F.when(n < 0, sov)), F.lit(0))).cast("decimal(28,2)").alias("reversed_sov"))
+        (-F.coalesce(F.sum(F.when(n < 0, sov)), F.lit(0))).cast("decimal(28,2)")
+        .alias("reversed_sov"))
     return agg.select("*", ratio("reversed_sov", "gross_sov", 100.0).alias("reversal_pct"))
 
 

@@ -151,3 +151,11 @@ def test_catalog_and_folder_layouts(spark, sf0001, tmp_path):
     assert_same_rows(_pdf(ranking.rank_history(CatalogWarehouse(spark))), expected)
     folders = Warehouse(spark, str(tmp_path), layout="{root}/{name}")
     assert_same_rows(_pdf(ranking.rank_history(folders)), expected)
+
+
+def test_reports_from_the_stored_rank_table(spark, sf0001, tmp_path):
+    from reptier import jobs
+    table = str(tmp_path / "ranks")
+    storage.rank_backfill(Warehouse(spark, sf0001), table)
+    assert_same_rows(_pdf(jobs.rep_scorecard(spark, sf0001, rank_table=table)),
+                     _pdf(jobs.rep_scorecard(spark, sf0001)))
