@@ -20,7 +20,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with the recommended settings (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app_name) \
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    conf = dict(RECOMMENDED_CONF)
+    if master.startswith("local"):
+        # On one machine the shuffle partitions already match the cores; merging small
+        # shuffle outputs into fewer partitions would only leave cores idle.
+        conf["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
+    for key, value in {**conf, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
