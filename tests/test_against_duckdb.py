@@ -87,15 +87,11 @@ def test_fact_validation_matches_duckdb(spark, sf001, tmp_path):
     assert quarantined.count() > 0
 
 
-@pytest.mark.parametrize("job,sql", [(jobs.rank_history, ranking.RANK_HISTORY_SQL),
-                                     (jobs.kpi_daily, kpi.KPI_DAILY_SQL)],
-                         ids=["rank_history", "kpi_daily"])
-def test_odd_tables(spark, job, sql):
+@pytest.mark.parametrize("job,sql,order_by", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_tables(spark, job, sql, order_by):
     """The small copy with nulls, repeated rows and repeated keys."""
     odd = os.path.join(DATA, "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd tables next to the test data")
-    assert_same_rows(job(spark, odd).toPandas(), duck_frame(odd, sql))
+    assert_same_rows(job(spark, odd).toPandas(), duck_frame(odd, sql), order_by)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
