@@ -221,6 +221,11 @@ def rank_transitions(spark: SparkSession, root: str) -> DataFrame:
     return ranking.rank_transitions(ranking.rank_history(_wh(spark, root)))
 
 
+def rank_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Share of ranked reps moving at most one tier from one Sunday to the next."""
+    return ranking.rank_stability(ranking.rank_history(_wh(spark, root)))
+
+
 def new_hire_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Calls rank distribution of new hires against tenured reps."""
     return ranking.new_hire_ranks(ranking.rank_history(_wh(spark, root)))

@@ -585,3 +585,29 @@ def ranks_from_counted(wh: Warehouse, counted: DataFrame, first: dt.date, last:
         trailing_sums(counted, KEY, _measures(False), "day", first, last, window_days))
     ranked = rank_keys(rostered_from_counts(wh, counts), tiers, split_groups)
     return to_rank_table(ranked, segment_keys)
+
+
+def rank_stability(ranks: DataFrame) -> DataFrame:
+    """Per Sunday and segment key: of the reps ranked (R1-R4) on both that Sunday and the one
+    before, how many moved at most one tier. Steady ranks are a precondition for routing
+    calls by them. Keys with more than one row on a Sunday are left out, as in
+    :func:`rank_transitions`."""
+    moves = rank_transitions(ranks).where(F.col("from_rank").between(1, 4)
+                                          & F.col("to_rank").between(1, 4))
+    steady = F.abs(F.col("to_rank") - F.col("from_rank")) <= 1
+    return (moves.groupBy("Date", "gk_semester")
+            .agg(F.sum("pairs").alias("ranked_pairs"),
+                 F.coalesce(F.sum(F.when(steady, F.col("pairs"))), F.lit(0)).cast("bigint")
+                 .alias("steady_pairs"))
+            .select("*", (F.lit(100.0) * F.col("steady_pairs") / F.col("ranked_pairs"))
+                    .alias("steady_pct")))
+
+
+RANK_STABILITY_SQL = f"""
+WITH t AS ({RANK_TRANSITIONS_SQL})
+SELECT Date, gk_semester, CAST(sum(pairs) AS BIGINT) AS ranked_pairs,
+  CAST(coalesce(sum(pairs) FILTER (WHERE abs(to_rank - from_rank) <= 1), 0) AS BIGINT) AS steady_pairs,
+  100.0 * coalesce(sum(pairs) FILTER (WHERE abs(to_rank - from_rank) <= 1), 0) / sum(pairs) AS steady_pct
+FROM t WHERE from_rank BETWEEN 1 AND 4 AND to_rank BETWEEN 1 AND 4
+GROUP BY ALL
+"""

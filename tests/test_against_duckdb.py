@@ -25,6 +25,7 @@ CASES = [
      ["gk_semester", "MainLanguageID", "RankRegFromCalls", "EmployeeID"]),
     (jobs.rank_transitions, ranking.RANK_TRANSITIONS_SQL, None),
     (jobs.new_hire_ranks, ranking.NEW_HIRE_RANKS_SQL, None),
+    (jobs.rank_stability, ranking.RANK_STABILITY_SQL, None),
     (jobs.rep_rank_timeline, ranking.REP_RANK_TIMELINE_SQL,
      ["Date", "gk_semester", "MainLanguageID"]),
     (jobs.daily_activity, kpi.DAILY_ACTIVITY_SQL, None),
