@@ -15,16 +15,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reptier.llm.byte_words import NOT_BLANK, Words, byte_set, find_words, text_slices, word_hashes
-from reptier.llm.common import id_and_text, new_folder, read_documents
+from reptier.llm.common import id_and_text, new_folder, read_documents, saved
 
 FREQUENT_WORDS = 96
 #: Classes below this one are shapes; class 0 stands before the text, and class 1 ends it.
 FIRST_WORD_CLASS = 32
 CLASSES = FIRST_WORD_CLASS + FREQUENT_WORDS
+#: The model trained on all trusted texts; the others leave out one half each.
+ALL_TEXTS = 2
 #: The class of a word that repeats the one before.
 REPEATED = 17
 #: The share of trusted texts in a language that the filter keeps.
@@ -102,15 +105,20 @@ def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_trigrams(texts: DataFrame) -> DataFrame:
-    """(context, next, n) over the column ``classes``, summed in shards of equal context."""
+    """(half, context, next, n) over the columns ``half`` and ``classes``, summed in shards of equal
+    context."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                grams, numbers = np.unique(trigrams(batch["classes"].to_pylist())[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams // CLASSES), pa.array(grams % CLASSES), pa.array(numbers)], ["context", "next", "n"])
+            for half in (0, 1):
+                codes = batch["classes"].filter(pc.equal(batch["half"], half)).to_pylist()
+                if codes:
+                    grams, numbers = np.unique(trigrams(codes)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(grams), half, np.int32)), pa.array(grams // CLASSES), pa.array(grams % CLASSES),
+                         pa.array(numbers)], ["half", "context", "next", "n"])
 
-    return (texts.select("classes").mapInArrow(count, "context long, next long, n long")
-            .groupBy("context", "next").agg(F.sum("n").alias("n")))
+    return (texts.select("half", "classes").mapInArrow(count, "half int, context long, next long, n long")
+            .groupBy("half", "context", "next").agg(F.sum("n").alias("n")))
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -139,29 +147,33 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 
 
 def train(texts: DataFrame) -> tuple[np.ndarray, float]:
-    """Bits that each trigram costs, and their mean over ``texts``. At most CLASSES ** 3 counts are
-    collected, however long the texts."""
+    """Bits that each trigram costs in three models, and the mean cost over ``texts``. Model 0 is
+    trained on the texts of half 1, model 1 on those of half 0, and model 2 on all. At most
+    2 * CLASSES ** 3 counts are collected, however long the texts."""
     found = count_trigrams(texts).toPandas()
-    counts = np.zeros(CLASSES ** 3)
-    counts[found["context"].to_numpy(np.int64) * CLASSES + found["next"].to_numpy(np.int64)] = found["n"]
-    bits = -np.log2(kneser_ney(counts.reshape(CLASSES, CLASSES, CLASSES))).ravel()
-    return bits.astype(np.float32), float((bits * counts).sum() / max(counts.sum(), 1))
+    counts = np.zeros((3, CLASSES ** 3))
+    grams = found["context"].to_numpy(np.int64) * CLASSES + found["next"].to_numpy(np.int64)
+    counts[1 - found["half"].to_numpy(np.int64), grams] = found["n"]
+    counts[ALL_TEXTS] = counts[0] + counts[1]
+    bits = np.stack([-np.log2(kneser_ney(x.reshape((CLASSES,) * 3))).ravel() for x in counts])
+    return bits.astype(np.float32), float((bits[ALL_TEXTS] * counts[ALL_TEXTS]).sum() / max(counts[ALL_TEXTS].sum(), 1))
 
 
 def perplexities(texts: DataFrame, bits: np.ndarray, mean_bits: float) -> DataFrame:
-    """(doc_id, lang, perplexity) of encoded texts."""
-    model = texts.sparkSession.sparkContext.broadcast(bits)
+    """(doc_id, lang, perplexity) of encoded texts, each under the model numbered in ``model``."""
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 codes = batch["classes"].to_pylist()
                 grams, first = trigrams(codes)
-                total = np.add.reduceat(model.value[grams].astype(float), first) + ADDED_WORDS * mean_bits
-                mean = total / (np.array([*map(len, codes)]) + 1 + ADDED_WORDS)
+                lengths = np.array([*map(len, codes)]) + 1
+                cost = shared.value[np.repeat(batch["model"].to_numpy(), lengths), grams].astype(float)
+                mean = (np.add.reduceat(cost, first) + ADDED_WORDS * mean_bits) / (lengths + ADDED_WORDS)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(np.exp2(mean))], ["doc_id", "lang", "perplexity"])
 
-    return texts.select("doc_id", "lang", "classes").mapInArrow(score, "doc_id long, lang string, perplexity double")
+    return texts.select("doc_id", "lang", "classes", "model").mapInArrow(score, "doc_id long, lang string, perplexity double")
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
@@ -170,18 +182,21 @@ def score_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_
     ``docs`` has doc_id, lang and text; ``trusted`` has the doc_ids to learn from. A document is
     accepted while its perplexity is at most ``allowed``, the quantile ``kept_share`` of trusted
     texts in its language, or of all trusted texts where the language has fewer than 50 or is
-    null. A null text is an empty one. With no trusted text at all, everything is accepted.
+    null. For these quantiles, each trusted text is judged by a model that has not seen it. A
+    null text is an empty one. With no trusted text at all, everything is accepted.
     """
     spark = docs.sparkSession
     path = new_folder(spark, "word-classes")
     encode_classes(docs, frequent_words(docs)).write.parquet(path)
     texts = spark.read.parquet(path)
-    known = trusted.select("doc_id").distinct()
-    scored = perplexities(texts, *train(texts.join(known, "doc_id", "left_semi")))
-    learned = scored.join(known, "doc_id", "left_semi")
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
+    known = texts.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("half", half)
+    model = train(known)
+    scored = perplexities(texts.withColumn("model", F.lit(ALL_TEXTS)), *model)
+    unseen = saved(perplexities(known.withColumnRenamed("half", "model"), *model))
     limit = F.percentile_approx("perplexity", F.lit(kept_share), F.lit(10_000))
-    limits = learned.groupBy("lang").agg(limit.alias("own"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TRUSTED)
-    everywhere = learned.agg(limit).first()[0]
+    limits = unseen.groupBy("lang").agg(limit.alias("own"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TRUSTED)
+    everywhere = unseen.agg(limit).first()[0]
     allowed = F.coalesce("own", F.lit(float("inf") if everywhere is None else everywhere))
     return (scored.join(limits.select("lang", "own"), "lang", "left").withColumn("allowed", allowed)
             .select("doc_id", "lang", "perplexity", "allowed", (F.col("perplexity") <= F.col("allowed")).alias("accepted")))
