@@ -130,11 +130,10 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     matches = phrase_matches(docs, phrases)
     owners = (phrases.where(F.col("item_id").isNotNull()).groupBy("phrase_id")
               .agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))
-    held = (matches.select("doc_id", "n_words", words_hit(F.col("matches")).alias("n_hit"),
-                           F.array_distinct(F.col("matches.phrase_id")).alias("phrase_ids")))
+    held = saved(matches.select("doc_id", "n_words", words_hit(F.col("matches")).alias("n_hit"),
+                                F.array_distinct(F.col("matches.phrase_id")).alias("phrase_ids")))
     plain = held.where(F.size("phrase_ids") == 0).withColumn("item_ids", F.array().cast("array<string>"))
-    row = F.monotonically_increasing_id()
-    hit = (saved(held.where(F.size("phrase_ids") > 0).withColumn("row", row))
+    hit = (held.where(F.size("phrase_ids") > 0).withColumn("row", F.monotonically_increasing_id())
            .withColumn("phrase_id", F.explode("phrase_ids"))
            .join(broadcast_up_to(owners, BROADCAST_ROWS), "phrase_id", "left")
            .groupBy("row", "doc_id", "n_words", "n_hit")
