@@ -19,7 +19,7 @@ from reptier.llm.byte_words import mixed
 from reptier.llm.common import BLANKS, lower_ascii, read_documents, saved
 
 MIN_CHARACTERS = 10
-#: Line hashes that meet in one shard.
+#: Line hashes that meet in one shard, at most about.
 SHARD_LINES = 500_000
 #: A key is frequent when it has at least one in so many of the repeated lines, so there are
 #: never more frequent keys than this.
@@ -104,12 +104,12 @@ def line_keys(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFram
 def repeated_lines(docs: DataFrame, min_characters: int = MIN_CHARACTERS) -> DataFrame:
     """(doc_key, line): the lines whose key an earlier document holds."""
     spark = docs.sparkSession
-    lines = line_keys(docs, min_characters)
+    lines = saved(line_keys(docs, min_characters))
     repeated = saved(lines.groupBy("hash", "print")
                      .agg(F.count("*").alias("lines"), F.min("owner").alias("first"), F.max("owner").alias("last"))
                      .where(F.col("first") < F.col("last")).drop("last"))
-    shards = lines.count() // SHARD_LINES + 1
     copies = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = lines.count() // SHARD_LINES + copies
     total = repeated.agg(F.sum("lines")).first()[0] or 0
     frequent = F.broadcast(repeated.where(F.col("lines") * FREQUENT_SHARE >= total).select("hash", "print", F.lit(True).alias("frequent")))
     own_shard = F.pmod("hash", F.lit(shards))
