@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reptier.llm.common import id_and_text, new_folder, read_documents
+from reptier.llm.common import id_and_text, new_folder, read_documents, saved
 from reptier.llm.pretokens import pretokens
 
-#: Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+#: Encoded words, and pieces of words, that a worker remembers before it starts afresh.
+REMEMBERED = 600_000
 ORC_OPTIONS = {"compression": "zstd", "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01",
                "orc.row.index.stride": "2000", "orc.stripe.size": str(64 << 20)}
 
-# A vocabulary is loaded, and common pieces are encoded, once in each worker process.
-_encoders: dict[str, PieceEncoder] = {}
+# A vocabulary is loaded, and common words are encoded, once in each worker process.
+_encoders: dict[str, WordEncoder] = {}
 
 
 def byte_letters() -> str:
@@ -47,13 +47,37 @@ class PieceEncoder(dict):
         self.letters = byte_letters()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
+        if len(self) >= REMEMBERED:
             self.clear()
         letters = piece.encode().decode("latin-1").translate(self.letters)
         ids = self[piece] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
         return ids
 
 
+class WordEncoder(dict):
+    """Ids of each word with a space before it. Pieces never reach over a space that follows
+    another character, so a text without double spaces can be encoded from space to space."""
+
+    def __init__(self, vocabulary: str):
+        super().__init__()
+        self.pieces = PieceEncoder(vocabulary)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = self.by_pieces(f" {word}")
+        return ids
+
+    def by_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, pretokens(text)))
+
+    def encode(self, text: str) -> bytes:
+        if "  " in text:
+            return self.by_pieces(text)
+        first, *words = text.split(" ")
+        return self.by_pieces(first) + b"".join(map(self.__getitem__, words))
+
+
 def token_ids(docs: DataFrame, vocabulary: str, end_id: int | None = 0) -> DataFrame:
     """(doc_id, ids): the byte-level BPE ids of each text, then ``end_id`` unless it is None.
     Strings of special tokens in a text are ordinary text. Rows keep their order."""
@@ -61,11 +85,10 @@ def token_ids(docs: DataFrame, vocabulary: str, end_id: int | None = 0) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vocabulary not in _encoders:
-            _encoders[vocabulary] = PieceEncoder(vocabulary)
+            _encoders[vocabulary] = WordEncoder(vocabulary)
         encoder = _encoders[vocabulary]
         for batch in batches:
-            ids = [b"".join(map(encoder.__getitem__, pretokens(text))) + end
-                   for text in map(pa.StringScalar.as_py, batch["text"])]
+            ids = [encoder.encode(text) + end for text in map(pa.StringScalar.as_py, batch["text"])]
             offsets = np.cumsum([0, *map(len, ids)]) // 4
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays(
@@ -105,8 +128,8 @@ def token_positions(tokens: DataFrame) -> DataFrame:
                 [batch["doc_id"], batch["slice"], pa.array(np.diff(offsets), pa.int64()), pa.array(crc, pa.int64())],
                 ["doc_id", "slice", "n_tokens", "ids_crc32"])
 
-    rows = tokens.select("doc_id", "slice", "ids").mapInArrow(
-        measure, "doc_id long, slice int, n_tokens long, ids_crc32 long")
+    rows = saved(tokens.select("doc_id", "slice", "ids").mapInArrow(
+        measure, "doc_id long, slice int, n_tokens long, ids_crc32 long"))
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = (rows.groupBy("slice").agg(F.sum("n_tokens").alias("total"))
               .select("slice", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset")))
