@@ -20,11 +20,25 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reptier.llm.byte_words import range_hashes
 from reptier.llm.common import id_and_text, read_documents
 from reptier.llm.pretokens import SPLIT, pretokens
 
 #: Characters of text in a group: its texts, its words and their ids are in memory together.
-GROUP_CHARACTERS = 16 << 20
+GROUP_CHARACTERS = 12 << 20
+
+
+def pack(values: list[bytes]) -> bytes:
+    """A list of byte strings, compressed as one."""
+    lengths = np.array([len(values), *map(len, values)], "<u4").tobytes()
+    return zstandard.compress(lengths + b"".join(values))
+
+
+def unpack(packed: bytes) -> list[bytes]:
+    data = zstandard.decompress(packed)
+    count = int(np.frombuffer(data, "<u4", 1)[0])
+    ends = 4 * (count + 1) + np.concatenate([[0], np.cumsum(np.frombuffer(data, "<u4", count, 4), dtype=np.int64)])
+    return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -34,23 +48,24 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode_words(words: DataFrame, ranks_path: str) -> DataFrame:
-    """(part, word, ids) of (part, word): equal words meet in one task, which encodes them once."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, words, ids) of (part, shard, words), where ``words`` is a packed list of distinct words.
+    The shard of a word is the same in all parts, so its lists meet in one task, which encodes each
+    distinct word once."""
+    def encode(table: pa.Table) -> pa.Table:
         import tiktoken
 
         encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=load_ranks(ranks_path), special_tokens={})
-        last, last_ids = None, b""
-        for batch in batches:
-            distinct = batch["word"].dictionary_encode()
-            ids = [last_ids if word == last else np.array(encoding.encode_ordinary(word), "<u4").tobytes()
-                   for word in distinct.dictionary.to_pylist()]
-            if ids:
-                last, last_ids = distinct.dictionary[-1].as_py(), ids[-1]
-            yield pa.RecordBatch.from_arrays(
-                [batch["part"], batch["word"], pa.array(ids, pa.binary()).take(distinct.indices)], ["part", "word", "ids"])
+        known: dict[bytes, bytes] = {}
+        ids = []
+        for packed in table["words"]:
+            listed = unpack(packed.as_py())
+            for word in listed:
+                if word not in known:
+                    known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
+            ids.append(pack([known[word] for word in listed]))
+        return pa.table({"part": table["part"], "words": table["words"], "ids": pa.array(ids, pa.binary())})
 
-    return (words.repartition("word").sortWithinPartitions("word")
-            .mapInArrow(encode, "part long, word string, ids binary"))
+    return words.groupBy("shard").applyInArrow(encode, "part long, words binary, ids binary")
 
 
 def encode_documents(docs: DataFrame, ranks_path: str, groups: int | None = None) -> DataFrame:
@@ -60,28 +75,36 @@ def encode_documents(docs: DataFrame, ranks_path: str, groups: int | None = None
     if groups is None:
         groups = int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARACTERS) + 1
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor()
         for batch in batches:
             packed = [compressor.compress(text.encode()) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["part"], batch["doc_id"], pa.array(packed, pa.binary())], ["part", "doc_id", "packed"])
 
-    def distinct_words(table: pa.Table) -> pa.Table:
+    def texts_of(table: pa.Table) -> Iterator[str]:
         read = zstandard.ZstdDecompressor().decompress
-        words = set(chain.from_iterable(pretokens(read(x.as_py()).decode()) for x in table["packed"]))
-        part = pa.array(np.full(len(words), table["part"][0].as_py()), pa.int64())
-        return pa.table({"part": part, "word": pa.array(list(words), pa.string())})
+        return (read(packed.as_py()).decode() for packed in table["packed"])
 
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        read = zstandard.ZstdDecompressor().decompress
-        ids = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(
-            [b"".join(map(ids.__getitem__, pretokens(read(x.as_py()).decode()))) for x in texts["packed"]], pa.binary())})
+    def distinct_words(table: pa.Table) -> pa.Table:
+        words = pa.array(sorted(set(chain.from_iterable(map(pretokens, texts_of(table))))), pa.binary())
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1].astype(np.int64)
+        data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+        shard = (range_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(groups)).astype(np.int64)
+        shards = np.unique(shard)
+        packed = [pack(words.filter(pa.array(shard == s)).to_pylist()) for s in shards]
+        return pa.table({"part": pa.array(np.full(len(shards), table["part"][0].as_py()), pa.int64()),
+                         "shard": pa.array(shards), "words": pa.array(packed, pa.binary())})
+
+    def assemble(table: pa.Table, words: pa.Table) -> pa.Table:
+        ids = {word.decode(): x for row in words.to_batches() for listed, known in zip(row["words"], row["ids"])
+               for word, x in zip(unpack(listed.as_py()), unpack(known.as_py()))}
+        encoded = [b"".join(map(ids.__getitem__, pretokens(text))) for text in texts_of(table)]
+        return pa.table({"doc_id": table["doc_id"], "ids": pa.array(encoded, pa.binary())})
 
     dealt = (docs.withColumn("part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)))
-             .mapInArrow(pack, "part long, doc_id long, packed binary").repartition("part"))
-    words = encode_words(dealt.groupBy("part").applyInArrow(distinct_words, "part long, word string"), ranks_path)
+             .mapInArrow(compress, "part long, doc_id long, packed binary").repartition("part"))
+    words = encode_words(dealt.groupBy("part").applyInArrow(distinct_words, "part long, shard long, words binary"), ranks_path)
     return dealt.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(assemble, "doc_id long, ids binary")
 
 
