@@ -111,21 +111,37 @@ def regions(docs: DataFrame) -> DataFrame:
             .where(F.col("size") > 1))
 
 
-def shingles_and_points(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, n, shingles, point) once for each set of ``wanted``, which has a doc_id for it."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def owned(docs: DataFrame, sets: DataFrame, owners: DataFrame) -> DataFrame:
+    """One document for each set_id of ``sets``; ``owners`` has the doc_id of each set."""
+    ids = saved(sets.select("set_id").distinct().join(owners, "set_id").select("doc_id"))
+    return docs.join(broadcast_up_to(ids, BROADCAST_ROWS), "doc_id", "left_semi")
+
+
+def shingle_points(docs: DataFrame) -> DataFrame:
+    """(set_id, n, point) of each text: the number of its shingles, and their counts by group."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, bounds, shingles in sets_of(batch["text"]):
                 sizes = np.diff(bounds)
-                group = (np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (shingles >> np.uint64(58)).astype(np.int64))
+                group = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (shingles >> np.uint64(58)).astype(np.int64)
                 points = np.bincount(group, minlength=len(sizes) * GROUPS).astype("<u4").reshape(-1, GROUPS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(bounds, shingles)), pa.array(sizes),
-                     pa.array([shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()),
-                     pa.array([p.tobytes() for p in points], pa.binary())], ["set_id", "n", "shingles", "point"])
+                    [pa.array(set_ids(bounds, shingles)), pa.array(sizes), pa.array([p.tobytes() for p in points], pa.binary())],
+                    ["set_id", "n", "point"])
+
+    return docs.mapInArrow(count, "set_id long, n long, point binary").dropDuplicates(["set_id"])
+
+
+def packed_shingles(docs: DataFrame) -> DataFrame:
+    """(set_id, shingles) of each text."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, bounds, shingles in sets_of(batch["text"]):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(set_ids(bounds, shingles)),
+                     pa.array([shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["set_id", "shingles"])
 
-    chosen = docs.join(broadcast_up_to(wanted.select("doc_id"), BROADCAST_ROWS), "doc_id", "left_semi")
-    return chosen.mapInArrow(build, "set_id long, n long, shingles binary, point binary").dropDuplicates(["set_id"])
+    return docs.mapInArrow(collect, "set_id long, shingles binary")
 
 
 def may_link(n: np.ndarray, m: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -149,16 +165,18 @@ def bounded_pairs(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bound, "a long, b long")
 
 
-def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that share enough shingles."""
+def verified_links(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share enough shingles. Only texts in a pair are read for it."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = ([np.frombuffer(x, np.uint64) for x in batch[c].to_pylist()] for c in ("shingles_a", "shingles_b"))
             linked = [bool(may_link(len(x), len(y), len(np.intersect1d(x, y, assume_unique=True)))) for x, y in zip(a, b)]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    pairs = saved(pairs)
+    sets = packed_shingles(owned(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), owners))
     side = lambda x: sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"shingles_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(verify, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(verify, "a long, b long").distinct()
 
 
 def box_levels(points: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -195,14 +213,15 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> np.n
 
 def remaining_pairs(meeting: DataFrame, labels: DataFrame, points: DataFrame) -> DataFrame:
     """(a, b): pairs of sets that meet in a region, are still in different components, and may link.
-    Regions beyond TILE sets are cut into tiles, and each pair of tiles is searched."""
+    In small regions every set is a hub, and all pairs have been compared. Regions beyond TILE sets
+    are cut into tiles, and each pair of tiles is searched."""
     def search(table: pa.Table) -> pa.Table:
         ids, groups = table["set_id"].to_numpy(), table["component"].to_numpy()
         found = tree_join(as_points(table["point"]), table["n"].to_numpy(), groups)
         pairs = np.sort(ids[found], axis=1)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    placed = (meeting.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
+    placed = (meeting.where(F.col("size") > HUBS + 1).join(labels.withColumnRenamed("id", "set_id"), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     apart = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where(F.col("low") < F.col("high")).select("shingle"))
@@ -226,14 +245,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = saved(document_sets(docs))
     owners = saved(members.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     meeting = saved(regions(docs))
-    wanted = saved(meeting.select("set_id").distinct().join(owners, "set_id"))
-    sets = saved(shingles_and_points(docs, wanted))
-    points = sets.drop("shingles")
+    points = saved(shingle_points(owned(docs, meeting, owners)))
     hubs = meeting.where(F.col("place") <= HUBS).select("shingle", F.col("set_id").alias("a"))
     first = hubs.join(meeting.select("shingle", F.col("set_id").alias("b")), "shingle").where("a < b").select("a", "b").distinct()
-    links = saved(verified_links(bounded_pairs(first, points), sets))
+    links = saved(verified_links(bounded_pairs(first, points), docs, owners))
     rest = remaining_pairs(meeting, connected_components(links), points)
-    labels = connected_components(links.union(verified_links(rest, sets)))
+    labels = connected_components(links.union(verified_links(rest, docs, owners)))
     grouped = owners.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
