@@ -14,7 +14,7 @@ FULL = regex.compile(SPLIT)
 # the same pieces three times as fast with explicit character ranges.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 OTHER_CHARACTERS = re.compile(f"[^\t\n\r -~{LETTERS}]")
-LATIN = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
+LATIN = re.compile(rf" ?[{LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
 
 
 def pretokens(text: str) -> list[str]:
