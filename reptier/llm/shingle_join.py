@@ -1,6 +1,6 @@
 """Group documents that share at least 80 % of their five-word shingles.
 
-A document's shingles are hashed into 64 groups, and their counts by group are its point. Two
+A document's shingles are hashed into 256 groups, and their counts by group are its point. Two
 documents share no more shingles than the sum of the smaller counts of each group, and an R-tree
 over the points applies the same bound to whole boxes of documents before it looks at pairs.
 
@@ -27,7 +27,7 @@ from reptier.llm.components import connected_components
 SHINGLE_WORDS = 5
 #: Documents link when the intersection is at least this percentage of the union.
 PERCENT = 80
-GROUPS = 64
+GROUPS = 256
 #: Members of a region that all others are compared with first.
 HUBS = 4
 #: Points in a box of the tree, and boxes in a box.
@@ -82,7 +82,7 @@ def shingle_ranks(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def regions(docs: DataFrame) -> DataFrame:
-    """(shingle, set_id, place, size): sets that have a shingle among their first ones, for every
+    """(shingle, set_id, n, place, size): sets that have a shingle among their first ones, for every
     shingle where at least two meet; ``place`` numbers them from 1 to ``size``.
 
     Of n shingles the first n - ceil(0.8 n) + 1 are taken: similar sets share one of these.
@@ -102,9 +102,10 @@ def regions(docs: DataFrame) -> DataFrame:
                 order = np.lexsort((shingles, rank, doc))
                 taken = np.arange(len(order)) - bounds[doc] < (sizes - (PERCENT * sizes + 99) // 100 + 1)[doc]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles[order[taken]].view(np.int64)), pa.array(set_ids(bounds, shingles)[doc[taken]])], ["shingle", "set_id"])
+                    [pa.array(shingles[order[taken]].view(np.int64)), pa.array(set_ids(bounds, shingles)[doc[taken]]),
+                     pa.array(sizes[doc[taken]])], ["shingle", "set_id", "n"])
 
-    meeting = (docs.mapInArrow(first_shingles, "shingle long, set_id long").repartition("shingle").dropDuplicates())
+    meeting = (docs.mapInArrow(first_shingles, "shingle long, set_id long, n long").repartition("shingle").dropDuplicates())
     order = Window.partitionBy("shingle").orderBy("set_id")
     return (meeting.withColumn("place", F.row_number().over(order))
             .withColumn("size", F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
@@ -123,7 +124,7 @@ def shingle_points(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for _, bounds, shingles in sets_of(batch["text"]):
                 sizes = np.diff(bounds)
-                group = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (shingles >> np.uint64(58)).astype(np.int64)
+                group = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (shingles >> np.uint64(56)).astype(np.int64)
                 points = np.bincount(group, minlength=len(sizes) * GROUPS).astype("<u4").reshape(-1, GROUPS)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(set_ids(bounds, shingles)), pa.array(sizes), pa.array([p.tobytes() for p in points], pa.binary())],
@@ -199,7 +200,7 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> np.n
         corners, least = levels[depth]
         passed = np.concatenate([np.zeros(0, bool), *(
             may_link(least[a], least[b], np.minimum(corners[a], corners[b]).sum(1))
-            for a, b in zip(*(np.array_split(x, len(left) // 50_000 + 1) for x in (left, right))))])
+            for a, b in zip(*(np.array_split(x, len(left) // 10_000 + 1) for x in (left, right))))])
         left, right = left[passed], right[passed]
         if depth:
             step = np.arange(FANOUT)
@@ -246,8 +247,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     owners = saved(members.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     meeting = saved(regions(docs))
     points = saved(shingle_points(owned(docs, meeting, owners)))
-    hubs = meeting.where(F.col("place") <= HUBS).select("shingle", F.col("set_id").alias("a"))
-    first = hubs.join(meeting.select("shingle", F.col("set_id").alias("b")), "shingle").where("a < b").select("a", "b").distinct()
+    side = lambda x: meeting.select("shingle", "place", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"))
+    alike = PERCENT * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b")
+    first = (side("a").where(F.col("place") <= HUBS).drop("place").join(side("b").drop("place"), "shingle")
+             .where((F.col("a") < F.col("b")) & alike).select("a", "b").distinct())
     links = saved(verified_links(bounded_pairs(first, points), docs, owners))
     rest = remaining_pairs(meeting, connected_components(links), points)
     labels = connected_components(links.union(verified_links(rest, docs, owners)))
