@@ -82,8 +82,8 @@ def shingle_ranks(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def regions(docs: DataFrame) -> DataFrame:
-    """(shingle, set_id, n, place, size): sets that have a shingle among their first ones, for every
-    shingle where at least two meet; ``place`` numbers them from 1 to ``size``.
+    """(shingle, set_id, n, size): the sets that have a shingle among their first ones, for every
+    shingle where at least two meet, and how many meet there.
 
     Of n shingles the first n - ceil(0.8 n) + 1 are taken: similar sets share one of these.
     """
@@ -106,10 +106,16 @@ def regions(docs: DataFrame) -> DataFrame:
                      pa.array(sizes[doc[taken]])], ["shingle", "set_id", "n"])
 
     meeting = (docs.mapInArrow(first_shingles, "shingle long, set_id long, n long").repartition("shingle").dropDuplicates())
-    order = Window.partitionBy("shingle").orderBy("set_id")
-    return (meeting.withColumn("place", F.row_number().over(order))
-            .withColumn("size", F.count("*").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-            .where(F.col("size") > 1))
+    return meeting.withColumn("size", F.count("*").over(Window.partitionBy("shingle"))).where(F.col("size") > 1)
+
+
+def with_places(meeting: DataFrame) -> DataFrame:
+    """``meeting`` with the ``place`` of each set in its region. Sets that meet many others come
+    first: a text that was copied with changes shares more with the copies than they do with each
+    other, so it joins most of them."""
+    central = meeting.groupBy("set_id").agg(F.sum("size").alias("met"))
+    order = Window.partitionBy("shingle").orderBy(F.desc("met"), "set_id")
+    return meeting.join(central, "set_id").withColumn("place", F.row_number().over(order)).drop("met")
 
 
 def owned(docs: DataFrame, sets: DataFrame, owners: DataFrame) -> DataFrame:
@@ -245,12 +251,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = id_and_text(docs)
     members = saved(document_sets(docs))
     owners = saved(members.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    meeting = saved(regions(docs))
+    meeting = saved(with_places(saved(regions(docs))))
     points = saved(shingle_points(owned(docs, meeting, owners)))
     side = lambda x: meeting.select("shingle", "place", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"))
     alike = PERCENT * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b")
     first = (side("a").where(F.col("place") <= HUBS).drop("place").join(side("b").drop("place"), "shingle")
-             .where((F.col("a") < F.col("b")) & alike).select("a", "b").distinct())
+             .where((F.col("a") != F.col("b")) & alike)
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = saved(verified_links(bounded_pairs(first, points), docs, owners))
     rest = remaining_pairs(meeting, connected_components(links), points)
     labels = connected_components(links.union(verified_links(rest, docs, owners)))
