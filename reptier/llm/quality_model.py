@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reptier.llm.byte_words import NOT_BLANK, Words, byte_set, find_words, text_slices, word_hashes
-from reptier.llm.common import id_and_text, new_folder, read_documents, saved
+from reptier.llm.common import broadcast_up_to, id_and_text, new_folder, read_documents, saved
 
 FREQUENT_WORDS = 96
 #: Classes below this one are shapes; class 0 stands before the text, and class 1 ends it.
 FIRST_WORD_CLASS = 32
 CLASSES = FIRST_WORD_CLASS + FREQUENT_WORDS
+#: Languages whose limits are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 #: The model trained on all trusted texts; the others leave out one half each.
 ALL_TEXTS = 2
 #: The class of a word that repeats the one before.
@@ -198,7 +200,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_
     limits = unseen.groupBy("lang").agg(limit.alias("own"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TRUSTED)
     everywhere = unseen.agg(limit).first()[0]
     allowed = F.coalesce("own", F.lit(float("inf") if everywhere is None else everywhere))
-    return (scored.join(limits.select("lang", "own"), "lang", "left").withColumn("allowed", allowed)
+    return (scored.join(broadcast_up_to(saved(limits.select("lang", "own")), BROADCAST_ROWS), "lang", "left").withColumn("allowed", allowed)
             .select("doc_id", "lang", "perplexity", "allowed", (F.col("perplexity") <= F.col("allowed")).alias("accepted")))
 
 
