@@ -257,9 +257,9 @@ def concentration_caps(cells: DataFrame, scorecard: DataFrame, rank_cap: float =
                         F.col("_top2"))
                   .otherwise(F.col("_top1")))
     tested = ratio("SOVperCall", other_best)
-    rank_rows = (c.select("*", tested.alias("tested"))
+    rank_rows = (c.select("*", other_best.alias("_other"), tested.alias("tested"))
                  .where((F.col("CallShare") > rank_cap)
-                        & ~F.coalesce(F.col("tested") >= 1 + margin / 100.0, F.lit(False)))
+                        & ~F.coalesce(F.col("SOVperCall") >= (1 + margin / 100.0) * F.col("_other"), F.lit(False)))
                  .select("SemesterCategory", F.lit("rank").alias("kind"),
                          F.col(label).alias("subject"), F.col("CallShare").alias("share"),
                          "tested"))

@@ -231,42 +231,22 @@ FROM range(TIMESTAMP '2023-12-31', TIMESTAMP '2025-06-30', INTERVAL 7 DAY) t(s)
 """
 
 TRAILING_COUNTS_SQL = f"""
-WITH sundays AS ({SNAPSHOT_SUNDAYS_SQL}),
-contacted AS (
-  SELECT s.S, l.SalePersonID AS EmployeeID, d.Category, l.MainLanguageID, count(*) AS n
-  FROM rep_leads l
-  JOIN lead_status_dim st ON st.LeadStatusID = l.LeadStatusID
-  JOIN semester_dim d ON d.gk_semester = l.gk_semester
-  JOIN sundays s ON CAST(l.Date AS DATE) BETWEEN s.S - 70 AND s.S
-  WHERE l.LeadActionID = 3 AND st.IsQualityLead = 'Quality Lead'
-  GROUP BY ALL),
-reg AS (
-  SELECT s.S, o.EmployeeID, d.Category, o.MainLanguageID, count(*) AS n
-  FROM rep_orders o
-  JOIN semester_dim d ON d.gk_semester = o.gk_semester
-  JOIN sundays s ON CAST(o.Date AS DATE) BETWEEN s.S - 70 AND s.S
-  GROUP BY ALL),
-calls AS (
-  SELECT s.S, c.EmployeeID, d.Category, c.MainLanguageID, count(*) AS n
-  FROM rep_calls c
-  JOIN semester_dim d ON d.gk_semester = c.gk_semester
-  JOIN sundays s ON CAST(c.Date AS DATE) BETWEEN s.S - 70 AND s.S
-  GROUP BY ALL),
-keys AS (
-  SELECT S, EmployeeID, Category, MainLanguageID FROM contacted
-  UNION SELECT S, EmployeeID, Category, MainLanguageID FROM reg
-  UNION SELECT S, EmployeeID, Category, MainLanguageID FROM calls)
-SELECT k.S AS Date, k.EmployeeID, k.Category, k.MainLanguageID,
-       CAST(coalesce(c.n, 0) AS BIGINT) AS NumOfContacted,
-       CAST(coalesce(r.n, 0) AS BIGINT) AS NumOfReg,
-       CAST(coalesce(a.n, 0) AS BIGINT) AS NumOfCalls
-FROM keys k
-LEFT JOIN contacted c ON c.S = k.S AND c.EmployeeID = k.EmployeeID
-     AND c.Category = k.Category AND c.MainLanguageID = k.MainLanguageID
-LEFT JOIN reg r ON r.S = k.S AND r.EmployeeID = k.EmployeeID
-     AND r.Category = k.Category AND r.MainLanguageID = k.MainLanguageID
-LEFT JOIN calls a ON a.S = k.S AND a.EmployeeID = k.EmployeeID
-     AND a.Category = k.Category AND a.MainLanguageID = k.MainLanguageID
+WITH activity AS (
+  SELECT Date, EmployeeID, gk_semester, MainLanguageID, 'call' AS kind FROM rep_calls
+  UNION ALL
+  SELECT Date, EmployeeID, gk_semester, MainLanguageID, 'order' FROM rep_orders
+  UNION ALL
+  SELECT Date, SalePersonID, gk_semester, MainLanguageID, 'contact' FROM rep_leads
+  WHERE LeadActionID = 3
+    AND LeadStatusID IN (SELECT LeadStatusID FROM lead_status_dim WHERE IsQualityLead = 'Quality Lead'))
+-- Activity without a category has a row, but counts for nothing.
+SELECT S AS Date, EmployeeID, Category, MainLanguageID,
+  count(*) FILTER (kind = 'contact' AND Category IS NOT NULL) AS NumOfContacted,
+  count(*) FILTER (kind = 'order' AND Category IS NOT NULL) AS NumOfReg,
+  count(*) FILTER (kind = 'call' AND Category IS NOT NULL) AS NumOfCalls
+FROM activity JOIN semester_dim USING (gk_semester)
+JOIN ({SNAPSHOT_SUNDAYS_SQL}) ON Date >= S - 70 AND Date < S + 1
+GROUP BY ALL
 """
 
 REP_TENURE_SQL = f"""
@@ -278,43 +258,29 @@ SELECT r.EmployeeID, s.S AS Date,
 FROM rep_dim r CROSS JOIN sundays s
 """
 
+
+def _ratio_sql(volume: str) -> str:
+    """Orders per ``volume`` with twelve decimals, cut off; 0 without volume."""
+    whole = f"CAST(coalesce((CAST(NumOfReg AS HUGEINT) * 1000000000000) // nullif({volume}, 0), 0) AS DECIMAL(18, 0))"
+    return f"CAST({whole} * CAST(0.000000000001 AS DECIMAL(13, 12)) AS DECIMAL(18, 12))"
+
+
+def _tier_sql(volume: str, score: str) -> str:
+    """The quarter of the peers' volume in which the middle of a rep's own volume lies."""
+    peers = "PARTITION BY Date, Category, MainLanguageID"
+    reached = f"sum({volume}) OVER ({peers} ORDER BY {score}, NumOfReg, EmployeeID ROWS UNBOUNDED PRECEDING)"
+    total = f"sum({volume}) OVER ({peers})"
+    quarter = f"(2 * (2 * {reached} - {volume}) + {total} - 1) // nullif({total}, 0)"
+    return f"CAST(CASE WHEN {volume} = 0 THEN -1 ELSE greatest({quarter}, 1) END AS INTEGER)"
+
+
 RANKED_BY_CATEGORY_SQL = f"""
-WITH counts AS ({TRAILING_COUNTS_SQL}),
-tenure AS ({REP_TENURE_SQL}),
-base AS (
-  SELECT c.*, t.AgeInMonth, t.AgeInWeeks, t.IsBelow2Months,
-    CASE WHEN NumOfContacted = 0 THEN CAST(0 AS DECIMAL(18,12)) ELSE CAST(
-      CAST((CAST(NumOfReg AS HUGEINT) * 1000000000000) // NumOfContacted AS DECIMAL(18,0))
-      * CAST(0.000000000001 AS DECIMAL(13,12)) AS DECIMAL(18,12)) END AS RegFromContacted,
-    CASE WHEN NumOfCalls = 0 THEN CAST(0 AS DECIMAL(18,12)) ELSE CAST(
-      CAST((CAST(NumOfReg AS HUGEINT) * 1000000000000) // NumOfCalls AS DECIMAL(18,0))
-      * CAST(0.000000000001 AS DECIMAL(13,12)) AS DECIMAL(18,12)) END AS RegFromCalls
-  FROM counts c
-  JOIN tenure t ON t.EmployeeID = c.EmployeeID AND t.Date = c.Date
-  WHERE c.EmployeeID IN (SELECT EmployeeID FROM rep_roster ro WHERE ro.Date = c.Date)),
-win AS (
-  SELECT *,
-    sum(NumOfContacted) OVER (PARTITION BY Date, Category, MainLanguageID) AS tot_c,
-    sum(NumOfContacted) OVER (PARTITION BY Date, Category, MainLanguageID
-      ORDER BY RegFromContacted, NumOfReg, EmployeeID
-      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_c,
-    sum(NumOfCalls) OVER (PARTITION BY Date, Category, MainLanguageID) AS tot_k,
-    sum(NumOfCalls) OVER (PARTITION BY Date, Category, MainLanguageID
-      ORDER BY RegFromCalls, NumOfReg, EmployeeID
-      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_k
-  FROM base)
-SELECT *,
-  CAST(CASE WHEN NumOfContacted = 0 OR tot_c = 0 THEN -1
-       WHEN (cum_c - NumOfContacted / 2.0) / tot_c <= 0.25 THEN 1
-       WHEN (cum_c - NumOfContacted / 2.0) / tot_c <= 0.50 THEN 2
-       WHEN (cum_c - NumOfContacted / 2.0) / tot_c <= 0.75 THEN 3 ELSE 4 END AS INTEGER)
-    AS RankRegFromContacted,
-  CAST(CASE WHEN NumOfCalls = 0 OR tot_k = 0 THEN -1
-       WHEN (cum_k - NumOfCalls / 2.0) / tot_k <= 0.25 THEN 1
-       WHEN (cum_k - NumOfCalls / 2.0) / tot_k <= 0.50 THEN 2
-       WHEN (cum_k - NumOfCalls / 2.0) / tot_k <= 0.75 THEN 3 ELSE 4 END AS INTEGER)
-    AS RankRegFromCalls
-FROM win
+SELECT *, {_tier_sql("NumOfContacted", "RegFromContacted")} AS RankRegFromContacted,
+  {_tier_sql("NumOfCalls", "RegFromCalls")} AS RankRegFromCalls
+FROM (
+  SELECT *, {_ratio_sql("NumOfContacted")} AS RegFromContacted, {_ratio_sql("NumOfCalls")} AS RegFromCalls
+  FROM ({TRAILING_COUNTS_SQL}) JOIN ({REP_TENURE_SQL}) USING (EmployeeID, Date)
+  WHERE (EmployeeID, Date) IN (SELECT (EmployeeID, Date) FROM rep_roster))
 """
 
 RANK_HISTORY_SQL = f"""
@@ -387,9 +353,12 @@ def rank_by_revenue(wh: Warehouse, as_of: dt.date = config.AS_OF,
 
 
 def rank_listing(wh: Warehouse, sunday: dt.date = dt.date(2025, 6, 29)) -> DataFrame:
-    """The rank rows of one Sunday in inspection order. Only that Sunday's window is read."""
-    sunday = dates.sunday_on_or_before(sunday)
-    return (rank_history(wh, sundays=(sunday, sunday))
+    """The rank rows of one Sunday in inspection order, none for a day without a snapshot. Only
+    that Sunday's window is read."""
+    first, last = dates.snapshot_range(config.AS_OF)
+    asked = dates.sunday_on_or_before(sunday)
+    return (rank_history(wh, sundays=(asked, asked))
+            .where((F.col("Date") == F.lit(sunday)) & F.lit(first <= sunday <= last))
             .orderBy("gk_semester", "MainLanguageID", "RankRegFromCalls", "EmployeeID"))
 
 

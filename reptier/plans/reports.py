@@ -202,8 +202,11 @@ def export_metadata(labelled: DataFrame, facts: DataFrame,
 
     ``facts`` is the monthly-by-language rollup being exported; the sorted lists are its
     distinct months, segments and languages (bounded by the calendar and the dimensions).
-    The date range comes from the labelled rows with a language.
+    The date range comes from the labelled rows with a language. ``generated_at`` is a UTC time
+    unless it names another zone.
     """
+    if generated_at.tzinfo is None:
+        generated_at = generated_at.replace(tzinfo=dt.timezone.utc)
     days = (labelled.where(F.col("LanguageName").isNotNull())
             .select(F.col("Date"), *[F.lit(None).cast("string").alias(c) for c in
                                      ("Month", "SemesterCategory", "LanguageName")],
@@ -217,7 +220,7 @@ def export_metadata(labelled: DataFrame, facts: DataFrame,
                  F.sort_array(F.collect_set("LanguageName")).alias("Languages"),
                  F.sum("_fact").cast("bigint").alias("TotalRows"))
             .select("DateMin", "DateMax", "Months", "Schools", "Languages",
-                    F.lit(generated_at).cast("timestamp").alias("GeneratedAt"), "TotalRows"))
+                    F.lit(generated_at.isoformat()).cast("timestamp").alias("GeneratedAt"), "TotalRows"))
 
 
 def pseudonym_map(reps: DataFrame, salt: str = "", length: int = 6) -> DataFrame:

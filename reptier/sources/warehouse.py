@@ -81,14 +81,14 @@ class Warehouse:
         return self.layout.format(root=self.root, name=name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return read_with_schema(self.spark, self.path(name), SCHEMAS[name])
 
     def table(self, name: str) -> DataFrame:
         df = self.read(name)
         if name in FIXED_DIMENSIONS:
             df = F.broadcast(df)
         if name in FACTS and self.loaded_until is not None:
-            df = df.where(F.col("LoadedAt") <= F.lit(self.loaded_until).cast(TS))
+            df = df.where(F.col("LoadedAt") <= moment(self.loaded_until))
         return df
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -97,6 +97,20 @@ class Warehouse:
         raise AttributeError(name)
 
 
+def read_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files read with ``schema``; a file without one of its columns is an error, where
+    Spark alone would return NULLs."""
+    missing = sorted(set(schema.names) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def moment(when: dt.datetime) -> Column:
+    """A wall-clock time as it is written, whatever the time zone of the driver."""
+    return F.lit(when.isoformat(sep=" ")).cast(TS)
+
+
 def day_of(ts: str | Column = "Date") -> Column:
     """Calendar day of an activity timestamp."""
     return F.to_date(F.col(ts) if isinstance(ts, str) else ts)
