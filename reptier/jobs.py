@@ -421,10 +421,10 @@ def rank_weekly_refresh(spark: SparkSession, root: str, from_sunday: dt.date | N
 
 
 def rank_incremental_refresh(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
-                             store: str | None = None) -> DataFrame:
-    """Apply rows loaded since the last run to the stored rank table."""
-    table = _store(spark, root, store, "rank_table_incremental")
-    return storage.rank_incremental_refresh(_wh(spark, root), table, as_of=as_of)
+                             store: str | None = None, table: str = "rank_table_incremental") -> DataFrame:
+    """Apply rows loaded since the last run to a stored rank table; with ``table="rank_table"``
+    it continues from ``rank_backfill``."""
+    return storage.rank_incremental_refresh(_wh(spark, root), _store(spark, root, store, table), as_of=as_of)
 
 
 def rank_table_merge(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
@@ -434,10 +434,11 @@ def rank_table_merge(spark: SparkSession, root: str, as_of: dt.date = config.AS_
                                     as_of=as_of)
 
 
-def kpi_incremental_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def kpi_incremental_refresh(spark: SparkSession, root: str, store: str | None = None,
+                            kpi_from: dt.date = config.KPI_FROM, as_of: dt.date = config.AS_OF) -> DataFrame:
     """Apply rows loaded since the last run to the stored daily KPI table."""
-    return storage.kpi_incremental_refresh(_wh(spark, root),
-                                           _store(spark, root, store, "kpi_table_incremental"))
+    return storage.kpi_incremental_refresh(_wh(spark, root), _store(spark, root, store, "kpi_table_incremental"),
+                                           kpi_from=kpi_from, as_of=as_of)
 
 
 def report_export(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -576,7 +576,7 @@ o AS (SELECT a.SemesterCategory, a.RankCalls, a.CallShare, a.SOVperCall,
 ranks AS (
   SELECT SemesterCategory, 'rank' AS kind, RankCalls AS subject, CallShare AS share,
     SOVperCall / nullif(other_best, 0) AS tested
-  FROM o WHERE CallShare > 40 AND NOT coalesce(SOVperCall / nullif(other_best, 0) >= 1.5, false)),
+  FROM o WHERE CallShare > 40 AND NOT coalesce(SOVperCall >= 1.5 * other_best, false)),
 s AS (SELECT *, 100.0 * Calls / nullif(sum(Calls) OVER (PARTITION BY SemesterCategory), 0) AS share
       FROM ({_r.REP_SCORECARD_SQL}) x),
 reps AS (

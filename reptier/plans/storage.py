@@ -22,7 +22,7 @@ from reptier.functions import dates
 from reptier.plans import kpi as kpi_plans
 from reptier.plans import ranking, reports
 from reptier.sources import tables
-from reptier.sources.warehouse import Warehouse, day_of
+from reptier.sources.warehouse import Warehouse, day_of, moment, read_with_schema
 
 RANK_SORT = ["gk_semester", "MainLanguageID", "RankRegFromCalls", "EmployeeID"]
 RANK_KEY = ["EmployeeID", "Date", "gk_semester", "MainLanguageID"]
@@ -38,9 +38,11 @@ def rank_backfill(wh: Warehouse, table_path: str, as_of: dt.date = config.AS_OF,
     """Rebuild the rank table for every snapshot Sunday and replace the stored table.
 
     Rows with a NULL language cannot be stored; they are left out and their number is
-    appended to ``runs_path`` (default ``<table_path>_runs``). Returns the stored rows.
+    appended to ``runs_path`` (default ``<table_path>_runs``). An incremental refresh of the same
+    table continues from here. Returns the stored rows.
     """
     spark = wh.spark
+    _, newest = _touched(_new_rows(wh, RANK_FACTS, None))
     ranks = tables.materialise(ranking.rank_history(wh, as_of=as_of))
     tables.write_replacing(ranks.where(F.col("MainLanguageID").isNotNull()), table_path, "Date",
                            RANK_SORT)
@@ -48,6 +50,7 @@ def rank_backfill(wh: Warehouse, table_path: str, as_of: dt.date = config.AS_OF,
     schema = "as_of date, null_language_rows bigint"
     spark.createDataFrame([(as_of, left_out)], schema).coalesce(1).write.mode("append") \
         .parquet(runs_path or f"{table_path.rstrip('/')}_runs")
+    tables.record_watermark(spark, f"{table_path.rstrip('/')}_watermark", newest, as_of)
     return tables.read_table(spark, table_path, tables.RANK_SCHEMA)
 
 
@@ -55,10 +58,13 @@ def rank_weekly_refresh(wh: Warehouse, table_path: str, from_sunday: dt.date | N
                         to_sunday: dt.date | None = None, as_of: dt.date = config.AS_OF
                         ) -> DataFrame:
     """Recompute the Sundays from ``from_sunday`` to ``to_sunday`` (default: the last one)
-    and replace only those weeks of the stored table, emptying weeks left without rows."""
-    last = dates.sunday_on_or_before(as_of)
-    lo = dates.sunday_on_or_before(from_sunday or last)
-    hi = dates.sunday_on_or_before(to_sunday or last)
+    and replace only those weeks of the stored table, emptying weeks left without rows. Days
+    that are not Sundays, or lie outside the snapshots, add nothing to the range."""
+    first, last = dates.snapshot_range(as_of)
+    lo = max(first, dates.sunday_on_or_before((from_sunday or last) + dt.timedelta(days=6)))
+    hi = min(last, dates.sunday_on_or_before(to_sunday or last))
+    if lo > hi:
+        return wh.spark.createDataFrame([], tables.RANK_SCHEMA)
     ranks = tables.materialise(
         ranking.rank_history(wh, as_of=as_of, sundays=(lo, hi))
         .where(F.col("MainLanguageID").isNotNull()))
@@ -73,7 +79,7 @@ def _new_rows(wh: Warehouse, facts: tuple[str, ...], watermark: dt.datetime | No
     for name in facts:
         df = wh.table(name)
         if watermark is not None:
-            df = df.where(F.col("LoadedAt") > F.lit(watermark).cast("timestamp_ntz"))
+            df = df.where(F.col("LoadedAt") > moment(watermark))
         parts.append(df.select(day_of("Date").alias("day"), "LoadedAt"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -99,30 +105,11 @@ def _sundays_holding(days: list[dt.date], first: dt.date, last: dt.date,
     return sorted(out)
 
 
-def contiguous_runs(sundays: list[dt.date], max_runs: int = 8) -> list[tuple[dt.date, dt.date]]:
-    """Group sorted Sundays into runs of consecutive weeks.
-
-    Each run is recomputed from its own window only, so a late row from months ago plus this
-    week's rows cost two short scans rather than a rebuild of everything in between. Past
-    ``max_runs`` runs, the closest runs are merged to bound the number of scans.
-    """
-    runs: list[list[dt.date]] = []
-    for s in sorted(sundays):
-        if runs and (s - runs[-1][1]).days == 7:
-            runs[-1][1] = s
-        else:
-            runs.append([s, s])
-    while len(runs) > max_runs:
-        gaps = [(runs[i + 1][0] - runs[i][1]).days for i in range(len(runs) - 1)]
-        i = gaps.index(min(gaps))
-        runs[i:i + 2] = [[runs[i][0], runs[i + 1][1]]]
-    return [(a, b) for a, b in runs]
-
-
 def _ranks_for(wh: Warehouse, sundays: list[dt.date], as_of: dt.date) -> DataFrame:
-    """Rank rows of exactly ``sundays``, one trailing-window pass per run of weeks."""
-    parts = [ranking.rank_history(wh, as_of=as_of, sundays=run) for run in contiguous_runs(sundays)]
-    return reduce(DataFrame.unionByName, parts).where(F.col("Date").isin(sundays))
+    """Rank rows of exactly ``sundays`` from one pass over their windows. Activity is dropped as
+    soon as it falls to another Sunday, before anything is counted or ranked."""
+    ranks = ranking.rank_history(wh, as_of=as_of, sundays=(min(sundays), max(sundays)))
+    return ranks.where(F.col("Date").isin(sundays))
 
 
 def _counts(spark, path: str, schema: T.StructType, col: str, values: list[dt.date],
@@ -139,22 +126,22 @@ RANK_FACTS = ("rep_leads", "rep_orders", "rep_calls")
 def rank_incremental_refresh(wh: Warehouse, table_path: str, state_path: str | None = None,
                              as_of: dt.date = config.AS_OF) -> DataFrame:
     """Bring the rank table up to date with the lead, order and call rows loaded after the
-    stored watermark: every Sunday whose window holds one of their days is recomputed
-    from all facts and replaced. Returns (Date, rank_rows) per Sunday replaced."""
+    stored watermark: every Sunday whose window holds one of their days is recomputed from all
+    facts and replaced, and so is every Sunday that became a snapshot since the last run.
+    Returns (Date, rank_rows) per Sunday replaced."""
     spark = wh.spark
     state_path = state_path or f"{table_path.rstrip('/')}_watermark"
-    watermark = tables.latest_watermark(spark, state_path)
+    watermark, ranked_until = tables.latest_watermark(spark, state_path)
     days, newest = _touched(_new_rows(wh, RANK_FACTS, watermark))
     first, last = dates.snapshot_range(as_of)
-    sundays = _sundays_holding(days, first, last)
+    unseen = first if ranked_until is None else dates.snapshot_range(ranked_until)[1] + dt.timedelta(days=7)
+    sundays = sorted({*_sundays_holding(days, first, last), *_sundays(max(first, unseen), last)})
     empty = spark.createDataFrame([], "Date date, rank_rows bigint")
-    if newest is None:
-        return empty
     if sundays:
         ranks = tables.materialise(
             _ranks_for(wh, sundays, as_of).where(F.col("MainLanguageID").isNotNull()))
         tables.write_partitions(ranks, table_path, "Date", sundays, tables.RANK_SCHEMA, RANK_SORT)
-    tables.record_watermark(spark, state_path, newest)
+    tables.record_watermark(spark, state_path, newest or watermark, as_of)
     if not sundays:
         return empty
     return _counts(spark, table_path, tables.RANK_SCHEMA, "Date", sundays, "rank_rows")
@@ -195,33 +182,29 @@ def kpi_incremental_refresh(wh: Warehouse, table_path: str, state_path: str | No
     """Keep a stored daily KPI table current from the rows loaded after the watermark.
 
     The days recomputed are the days of the new rows, plus the days of every week whose
-    ranks those rows can change (a lead, order or call reaches 10 or 11 snapshot Sundays),
-    all within [kpi_from, as_of). Returns (Date, kpi_rows) per day replaced.
+    ranks those rows can change (a lead, order or call reaches 10 or 11 snapshot Sundays), plus
+    the days that closed since the last run, all within [kpi_from, as_of). Returns (Date, kpi_rows) per day replaced.
     """
     spark = wh.spark
     state_path = state_path or f"{table_path.rstrip('/')}_watermark"
-    watermark = tables.latest_watermark(spark, state_path)
+    watermark, closed_until = tables.latest_watermark(spark, state_path)
     days, newest = _touched(_new_rows(wh, ALL_FACTS, watermark))
     empty = spark.createDataFrame([], "Date date, kpi_rows bigint")
-    if newest is None:
-        return empty
     rank_days, _ = _touched(_new_rows(wh, RANK_FACTS, watermark))
     first, last = dates.snapshot_range(as_of)
-    touched = set(days)
+    open_days = (as_of - closed_until).days if closed_until else 0
+    touched = {*days, *(closed_until + dt.timedelta(days=i) for i in range(open_days))}
     for s in _sundays_holding(rank_days, first, last):
         touched.update(s + dt.timedelta(days=i) for i in range(7))
     touched = sorted(d for d in touched if kpi_from <= d < as_of)
     if touched:
         weeks = sorted({dates.sunday_on_or_before(d) for d in touched})
         ranks = _ranks_for(wh, weeks, as_of)
-        parts = [kpi_plans.kpi_daily(wh, max(lo, kpi_from), min(hi + dt.timedelta(days=7), as_of),
-                                     ranks=ranks, view_name=None)
-                 for lo, hi in contiguous_runs(weeks)]
-        kpi = tables.materialise(
-            reduce(DataFrame.unionByName, parts).where(F.col("Date").isin(touched)))
+        days_of_weeks = kpi_plans.kpi_daily(wh, min(touched), max(touched) + dt.timedelta(days=1), ranks=ranks, view_name=None)
+        kpi = tables.materialise(days_of_weeks.where(F.col("Date").isin(touched)))
         tables.write_partitions(kpi, table_path, "Date", touched, tables.KPI_SCHEMA,
                                 ["SemesterCategory", "LanguageName", "EmployeeID"])
-    tables.record_watermark(spark, state_path, newest)
+    tables.record_watermark(spark, state_path, newest or watermark, as_of)
     if not touched:
         return empty
     return _counts(spark, table_path, tables.KPI_SCHEMA, "Date", touched, "kpi_rows")
@@ -249,6 +232,8 @@ def read_kpi_export(spark, path: str, fmt: str = "parquet") -> DataFrame:
     if fmt == "csv":
         return reader.options(header="true", mode="FAILFAST", ignoreLeadingWhiteSpace="false",
                               ignoreTrailingWhiteSpace="false").csv(path)
+    if fmt == "parquet":
+        return read_with_schema(spark, path, tables.KPI_SCHEMA)
     return reader.format(fmt).load(path).select(*tables.KPI_SCHEMA.names)
 
 

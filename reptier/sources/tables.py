@@ -42,7 +42,8 @@ KPI_SCHEMA = T.StructType([
 ])
 
 WATERMARK_SCHEMA = T.StructType([T.StructField("applied_at", T.TimestampType()),
-                                 T.StructField("watermark", T.TimestampNTZType())])
+                                 T.StructField("watermark", T.TimestampNTZType()),
+                                 T.StructField("as_of", D)])
 
 
 def store_root(spark: SparkSession, root: str) -> str:
@@ -121,16 +122,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_watermark(spark: SparkSession, path: str) -> dt.datetime | None:
-    """The greatest load time already applied, or None when nothing was applied yet."""
+def latest_watermark(spark: SparkSession, path: str) -> tuple[dt.datetime | None, dt.date | None]:
+    """The greatest load time already applied and the latest day a run was made for; None when
+    nothing was applied yet."""
     if not table_exists(spark, path):
-        return None
-    row = spark.read.schema(WATERMARK_SCHEMA).parquet(path).agg(F.max("watermark")).first()
-    return row[0] if row else None
+        return None, None
+    runs = spark.read.schema(WATERMARK_SCHEMA).parquet(path)
+    return tuple(runs.agg(F.max("watermark"), F.max("as_of")).first())
 
 
-def record_watermark(spark: SparkSession, path: str, watermark: dt.datetime) -> None:
-    """Append a new watermark; the history of runs is kept, the greatest value wins."""
+def record_watermark(spark: SparkSession, path: str, watermark: dt.datetime | None, as_of: dt.date) -> None:
+    """Append what a run applied; the history of runs is kept, the greatest values win."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(now, watermark)], WATERMARK_SCHEMA).coalesce(1) \
+    spark.createDataFrame([(now, watermark, as_of)], WATERMARK_SCHEMA).coalesce(1) \
         .write.mode("append").parquet(path)

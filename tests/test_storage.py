@@ -131,14 +131,30 @@ def test_compact_export(spark, sf0001, tmp_path):
     assert meta.TotalRows == len(written)
 
 
-def test_contiguous_runs():
-    d = dt.date
-    weeks = [d(2024, 1, 7), d(2024, 1, 14), d(2024, 1, 21), d(2024, 6, 2), d(2024, 6, 16)]
-    assert storage.contiguous_runs(weeks) == [(d(2024, 1, 7), d(2024, 1, 21)),
-                                              (d(2024, 6, 2), d(2024, 6, 2)),
-                                              (d(2024, 6, 16), d(2024, 6, 16))]
-    merged = storage.contiguous_runs(weeks, max_runs=2)
-    assert merged == [(d(2024, 1, 7), d(2024, 1, 21)), (d(2024, 6, 2), d(2024, 6, 16))]
+def test_refreshes_follow_a_later_day(spark, sf0001, tmp_path):
+    """Nothing new is loaded between the runs; only the day they are made for moves on."""
+    wh, early, late = Warehouse(spark, sf0001), dt.date(2025, 6, 1), dt.date(2025, 7, 1)
+    table = str(tmp_path / "ranks")
+    storage.rank_backfill(wh, table, as_of=early)
+    replaced = {r.Date for r in storage.rank_incremental_refresh(wh, table, as_of=late).collect()}
+    assert dt.date(2025, 6, 29) in replaced and dt.date(2025, 1, 5) not in replaced
+    stored = spark.read.schema(tables.RANK_SCHEMA).parquet(table).select(*tables.RANK_SCHEMA.names)
+    assert_same_rows(_pdf(stored), _pdf(ranking.rank_history(wh, as_of=late).where("MainLanguageID IS NOT NULL")))
+
+
+def test_only_snapshots_are_listed_and_refreshed(spark, sf0001, tmp_path):
+    wh = Warehouse(spark, sf0001)
+    for day in (dt.date(2023, 12, 3), dt.date(2025, 6, 25)):
+        assert ranking.rank_listing(wh, day).count() == 0
+    before = storage.rank_weekly_refresh(wh, str(tmp_path / "t"), dt.date(2023, 12, 3), dt.date(2023, 12, 10))
+    assert before.count() == 0
+
+
+def test_files_without_their_columns_are_refused(spark, tmp_path):
+    path = str(tmp_path / "other")
+    spark.range(3).write.parquet(path)
+    with pytest.raises(ValueError, match="lacks the columns"):
+        storage.read_kpi_export(spark, path)
 
 
 def test_catalog_and_folder_layouts(spark, sf0001, tmp_path):
