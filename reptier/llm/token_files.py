@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +51,7 @@ class PieceEncoder(dict):
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
         letters = piece.encode().decode("latin-1").translate(self.letters)
-        ids = self[piece] = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
+        ids = self[piece] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         return ids
 
 

@@ -98,8 +98,8 @@ def test_fingerprints(docs):
         edited = text[:len(text) - third] + known()[after][:third]
         assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
     assert rows[7]["fingerprint"] == rows[11]["fingerprint"] != rows[28]["fingerprint"]
-    assert rows[11]["near_edited"] > 0.3 > rows[11]["near_next"]
-    assert rows[7]["near_next"] > 0.9
+    assert rows[28]["near_edited"] > 0.3 > rows[28]["near_next"]
+    assert rows[11]["near_next"] == 1 and rows[7]["near_next"] > 0.9
 
 
 def test_syncmers_of_a_passage_do_not_depend_on_its_surroundings(docs):
