@@ -129,6 +129,11 @@ def segment_baselines(spark: SparkSession, root: str, rank_table: str | None = N
     return reports.segment_baselines(_labelled(spark, root, rank_table))
 
 
+def segment_language_baselines(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
+    """The same baselines per segment and language, for lifts over peers who speak the language."""
+    return reports.segment_baselines(_labelled(spark, root, rank_table), by_language=True)
+
+
 def rep_scorecard(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Per segment and rep scorecard, published under pseudonyms."""
     return reports.rep_scorecard(_labelled(spark, root, rank_table))

@@ -102,14 +102,16 @@ def _rank_columns(rank_type: str) -> tuple[str, str]:
     raise ValueError(f"rank_type must be 'calls' or 'contacted', not {rank_type!r}")
 
 
-def segment_baselines(labelled: DataFrame) -> DataFrame:
-    """Baseline SOV per call and orders per 100 calls per segment, over calls-ranked rows."""
-    return (labelled.where(F.col("RankRegFromCalls").between(1, 4))
-            .groupBy("SemesterCategory")
+def segment_baselines(labelled: DataFrame, by_language: bool = False) -> DataFrame:
+    """Baseline SOV per call and orders per 100 calls per segment, over calls-ranked rows; with
+    ``by_language`` per segment and language, without rows that name none."""
+    keys = ["SemesterCategory", "LanguageName"] if by_language else ["SemesterCategory"]
+    ranked = labelled.where(F.col("RankRegFromCalls").between(1, 4))
+    return ((ranked.where(F.col("LanguageName").isNotNull()) if by_language else ranked)
+            .groupBy(*keys)
             .agg(_money("StatSOVCRM").alias("_sov"), F.sum("Calls").alias("_calls"),
                  F.sum("Orders").alias("_orders"))
-            .select("SemesterCategory",
-                    ratio("_sov", "_calls").alias("BaselineSOVperCall"),
+            .select(*keys, ratio("_sov", "_calls").alias("BaselineSOVperCall"),
                     ratio("_orders", "_calls", 100.0).alias("BaselineOrdersPerCall")))
 
 
@@ -351,6 +353,14 @@ FROM ({KPI_LABELLED_SQL}) l WHERE RankRegFromCalls BETWEEN 1 AND 4
 GROUP BY SemesterCategory
 """
 
+SEGMENT_LANGUAGE_BASELINES_SQL = f"""
+SELECT SemesterCategory, LanguageName,
+  CAST(coalesce(sum(StatSOVCRM), 0) AS DOUBLE) / nullif(sum(Calls), 0) AS BaselineSOVperCall,
+  100.0 * sum(Orders) / nullif(sum(Calls), 0) AS BaselineOrdersPerCall
+FROM ({KPI_LABELLED_SQL}) l WHERE RankRegFromCalls BETWEEN 1 AND 4 AND LanguageName IS NOT NULL
+GROUP BY SemesterCategory, LanguageName
+"""
+
 _SCORECARD_BODY_SQL = f"""
 WITH reps AS (
   SELECT SemesterCategory, EmployeeID, min(Rep) AS Rep,

@@ -40,6 +40,7 @@ CASES = [
     (jobs.segment_rank_calls, reports.SEGMENT_RANK_CALLS_SQL, None),
     (jobs.segment_rank_contacted, reports.SEGMENT_RANK_CONTACTED_SQL, None),
     (jobs.segment_baselines, reports.SEGMENT_BASELINES_SQL, None),
+    (jobs.segment_language_baselines, reports.SEGMENT_LANGUAGE_BASELINES_SQL, None),
     (jobs.rep_scorecard, reports.REP_SCORECARD_SQL, None),
     (jobs.monthly_facts, reports.MONTHLY_FACTS_SQL, None),
     (jobs.monthly_facts_language, reports.MONTHLY_FACTS_LANGUAGE_SQL, None),
