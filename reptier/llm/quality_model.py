@@ -1,39 +1,44 @@
 """A quality filter: how well a language model of trusted text predicts each document.
 
-The model is an interpolated trigram model with modified Kneser-Ney smoothing. It does not see
-words but word classes: each of the most frequent words is a class of its own, and all others
-are classed by their shape (length, capitals, digits, signs, and whether the word repeats the
-one before). That keeps the number of trigrams below a fixed bound, whatever the corpus, while
-shouting, tables of fragments, symbol noise and endless repetition all look unlike prose.
-Counting covers all trusted documents; a text is rejected when its perplexity lies above nearly
-all trusted texts in its language.
+The model is an interpolated bigram model with modified Kneser-Ney smoothing. The most frequent
+words form its vocabulary; all others, and words in capitals, with digits or with many signs, are
+known by their shape only, and a word that repeats the one before is marked as such. So shouting,
+tables of fragments, symbol noise and endless repetition all look unlike prose.
+
+Counts of word pairs grow with the trusted text, so they stay in shards: texts go in blocks, each
+block asks once for every pair that it holds, and a join brings the counts. Trusted texts are
+dealt into two halves, and each document is judged by the counts of the half it is not in. A text
+is rejected when its perplexity lies above nearly all trusted texts in its language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reptier.llm.byte_words import NOT_BLANK, Words, byte_set, find_words, text_slices, word_hashes
 from reptier.llm.common import broadcast_up_to, id_and_text, new_folder, read_documents, saved
 
-FREQUENT_WORDS = 96
-#: Classes below this one are shapes; class 0 stands before the text, and class 1 ends it.
-FIRST_WORD_CLASS = 32
-CLASSES = FIRST_WORD_CLASS + FREQUENT_WORDS
-#: Languages whose limits are broadcast; more are joined by a shuffle.
-BROADCAST_ROWS = 100_000
-#: The model trained on all trusted texts; the others leave out one half each.
-ALL_TEXTS = 2
-#: The class of a word that repeats the one before.
+#: Numbers of words and shapes, which fit two bytes.
+CODES = 1 << 16
+#: Codes below this one are shapes; 0 stands before the text, and 1 ends it.
+FIRST_WORD = 32
+#: The code of a word that repeats the one before.
 REPEATED = 17
+#: A word must stand so often in some megabyte of text to enter the vocabulary.
+LEAST_SEEN = 8
+#: Words of a block of texts, at most about; a longer text is a block of its own.
+BLOCK_WORDS = 1_000_000
+#: Trusted ids, and languages with limits, that are broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: The share of trusted texts in a language that the filter keeps.
-KEPT_SHARE = 0.995
+KEPT_SHARE = 0.998
 #: Every text is judged as if so many more words of average trusted text followed, so that the
 #: chance wording of a few words does not condemn it.
 ADDED_WORDS = 15
@@ -44,23 +49,23 @@ CAPITALS, DIGITS = byte_set([(0x41, 0x5A)]), byte_set([(0x30, 0x39)])
 SIGNS = byte_set([(0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E)])
 
 
-def frequent_words(docs: DataFrame, count: int = FREQUENT_WORDS) -> np.ndarray:
-    """Sorted hashes of the corpus's most frequent words, ``count`` at most. Each batch reports the
-    words that make up a thousandth of it, so few rows leave a task."""
+def frequent_words(docs: DataFrame, count: int = CODES - FIRST_WORD) -> np.ndarray:
+    """Sorted hashes of the corpus's most frequent words, ``count`` at most. Words count where
+    about a megabyte of text has them ``LEAST_SEEN`` times, so the many rare ones are not shuffled."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
                 hashes, numbers = np.unique(word_hashes(find_words(data, offsets, NOT_BLANK)), return_counts=True)
-                often = numbers * 1000 >= numbers.sum()
+                often = numbers >= LEAST_SEEN
                 yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(numbers[often])], ["word", "n"])
 
     top = (id_and_text(docs).mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(count).collect())
-    return np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
+           .orderBy(F.desc("n"), "word").limit(count).select("word").toPandas())
+    return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 
 
-def word_classes(words: Words, frequent: np.ndarray) -> np.ndarray:
-    """The class of each word, as a byte."""
+def word_codes(words: Words, frequent: np.ndarray) -> np.ndarray:
+    """The code of each word: its place in the vocabulary, or its shape."""
     hashes = word_hashes(words)
     counted = lambda table: (sums := np.concatenate([[0], np.cumsum(table[words.data])]))[words.ends] - sums[words.starts]
     length = words.ends - words.starts
@@ -73,109 +78,137 @@ def word_classes(words: Words, frequent: np.ndarray) -> np.ndarray:
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
         plain = (frequent[at] == hashes) & (shape < 12)
-        shape = np.where(plain, FIRST_WORD_CLASS + at, shape)
+        shape = np.where(plain, FIRST_WORD + at, shape)
     again = np.zeros(len(hashes), bool)
     again[1:] = (hashes[1:] == hashes[:-1]) & (words.doc[1:] == words.doc[:-1])
-    return np.where(again, REPEATED, shape).astype(np.uint8)
+    return np.where(again, REPEATED, shape).astype(np.uint16)
 
 
-def encode_classes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, classes): one byte for each word of the text."""
+def encode_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(doc_id, lang, half, block, codes): two bytes for each word of the text."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 32
+        total = 0
         for batch in batches:
-            codes = []
+            codes, blocks = [], []
             for _, data, offsets in text_slices(batch["text"]):
                 words = find_words(data, offsets, NOT_BLANK)
-                text = word_classes(words, frequent).tobytes()
-                codes += [text[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(codes, pa.binary())], ["doc_id", "lang", "classes"])
-
-    texts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, lang string, classes binary")
-
-
-def trigrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(trigram numbers, first trigram of each text); a text has one more trigram than words.
-    Repeated words are no context for others, or else one repetition would excuse the next."""
-    codes = np.frombuffer(b"".join(b"\0\0" + x + b"\1" for x in texts), np.uint8).astype(np.int64)
-    context = np.where(codes == REPEATED, 0, codes)
-    grams = (context[:-2] * CLASSES + context[1:-1]) * CLASSES + codes[2:]
-    lengths = np.array([len(x) + 1 for x in texts])
-    starts = np.concatenate([[0], np.cumsum(lengths + 2)[:-1]])
-    first = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-    return grams[np.repeat(starts - first, lengths) + np.arange(lengths.sum())], first
-
-
-def count_trigrams(texts: DataFrame) -> DataFrame:
-    """(half, context, next, n) over the columns ``half`` and ``classes``, summed in shards of equal
-    context."""
+                text = word_codes(words, frequent)
+                codes += [text[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
+                blocks.append(task + (total + words.first[:-1]) // BLOCK_WORDS)
+                total += len(text)
+            if codes:
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], batch["lang"], batch["half"], pa.array(np.concatenate(blocks)), pa.array(codes, pa.binary())],
+                    ["doc_id", "lang", "half", "block", "codes"])
+
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
+    texts = docs.select("doc_id", "lang", half, F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, lang string, half int, block long, codes binary")
+
+
+def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(pairs, number of pairs of each text); a text has one more pair than words. Repeated words
+    are no context for others, or else one repetition would excuse the next."""
+    codes = np.frombuffer(b"".join(b"\0\0" + x + b"\1\0" for x in texts), "<u2").astype(np.int64)
+    pairs = np.where(codes[:-1] == REPEATED, 0, codes[:-1]) * CODES + codes[1:]
+    lengths = np.array([len(x) // 2 + 1 for x in texts])
+    between = np.cumsum(lengths + 1)[:-1] - 1
+    return np.delete(pairs, between), lengths
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """(pair, n0, n1): how often each pair stands in the texts of half 0 and of half 1."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for half in (0, 1):
-                codes = batch["classes"].filter(pc.equal(batch["half"], half)).to_pylist()
-                if codes:
-                    grams, numbers = np.unique(trigrams(codes)[0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(grams), half, np.int32)), pa.array(grams // CLASSES), pa.array(grams % CLASSES),
-                         pa.array(numbers)], ["half", "context", "next", "n"])
+            if len(batch):
+                pairs, lengths = word_pairs(batch["codes"].to_pylist())
+                second = np.repeat(batch["half"].to_numpy(), lengths)
+                found, at = np.unique(pairs, return_inverse=True)
+                n1 = np.bincount(at, second, len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(at) - n1), pa.array(n1)], ["pair", "n0", "n1"])
 
-    return (texts.select("half", "classes").mapInArrow(count, "half int, context long, next long, n long")
-            .groupBy("half", "context", "next").agg(F.sum("n").alias("n")))
+    return (texts.select("half", "codes").mapInArrow(count, "pair long, n0 long, n1 long")
+            .groupBy("pair").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 0, 1, 2 and of 3 or more, from how many of each there are."""
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4))
+def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2 and of 3 or more, from how many of 1 to 4 there are."""
+    n1, n2, n3, n4 = (max(int(n), 1) for n in (n1, n2, n3, n4))
     share = n1 / (n1 + 2 * n2)
     return np.clip([0, 1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3], [0, .1, .1, .1], [0, 1, 2, 3])
 
 
-def interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis: discounted counts, and what was taken off given to the
-    ``lower`` order. A context that was never seen has the lower order's probabilities."""
-    taken = discounts(counts)[np.minimum(counts, 3).astype(int)]
-    total = counts.sum(-1, keepdims=True)
-    seen = np.maximum(total, 1)
-    return np.where(total > 0, (counts - taken) / seen + taken.sum(-1, keepdims=True) / seen * lower, lower)
+class Smoothing(NamedTuple):
+    """What one half's model needs beside the counts of pairs: arrays by code, whose size is fixed."""
 
+    taken: np.ndarray
+    total: np.ndarray
+    left_over: np.ndarray
+    single: np.ndarray
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """P(c | a, b) for trigram counts[a, b, c]. Lower orders count in how many contexts a class
-    follows, not how often."""
-    pairs = (counts > 0).sum(0)
-    singles = (pairs > 0).sum(0)
-    every = np.full(len(singles), 1 / len(singles))
-    return interpolated(counts, interpolated(pairs, interpolated(singles, every)))
+    def bits(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """-log2 P(second word | first word) of pairs seen ``counts`` times."""
+        first, second = pairs // CODES, pairs % CODES
+        seen = (counts - self.taken[np.minimum(counts, 3)]) / np.maximum(self.total[first], 1)
+        return -np.log2(seen + self.left_over[first] * self.single[second])
 
 
-def train(texts: DataFrame) -> tuple[np.ndarray, float]:
-    """Bits that each trigram costs in three models, and the mean cost over ``texts``. Model 0 is
-    trained on the texts of half 1, model 1 on those of half 0, and model 2 on all. At most
-    2 * CLASSES ** 3 counts are collected, however long the texts."""
-    found = count_trigrams(texts).toPandas()
-    counts = np.zeros((3, CLASSES ** 3))
-    grams = found["context"].to_numpy(np.int64) * CLASSES + found["next"].to_numpy(np.int64)
-    counts[1 - found["half"].to_numpy(np.int64), grams] = found["n"]
-    counts[ALL_TEXTS] = counts[0] + counts[1]
-    bits = np.stack([-np.log2(kneser_ney(x.reshape((CLASSES,) * 3))).ravel() for x in counts])
-    return bits.astype(np.float32), float((bits[ALL_TEXTS] * counts[ALL_TEXTS]).sum() / max(counts[ALL_TEXTS].sum(), 1))
+def smoothing(pairs: DataFrame, count: str) -> Smoothing:
+    """The smoothing for the counts in one column of ``pairs``. Single words count in how many
+    contexts they stand, not how often. A context never seen leaves everything to single words."""
+    seen = pairs.where(F.col(count) > 0)
+    exactly = lambda k: F.count(F.when(F.col(count) == k, 1)).alias(f"n{k}")
 
+    def by_code(code: str, *sums) -> tuple[np.ndarray, ...]:
+        table = seen.groupBy(F.expr(code).cast("int").alias("code")).agg(*sums).toPandas()
+        out = np.zeros((len(sums), CODES))
+        out[:, table["code"].to_numpy(np.int64)] = table.iloc[:, 1:].to_numpy(float).T
+        return tuple(out)
 
-def perplexities(texts: DataFrame, bits: np.ndarray, mean_bits: float) -> DataFrame:
-    """(doc_id, lang, perplexity) of encoded texts, each under the model numbered in ``model``."""
-    shared = texts.sparkSession.sparkContext.broadcast(bits)
+    taken = discounts(*seen.agg(*(exactly(k) for k in (1, 2, 3, 4))).first())
+    total, kinds, ones, twos = by_code(f"pair div {CODES}", F.sum(count), F.count("*"), exactly(1), exactly(2))
+    left_over = np.where(total > 0, (taken[1] * ones + taken[2] * twos + taken[3] * (kinds - ones - twos)) / np.maximum(total, 1), 1)
+    contexts, = by_code(f"pair % {CODES}", F.count("*"))
+    contexts = contexts.astype(np.int64)
+    off = discounts(*((contexts == k).sum() for k in (1, 2, 3, 4)))[np.minimum(contexts, 3)]
+    every = max(contexts.sum(), 1)
+    single = (contexts - off) / every + (off.sum() / every if contexts.any() else 1) / CODES
+    return Smoothing(taken, total, left_over, single)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                codes = batch["classes"].to_pylist()
-                grams, first = trigrams(codes)
-                lengths = np.array([*map(len, codes)]) + 1
-                cost = shared.value[np.repeat(batch["model"].to_numpy(), lengths), grams].astype(float)
-                mean = (np.add.reduceat(cost, first) + ADDED_WORDS * mean_bits) / (lengths + ADDED_WORDS)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], pa.array(np.exp2(mean))], ["doc_id", "lang", "perplexity"])
 
-    return texts.select("doc_id", "lang", "classes", "model").mapInArrow(score, "doc_id long, lang string, perplexity double")
+def text_costs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(doc_id, lang, bits, words) of encoded texts: what all words of each cost, and their number
+    with the end of the text. A repeated word costs bits but is not counted, or else repetition
+    would thin out the cost. ``pairs`` has the counts of trusted text."""
+    models = texts.sparkSession.sparkContext.broadcast((smoothing(pairs, "n0"), smoothing(pairs, "n1")))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch["block"].to_numpy()
+            for block in np.unique(blocks):
+                asked = np.unique(word_pairs(batch["codes"].filter(pa.array(blocks == block)).to_pylist())[0])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asked), block)), pa.array(asked)], ["block", "pair"])
+
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        found, lengths = word_pairs(block["codes"].to_pylist())
+        known = known.sort_by("pair")
+        known_pairs = np.append(known["pair"].to_numpy(), -1)
+        at = np.searchsorted(known_pairs[:-1], found)
+        hit = known_pairs[at] == found
+        half = np.repeat(block["half"].to_numpy(), lengths)
+        bits = np.zeros(len(found))
+        for own, other in ((0, 1), (1, 0)):
+            counts = np.where(hit, np.append(known[f"n{other}"].to_numpy(), 0)[at], 0)
+            bits[half == own] = models.value[other].bits(found[half == own], counts[half == own])
+        starts = np.cumsum(lengths) - lengths
+        new = np.add.reduceat((found % CODES != REPEATED).astype(np.int64), starts)
+        return pa.table({"doc_id": block["doc_id"], "lang": block["lang"], "bits": np.add.reduceat(bits, starts), "words": new})
+
+    asked = texts.select("block", "codes").mapInArrow(ask, "block long, pair long")
+    answers = asked.join(pairs, "pair").select("block", "pair", "n0", "n1")
+    return (texts.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(score, "doc_id long, lang string, bits double, words long"))
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
@@ -184,24 +217,25 @@ def score_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_
     ``docs`` has doc_id, lang and text; ``trusted`` has the doc_ids to learn from. A document is
     accepted while its perplexity is at most ``allowed``, the quantile ``kept_share`` of trusted
     texts in its language, or of all trusted texts where the language has fewer than 50 or is
-    null. For these quantiles, each trusted text is judged by a model that has not seen it. A
-    null text is an empty one. With no trusted text at all, everything is accepted.
+    null. No text is judged by counts that it is part of. A null text is an empty one. With no
+    trusted text at all, everything is accepted.
     """
     spark = docs.sparkSession
-    path = new_folder(spark, "word-classes")
-    encode_classes(docs, frequent_words(docs)).write.parquet(path)
+    path = new_folder(spark, "word-codes")
+    encode_texts(docs, frequent_words(docs)).write.parquet(path)
     texts = spark.read.parquet(path)
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int")
-    known = texts.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("half", half)
-    model = train(known)
-    scored = perplexities(texts.withColumn("model", F.lit(ALL_TEXTS)), *model)
-    unseen = saved(perplexities(known.withColumnRenamed("half", "model"), *model))
-    limit = F.percentile_approx("perplexity", F.lit(kept_share), F.lit(10_000))
-    limits = unseen.groupBy("lang").agg(limit.alias("own"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TRUSTED)
-    everywhere = unseen.agg(limit).first()[0]
+    trusted = broadcast_up_to(trusted.select("doc_id").distinct(), BROADCAST_ROWS)
+    costs = saved(text_costs(texts, saved(count_pairs(texts.join(trusted, "doc_id", "left_semi")))))
+    known = costs.join(trusted, "doc_id", "left_semi")
+    mean_bits = known.agg(F.sum("bits") / F.sum("words")).first()[0] or 0.0
+    perplexity = F.pow(F.lit(2.0), (F.col("bits") + ADDED_WORDS * mean_bits) / (F.col("words") + ADDED_WORDS))
+    limit = F.percentile_approx(perplexity, F.lit(kept_share), F.lit(10_000))
+    limits = known.groupBy("lang").agg(limit.alias("own"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TRUSTED)
+    everywhere = known.agg(limit).first()[0]
     allowed = F.coalesce("own", F.lit(float("inf") if everywhere is None else everywhere))
-    return (scored.join(broadcast_up_to(saved(limits.select("lang", "own")), BROADCAST_ROWS), "lang", "left").withColumn("allowed", allowed)
-            .select("doc_id", "lang", "perplexity", "allowed", (F.col("perplexity") <= F.col("allowed")).alias("accepted")))
+    return (costs.join(broadcast_up_to(saved(limits.select("lang", "own")), BROADCAST_ROWS), "lang", "left")
+            .select("doc_id", "lang", perplexity.alias("perplexity"), allowed.alias("allowed"))
+            .withColumn("accepted", F.col("perplexity") <= F.col("allowed")))
 
 
 def trusted_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 
 from reptier.llm import (bpe_words, decontamination, fingerprints, license_scan, line_dedup,
                          passage_dedup, preferences, quality_model, shingle_join, token_files)
+from reptier.llm.common import new_folder
 from reptier.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, word string, line int, digest long"
@@ -201,11 +202,34 @@ def test_copied_passages(docs):
     assert cut[20]["text"] is None and cut[11]["text"].strip() == "" and len(cut[28]["text"].split()) < 230
 
 
-def test_kneser_ney_probabilities_add_up():
-    counts = np.random.default_rng(5).poisson(0.5, (6, 6, 6))
-    counts[2, 3] = 0
-    chances = quality_model.kneser_ney(counts)
-    assert np.allclose(chances.sum(-1), 1) and (chances > 0).all()
+def test_word_pair_probabilities_add_up(spark):
+    """After a context seen often, once or never, all codes together have a chance of 1."""
+    counts = {(a, b): (a * 7 + b * 3) % 6 for a in range(5) for b in range(8)} | {(5, 3): 1}
+    pairs = spark.createDataFrame([(a * quality_model.CODES + b, n) for (a, b), n in counts.items()], "pair long, n0 long")
+    model = quality_model.smoothing(pairs, "n0")
+    for context in range(7):
+        seen = np.zeros(quality_model.CODES, np.int64)
+        for (a, b), n in counts.items():
+            seen[b] += n * (a == context)
+        bits = model.bits(context * quality_model.CODES + np.arange(quality_model.CODES), seen)
+        assert np.isfinite(bits).all() and abs(np.exp2(-bits).sum() - 1) < 1e-9
+
+
+def test_pair_counts_join_does_not_change_costs(spark, sf001):
+    """Texts cost the same by the join as by looking every pair up in a dictionary."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("n_chars < 3000")
+    folder = new_folder(spark, "codes")
+    quality_model.encode_texts(docs, quality_model.frequent_words(docs)).write.parquet(folder)
+    texts = spark.read.parquet(folder)
+    pairs = quality_model.count_pairs(texts)
+    known = {r["pair"]: (r["n0"], r["n1"]) for r in pairs.collect()}
+    models = [quality_model.smoothing(pairs, "n0"), quality_model.smoothing(pairs, "n1")]
+    costs = by_id(quality_model.text_costs(texts, pairs))
+    for row in texts.collect():
+        found, _ = quality_model.word_pairs([bytes(row["codes"])])
+        other = 1 - row["half"]
+        bits = models[other].bits(found, np.array([known[int(p)][other] for p in found]))
+        assert np.isclose(costs[row["doc_id"]]["bits"], bits.sum())
 
 
 def test_quality_on_held_out_texts(spark, sf001):
