@@ -34,7 +34,7 @@ REPEATED = 17
 #: A word must stand so often in some megabyte of text to enter the vocabulary.
 LEAST_SEEN = 8
 #: Words of a block of texts, at most about; a longer text is a block of its own.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 2_000_000
 #: Trusted ids, and languages with limits, that are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: The share of trusted texts in a language that the filter keeps.
@@ -85,22 +85,25 @@ def word_codes(words: Words, frequent: np.ndarray) -> np.ndarray:
 
 
 def encode_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, lang, half, block, codes): two bytes for each word of the text."""
+    """(doc_id, lang, half, block, codes): two bytes for each word of the text. Even blocks hold
+    texts of half 0, and odd ones those of half 1."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
-        total = 0
+        total = [0, 0]
         for batch in batches:
-            codes, blocks = [], []
+            codes = []
             for _, data, offsets in text_slices(batch["text"]):
                 words = find_words(data, offsets, NOT_BLANK)
                 text = word_codes(words, frequent)
                 codes += [text[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:])]
-                blocks.append(task + (total + words.first[:-1]) // BLOCK_WORDS)
-                total += len(text)
-            if codes:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], batch["lang"], batch["half"], pa.array(np.concatenate(blocks)), pa.array(codes, pa.binary())],
-                    ["doc_id", "lang", "half", "block", "codes"])
+            halves, lengths = batch["half"].to_numpy(), np.array([len(x) // 2 for x in codes], np.int64)
+            block = np.zeros(len(codes), np.int64)
+            for half in (0, 1):
+                until = total[half] + np.cumsum(lengths * (halves == half))
+                block = np.where(halves == half, task + (until - lengths) // BLOCK_WORDS * 2 + half, block)
+                total[half] = until[-1] if len(until) else total[half]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], batch["half"], pa.array(block), pa.array(codes, pa.binary())],
+                                             ["doc_id", "lang", "half", "block", "codes"])
 
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
     texts = docs.select("doc_id", "lang", half, F.coalesce("text", F.lit("")).alias("text"))
@@ -196,17 +199,15 @@ def text_costs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         known_pairs = np.append(known["pair"].to_numpy(), -1)
         at = np.searchsorted(known_pairs[:-1], found)
         hit = known_pairs[at] == found
-        half = np.repeat(block["half"].to_numpy(), lengths)
-        bits = np.zeros(len(found))
-        for own, other in ((0, 1), (1, 0)):
-            counts = np.where(hit, np.append(known[f"n{other}"].to_numpy(), 0)[at], 0)
-            bits[half == own] = models.value[other].bits(found[half == own], counts[half == own])
+        counts = np.where(hit, np.append(known["n"].to_numpy(), 0)[at], 0)
+        bits = models.value[1 - block["half"][0].as_py()].bits(found, counts)
         starts = np.cumsum(lengths) - lengths
         new = np.add.reduceat((found % CODES != REPEATED).astype(np.int64), starts)
         return pa.table({"doc_id": block["doc_id"], "lang": block["lang"], "bits": np.add.reduceat(bits, starts), "words": new})
 
     asked = texts.select("block", "codes").mapInArrow(ask, "block long, pair long")
-    answers = asked.join(pairs, "pair").select("block", "pair", "n0", "n1")
+    other_half = F.when(F.col("block") % 2 == 0, F.col("n1")).otherwise(F.col("n0"))
+    answers = asked.join(pairs, "pair").select("block", "pair", other_half.alias("n")).where("n > 0")
     return (texts.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(score, "doc_id long, lang string, bits double, words long"))
 
