@@ -222,11 +222,12 @@ def score_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_
     trusted text at all, everything is accepted.
     """
     spark = docs.sparkSession
-    path = new_folder(spark, "word-codes")
-    encode_texts(docs, frequent_words(docs)).write.parquet(path)
-    texts = spark.read.parquet(path)
+    folder = new_folder(spark, "word-pairs")
+    encode_texts(docs, frequent_words(docs)).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
     trusted = broadcast_up_to(trusted.select("doc_id").distinct(), BROADCAST_ROWS)
-    costs = saved(text_costs(texts, saved(count_pairs(texts.join(trusted, "doc_id", "left_semi")))))
+    count_pairs(texts.join(trusted, "doc_id", "left_semi")).write.parquet(f"{folder}/pairs")
+    costs = saved(text_costs(texts, spark.read.parquet(f"{folder}/pairs")))
     known = costs.join(trusted, "doc_id", "left_semi")
     mean_bits = known.agg(F.sum("bits") / F.sum("words")).first()[0] or 0.0
     perplexity = F.pow(F.lit(2.0), (F.col("bits") + ADDED_WORDS * mean_bits) / (F.col("words") + ADDED_WORDS))
