@@ -365,10 +365,12 @@ def feedback_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def experiment_readout(spark: SparkSession, root: str,
                        period_from: dt.date = dt.date(2025, 5, 4),
-                       period_to: dt.date = dt.date(2025, 6, 28)) -> DataFrame:
-    """Revenue, orders and calls of test and control reps by segment."""
+                       period_to: dt.date = dt.date(2025, 6, 28),
+                       arms: DataFrame | None = None) -> DataFrame:
+    """Revenue, orders and calls of test and control reps by segment. ``arms`` assigns reps
+    (EmployeeID, arm); without it, odd ids are the test."""
     return diagnostics.experiment_readout(kpi_plans.kpi_daily(_wh(spark, root)),
-                                          period_from, period_to)
+                                          period_from, period_to, arms)
 
 
 def segment_call_quantiles(spark: SparkSession, root: str,
@@ -458,6 +460,23 @@ def compact_export(spark: SparkSession, root: str, store: str | None = None,
                                   generated_at)
 
 
+def live_scope_export(spark: SparkSession, root: str, store: str | None = None,
+                      generated_at: dt.datetime = dt.datetime(2025, 7, 1),
+                      segments=config.LIVE_SEGMENTS, languages=config.LIVE_LANGUAGES) -> DataFrame:
+    """The compact export of the live segments and languages only, marked so in its metadata."""
+    labelled = _labelled(spark, root)
+    live = labelled["SemesterCategory"].isin(list(segments)) & labelled["LanguageName"].isin(list(languages))
+    return storage.compact_export(labelled.where(live), _store(spark, root, store, "compact_live"),
+                                  generated_at, scope="live_segments_only")
+
+
+def segment_export(spark: SparkSession, root: str, store: str | None = None,
+                   generated_at: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """The compact export without languages; rows of an unnamed language count too."""
+    return storage.compact_export(_labelled(spark, root), _store(spark, root, store, "compact_segments"),
+                                  generated_at, by_language=False)
+
+
 def fact_validation(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
                     store: str | None = None) -> DataFrame:
     """Count rows per fact and problem and write rows with unknown keys to quarantine."""

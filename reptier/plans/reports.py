@@ -202,26 +202,25 @@ def export_metadata(labelled: DataFrame, facts: DataFrame,
                     generated_at: dt.datetime) -> DataFrame:
     """The metadata record of the monthly export (one row, one aggregate).
 
-    ``facts`` is the monthly-by-language rollup being exported; the sorted lists are its
-    distinct months, segments and languages (bounded by the calendar and the dimensions).
-    The date range comes from the labelled rows with a language. ``generated_at`` is a UTC time
-    unless it names another zone.
+    ``facts`` is the monthly rollup being exported; the sorted lists are its distinct months,
+    segments and languages (bounded by the calendar and the dimensions). The date range comes
+    from the labelled rows, for facts by language from those with a language. ``generated_at``
+    is a UTC time unless it names another zone.
     """
+    by_language = "LanguageName" in facts.columns
+    lists = ({"Months": "Month", "Schools": "SemesterCategory", "Languages": "LanguageName"} if by_language
+             else {"Months": "Month", "Segments": "SemesterCategory"})
     if generated_at.tzinfo is None:
         generated_at = generated_at.replace(tzinfo=dt.timezone.utc)
-    days = (labelled.where(F.col("LanguageName").isNotNull())
-            .select(F.col("Date"), *[F.lit(None).cast("string").alias(c) for c in
-                                     ("Month", "SemesterCategory", "LanguageName")],
+    days = (labelled.where(F.col("LanguageName").isNotNull() if by_language else F.lit(True))
+            .select(F.col("Date"), *[F.lit(None).cast("string").alias(c) for c in lists.values()],
                     F.lit(0).alias("_fact")))
-    lists = facts.select(F.lit(None).cast("date").alias("Date"), "Month", "SemesterCategory",
-                         "LanguageName", F.lit(1).alias("_fact"))
-    return (days.unionByName(lists)
+    values = facts.select(F.lit(None).cast("date").alias("Date"), *lists.values(), F.lit(1).alias("_fact"))
+    return (days.unionByName(values)
             .agg(iso_day(F.min("Date")).alias("DateMin"), iso_day(F.max("Date")).alias("DateMax"),
-                 F.sort_array(F.collect_set("Month")).alias("Months"),
-                 F.sort_array(F.collect_set("SemesterCategory")).alias("Schools"),
-                 F.sort_array(F.collect_set("LanguageName")).alias("Languages"),
+                 *[F.sort_array(F.collect_set(c)).alias(name) for name, c in lists.items()],
                  F.sum("_fact").cast("bigint").alias("TotalRows"))
-            .select("DateMin", "DateMax", "Months", "Schools", "Languages",
+            .select("DateMin", "DateMax", *lists,
                     F.lit(generated_at.isoformat()).cast("timestamp").alias("GeneratedAt"), "TotalRows"))
 
 

@@ -280,20 +280,27 @@ COMPACT_SCHEMA = T.StructType(
 
 
 def compact_export(labelled: DataFrame, out_dir: str,
-                   generated_at: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
-    """Write the monthly-by-language facts with short keys and the metadata record as JSON.
-    Returns the fact records read back from the files."""
+                   generated_at: dt.datetime = dt.datetime(2025, 7, 1), by_language: bool = True,
+                   scope: str | None = None) -> DataFrame:
+    """Write the monthly facts with short keys and the metadata record as JSON.
+
+    ``labelled`` holds the rows to publish; if they are a part of all rows, ``scope`` names that
+    part in the metadata. Returns the fact records read back from the files.
+    """
     spark = labelled.sparkSession
     labelled = tables.materialise(labelled)
-    facts = tables.materialise(reports.monthly_facts(labelled, by_language=True))
+    facts = tables.materialise(reports.monthly_facts(labelled, by_language=by_language))
+    keys = [(src, key) for src, key in COMPACT_KEYS if src in facts.columns]
     compact = facts.select(*[(F.round(F.col(src), 2) if key in ("v", "u") else
                               F.col(src).cast("bigint") if key in ("c", "ct", "o", "a")
-                              else F.col(src)).alias(key) for src, key in COMPACT_KEYS])
+                              else F.col(src)).alias(key) for src, key in keys])
     out = out_dir.rstrip("/")
     compact.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/facts")
-    reports.export_metadata(labelled, facts, generated_at).coalesce(1).write.mode("overwrite") \
-        .option("ignoreNullFields", "false").json(f"{out}/meta")
-    return spark.read.schema(COMPACT_SCHEMA).json(f"{out}/facts")
+    metadata = reports.export_metadata(labelled, facts, generated_at)
+    if scope:
+        metadata = metadata.withColumn("Scope", F.lit(scope))
+    metadata.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/meta")
+    return spark.read.schema(T.StructType([COMPACT_SCHEMA[key] for _, key in keys])).json(f"{out}/facts")
 
 
 def write_quarantine(quarantined: dict[str, DataFrame], out_dir: str) -> None:

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reptier import config, jobs
 from reptier.plans import kpi, ranking, reports, storage
 from reptier.sources import tables
 from reptier.sources.warehouse import Warehouse
@@ -131,6 +132,30 @@ def test_compact_export(spark, sf0001, tmp_path):
     assert meta.TotalRows == len(written)
 
 
+def test_live_and_segment_exports(spark, sf0001, tmp_path):
+    live = jobs.live_scope_export(spark, sf0001, str(tmp_path))
+    keys = dict(storage.COMPACT_KEYS)
+    expected = jobs.monthly_facts_live(spark, sf0001)
+    assert_same_rows(_pdf(live), _pdf(expected.select(*[F.col(c).alias(keys[c]) for c in keys])))
+    meta = spark.read.json(str(tmp_path / "compact_live" / "meta")).first()
+    assert (meta.Scope, meta.TotalRows) == ("live_segments_only", live.count())
+    assert set(meta.Schools) <= set(config.LIVE_SEGMENTS) and set(meta.Languages) <= set(config.LIVE_LANGUAGES)
+
+    by_segment = jobs.segment_export(spark, sf0001, str(tmp_path))
+    expected = jobs.monthly_facts(spark, sf0001)
+    assert_same_rows(_pdf(by_segment), _pdf(expected.select(*[F.col(c).alias(keys[c]) for c in keys if c != "LanguageName"])))
+    meta = spark.read.json(str(tmp_path / "compact_segments" / "meta")).first()
+    assert meta.TotalRows == by_segment.count() and meta.Segments == sorted({r.s for r in by_segment.collect()})
+    assert not {"Languages", "Schools", "Scope"} & set(meta.asDict())
+
+
+def test_experiment_arms(spark, sf0001):
+    """Reps without an arm are left out."""
+    arms = spark.createDataFrame([(1001, "a")], "EmployeeID long, arm string")
+    rows = jobs.experiment_readout(spark, sf0001, arms=arms).collect()
+    assert rows and all((r.arm, r.reps) == ("a", 1) for r in rows)
+
+
 def test_refreshes_follow_a_later_day(spark, sf0001, tmp_path):
     """Nothing new is loaded between the runs; only the day they are made for moves on."""
     wh, early, late = Warehouse(spark, sf0001), dt.date(2025, 6, 1), dt.date(2025, 7, 1)
