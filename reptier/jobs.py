@@ -24,11 +24,12 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 
 def _kpi(spark: SparkSession, root: str, rank_table: str | None = None,
-         kpi_from: dt.date = config.KPI_FROM, as_of: dt.date = config.AS_OF) -> DataFrame:
+         kpi_from: dt.date = config.KPI_FROM, as_of: dt.date = config.AS_OF,
+         view_name: str | None = None) -> DataFrame:
     """The KPI table; with ``rank_table`` the stored ranks are attached instead of being
     recomputed from the facts."""
     ranks = tables.read_table(spark, rank_table, tables.RANK_SCHEMA) if rank_table else None
-    return kpi_plans.kpi_daily(_wh(spark, root), kpi_from, as_of, ranks=ranks)
+    return kpi_plans.kpi_daily(_wh(spark, root), kpi_from, as_of, ranks=ranks, view_name=view_name)
 
 
 # --- ranks --------------------------------------------------------------------------------
@@ -67,7 +68,7 @@ def daily_activity(spark: SparkSession, root: str, kpi_from: dt.date = config.KP
 def kpi_daily(spark: SparkSession, root: str, kpi_from: dt.date = config.KPI_FROM,
               as_of: dt.date = config.AS_OF, rank_table: str | None = None) -> DataFrame:
     """The daily KPI table, also registered as the temporary view ``kpi_daily``."""
-    return _kpi(spark, root, rank_table, kpi_from, as_of)
+    return _kpi(spark, root, rank_table, kpi_from, as_of, view_name="kpi_daily")
 
 
 def kpi_slice(spark: SparkSession, root: str, segment: str = "Hebrew Related",

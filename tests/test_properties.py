@@ -96,7 +96,7 @@ def test_shares_sum_to_100_and_monthly_equals_daily(spark, sf001):
 
 def test_kpi_view_serves_sql(spark, sf001):
     wh = Warehouse(spark, sf001)
-    by_job = kpi.conversion_by_rank(kpi.kpi_daily(wh)).toPandas()
+    by_job = kpi.conversion_by_rank(kpi.kpi_daily(wh, view_name="kpi_daily")).toPandas()
     by_sql = spark.sql("""
         SELECT RankRegFromCalls, sum(Calls) AS Calls, sum(Contacted) AS Contacted,
                sum(Orders) AS Orders,

@@ -149,6 +149,14 @@ def test_live_and_segment_exports(spark, sf0001, tmp_path):
     assert not {"Languages", "Schools", "Scope"} & set(meta.asDict())
 
 
+def test_reports_leave_the_sql_view_alone(spark, sf0001):
+    jobs.kpi_daily(spark, sf0001).limit(0).createOrReplaceTempView("kpi_daily")
+    jobs.report_totals(spark, sf0001)
+    assert spark.table("kpi_daily").isEmpty()
+    jobs.kpi_daily(spark, sf0001)
+    assert not spark.table("kpi_daily").isEmpty()
+
+
 def test_experiment_arms(spark, sf0001):
     """Reps without an arm are left out."""
     arms = spark.createDataFrame([(1001, "a")], "EmployeeID long, arm string")
