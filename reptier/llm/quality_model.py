@@ -31,7 +31,7 @@ CODES = 1 << 16
 FIRST_WORD = 32
 #: The code of a word that repeats the one before.
 REPEATED = 17
-#: A word must stand so often in some megabyte of text to enter the vocabulary.
+#: A word must stand so often in the corpus to enter the vocabulary.
 LEAST_SEEN = 8
 #: Words of a block of texts, at most about; a longer text is a block of its own.
 BLOCK_WORDS = 2_000_000
@@ -50,17 +50,16 @@ SIGNS = byte_set([(0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E)])
 
 
 def frequent_words(docs: DataFrame, count: int = CODES - FIRST_WORD) -> np.ndarray:
-    """Sorted hashes of the corpus's most frequent words, ``count`` at most. Words count where
-    about a megabyte of text has them ``LEAST_SEEN`` times, so the many rare ones are not shuffled."""
+    """Sorted hashes of the corpus's most frequent words, ``count`` at most. Every occurrence
+    counts, so they are the same however the texts are dealt over files and tasks."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
                 hashes, numbers = np.unique(word_hashes(find_words(data, offsets, NOT_BLANK)), return_counts=True)
-                often = numbers >= LEAST_SEEN
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(numbers[often])], ["word", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(numbers)], ["word", "n"])
 
     top = (id_and_text(docs).mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(count).select("word").toPandas())
+           .where(F.col("n") >= LEAST_SEEN).orderBy(F.desc("n"), "word").limit(count).select("word").toPandas())
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 
 

@@ -202,6 +202,14 @@ def test_copied_passages(docs):
     assert cut[20]["text"] is None and cut[11]["text"].strip() == "" and len(cut[28]["text"].split()) < 230
 
 
+def test_vocabulary_does_not_depend_on_how_texts_are_dealt(spark):
+    """Words that stand once in each text count as often as those that one text repeats."""
+    made = [(i, f"spread thin own{i} " + "often " * 8 * (i == 0) + "seldom " * 7 * (i == 1)) for i in range(12)]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    one, many = (quality_model.frequent_words(docs.repartition(n)).tolist() for n in (1, 12))
+    assert one == many and len(one) == 3
+
+
 def test_word_pair_probabilities_add_up(spark):
     """After a context seen often, once or never, all codes together have a chance of 1."""
     counts = {(a, b): (a * 7 + b * 3) % 6 for a in range(5) for b in range(8)} | {(5, 3): 1}
