@@ -8,7 +8,11 @@ With so many coordinates a tree over a whole corpus would open nearly every box.
 first meet in regions: order all shingles by frequency, rarest first; two similar documents must
 share one of the first few shingles of both. In a region, all documents are compared with a few
 of its members first, which joins groups of copies without looking at all their pairs. Only
-documents that are still apart are then sought with the tree, all of them, so no link is lost.
+documents that are still apart are then sought with the tree, all of them, so every group is whole.
+
+That leaves out most links between members of a group. Every link lies inside a group, so where
+links are counted, all members of each group are compared with each other; only the counts leave
+the task, for the links of a large group are too many to list.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ HUBS = 4
 FANOUT = 16
 #: Documents of a region that are sought among each other in one task.
 TILE = 2048
+#: Shingles of a group's members that are compared among each other in one task.
+TILE_SHINGLES = 1 << 19
 #: Shingles whose frequency is known when they are put in order. Any order gives the same links.
 RANKED_SHINGLES = 200_000
 BROADCAST_ROWS = 1_000_000
@@ -240,9 +246,52 @@ def remaining_pairs(meeting: DataFrame, labels: DataFrame, points: DataFrame) ->
             .groupBy("shingle", "i", "j").applyInArrow(search, "a long, b long").distinct())
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def count_links(table: pa.Table) -> pa.Table:
+    """(set_id, linked) of the sets in tiles i and j of a component: how many documents of the other
+    tile link with each. Inside one tile, a set's own documents count too."""
+    tile, n, copies = (table[c].to_numpy() for c in ("tile", "n", "copies"))
+    left, right = (np.flatnonzero(tile == table[c][0].as_py()) for c in ("i", "j"))
+    linked = np.zeros(len(tile), np.int64)
+    if len(left) and len(right):
+        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        known, others = np.unique(np.concatenate([sets[b] for b in right]), return_inverse=True)
+        starts = np.cumsum(n[right]) - n[right]
+        held = np.zeros(len(known), np.int64)
+        for a in left:
+            at = np.minimum(np.searchsorted(known, sets[a]), len(known) - 1)
+            at = at[known[at] == sets[a]]
+            held[at] = 1
+            links = may_link(n[a], n[right], np.add.reduceat(held[others], starts))
+            held[at] = 0
+            linked[a] += copies[right[links]].sum()
+            if tile[a] != tile[right[0]]:
+                linked[right[links]] += copies[a]
+    return pa.table({"set_id": table["set_id"], "linked": linked})
+
+
+def linked_documents(labels: DataFrame, owners: DataFrame, docs: DataFrame) -> DataFrame:
+    """(set_id, linked) of every set in ``labels``: the number of documents that have this set or
+    link with it. Two sets that are a component of their own must link; in larger ones every pair
+    of sets is compared once, in tiles."""
+    members = labels.withColumnRenamed("id", "set_id").join(owners, "set_id").select("set_id", "component", "n", "copies")
+    sizes = members.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"), F.sum("copies").alias("linked"))
+    members = saved(members.join(sizes, "component"))
+    pairs, larger = members.where(F.col("sets") == 2), members.where(F.col("sets") > 2)
+    tiles = F.ceil(F.greatest(F.col("sets") / TILE, F.col("shingles") / TILE_SHINGLES)).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), tiles).cast("int")
+    other = F.transform(F.sequence(F.lit(0), tiles - 1), lambda t: F.struct(F.least(t, own).alias("i"), F.greatest(t, own).alias("j")))
+    counted = (packed_shingles(owned(docs, larger, owners)).dropDuplicates(["set_id"])
+               .join(larger.select("set_id", "component", "n", "copies", own.alias("tile"), other.alias("other")), "set_id")
+               .select("set_id", "component", "n", "copies", "tile", "shingles", F.inline("other"))
+               .groupBy("component", "i", "j").applyInArrow(count_links, "set_id long, linked long")
+               .groupBy("set_id").agg(F.sum("linked").alias("linked")))
+    return pairs.select("set_id", "linked").union(counted)
+
+
+def similar_documents(docs: DataFrame, with_links: bool = False) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; component_id is the smallest doc_id
-    that links lead to, the document's own if there is none.
+    that links lead to, the document's own if there is none. ``with_links`` adds n_links, the
+    number of other documents that the document links with.
 
     A text of fewer than five words has one shingle, all of it; a null, empty or blank text has
     none and links with nothing. Rows without a doc_id take part: they get the smallest id of
@@ -250,7 +299,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     docs = id_and_text(docs)
     members = saved(document_sets(docs))
-    owners = saved(members.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+    owners = saved(members.where(F.col("n_shingles") > 0).groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")))
     meeting = saved(with_places(saved(regions(docs))))
     points = saved(shingle_points(owned(docs, meeting, owners)))
     side = lambda x: meeting.select("shingle", "place", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"))
@@ -262,12 +312,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rest = remaining_pairs(meeting, connected_components(links), points)
     labels = connected_components(links.union(verified_links(rest, docs, owners)))
     grouped = owners.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
+        "set_id", "doc_id", "copies", F.coalesce("component", "set_id").alias("component"))
+    counts = []
+    if with_links:
+        grouped = (grouped.join(linked_documents(labels, owners, docs), "set_id", "left")
+                   .withColumn("n_links", F.coalesce("linked", "copies") - 1))
+        counts = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (members.join(grouped.select("set_id", "component").join(smallest, "component"), "set_id", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
+    return (members.join(grouped.drop("doc_id").join(smallest, "component"), "set_id", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), *counts))
 
 
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Near-duplicate groups of a corpus."""
-    return similar_documents(read_documents(spark, root))
+    """Near-duplicate groups of a corpus, and how many documents each one links with."""
+    return similar_documents(read_documents(spark, root), with_links=True)

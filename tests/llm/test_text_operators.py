@@ -174,6 +174,25 @@ def test_shingle_join_finds_every_link_of_a_large_group(spark):
     assert [rows[i]["component_id"] for i in range(120)] == owner
 
 
+@pytest.mark.parametrize("tile", [2048, 16])
+def test_shingle_join_counts_every_link(spark, monkeypatch, tile):
+    """Near copies, exact copies and a pair of texts, with a group in one tile and in many."""
+    monkeypatch.setattr(shingle_join, "TILE", tile)
+    chance = random.Random(6)
+    base, made = prose(7, 60), [" ".join(prose(8, 40)), " ".join(prose(8, 40) + ["more"]), "alone", ""]
+    for _ in range(60):
+        words = list(base)
+        for _ in range(chance.randint(0, 3)):
+            words[chance.randrange(60)] = f"w{chance.randrange(10 ** 6)}"
+        made.append(" ".join(words))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(max(len(t.split()) - 4, min(len(t), 1)))} for t in made]
+    linked = lambda a, b: bool(a) and 100 * len(a & b) >= 80 * len(a | b)
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    rows = by_id(shingle_join.similar_documents(docs, with_links=True))
+    assert [rows[i]["n_links"] for i in range(len(made))] == [
+        sum(linked(a, b) for k, b in enumerate(sets) if k != i) for i, a in enumerate(sets)]
+
+
 def test_tree_join_finds_what_the_bound_allows():
     chance = np.random.default_rng(3)
     points = chance.poisson(2, (300, shingle_join.GROUPS))
