@@ -103,8 +103,8 @@ def words_hit(matches: Column) -> Column:
 
 def proximity_matches(docs: DataFrame, queries: DataFrame, slop: int) -> DataFrame:
     """(query_id, doc_id, begin, until): for each query (query_id, text), the places where all its
-    distinct terms stand within ``slop`` words more than their number, in any order. A place is
-    reported for each occurrence of the rarest term it is found by."""
+    distinct terms stand within ``slop`` words more than their number, in any order. For each
+    occurrence of the rarest term, the shortest place that holds it is reported."""
     docs = id_and_text(docs)
     terms = saved(queries.select("query_id", F.explode(F.array_distinct(words(F.coalesce("text", F.lit(""))))).alias("term")))
     found = saved(postings(docs, broadcast_up_to(terms, BROADCAST_ROWS)))
@@ -114,12 +114,16 @@ def proximity_matches(docs: DataFrame, queries: DataFrame, slop: int) -> DataFra
     anchors = found.join(rarest, ["query_id", "term"]).select("query_id", "doc_id", F.col("position").alias("anchor"))
     near = (anchors.join(sizes, "query_id").join(found, ["query_id", "doc_id"])
             .where(F.abs(F.col("position") - F.col("anchor")) < F.col("terms") + slop))
-    nearest = near.groupBy("query_id", "doc_id", "anchor", "terms", "term").agg(
-        F.min_by("position", F.abs(F.col("position") - F.col("anchor"))).alias("position"))
-    return (nearest.groupBy("query_id", "doc_id", "anchor", "terms")
-            .agg(F.count("*").alias("found"), F.min("position").alias("begin"), (F.max("position") + 1).alias("until"))
+    place = ["query_id", "doc_id", "anchor", "terms"]
+    begins = near.groupBy(*place).agg(F.collect_list(F.struct("position", "term")).alias("near")).select(
+        *place, "near", F.explode("near.position").alias("begin")).where(F.col("begin") <= F.col("anchor"))
+    first = (begins.select(*place, "begin", F.inline("near")).where(F.col("position") >= F.col("begin"))
+             .groupBy(*place, "begin", "term").agg(F.min("position").alias("position")))
+    until = F.greatest(F.max("position"), F.col("anchor")) + 1
+    return (first.groupBy(*place, "begin").agg(F.count("*").alias("found"), until.alias("until"))
             .where((F.col("found") == F.col("terms")) & (F.col("until") - F.col("begin") <= F.col("terms") + slop))
-            .select("query_id", "doc_id", "begin", "until"))
+            .groupBy(*place).agg(F.min(F.struct(F.col("until") - F.col("begin"), "begin", "until")).alias("shortest"))
+            .select("query_id", "doc_id", "shortest.begin", "shortest.until"))
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:

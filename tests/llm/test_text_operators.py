@@ -125,6 +125,19 @@ def test_proximity(spark):
     assert (found(0), found(2)) == ({1}, {1, 2})
 
 
+def test_proximity_with_terms_on_both_sides(spark):
+    """The nearest occurrence of a term is not always the one that a match needs."""
+    chance = random.Random(9)
+    made = ["beta alpha x beta gamma"] + [" ".join(chance.choices(["alpha", "beta", "gamma", "x", "y"], [1, 3, 2, 3, 3], k=14)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    query = spark.createDataFrame([(5, "alpha beta gamma")], "query_id long, text string")
+    places = [(r["doc_id"], r["begin"], r["until"]) for r in decontamination.proximity_matches(docs, query, 1).collect()]
+    assert (0, 1, 5) in places
+    holds = lambda words: {"alpha", "beta", "gamma"} <= set(words)
+    assert {i for i, _, _ in places} == {i for i, t in enumerate(made) if any(holds(t.split()[k:k + 4]) for k in range(14))}
+    assert all(holds(made[i].split()[a:b]) and b - a <= 4 for i, a, b in places)
+
+
 def test_line_dedup(docs):
     rows = by_id(line_dedup.drop_repeated_lines(docs))
     assert (rows[26]["kept"], rows[26]["n_dropped"]) == (known()[26], 0)
