@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reptier.llm.byte_words import NOT_BLANK, find_words, mixed, shingle_sets, text_slices
@@ -58,16 +58,23 @@ def set_ids(bounds: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def source() -> Column:
+    """What a text is fetched by: its doc_id, or a hash of the text where there is none. Other texts
+    that are fetched with it have other sets, or the same one again."""
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every document."""
+    """(doc_id, source, n_shingles, set_id) of every document."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, bounds, shingles in sets_of(batch["text"]):
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(at, len(bounds) - 1), pa.array(np.diff(bounds)), pa.array(set_ids(bounds, shingles))],
-                    ["doc_id", "n_shingles", "set_id"])
+                    [*(batch[c].slice(at, len(bounds) - 1) for c in ("doc_id", "source")),
+                     pa.array(np.diff(bounds)), pa.array(set_ids(bounds, shingles))],
+                    ["doc_id", "source", "n_shingles", "set_id"])
 
-    return docs.mapInArrow(measure, "doc_id long, n_shingles long, set_id long")
+    return docs.withColumn("source", source()).mapInArrow(measure, "doc_id long, source long, n_shingles long, set_id long")
 
 
 def shingle_ranks(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -125,9 +132,9 @@ def with_places(meeting: DataFrame) -> DataFrame:
 
 
 def owned(docs: DataFrame, sets: DataFrame, owners: DataFrame) -> DataFrame:
-    """One document for each set_id of ``sets``; ``owners`` has the doc_id of each set."""
-    ids = saved(sets.select("set_id").distinct().join(owners, "set_id").select("doc_id"))
-    return docs.join(broadcast_up_to(ids, BROADCAST_ROWS), "doc_id", "left_semi")
+    """A document for each set_id of ``sets``; ``owners`` has the source of each set."""
+    wanted = saved(sets.select("set_id").distinct().join(owners, "set_id").select("source"))
+    return docs.withColumn("source", source()).join(broadcast_up_to(wanted, BROADCAST_ROWS), "source", "left_semi").drop("source")
 
 
 def shingle_points(docs: DataFrame) -> DataFrame:
@@ -300,7 +307,7 @@ def similar_documents(docs: DataFrame, with_links: bool = False) -> DataFrame:
     docs = id_and_text(docs)
     members = saved(document_sets(docs))
     owners = saved(members.where(F.col("n_shingles") > 0).groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")))
+        F.min("doc_id").alias("doc_id"), F.coalesce(F.min("doc_id"), F.min("source")).alias("source"), F.first("n_shingles").alias("n"), F.count("*").alias("copies")))
     meeting = saved(with_places(saved(regions(docs))))
     points = saved(shingle_points(owned(docs, meeting, owners)))
     side = lambda x: meeting.select("shingle", "place", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"))

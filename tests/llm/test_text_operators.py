@@ -206,6 +206,16 @@ def test_shingle_join_counts_every_link(spark, monkeypatch, tile):
         sum(linked(a, b) for k, b in enumerate(sets) if k != i) for i, a in enumerate(sets)]
 
 
+def test_shingle_join_links_through_texts_without_an_id(spark):
+    """The first and the last text are alike only through the one between them, which has no id."""
+    base = prose(10, 100)
+    changed = lambda *at: " ".join("changed" if k in at else w for k, w in enumerate(base))
+    made = [(1, changed(10, 20)), (None, changed()), (None, changed()), (2, changed(60, 80))]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    rows = shingle_join.similar_documents(docs, with_links=True).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"], r["n_links"]) for r in rows) == [(0, 1, 3), (0, 1, 3), (1, 1, 2), (2, 1, 2)]
+
+
 def test_tree_join_finds_what_the_bound_allows():
     chance = np.random.default_rng(3)
     points = chance.poisson(2, (300, shingle_join.GROUPS))
