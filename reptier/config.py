@@ -34,9 +34,6 @@ KPI_QUALITY_TYPE = "Quality"
 # Order type name of new business in the KPI job.
 NEW_ORDER_TYPE = "New"
 
-# Rank each peer group in one task (False) or spread large groups over many tasks (True).
-SPLIT_PEER_GROUPS = False
-
 # Number of tiers of the weighted quantile ranks (4 = quartiles R1..R4).
 TIERS = 4
 

@@ -17,6 +17,7 @@ boundary go to the lower tier without any rounding.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,64 +33,31 @@ def tier_from_position(weight: Column, running: Column, total: Column, tiers: in
             .otherwise(tier).cast("int"))
 
 
-def add_weighted_tiers(df: DataFrame, group: Sequence[str],
-                       specs: Sequence[tuple[str, str, Sequence[str | Column]]],
-                       tiers: int = 4) -> DataFrame:
-    """Add one tier column per spec ``(out_col, weight_col, order_by)``.
+def add_weighted_tiers(df: DataFrame, group: Sequence[str], specs: Sequence[tuple], tiers: int = 4) -> DataFrame:
+    """Add one tier column per spec ``(out_col, weight_col, order_by[, ranges])``.
 
-    All specs share one partitioning of ``group``, so Spark shuffles once and sorts once per
-    ordering. Each peer group is ranked within one task; groups are bounded by the number of
-    reps in a segment and language, not by the number of fact rows.
+    No task ever sums a whole group. ``ranges`` is a column that never falls as rows go up the order
+    (default: the whole part of the first column of ``order_by``); it cuts a group into stretches that
+    are summed apart. What the stretches weigh, a few numbers per group and spec, is joined to the rows.
+    Both sides use the same columns of ``df``, so a shuffle that ends it is done once and read twice.
     """
-    by_group = Window.partitionBy(*group)
-    for out_col, weight_col, order_by in specs:
-        w = F.col(weight_col)
-        running = F.sum(w).over(
-            by_group.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        total = F.sum(w).over(by_group)
-        df = df.withColumn(out_col, tier_from_position(w, running, total, tiers))
-    return df
-
-
-def add_weighted_tiers_split(df: DataFrame, group: Sequence[str],
-                             specs: Sequence[tuple[str, str, Sequence[str]]],
-                             tiers: int = 4, chunks: int | None = None) -> DataFrame:
-    """:func:`add_weighted_tiers` for peer groups too large for one task.
-
-    Rows are range-partitioned by (group, score order), so a large group is cut into
-    consecutive chunks held by different tasks. Running sums are taken inside each chunk;
-    the chunk totals (a few rows per group) give each chunk the weight of the chunks before
-    it, and that offset is joined back. No group is ever gathered in one task, whatever its
-    size. ``order_by`` entries must be column names here.
-
-    Range boundaries come from a sample, so two evaluations of the same range shuffle can cut
-    differently; the chunked rows are therefore written once to the shared checkpoint folder
-    (an eager step) and both the running sums and the chunk totals read that copy.
-    """
-    from reptier.sources.tables import materialise
-    spark = df.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    unbounded, current = Window.unboundedPreceding, Window.currentRow
-    for out_col, weight_col, order_by in specs:
-        order = list(order_by)
-        ranged = materialise(
-            df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (*group, *order)])
-            .withColumn("_chunk", F.spark_partition_id()))
-        local = ranged.withColumn("_local", F.sum(weight_col).over(
-            Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(unbounded, current)))
-        sizes = ranged.groupBy(*group, "_chunk").agg(F.sum(weight_col).alias("_w"))
-        by_group = Window.partitionBy(*group)
-        offsets = sizes.select(
-            *[F.col(c).alias(f"_g_{c}") for c in group], F.col("_chunk").alias("_g_chunk"),
-            F.coalesce(F.sum("_w").over(by_group.orderBy("_chunk").rowsBetween(unbounded, -1)),
-                       F.lit(0)).alias("_offset"),
-            F.sum("_w").over(by_group).alias("_total"))
-        cond = [local[c].eqNullSafe(offsets[f"_g_{c}"]) for c in group] + \
-            [local["_chunk"] == offsets["_g_chunk"]]
-        df = (local.join(offsets, cond)
-              .withColumn(out_col, tier_from_position(F.col(weight_col),
-                                                      F.col("_offset") + F.col("_local"),
-                                                      F.col("_total"), tiers))
-              .drop("_chunk", "_local", "_offset", "_total", "_g_chunk",
-                    *[f"_g_{c}" for c in group]))
-    return df
+    specs = [(out, F.col(weight), list(order), rest[0] if rest else F.floor(order[0])) for out, weight, order, *rest in specs]
+    of_group = [F.col(c).alias(f"_of_{c}") for c in group]
+    stretches = F.array(*[F.struct(F.struct(F.lit(i).alias("spec"), ranges.alias("range")).alias("stretch"),
+                                   weight.cast("bigint").alias("weight")) for i, (_, weight, _, ranges) in enumerate(specs)])
+    sums = (df.select(*of_group, F.inline(stretches)).groupBy(*[f"_of_{c}" for c in group], "stretch")
+            .agg(F.sum("weight").alias("weight")))
+    one_spec = Window.partitionBy(*[f"_of_{c}" for c in group], "stretch.spec")
+    before = F.sum("weight").over(one_spec.orderBy("stretch.range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    weights = sums.select(*[f"_of_{c}" for c in group], F.struct("stretch", F.struct(
+        (before - F.col("weight")).alias("before"), F.sum("weight").over(one_spec).alias("total"))).alias("entry")) \
+        .groupBy(*[f"_of_{c}" for c in group]).agg(F.map_from_entries(F.collect_list("entry")).alias("_weights"))
+
+    for i, (out, weight, order, ranges) in enumerate(specs):
+        inside = Window.partitionBy(*group, ranges).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        df = df.withColumn(f"_inside{i}", F.sum(weight).over(inside))
+    df = df.join(weights, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group]))
+    for i, (out, weight, order, ranges) in enumerate(specs):
+        known = F.col("_weights")[F.struct(F.lit(i).alias("spec"), ranges.alias("range"))]
+        df = df.withColumn(out, tier_from_position(weight, known["before"] + F.col(f"_inside{i}"), known["total"], tiers))
+    return df.drop("_weights", *[f"_inside{i}" for i in range(len(specs))], *[f"_of_{c}" for c in group])

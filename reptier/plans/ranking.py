@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from reptier import config
 from reptier.functions import dates
 from reptier.functions.segments import canonical_key
-from reptier.operators.tiers import add_weighted_tiers, add_weighted_tiers_split
+from reptier.operators.tiers import add_weighted_tiers
 from reptier.operators.trailing import (BUCKET_COLUMNS, fan_out, trailing_sums, week_buckets,
                                         window_days_span)
 from reptier.sources.warehouse import Warehouse, day_of, days_between
@@ -173,46 +173,48 @@ def rostered_from_counts(wh: Warehouse, counts: DataFrame) -> DataFrame:
 
 
 PEER_GROUP = ["Date", "Category", "MainLanguageID"]
+# Reps with ids in a range of this length are summed together where only their ids tell them apart.
+REPS_IN_RANGE = 65_536
 
 
 def rank_rows_by_category(wh: Warehouse, as_of: dt.date = config.AS_OF,
                           backfill_from: dt.date = config.BACKFILL_FROM,
                           window_days: int = config.WINDOW_DAYS, tiers: int = config.TIERS,
-                          sundays: tuple[dt.date, dt.date] | None = None,
-                          split_groups: bool = config.SPLIT_PEER_GROUPS) -> DataFrame:
+                          sundays: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Ranked rows keyed by raw Category (before the canonical key is applied)."""
-    keys = rostered_keys(wh, as_of, backfill_from, window_days, sundays=sundays)
-    return rank_keys(keys, tiers, split_groups)
+    return rank_keys(rostered_keys(wh, as_of, backfill_from, window_days, sundays=sundays), tiers)
 
 
-def rank_keys(keys: DataFrame, tiers: int = config.TIERS,
-              split_groups: bool = config.SPLIT_PEER_GROUPS) -> DataFrame:
-    """Both weighted tiers of rostered keys within their peer groups.
+def rank_keys(keys: DataFrame, tiers: int = config.TIERS, contacts: str = "NumOfContacted",
+              calls: str = "NumOfCalls") -> DataFrame:
+    """Both weighted tiers of rostered keys within their peer groups, by the volumes in the columns
+    ``contacts`` and ``calls``."""
+    return add_weighted_tiers(keys, PEER_GROUP, [
+        _tier("RankRegFromContacted", contacts, "RegFromContacted", "NumOfReg", 0.01),
+        _tier("RankRegFromCalls", calls, "RegFromCalls", "NumOfReg", 0.01)], tiers)
 
-    ``split_groups`` spreads each peer group over several tasks (range chunks with offsets)
-    instead of ranking it in one task; use it when one segment and language hold a large
-    share of all reps.
-    """
-    rank = add_weighted_tiers_split if split_groups else add_weighted_tiers
-    return rank(keys, PEER_GROUP, [
-        ("RankRegFromContacted", "NumOfContacted", ["RegFromContacted", "NumOfReg", "EmployeeID"]),
-        ("RankRegFromCalls", "NumOfCalls", ["RegFromCalls", "NumOfReg", "EmployeeID"]),
-    ], tiers)
+
+def _tier(out: str, weight: str, score: str, tie: str, step: float) -> tuple:
+    """A tier by ``score``, then ``tie``, then rep, for peer groups of any size: reps are summed in
+    ranges of ``step`` of the score. The many whose score is 0 for want of orders are in the order of
+    their ids, and so are cut into ranges of ids."""
+    none = F.when((F.col(score) == 0) & (F.col(tie) == 0), F.floor(F.col("EmployeeID") / REPS_IN_RANGE)) \
+        .when((F.col(score) == 0) & (F.col(tie) < 0), -(1 << 62)).otherwise(1 << 62)
+    ranges = F.struct(F.floor(F.col(score) / step).alias("score"), none.cast("bigint").alias("reps"))
+    return out, weight, [score, tie, "EmployeeID"], ranges
 
 
 def rank_history(wh: Warehouse, as_of: dt.date = config.AS_OF,
                  backfill_from: dt.date = config.BACKFILL_FROM,
                  window_days: int = config.WINDOW_DAYS, tiers: int = config.TIERS,
                  segment_keys: dict[str, int] | None = None,
-                 sundays: tuple[dt.date, dt.date] | None = None,
-                 split_groups: bool = config.SPLIT_PEER_GROUPS) -> DataFrame:
+                 sundays: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """The rank table: one row per snapshot Sunday, rostered rep, category and language.
 
     The category is stored as its canonical segment key; every other category becomes -1,
     so two unmapped categories of one rep and language give two rows with key -1.
     """
-    ranked = rank_rows_by_category(wh, as_of, backfill_from, window_days, tiers, sundays,
-                                   split_groups)
+    ranked = rank_rows_by_category(wh, as_of, backfill_from, window_days, tiers, sundays)
     return to_rank_table(ranked, segment_keys)
 
 
@@ -265,10 +267,10 @@ def _ratio_sql(volume: str) -> str:
     return f"CAST({whole} * CAST(0.000000000001 AS DECIMAL(13, 12)) AS DECIMAL(18, 12))"
 
 
-def _tier_sql(volume: str, score: str) -> str:
+def _tier_sql(volume: str, score: str, tie: str = "NumOfReg") -> str:
     """The quarter of the peers' volume in which the middle of a rep's own volume lies."""
     peers = "PARTITION BY Date, Category, MainLanguageID"
-    reached = f"sum({volume}) OVER ({peers} ORDER BY {score}, NumOfReg, EmployeeID ROWS UNBOUNDED PRECEDING)"
+    reached = f"sum({volume}) OVER ({peers} ORDER BY {score}, {tie}, EmployeeID ROWS UNBOUNDED PRECEDING)"
     total = f"sum({volume}) OVER ({peers})"
     quarter = f"(2 * (2 * {reached} - {volume}) + {total} - 1) // nullif({total}, 0)"
     return f"CAST(CASE WHEN {volume} = 0 THEN -1 ELSE greatest({quarter}, 1) END AS INTEGER)"
@@ -283,11 +285,11 @@ FROM (
   WHERE (EmployeeID, Date) IN (SELECT (EmployeeID, Date) FROM rep_roster))
 """
 
+_SEGMENT_KEY_SQL = """CAST(CASE Category WHEN 'Biblical Related' THEN 330 WHEN 'Hebrew Related' THEN 327
+  WHEN 'Langaroo' THEN 1044 WHEN 'Popular Languages' THEN 2083 WHEN 'Coding' THEN 652 ELSE -1 END AS BIGINT)"""
+
 RANK_HISTORY_SQL = f"""
-SELECT EmployeeID, Date,
-  CAST(CASE Category WHEN 'Biblical Related' THEN 330 WHEN 'Hebrew Related' THEN 327
-       WHEN 'Langaroo' THEN 1044 WHEN 'Popular Languages' THEN 2083 WHEN 'Coding' THEN 652
-       ELSE -1 END AS BIGINT) AS gk_semester,
+SELECT EmployeeID, Date, {_SEGMENT_KEY_SQL} AS gk_semester,
   MainLanguageID, AgeInMonth, AgeInWeeks, IsBelow2Months, NumOfCalls, NumOfContacted,
   NumOfReg, RegFromContacted, RegFromCalls, RankRegFromContacted, RankRegFromCalls
 FROM ({RANKED_BY_CATEGORY_SQL}) ranked
@@ -324,10 +326,7 @@ def rank_min_volume(wh: Warehouse, min_contacts: int = 20, min_calls: int = 100,
                            .cast("bigint").alias("_wc"),
                            F.when(eligible, F.col("NumOfCalls")).otherwise(F.lit(0))
                            .cast("bigint").alias("_wk"))
-    ranked = add_weighted_tiers(weighted, PEER_GROUP, [
-        ("RankRegFromContacted", "_wc", ["RegFromContacted", "NumOfReg", "EmployeeID"]),
-        ("RankRegFromCalls", "_wk", ["RegFromCalls", "NumOfReg", "EmployeeID"]),
-    ], tiers)
+    ranked = rank_keys(weighted, tiers, "_wc", "_wk")
     return ranked.select("EmployeeID", "Date", canonical_key("Category").alias("gk_semester"),
                          "MainLanguageID", "RankRegFromContacted", "RankRegFromCalls")
 
@@ -346,8 +345,8 @@ def rank_by_revenue(wh: Warehouse, as_of: dt.date = config.AS_OF,
         .otherwise(F.col("TrailingSOV").cast("double") / F.col("NumOfCalls"))
     scored = keys.select("*", (per_call if score is None else score.cast("double"))
                          .alias("SOVPerCall"))
-    ranked = add_weighted_tiers(scored, PEER_GROUP, [
-        ("RankSOVFromCalls", "NumOfCalls", ["SOVPerCall", "TrailingSOV", "EmployeeID"])], tiers)
+    ranked = add_weighted_tiers(
+        scored, PEER_GROUP, [_tier("RankSOVFromCalls", "NumOfCalls", "SOVPerCall", "TrailingSOV", 0.1)], tiers)
     return ranked.select("EmployeeID", "Date", canonical_key("Category").alias("gk_semester"),
                          "MainLanguageID", "TrailingSOV", "SOVPerCall", "RankSOVFromCalls")
 
@@ -443,61 +442,28 @@ FROM ({RANK_HISTORY_SQL}) r WHERE EmployeeID = 1001
 ORDER BY Date, gk_semester, MainLanguageID
 """
 
-_MAPPED_KEY_SQL = """CAST(CASE Category WHEN 'Biblical Related' THEN 330
-  WHEN 'Hebrew Related' THEN 327 WHEN 'Langaroo' THEN 1044 WHEN 'Popular Languages' THEN 2083
-  WHEN 'Coding' THEN 652 ELSE -1 END AS BIGINT)"""
-
-
-def _position_sql(weight: str, cum: str, tot: str) -> str:
-    return f"""CAST(CASE WHEN {weight} = 0 OR {tot} = 0 THEN -1
-       WHEN ({cum} - {weight} / 2.0) / {tot} <= 0.25 THEN 1
-       WHEN ({cum} - {weight} / 2.0) / {tot} <= 0.50 THEN 2
-       WHEN ({cum} - {weight} / 2.0) / {tot} <= 0.75 THEN 3 ELSE 4 END AS INTEGER)"""
-
-
 RANK_MIN_VOLUME_SQL = f"""
-WITH base AS (
-  SELECT *, CASE WHEN NumOfContacted >= 20 AND NumOfCalls >= 100 THEN NumOfContacted ELSE 0 END AS wc,
-    CASE WHEN NumOfContacted >= 20 AND NumOfCalls >= 100 THEN NumOfCalls ELSE 0 END AS wk
-  FROM ({RANKED_BY_CATEGORY_SQL}) r),
-win AS (
-  SELECT *, sum(wc) OVER (PARTITION BY Date, Category, MainLanguageID) AS tc,
-    sum(wc) OVER (PARTITION BY Date, Category, MainLanguageID
-      ORDER BY RegFromContacted, NumOfReg, EmployeeID ROWS UNBOUNDED PRECEDING) AS cc,
-    sum(wk) OVER (PARTITION BY Date, Category, MainLanguageID) AS tk,
-    sum(wk) OVER (PARTITION BY Date, Category, MainLanguageID
-      ORDER BY RegFromCalls, NumOfReg, EmployeeID ROWS UNBOUNDED PRECEDING) AS ck
-  FROM base)
-SELECT EmployeeID, Date, {_MAPPED_KEY_SQL} AS gk_semester, MainLanguageID,
-  {_position_sql('wc', 'cc', 'tc')} AS RankRegFromContacted,
-  {_position_sql('wk', 'ck', 'tk')} AS RankRegFromCalls
-FROM win
+-- A rep below either minimum weighs nothing.
+SELECT EmployeeID, Date, {_SEGMENT_KEY_SQL} AS gk_semester, MainLanguageID,
+  {_tier_sql("Contacts", "RegFromContacted")} AS RankRegFromContacted, {_tier_sql("Calls", "RegFromCalls")} AS RankRegFromCalls
+FROM (
+  SELECT * EXCLUDE (RankRegFromContacted, RankRegFromCalls), NumOfContacted * enough AS Contacts, NumOfCalls * enough AS Calls
+  FROM (SELECT *, least(NumOfContacted // 20, NumOfCalls // 100, 1) AS enough FROM ({RANKED_BY_CATEGORY_SQL})))
 """
 
 RANK_BY_REVENUE_SQL = f"""
-WITH sundays AS ({SNAPSHOT_SUNDAYS_SQL}),
-sov AS (
-  SELECT s.S, o.EmployeeID, d.Category, o.MainLanguageID,
-    sum(coalesce(o.ActualStatCRMCourseSOV, 0)) AS v
-  FROM rep_orders o JOIN semester_dim d ON d.gk_semester = o.gk_semester
-  JOIN sundays s ON CAST(o.Date AS DATE) BETWEEN s.S - 70 AND s.S
-  GROUP BY ALL),
-base AS (
-  SELECT r.*, CAST(coalesce(v.v, 0) AS DECIMAL(28,2)) AS TrailingSOV
-  FROM ({RANKED_BY_CATEGORY_SQL}) r
-  LEFT JOIN sov v ON v.S = r.Date AND v.EmployeeID = r.EmployeeID AND v.Category = r.Category
-    AND v.MainLanguageID = r.MainLanguageID),
-scored AS (
-  SELECT *, CASE WHEN NumOfCalls = 0 THEN 0.0
-    ELSE CAST(TrailingSOV AS DOUBLE) / NumOfCalls END AS SOVPerCall FROM base),
-win AS (
-  SELECT *, sum(NumOfCalls) OVER (PARTITION BY Date, Category, MainLanguageID) AS t,
-    sum(NumOfCalls) OVER (PARTITION BY Date, Category, MainLanguageID
-      ORDER BY SOVPerCall, TrailingSOV, EmployeeID ROWS UNBOUNDED PRECEDING) AS c
-  FROM scored)
-SELECT EmployeeID, Date, {_MAPPED_KEY_SQL} AS gk_semester, MainLanguageID, TrailingSOV,
-  SOVPerCall, {_position_sql('NumOfCalls', 'c', 't')} AS RankSOVFromCalls
-FROM win
+WITH revenue AS (
+  SELECT S AS Date, EmployeeID, Category, MainLanguageID, sum(ActualStatCRMCourseSOV) AS earned
+  FROM rep_orders o JOIN semester_dim USING (gk_semester)
+  JOIN ({SNAPSHOT_SUNDAYS_SQL}) ON o.Date >= S - 70 AND o.Date < S + 1
+  GROUP BY ALL)
+SELECT EmployeeID, Date, {_SEGMENT_KEY_SQL} AS gk_semester, MainLanguageID, TrailingSOV, SOVPerCall,
+  {_tier_sql("NumOfCalls", "SOVPerCall", "TrailingSOV")} AS RankSOVFromCalls
+FROM (
+  SELECT *, CAST(coalesce(earned, 0) AS DECIMAL(28, 2)) AS TrailingSOV,
+    coalesce(CAST(TrailingSOV AS DOUBLE) / nullif(NumOfCalls, 0), 0) AS SOVPerCall
+  -- Revenue without a category finds no rank row.
+  FROM ({RANKED_BY_CATEGORY_SQL}) LEFT JOIN revenue USING (Date, EmployeeID, Category, MainLanguageID))
 """
 
 
@@ -546,13 +512,12 @@ GROUP BY s.S
 
 def ranks_from_counted(wh: Warehouse, counted: DataFrame, first: dt.date, last: dt.date,
                        window_days: int = config.WINDOW_DAYS, tiers: int = config.TIERS,
-                       segment_keys: dict[str, int] | None = None,
-                       split_groups: bool = config.SPLIT_PEER_GROUPS) -> DataFrame:
+                       segment_keys: dict[str, int] | None = None) -> DataFrame:
     """The rank table from counted rows (EmployeeID, Category, MainLanguageID, day, c, r, k),
     which may already be summed per day."""
     counts = _zero_null_category(
         trailing_sums(counted, KEY, _measures(False), "day", first, last, window_days))
-    ranked = rank_keys(rostered_from_counts(wh, counts), tiers, split_groups)
+    ranked = rank_keys(rostered_from_counts(wh, counts), tiers)
     return to_rank_table(ranked, segment_keys)
 
 

@@ -165,30 +165,24 @@ def test_snapshot_calendar(spark):
     assert all(r.window_from == r.Date - dt.timedelta(days=70) for r in cal)
 
 
-def test_split_groups_give_the_same_ranks(spark, sf001):
-    from reptier.sources.warehouse import Warehouse
-    from tests.compare import assert_same_rows
-    wh = Warehouse(spark, sf001)
-    one_task = ranking.rank_history(wh).toPandas()
-    split = ranking.rank_history(wh, split_groups=True).toPandas()
-    assert_same_rows(split, one_task)
-
-
-def test_split_groups_on_one_hot_group(spark, tmp_path):
-    """One peer group cut into many chunks: ranks equal the single-task window."""
-    spec = [(r, 1 + r % 7, r % 3) for r in range(1, 121)]
-    calls = [mini.call(r, S) for r, c, _ in spec for _ in range(c)]
-    orders = [mini.order(r, S) for r, _, o in spec for _ in range(o)]
-    wh = mini.build(spark, tmp_path, rep_calls=calls, rep_orders=orders,
-                    rep_dim=[mini.rep(r) for r, *_ in spec],
-                    rep_roster=mini.roster([r for r, *_ in spec], [S]))
-    keys = ranking.rostered_keys(wh, as_of=AS_OF, sundays=(S, S))
-    from reptier.operators.tiers import add_weighted_tiers, add_weighted_tiers_split
-    specs = [("t", "NumOfCalls", ["RegFromCalls", "NumOfReg", "EmployeeID"])]
-    a = {r.EmployeeID: r.t for r in add_weighted_tiers(keys, ranking.PEER_GROUP, specs).collect()}
-    b = {r.EmployeeID: r.t for r in
-         add_weighted_tiers_split(keys, ranking.PEER_GROUP, specs, chunks=16).collect()}
-    assert a == b and set(a.values()) == {1, 2, 3, 4}
+def test_one_huge_peer_group(spark):
+    """A hundred thousand reps of one group, two thirds of them without an order: the tiers equal those
+    of a single window over the group, though no task sums more than a part of it."""
+    n = 100_000
+    keys = spark.range(n).select(
+        F.col("id").alias("EmployeeID"), F.lit(S).alias("Date"), F.lit(None).cast("string").alias("Category"),
+        F.lit(1).cast("bigint").alias("MainLanguageID"), (F.col("id") * 37 % 90).alias("NumOfCalls"),
+        (F.col("id") * 11 % 40).alias("NumOfContacted"), F.greatest(F.lit(0), F.col("id") * 7 % 9 - 5).alias("NumOfReg")) \
+        .withColumn("RegFromCalls", ranking.truncated_ratio("NumOfReg", "NumOfCalls")) \
+        .withColumn("RegFromContacted", ranking.truncated_ratio("NumOfReg", "NumOfContacted"))
+    keys.createOrReplaceTempView("one_group")
+    position = """CASE WHEN {0} = 0 THEN -1 ELSE CAST(greatest(1, ceil(4 * (
+        sum({0}) OVER (ORDER BY {1}, NumOfReg, EmployeeID ROWS UNBOUNDED PRECEDING) - {0} / 2) / sum({0}) OVER ())) AS INT) END"""
+    expected = spark.sql(f"""SELECT EmployeeID, {position.format("NumOfContacted", "RegFromContacted")} AS contacts,
+        {position.format("NumOfCalls", "RegFromCalls")} AS calls FROM one_group""")
+    ranked = ranking.rank_keys(keys)
+    both = ranked.join(expected, "EmployeeID")
+    assert both.where("RankRegFromContacted = contacts AND RankRegFromCalls = calls").count() == n
 
 
 def test_revenue_choices(spark, sf0001):

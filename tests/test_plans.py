@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from reptier import jobs
 
@@ -21,10 +22,17 @@ def _formatted(df) -> str:
     return buf.getvalue()
 
 
+def scans(df) -> Counter:
+    """How often each table was read to collect ``df``; a shuffle that is used twice counts once."""
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return Counter(re.findall(r"FileScan parquet .*?Location: InMemoryFileIndex\S*\(1 paths\)\[\S*?(\w+)\.parquet", final))
+
+
 def test_rank_history_scans_each_fact_once(spark, sf0001):
+    read = scans(jobs.rank_history(spark, sf0001))
+    assert {fact: read[fact] for fact in ("rep_leads", "rep_orders", "rep_calls")} == {"rep_leads": 1, "rep_orders": 1, "rep_calls": 1}
     text = _formatted(jobs.rank_history(spark, sf0001))
-    for fact in ("rep_leads", "rep_orders", "rep_calls"):
-        assert len(re.findall(rf"Location: InMemoryFileIndex \[\S*{fact}\.parquet\]", text)) == 1, fact
     assert "PushedFilters: [IsNotNull(Date), IsNotNull(LeadActionID), GreaterThanOrEqual(Date" in text
 
 
