@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reptier import config
 from reptier.plans import kpi as kpi_plans
 from reptier.plans import ranking
-from reptier.plans import diagnostics, quality, reports, storage
+from reptier.plans import diagnostics, effects, hindsight, publishing, quality, reports, storage
 from reptier.sources import tables
 from reptier.sources.warehouse import Warehouse
 
@@ -380,6 +380,39 @@ def segment_call_quantiles(spark: SparkSession, root: str,
         reports.rep_scorecard(_labelled(spark, root, rank_table)))
 
 
+def experiment_effect(spark: SparkSession, root: str, period_from: dt.date = dt.date(2025, 5, 4),
+                      period_to: dt.date = dt.date(2025, 6, 28), arms: DataFrame | None = None) -> DataFrame:
+    """Effect of an allocation experiment on revenue per call by segment, with its uncertainty. Only the
+    two periods are read, and no ranks are computed."""
+    before = period_from - (period_to - period_from) - dt.timedelta(days=1)
+    no_ranks = spark.createDataFrame([], tables.RANK_SCHEMA)
+    kpi = kpi_plans.kpi_daily(_wh(spark, root), before, period_to + dt.timedelta(days=1), ranks=no_ranks)
+    return effects.experiment_effect(kpi, period_from, period_to, arms)
+
+
+def mix_adjusted_efficiency(spark: SparkSession, root: str, prior: float = 5.0) -> DataFrame:
+    """Each rep's order efficiency with the mix of segments and languages taken out."""
+    no_ranks = spark.createDataFrame([], tables.RANK_SCHEMA)
+    return effects.mix_adjusted_efficiency(kpi_plans.kpi_daily(_wh(spark, root), ranks=no_ranks), prior)
+
+
+def rank_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of each segment and calls rank by price band."""
+    wh = _wh(spark, root)
+    return effects.rank_price_bands(effects.new_orders(wh), ranking.rank_history(wh))
+
+
+def rank_restatements(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF) -> DataFrame:
+    """Rank rows that rows loaded after the snapshot changed."""
+    return hindsight.rank_restatements(_wh(spark, root), as_of)
+
+
+def rank_backtest(spark: SparkSession, root: str, window_weeks: tuple[int, ...] = (4, 10, 26), horizon: int = 28,
+                  as_of: dt.date = config.AS_OF) -> DataFrame:
+    """Results of each calls rank in the weeks after the snapshot, for several trailing windows."""
+    return hindsight.rank_backtest(_wh(spark, root), window_weeks, horizon, as_of)
+
+
 # --- fact quality -------------------------------------------------------------------------
 
 def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
@@ -477,6 +510,27 @@ def segment_export(spark: SparkSession, root: str, store: str | None = None,
                                   generated_at, by_language=False)
 
 
+def report_from_export(spark: SparkSession, root: str, export: str | None = None, store: str | None = None) -> DataFrame:
+    """Build the whole report from a stored KPI export; without ``export``, one is written first."""
+    if export is None:
+        export = _store(spark, root, store, "kpi_export")
+        storage.write_kpi_export(kpi_plans.kpi_daily(_wh(spark, root)), export)
+    return publishing.report_from_export(spark, export, _store(spark, root, store, "report_from_export"))
+
+
+def weekly_publish(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF, store: str | None = None) -> DataFrame:
+    """Bring ranks, KPI table and published facts up to date; returns the published figures that changed."""
+    return publishing.weekly_publish(_wh(spark, root), _store(spark, root, store, "weekly"), as_of)
+
+
+def active_reps_any_period(spark: SparkSession, root: str, month_from: str = "2024-07", month_to: str = "2025-06",
+                           store: str | None = None) -> DataFrame:
+    """Store who was active per month and cell, and count distinct reps for a range under any filter."""
+    path = _store(spark, root, store, "active_reps")
+    publishing.store_active_reps(_labelled(spark, root), path)
+    return publishing.active_reps(spark, path, month_from, month_to)
+
+
 def fact_validation(spark: SparkSession, root: str, as_of: dt.date = config.AS_OF,
                     store: str | None = None) -> DataFrame:
     """Count rows per fact and problem and write rows with unknown keys to quarantine."""

@@ -33,31 +33,43 @@ def tier_from_position(weight: Column, running: Column, total: Column, tiers: in
             .otherwise(tier).cast("int"))
 
 
-def add_weighted_tiers(df: DataFrame, group: Sequence[str], specs: Sequence[tuple], tiers: int = 4) -> DataFrame:
-    """Add one tier column per spec ``(out_col, weight_col, order_by[, ranges])``.
+def add_running_sums(df: DataFrame, group: Sequence[str], specs: Sequence[tuple[str, str, Sequence[str], Column]]
+                     ) -> DataFrame:
+    """Add a struct (running, total) per spec ``(out_col, weight_col, order_by, ranges)``: the weight of
+    a group's rows up to and with this one, and of all.
 
-    No task ever sums a whole group. ``ranges`` is a column that never falls as rows go up the order
-    (default: the whole part of the first column of ``order_by``); it cuts a group into stretches that
-    are summed apart. What the stretches weigh, a few numbers per group and spec, is joined to the rows.
-    Both sides use the same columns of ``df``, so a shuffle that ends it is done once and read twice.
+    No task ever sums a whole group. ``ranges`` is a column that never falls as rows go up the order; it
+    cuts a group into stretches that are summed apart. What the stretches weigh, a few numbers per group
+    and spec, is joined to the rows. Both sides use the same columns of ``df``, so a shuffle that ends it
+    is done once and read twice.
     """
-    specs = [(out, F.col(weight), list(order), rest[0] if rest else F.floor(order[0])) for out, weight, order, *rest in specs]
-    of_group = [F.col(c).alias(f"_of_{c}") for c in group]
+    of_group = [f"_of_{c}" for c in group]
     stretches = F.array(*[F.struct(F.struct(F.lit(i).alias("spec"), ranges.alias("range")).alias("stretch"),
-                                   weight.cast("bigint").alias("weight")) for i, (_, weight, _, ranges) in enumerate(specs)])
-    sums = (df.select(*of_group, F.inline(stretches)).groupBy(*[f"_of_{c}" for c in group], "stretch")
-            .agg(F.sum("weight").alias("weight")))
-    one_spec = Window.partitionBy(*[f"_of_{c}" for c in group], "stretch.spec")
-    before = F.sum("weight").over(one_spec.orderBy("stretch.range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    weights = sums.select(*[f"_of_{c}" for c in group], F.struct("stretch", F.struct(
-        (before - F.col("weight")).alias("before"), F.sum("weight").over(one_spec).alias("total"))).alias("entry")) \
-        .groupBy(*[f"_of_{c}" for c in group]).agg(F.map_from_entries(F.collect_list("entry")).alias("_weights"))
-
-    for i, (out, weight, order, ranges) in enumerate(specs):
+                                   F.col(weight).cast("bigint").alias("weight")) for i, (_, weight, _, ranges) in enumerate(specs)])
+    sums = (df.select(*[F.col(c).alias(of) for c, of in zip(group, of_group)], F.inline(stretches))
+            .groupBy(*of_group, "stretch").agg(F.sum("weight").alias("weight")))
+    one_spec = Window.partitionBy(*of_group, "stretch.spec")
+    reached = F.sum("weight").over(one_spec.orderBy("stretch.range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    weights = sums.select(*of_group, F.struct("stretch", F.struct(
+        (reached - F.col("weight")).alias("before"), F.sum("weight").over(one_spec).alias("total"))).alias("entry")) \
+        .groupBy(*of_group).agg(F.map_from_entries(F.collect_list("entry")).alias("_weights"))
+
+    for out, weight, order, ranges in specs:
         inside = Window.partitionBy(*group, ranges).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        df = df.withColumn(f"_inside{i}", F.sum(weight).over(inside))
-    df = df.join(weights, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group]))
-    for i, (out, weight, order, ranges) in enumerate(specs):
+        df = df.withColumn(out, F.sum(weight).over(inside))
+    df = df.join(weights, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(of)) for c, of in zip(group, of_group)]))
+    for i, (out, _, _, ranges) in enumerate(specs):
         known = F.col("_weights")[F.struct(F.lit(i).alias("spec"), ranges.alias("range"))]
-        df = df.withColumn(out, tier_from_position(weight, known["before"] + F.col(f"_inside{i}"), known["total"], tiers))
-    return df.drop("_weights", *[f"_inside{i}" for i in range(len(specs))], *[f"_of_{c}" for c in group])
+        df = df.withColumn(out, F.struct((known["before"] + F.col(out)).alias("running"), known["total"].alias("total")))
+    return df.drop("_weights", *of_group)
+
+
+def add_weighted_tiers(df: DataFrame, group: Sequence[str], specs: Sequence[tuple], tiers: int = 4) -> DataFrame:
+    """Add one tier column per spec ``(out_col, weight_col, order_by[, ranges])``, for groups of any size.
+    ``ranges`` is as in :func:`add_running_sums`, by default the whole part of the first column of
+    ``order_by``."""
+    specs = [(out, weight, order, *(rest or [F.floor(order[0])])) for out, weight, order, *rest in specs]
+    df = add_running_sums(df, group, specs)
+    for out, weight, *_ in specs:
+        df = df.withColumn(out, tier_from_position(F.col(weight), F.col(out)["running"], F.col(out)["total"], tiers))
+    return df

@@ -90,3 +90,29 @@ def trailing_sums(df: DataFrame, keys: Sequence[str], measures: dict[str, Column
               .where(F.col("_lo") <= F.col("_hi"))
               .select(F.explode(F.sequence("_lo", "_hi", _week())).alias(out_col), *keys, *names))
     return fanned.groupBy(out_col, *keys).agg(*[F.sum(n).alias(n) for n in names])
+
+
+def window_sums(buckets: DataFrame, keys: Sequence[str], names: Sequence[str], windows: dict[str, tuple[int, int, Column]],
+                first_sunday: dt.date, last_sunday: dt.date) -> DataFrame:
+    """Sum week buckets over several windows of every snapshot Sunday at once.
+
+    A window (from, to, condition) holds the days S + from .. S + to of a Sunday S: -70, 0 is the
+    trailing window, 1, 28 the four weeks after it. ``to`` must be whole weeks, and ``from`` whole weeks or a day
+    after. The condition may name any column of the buckets and ``Date``, the Sunday. Returns one row per
+    Sunday and key that any window holds: a flag named after each window, true where it holds a row, and
+    ``<window>_<name>`` with its sums, 0 without rows.
+    """
+    # The days after a bucket's Sunday share their windows, so the Monday stands for them all.
+    day = F.date_add("_wk", F.when(F.col("_sun"), 0).otherwise(1))
+    reach = {w: (F.date_add(week_start(F.date_sub(day, to + 1)), 7), week_start(F.date_sub(day, start)))
+             for w, (start, to, _) in windows.items()}
+    lows, highs = zip(*reach.values())
+    lo = F.greatest(F.least(*lows, F.lit(last_sunday)), F.lit(first_sunday))
+    hi = F.least(F.greatest(*highs, F.lit(first_sunday)), F.lit(last_sunday))
+    spread = buckets.withColumn("Date", F.explode(F.sequence(lo, hi, _week())))
+    held = {w: F.col("Date").between(*reach[w]) & condition for w, (_, _, condition) in windows.items()}
+    spread = spread.select("Date", *keys, *names, *[inside.alias(w) for w, inside in held.items()])
+    return (spread.where(F.greatest(*windows) if len(windows) > 1 else F.col(*windows)).groupBy("Date", *keys).agg(
+        *[F.bool_or(w).alias(w) for w in windows],
+        *[F.coalesce(F.sum(F.when(F.col(w), F.col(n))), F.lit(0)).cast(buckets.schema[n].dataType).alias(f"{w}_{n}")
+          for w in windows for n in names]))

@@ -12,6 +12,7 @@ out to the Sundays whose window holds them (``operators.trailing``).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,9 +38,9 @@ _RATIO_SCALE = 10 ** 12
 
 
 def _rank_activity(wh: Warehouse, start: dt.date | None, end: dt.date | None,
-                   with_revenue: bool = False, loaded_after: Column | None = None) -> DataFrame:
+                   with_revenue: bool = False, with_load_time: bool = False) -> DataFrame:
     """Counted rows of the three rank facts as (EmployeeID, gk_semester, MainLanguageID, day,
-    c, r, k[, sov]) with 0/1 indicators for contact, order and call, within [start, end]."""
+    c, r, k[, sov][, LoadedAt]) with 0/1 indicators for contact, order and call, within [start, end]."""
     span = days_between(start, end + dt.timedelta(days=1) if end else None)
     leads = (wh.rep_leads
              .where(span & (F.col("LeadActionID") == config.CONTACT_ACTION_ID))
@@ -47,32 +48,30 @@ def _rank_activity(wh: Warehouse, start: dt.date | None, end: dt.date | None,
                    "LeadStatusID", "left_semi")
              .select(F.col("SalePersonID").alias("EmployeeID"), "gk_semester", "MainLanguageID",
                      day_of("Date").alias("day"), F.lit(1).alias("c"), F.lit(0).alias("r"),
-                     F.lit(0).alias("k"), F.lit(0).cast("decimal(18,2)").alias("sov")))
+                     F.lit(0).alias("k"), F.lit(0).cast("decimal(18,2)").alias("sov"), "LoadedAt"))
     orders = (wh.rep_orders.where(span)
               .select("EmployeeID", "gk_semester", "MainLanguageID", day_of("Date").alias("day"),
                       F.lit(0).alias("c"), F.lit(1).alias("r"), F.lit(0).alias("k"),
                       F.coalesce("ActualStatCRMCourseSOV", F.lit(0).cast("decimal(18,2)"))
-                      .alias("sov")))
+                      .alias("sov"), "LoadedAt"))
     calls = (wh.rep_calls.where(span)
              .select("EmployeeID", "gk_semester", "MainLanguageID", day_of("Date").alias("day"),
                      F.lit(0).alias("c"), F.lit(0).alias("r"), F.lit(1).alias("k"),
-                     F.lit(0).cast("decimal(18,2)").alias("sov")))
-    parts = [leads, orders, calls]
-    if not with_revenue:
-        parts = [p.drop("sov") for p in parts]
-    return reduce(DataFrame.unionByName, parts)
+                     F.lit(0).cast("decimal(18,2)").alias("sov"), "LoadedAt"))
+    unused = [c for c, used in (("sov", with_revenue), ("LoadedAt", with_load_time)) if not used]
+    return reduce(DataFrame.unionByName, [part.drop(*unused) for part in (leads, orders, calls)])
 
 
 def counted_rows(wh: Warehouse, start: dt.date | None, end: dt.date | None,
-                 with_revenue: bool = False) -> DataFrame:
+                 with_revenue: bool = False, with_load_time: bool = False) -> DataFrame:
     """Rows the rank job counts, keyed by raw Category: (EmployeeID, MainLanguageID, day,
-    Category, c, r, k[, sov]). Facts need a semester present in semester_dim."""
-    return (_rank_activity(wh, start, end, with_revenue)
+    Category, c, r, k[, sov][, LoadedAt]). Facts need a semester present in semester_dim."""
+    return (_rank_activity(wh, start, end, with_revenue, with_load_time)
             .join(wh.semester_dim, "gk_semester")
             .drop("gk_semester"))
 
 
-def _measures(with_revenue: bool) -> dict[str, Column]:
+def rank_measures(with_revenue: bool = False) -> dict[str, Column]:
     measures = {"NumOfContacted": F.col("c").cast("bigint"),
                 "NumOfReg": F.col("r").cast("bigint"),
                 "NumOfCalls": F.col("k").cast("bigint")}
@@ -83,7 +82,7 @@ def _measures(with_revenue: bool) -> dict[str, Column]:
 
 def rank_buckets(rows: DataFrame, with_revenue: bool = False) -> DataFrame:
     """Weekly partial counts of counted rows (see ``operators.trailing.week_buckets``)."""
-    return week_buckets(rows, KEY, _measures(with_revenue), "day")
+    return week_buckets(rows, KEY, rank_measures(with_revenue), "day")
 
 
 def counts_from_buckets(buckets: DataFrame, first: dt.date, last: dt.date,
@@ -117,7 +116,7 @@ def trailing_counts(wh: Warehouse, as_of: dt.date = config.AS_OF,
     first, last = sundays or dates.snapshot_range(as_of, backfill_from)
     lo, hi = window_days_span(first, last, window_days)
     rows = counted_rows(wh, lo, hi, with_revenue)
-    counts = trailing_sums(rows, KEY, _measures(with_revenue), "day", first, last, window_days)
+    counts = trailing_sums(rows, KEY, rank_measures(with_revenue), "day", first, last, window_days)
     return _zero_null_category(counts)
 
 
@@ -186,10 +185,10 @@ def rank_rows_by_category(wh: Warehouse, as_of: dt.date = config.AS_OF,
 
 
 def rank_keys(keys: DataFrame, tiers: int = config.TIERS, contacts: str = "NumOfContacted",
-              calls: str = "NumOfCalls") -> DataFrame:
+              calls: str = "NumOfCalls", apart: Sequence[str] = ()) -> DataFrame:
     """Both weighted tiers of rostered keys within their peer groups, by the volumes in the columns
-    ``contacts`` and ``calls``."""
-    return add_weighted_tiers(keys, PEER_GROUP, [
+    ``contacts`` and ``calls``. Rows that differ in a column of ``apart`` are no peers."""
+    return add_weighted_tiers(keys, [*PEER_GROUP, *apart], [
         _tier("RankRegFromContacted", contacts, "RegFromContacted", "NumOfReg", 0.01),
         _tier("RankRegFromCalls", calls, "RegFromCalls", "NumOfReg", 0.01)], tiers)
 
@@ -232,13 +231,17 @@ SELECT CAST(s AS DATE) AS S
 FROM range(TIMESTAMP '2023-12-31', TIMESTAMP '2025-06-30', INTERVAL 7 DAY) t(s)
 """
 
-TRAILING_COUNTS_SQL = f"""
+
+def trailing_counts_sql(days: int = 70, known: str = "TRUE") -> str:
+    """Counted rows per Sunday S, rep, category and language over the days S - ``days`` to S, of the
+    rows for which ``known`` holds."""
+    return f"""
 WITH activity AS (
-  SELECT Date, EmployeeID, gk_semester, MainLanguageID, 'call' AS kind FROM rep_calls
+  SELECT Date, LoadedAt, EmployeeID, gk_semester, MainLanguageID, 'call' AS kind FROM rep_calls
   UNION ALL
-  SELECT Date, EmployeeID, gk_semester, MainLanguageID, 'order' FROM rep_orders
+  SELECT Date, LoadedAt, EmployeeID, gk_semester, MainLanguageID, 'order' FROM rep_orders
   UNION ALL
-  SELECT Date, SalePersonID, gk_semester, MainLanguageID, 'contact' FROM rep_leads
+  SELECT Date, LoadedAt, SalePersonID, gk_semester, MainLanguageID, 'contact' FROM rep_leads
   WHERE LeadActionID = 3
     AND LeadStatusID IN (SELECT LeadStatusID FROM lead_status_dim WHERE IsQualityLead = 'Quality Lead'))
 -- Activity without a category has a row, but counts for nothing.
@@ -247,10 +250,13 @@ SELECT S AS Date, EmployeeID, Category, MainLanguageID,
   count(*) FILTER (kind = 'order' AND Category IS NOT NULL) AS NumOfReg,
   count(*) FILTER (kind = 'call' AND Category IS NOT NULL) AS NumOfCalls
 FROM activity JOIN semester_dim USING (gk_semester)
-JOIN ({SNAPSHOT_SUNDAYS_SQL}) ON Date >= S - 70 AND Date < S + 1
+JOIN ({SNAPSHOT_SUNDAYS_SQL}) ON Date >= S - {days} AND Date < S + 1 AND {known}
 GROUP BY ALL
 """
 
+
+TRAILING_COUNTS_SQL = trailing_counts_sql()
+
 REP_TENURE_SQL = f"""
 WITH sundays AS ({SNAPSHOT_SUNDAYS_SQL})
 SELECT r.EmployeeID, s.S AS Date,
@@ -276,20 +282,25 @@ def _tier_sql(volume: str, score: str, tie: str = "NumOfReg") -> str:
     return f"CAST(CASE WHEN {volume} = 0 THEN -1 ELSE greatest({quarter}, 1) END AS INTEGER)"
 
 
-RANKED_BY_CATEGORY_SQL = f"""
+def ranked_sql(counts: str) -> str:
+    """The rostered reps of ``counts`` with both ranks, by category."""
+    return f"""
 SELECT *, {_tier_sql("NumOfContacted", "RegFromContacted")} AS RankRegFromContacted,
   {_tier_sql("NumOfCalls", "RegFromCalls")} AS RankRegFromCalls
 FROM (
   SELECT *, {_ratio_sql("NumOfContacted")} AS RegFromContacted, {_ratio_sql("NumOfCalls")} AS RegFromCalls
-  FROM ({TRAILING_COUNTS_SQL}) JOIN ({REP_TENURE_SQL}) USING (EmployeeID, Date)
+  FROM ({counts}) JOIN ({REP_TENURE_SQL}) USING (EmployeeID, Date)
   WHERE (EmployeeID, Date) IN (SELECT (EmployeeID, Date) FROM rep_roster))
 """
 
-_SEGMENT_KEY_SQL = """CAST(CASE Category WHEN 'Biblical Related' THEN 330 WHEN 'Hebrew Related' THEN 327
+
+RANKED_BY_CATEGORY_SQL = ranked_sql(TRAILING_COUNTS_SQL)
+
+SEGMENT_KEY_SQL = """CAST(CASE Category WHEN 'Biblical Related' THEN 330 WHEN 'Hebrew Related' THEN 327
   WHEN 'Langaroo' THEN 1044 WHEN 'Popular Languages' THEN 2083 WHEN 'Coding' THEN 652 ELSE -1 END AS BIGINT)"""
 
 RANK_HISTORY_SQL = f"""
-SELECT EmployeeID, Date, {_SEGMENT_KEY_SQL} AS gk_semester,
+SELECT EmployeeID, Date, {SEGMENT_KEY_SQL} AS gk_semester,
   MainLanguageID, AgeInMonth, AgeInWeeks, IsBelow2Months, NumOfCalls, NumOfContacted,
   NumOfReg, RegFromContacted, RegFromCalls, RankRegFromContacted, RankRegFromCalls
 FROM ({RANKED_BY_CATEGORY_SQL}) ranked
@@ -444,7 +455,7 @@ ORDER BY Date, gk_semester, MainLanguageID
 
 RANK_MIN_VOLUME_SQL = f"""
 -- A rep below either minimum weighs nothing.
-SELECT EmployeeID, Date, {_SEGMENT_KEY_SQL} AS gk_semester, MainLanguageID,
+SELECT EmployeeID, Date, {SEGMENT_KEY_SQL} AS gk_semester, MainLanguageID,
   {_tier_sql("Contacts", "RegFromContacted")} AS RankRegFromContacted, {_tier_sql("Calls", "RegFromCalls")} AS RankRegFromCalls
 FROM (
   SELECT * EXCLUDE (RankRegFromContacted, RankRegFromCalls), NumOfContacted * enough AS Contacts, NumOfCalls * enough AS Calls
@@ -457,7 +468,7 @@ WITH revenue AS (
   FROM rep_orders o JOIN semester_dim USING (gk_semester)
   JOIN ({SNAPSHOT_SUNDAYS_SQL}) ON o.Date >= S - 70 AND o.Date < S + 1
   GROUP BY ALL)
-SELECT EmployeeID, Date, {_SEGMENT_KEY_SQL} AS gk_semester, MainLanguageID, TrailingSOV, SOVPerCall,
+SELECT EmployeeID, Date, {SEGMENT_KEY_SQL} AS gk_semester, MainLanguageID, TrailingSOV, SOVPerCall,
   {_tier_sql("NumOfCalls", "SOVPerCall", "TrailingSOV")} AS RankSOVFromCalls
 FROM (
   SELECT *, CAST(coalesce(earned, 0) AS DECIMAL(28, 2)) AS TrailingSOV,
@@ -516,7 +527,7 @@ def ranks_from_counted(wh: Warehouse, counted: DataFrame, first: dt.date, last:
     """The rank table from counted rows (EmployeeID, Category, MainLanguageID, day, c, r, k),
     which may already be summed per day."""
     counts = _zero_null_category(
-        trailing_sums(counted, KEY, _measures(False), "day", first, last, window_days))
+        trailing_sums(counted, KEY, rank_measures(), "day", first, last, window_days))
     ranked = rank_keys(rostered_from_counts(wh, counts), tiers)
     return to_rank_table(ranked, segment_keys)
 

@@ -22,7 +22,7 @@ from reptier.functions import dates
 from reptier.plans import kpi as kpi_plans
 from reptier.plans import ranking, reports
 from reptier.sources import tables
-from reptier.sources.warehouse import Warehouse, day_of, moment, read_with_schema
+from reptier.sources.warehouse import Warehouse, day_of, moment
 
 RANK_SORT = ["gk_semester", "MainLanguageID", "RankRegFromCalls", "EmployeeID"]
 RANK_KEY = ["EmployeeID", "Date", "gk_semester", "MainLanguageID"]
@@ -178,12 +178,13 @@ ALL_FACTS = ("rep_leads", "rep_acquisitions", "rep_orders", "rep_upsales", "rep_
 
 def kpi_incremental_refresh(wh: Warehouse, table_path: str, state_path: str | None = None,
                             kpi_from: dt.date = config.KPI_FROM,
-                            as_of: dt.date = config.AS_OF) -> DataFrame:
+                            as_of: dt.date = config.AS_OF, rank_table: str | None = None) -> DataFrame:
     """Keep a stored daily KPI table current from the rows loaded after the watermark.
 
     The days recomputed are the days of the new rows, plus the days of every week whose
     ranks those rows can change (a lead, order or call reaches 10 or 11 snapshot Sundays), plus
-    the days that closed since the last run, all within [kpi_from, as_of). Returns (Date, kpi_rows) per day replaced.
+    that closed since the last run, all within [kpi_from, as_of). Ranks are taken from ``rank_table``,
+    a stored one that is up to date, or computed. Returns (Date, kpi_rows) per day replaced.
     """
     spark = wh.spark
     state_path = state_path or f"{table_path.rstrip('/')}_watermark"
@@ -199,7 +200,8 @@ def kpi_incremental_refresh(wh: Warehouse, table_path: str, state_path: str | No
     touched = sorted(d for d in touched if kpi_from <= d < as_of)
     if touched:
         weeks = sorted({dates.sunday_on_or_before(d) for d in touched})
-        ranks = _ranks_for(wh, weeks, as_of)
+        ranks = (tables.read_table(spark, rank_table, tables.RANK_SCHEMA).where(F.col("Date").isin(weeks)) if rank_table
+                 else _ranks_for(wh, weeks, as_of))
         days_of_weeks = kpi_plans.kpi_daily(wh, min(touched), max(touched) + dt.timedelta(days=1), ranks=ranks, view_name=None)
         kpi = tables.materialise(days_of_weeks.where(F.col("Date").isin(touched)))
         tables.write_partitions(kpi, table_path, "Date", touched, tables.KPI_SCHEMA,
@@ -223,8 +225,8 @@ def write_kpi_export(kpi: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_kpi_export(spark, path: str, fmt: str = "parquet") -> DataFrame:
     """Load a KPI export with the fixed fifteen-column schema.
 
-    A missing path raises; a value that does not fit the schema raises instead of turning
-    into NULL (CSV is read in FAILFAST mode).
+    A missing path raises, and so does a Parquet file without one of the columns or with one in a type
+    that does not fit; a CSV value that does not fit raises when it is read.
     """
     if not tables.table_exists(spark, path):
         raise FileNotFoundError(f"KPI export not found: {path}")
@@ -233,10 +235,32 @@ def read_kpi_export(spark, path: str, fmt: str = "parquet") -> DataFrame:
         return reader.options(header="true", mode="FAILFAST", ignoreLeadingWhiteSpace="false",
                               ignoreTrailingWhiteSpace="false").csv(path)
     if fmt == "parquet":
-        return read_with_schema(spark, path, tables.KPI_SCHEMA)
+        stored = reader.parquet(path)
+        for file in stored.inputFiles():
+            check_columns(file, spark.read.parquet(file).schema, tables.KPI_SCHEMA)
+        return stored
     return reader.format(fmt).load(path).select(*tables.KPI_SCHEMA.names)
 
 
+def check_columns(file: str, found: T.StructType, wanted: T.StructType) -> None:
+    """Raise unless ``found`` has all columns of ``wanted``, each in its type or a narrower whole number."""
+    types = {field.name: field.dataType for field in found}
+    for field in wanted:
+        fits = types.get(field.name) == field.dataType or \
+            isinstance(field.dataType, T.LongType) and isinstance(types.get(field.name), T.IntegralType)
+        if not fits:
+            raise ValueError(f"{file}: {field.name} should be {field.dataType.simpleString()}, not "
+                             f"{types[field.name].simpleString() if field.name in types else 'missing'}")
+
+
+def write_records(df: DataFrame, path: str) -> None:
+    """Write published records as JSON, with nulls as null; rep ids and names are never published."""
+    leaked = PRIVATE_COLUMNS & set(df.columns)
+    if leaked:
+        raise ValueError(f"{path} would publish {sorted(leaked)}")
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
 REPORT_SECTIONS = ("report_totals", "segment_totals", "segment_rank_calls",
                    "segment_rank_contacted", "rep_scorecard")
 PRIVATE_COLUMNS = {"EmployeeID", "EmployeeName"}
@@ -259,11 +283,8 @@ def report_export(labelled: DataFrame, out_dir: str) -> DataFrame:
     labelled = tables.materialise(labelled)
     counts = []
     for name, df in report_sections(labelled).items():
-        leaked = PRIVATE_COLUMNS & set(df.columns)
-        if leaked:
-            raise ValueError(f"section {name} would publish {sorted(leaked)}")
         path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        write_records(df, path)
         counts.append(spark.read.schema(df.schema).json(path)
                       .agg(F.count(F.lit(1)).alias("records"))
                       .select(F.lit(name).alias("section"), "records"))

@@ -81,7 +81,7 @@ class Warehouse:
         return self.layout.format(root=self.root, name=name)
 
     def read(self, name: str) -> DataFrame:
-        return read_with_schema(self.spark, self.path(name), SCHEMAS[name], once=True)
+        return read_with_schema(self.spark, self.path(name), SCHEMAS[name])
 
     def table(self, name: str) -> DataFrame:
         df = self.read(name)
@@ -101,12 +101,11 @@ class Warehouse:
 _complete: set[tuple[str, str]] = set()
 
 
-def read_with_schema(spark: SparkSession, path: str, schema: T.StructType, once: bool = False) -> DataFrame:
-    """Parquet files read with ``schema``; a file without one of its columns is an error, where
-    Spark alone would return NULLs. With ``once``, a path is looked into once per application, for
-    that means opening files."""
+def read_with_schema(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet files read with ``schema``; a table without one of its columns is an error, where Spark
+    alone would return NULLs. As that means opening files, a path is looked into once per application."""
     key = (spark.sparkContext.applicationId, path)
-    if not (once and key in _complete):
+    if key not in _complete:
         missing = sorted(set(schema.names) - set(spark.read.parquet(path).columns))
         if missing:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

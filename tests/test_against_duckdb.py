@@ -8,7 +8,7 @@ import os
 import pytest
 
 from reptier import jobs
-from reptier.plans import diagnostics, kpi, quality, ranking, reports
+from reptier.plans import diagnostics, effects, hindsight, kpi, publishing, quality, ranking, reports
 from tests.compare import assert_same_rows
 from tests.conftest import DATA, duck_frame
 
@@ -68,6 +68,12 @@ CASES = [
     (jobs.shift_value, diagnostics.SHIFT_VALUE_SQL, None),
     (jobs.feedback_audit, diagnostics.FEEDBACK_AUDIT_SQL, None),
     (jobs.experiment_readout, diagnostics.EXPERIMENT_READOUT_SQL, None),
+    (jobs.experiment_effect, effects.EXPERIMENT_EFFECT_SQL, None),
+    (jobs.rank_price_bands, effects.RANK_PRICE_BANDS_SQL, None),
+    (jobs.rank_restatements, hindsight.RANK_RESTATEMENTS_SQL, None),
+    (jobs.rank_backtest, hindsight.RANK_BACKTEST_SQL, None),
+    (jobs.report_from_export, publishing.REPORT_FROM_EXPORT_SQL, None),
+    (jobs.active_reps_any_period, publishing.ACTIVE_REPS_SQL, None),
     (jobs.duplicate_loads, quality.DUPLICATE_LOADS_SQL, None),
     (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL, None),
     (jobs.roster_gaps, quality.ROSTER_GAPS_SQL, None),
