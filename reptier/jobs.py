@@ -359,8 +359,7 @@ def feedback_audit(spark: SparkSession, root: str) -> DataFrame:
     """Weekly call share against the calls rank held the week before."""
     wh = _wh(spark, root)
     ranks = ranking.rank_history(wh)
-    return diagnostics.feedback_audit(kpi_plans.kpi_daily(wh, ranks=ranks), ranks,
-                                      wh.language_dim)
+    return diagnostics.feedback_audit(kpi_plans.kpi_daily(wh, ranks=ranks, language_ids=True), ranks)
 
 
 def experiment_readout(spark: SparkSession, root: str,

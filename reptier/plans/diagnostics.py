@@ -290,21 +290,25 @@ def under_tested(cells: DataFrame, ranks: DataFrame, min_rank_share: float = 5.0
     return rank_rows.unionByName(rep_rows)
 
 
-def feedback_audit(kpi: DataFrame, ranks: DataFrame, languages: DataFrame,
-                   segment_keys: dict[str, int] | None = None) -> DataFrame:
+def feedback_audit(kpi: DataFrame, ranks: DataFrame, segment_keys: dict[str, int] | None = None) -> DataFrame:
     """Each rep's share of a segment's weekly calls against the calls rank held the week
-    before, in the rep's busiest language of that week (lowest language id on a tie)."""
-    lang_ids = languages.select(F.col("LanguageID").alias("MainLanguageID"), "LanguageName")
-    per_lang = (kpi.join(lang_ids, "LanguageName")
-                .groupBy("RankDate", "SemesterCategory", "EmployeeID", "MainLanguageID")
+    before, in the rep's busiest language of that week (lowest language id on a tie).
+
+    ``kpi`` must carry MainLanguageID (``kpi_daily(language_ids=True)``): names of languages can be
+    missing or shared.
+    """
+    per_lang = (kpi.groupBy("RankDate", "SemesterCategory", "EmployeeID", "MainLanguageID")
                 .agg(F.sum("Calls").alias("_calls")))
     weekly = per_lang.groupBy("RankDate", "SemesterCategory", "EmployeeID").agg(
         F.sum("_calls").alias("Calls"),
         F.min_by("MainLanguageID", F.struct(-F.col("_calls"), F.col("MainLanguageID")))
         .alias("MainLanguageID"))
-    seg_calls = F.sum("Calls").over(Window.partitionBy("RankDate", "SemesterCategory"))
-    shares = (weekly.select("*", seg_calls.alias("_seg")).where(F.col("Calls") > 0)
-              .select("*", ratio("Calls", "_seg", 100.0).alias("call_share"),
+    totals = weekly.groupBy(F.col("RankDate").alias("_week"), F.col("SemesterCategory").alias("_segment")) \
+        .agg(F.sum("Calls").alias("_all"))
+    shares = (weekly.where(F.col("Calls") > 0)
+              .join(totals, (F.col("RankDate") == F.col("_week")) & F.col("SemesterCategory").eqNullSafe(F.col("_segment")))
+              .select("RankDate", "SemesterCategory", "EmployeeID", "Calls", "MainLanguageID",
+                      ratio("Calls", "_all", 100.0).alias("call_share"),
                       canonical_key("SemesterCategory", segment_keys).alias("gk_semester"),
                       F.date_sub("RankDate", 7).alias("_prior")))
     prior = (ranks.groupBy("EmployeeID", "gk_semester", "MainLanguageID",
@@ -596,23 +600,20 @@ FROM ({_rk.RANK_HISTORY_SQL}) r WHERE NumOfContacted < 30
 """
 
 FEEDBACK_AUDIT_SQL = f"""
-WITH kpi AS ({_k.KPI_DAILY_SQL}),
-pl AS (SELECT k.RankDate, k.SemesterCategory, k.EmployeeID, l.LanguageID, sum(k.Calls) AS c
-       FROM kpi k JOIN language_dim l ON l.LanguageName = k.LanguageName GROUP BY ALL),
-wk AS (SELECT RankDate, SemesterCategory, EmployeeID, CAST(sum(c) AS BIGINT) AS Calls,
-         arg_min(LanguageID, (-c, LanguageID)) AS lang
-       FROM pl GROUP BY ALL),
-sh AS (SELECT *, sum(Calls) OVER (PARTITION BY RankDate, SemesterCategory) AS seg FROM wk),
-ranks AS (SELECT EmployeeID, gk_semester, MainLanguageID, Date, min(RankRegFromCalls) AS rk
-          FROM ({_rk.RANK_HISTORY_SQL}) r GROUP BY ALL)
-SELECT sh.RankDate, sh.SemesterCategory, sh.EmployeeID, sh.Calls,
-  100.0 * sh.Calls / nullif(sh.seg, 0) AS call_share, ranks.rk AS prior_rank
-FROM sh LEFT JOIN ranks ON ranks.EmployeeID = sh.EmployeeID
-  AND ranks.gk_semester = CAST(CASE sh.SemesterCategory WHEN 'Biblical Related' THEN 330
-      WHEN 'Hebrew Related' THEN 327 WHEN 'Langaroo' THEN 1044
-      WHEN 'Popular Languages' THEN 2083 WHEN 'Coding' THEN 652 ELSE -1 END AS BIGINT)
-  AND ranks.MainLanguageID = sh.lang AND ranks.Date = sh.RankDate - 7
-WHERE sh.Calls > 0
+WITH spoken AS (
+  SELECT RankDate, SemesterCategory, EmployeeID, MainLanguageID, sum(Calls) AS calls
+  FROM ({_k.kpi_daily_sql("MainLanguageID")}) GROUP BY ALL),
+weeks AS (
+  SELECT RankDate, SemesterCategory, EmployeeID, CAST(sum(calls) AS BIGINT) AS Calls,
+    arg_min(MainLanguageID, (-calls, MainLanguageID)) AS busiest,
+    100.0 * sum(calls) / nullif(sum(sum(calls)) OVER (PARTITION BY RankDate, SemesterCategory), 0) AS call_share
+  FROM spoken GROUP BY RankDate, SemesterCategory, EmployeeID)
+SELECT RankDate, SemesterCategory, EmployeeID, Calls, call_share,
+  (SELECT min(RankRegFromCalls) FROM ({_rk.RANK_HISTORY_SQL}) r
+   WHERE r.EmployeeID = w.EmployeeID AND r.MainLanguageID = w.busiest AND r.Date = w.RankDate - 7
+     AND r.gk_semester = CAST(CASE SemesterCategory WHEN 'Biblical Related' THEN 330 WHEN 'Hebrew Related' THEN 327
+       WHEN 'Langaroo' THEN 1044 WHEN 'Popular Languages' THEN 2083 WHEN 'Coding' THEN 652 ELSE -1 END AS BIGINT)) AS prior_rank
+FROM weeks w WHERE Calls > 0
 """
 
 EXPERIMENT_READOUT_SQL = f"""

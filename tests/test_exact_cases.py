@@ -185,6 +185,19 @@ def test_one_huge_peer_group(spark):
     assert both.where("RankRegFromContacted = contacts AND RankRegFromCalls = calls").count() == n
 
 
+def test_feedback_tells_languages_apart_by_id(spark, tmp_path):
+    """Two languages share a name and one has none: no call is counted twice or lost."""
+    from reptier import jobs
+    week = [S + dt.timedelta(days=i) for i in range(8)]
+    calls = [mini.call(1, d, lang=lang) for d in week for lang, n in ((1, 1), (2, 3), (3, 2)) for _ in range(n)]
+    mini.build(spark, tmp_path, rep_calls=calls, rep_dim=[mini.rep(1)], rep_roster=mini.roster([1], [S, week[-1]]),
+               language_dim=[{"LanguageID": 1, "LanguageName": "English"}, {"LanguageID": 2, "LanguageName": "English"},
+                             {"LanguageID": 3, "LanguageName": None}])
+    rows = {r.RankDate: r for r in jobs.feedback_audit(spark, str(tmp_path)).collect()}
+    assert (rows[S].Calls, rows[S].call_share, rows[week[-1]].Calls) == (42, 100.0, 6)
+    assert rows[S].prior_rank is None and rows[week[-1]].prior_rank == 2
+
+
 def test_revenue_choices(spark, sf0001):
     from reptier.sources.warehouse import Warehouse
     wh = Warehouse(spark, sf0001)
