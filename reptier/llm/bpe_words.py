@@ -12,10 +12,12 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,11 @@ from reptier.llm.byte_words import range_hashes
 from reptier.llm.common import id_and_text, read_documents
 from reptier.llm.pretokens import SPLIT, pretokens
 
-#: Characters of text in a group: its texts, its words and their ids are in memory together.
-GROUP_CHARACTERS = 12 << 20
+#: Characters of text in a group: its words and their ids are in memory together.
+GROUP_CHARACTERS = 4 << 20
+#: Groups whose distinct words make up one shard. Both numbers of shards and of groups grow with the
+#: corpus, but a list between the two exists only where they share a word.
+GROUPS_PER_SHARD = 16
 
 
 def pack(values: list[bytes]) -> bytes:
@@ -41,20 +46,33 @@ def unpack(packed: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
+@lru_cache(1)
 def load_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and their ids from a file of base64 tokens and ranks."""
+    """Token bytes and their ids from a file of base64 tokens and ranks, read once per process."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+@lru_cache(1)
+def encoder(path: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=load_ranks(path), special_tokens={})
+
+
+@lru_cache(1)
+def token_table(path: str) -> np.ndarray:
+    """The bytes of every token, at the place of its id."""
+    ranks = load_ranks(path)
+    table = np.empty(max(ranks.values(), default=0) + 1, object)
+    table[list(ranks.values())] = list(ranks)
+    return table
+
+
 def encode_words(words: DataFrame, ranks_path: str) -> DataFrame:
     """(part, words, ids) of (part, shard, words), where ``words`` is a packed list of distinct words.
     The shard of a word is the same in all parts, so its lists meet in one task, which encodes each
     distinct word once."""
     def encode(table: pa.Table) -> pa.Table:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=load_ranks(ranks_path), special_tokens={})
+        encoding = encoder(ranks_path)
         known: dict[bytes, bytes] = {}
         ids = []
         for packed in table["words"]:
@@ -74,6 +92,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, groups: int | None = None
     docs = id_and_text(docs)
     if groups is None:
         groups = int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // GROUP_CHARACTERS) + 1
+    shards = groups // GROUPS_PER_SHARD + 1
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor()
@@ -90,11 +109,11 @@ def encode_documents(docs: DataFrame, ranks_path: str, groups: int | None = None
         words = pa.array(sorted(set(chain.from_iterable(map(pretokens, texts_of(table))))), pa.binary())
         offsets = np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1].astype(np.int64)
         data = np.frombuffer(words.buffers()[2] or b"", np.uint8)
-        shard = (range_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(groups)).astype(np.int64)
-        shards = np.unique(shard)
-        packed = [pack(words.filter(pa.array(shard == s)).to_pylist()) for s in shards]
-        return pa.table({"part": pa.array(np.full(len(shards), table["part"][0].as_py()), pa.int64()),
-                         "shard": pa.array(shards), "words": pa.array(packed, pa.binary())})
+        shard = (range_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(shards)).astype(np.int64)
+        present = np.unique(shard)
+        packed = [pack(words.filter(pa.array(shard == s)).to_pylist()) for s in present]
+        return pa.table({"part": pa.array(np.full(len(present), table["part"][0].as_py()), pa.int64()),
+                         "shard": pa.array(present), "words": pa.array(packed, pa.binary())})
 
     def assemble(table: pa.Table, words: pa.Table) -> pa.Table:
         ids = {word.decode(): x for row in words.to_batches() for listed, known in zip(row["words"], row["ids"])
@@ -102,7 +121,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, groups: int | None = None
         encoded = [b"".join(map(ids.__getitem__, pretokens(text))) for text in texts_of(table)]
         return pa.table({"doc_id": table["doc_id"], "ids": pa.array(encoded, pa.binary())})
 
-    dealt = (docs.withColumn("part", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)))
+    dealt = (docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
              .mapInArrow(compress, "part long, doc_id long, packed binary").repartition("part"))
     words = encode_words(dealt.groupBy("part").applyInArrow(distinct_words, "part long, shard long, words binary"), ranks_path)
     return dealt.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(assemble, "doc_id long, ids binary")
@@ -111,10 +130,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, groups: int | None = None
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, ids, bytes): every id looked up in the table of token bytes, joined by position."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = load_ranks(ranks_path)
-        table = np.empty(max(ranks.values(), default=0) + 1, object)
-        for token, rank in ranks.items():
-            table[rank] = token
+        table = token_table(ranks_path)
         for batch in batches:
             texts = [b"".join(table[np.frombuffer(x.as_py(), "<u4")]) for x in batch["ids"]]
             yield pa.RecordBatch.from_arrays(
@@ -123,18 +139,22 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.mapInArrow(decode, "doc_id long, ids binary, bytes binary")
 
 
-def digests(decoded: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of decoded documents."""
+def digests(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of encoded documents. They are decoded and
+    digested in one step, one at a time, so no decoded text leaves the task."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = token_table(ranks_path)
         for batch in batches:
-            ids = [np.frombuffer(x.as_py(), "<u4") for x in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(map(len, ids), pa.int64()),
-                pa.array([hashlib.sha256(" ".join(map(str, x.tolist())).encode()).hexdigest() for x in ids]),
-                pa.array([hashlib.sha256(x.as_py()).hexdigest() for x in batch["bytes"]])],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            rows = []
+            for row in batch["ids"]:
+                ids = np.frombuffer(row.as_py(), "<u4")
+                rows.append((len(ids), hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest(),
+                             hashlib.sha256(b"".join(table[ids])).hexdigest()))
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
+                                              pa.array(columns[2], pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def vocabulary_ranks() -> str:
@@ -145,4 +165,4 @@ def vocabulary_ranks() -> str:
 def round_trip(spark: SparkSession, root: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode the corpus, and report the length and digests of both results."""
     ranks_path = ranks_path or vocabulary_ranks()
-    return digests(decode_documents(encode_documents(read_documents(spark, root), ranks_path), ranks_path))
+    return digests(encode_documents(read_documents(spark, root), ranks_path), ranks_path)

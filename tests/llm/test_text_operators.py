@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+import tiktoken
 
 from reptier.llm import (bpe_words, decontamination, fingerprints, license_scan, line_dedup,
                          passage_dedup, preferences, quality_model, shingle_join, token_files)
@@ -310,3 +311,16 @@ def test_queries_name_no_column_twice(spark, sf001):
     for query in (fingerprints.fingerprinted_documents, license_scan.licensed_documents):
         columns = query(spark, sf001).columns
         assert len(set(columns)) == len(columns) and all(map(names.match, columns))
+
+
+def test_bpe_digests(docs):
+    """The digests are those of the library's ids and of the text itself."""
+    ranks = bpe_words.vocabulary_ranks()
+    encoding = tiktoken.Encoding("t", pat_str=bpe_words.SPLIT, mergeable_ranks=bpe_words.load_ranks(ranks), special_tokens={})
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    got = bpe_words.digests(bpe_words.encode_documents(docs, ranks, groups=40), ranks).collect()
+    expected = []
+    for row in docs.collect():
+        ids = encoding.encode_ordinary(row.text or "")
+        expected.append((row.doc_id, len(ids), sha(" ".join(map(str, ids)).encode()), sha((row.text or "").encode())))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
