@@ -17,8 +17,11 @@ from reptier.llm.common import id_and_text, read_documents
 
 #: Hashes in a fingerprint.
 SKETCH_SIZE = 64
-#: Documents that are ordered together when each one's successor is looked up.
+#: Documents that are ordered together when each one's successor is looked up; more in a corpus that
+#: would need over BLOCK * BLOCK such runs.
 RUN_DOCUMENTS = 5_000
+#: Bounds between runs that are compared with an id at once.
+BLOCK = 256
 
 
 def word_values(text: Column) -> Column:
@@ -69,21 +72,26 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` taken from the next document in descending order of doc_id,
     and for the last document from the first. Rows without a doc_id come last.
 
-    Documents are cut into runs by bounds on the id. The highest document of each run is also
-    sent to the run above it, whose last document it follows, so that all runs are independent.
+    Documents are cut into runs, each bounded by the highest id in it. The highest document of each
+    run is also sent to the run above it, whose last document it follows, so that all runs are
+    independent. Rows that share an id follow each other in the order of their texts.
     """
     ids = docs.select("doc_id").where(F.col("doc_id").isNotNull())
-    runs = ids.count() // RUN_DOCUMENTS + 1
-    inner = ids.approxQuantile("doc_id", [k / runs for k in range(1, runs)], 0.2 / runs) if runs > 1 else []
-    highest = ids.agg(F.max("doc_id")).first()[0]
-    bounds = sorted({*map(int, inner), *([] if highest is None else [highest])})
-    limits = F.array(*map(F.lit, bounds)).cast("array<bigint>")
-    run = F.size(F.filter(limits, lambda b: b < F.col("doc_id")))
+    runs = min(ids.count() // RUN_DOCUMENTS + 1, BLOCK * BLOCK)
+    highest = ids.repartitionByRange(runs, "doc_id").groupBy(F.spark_partition_id().alias("run")).agg(F.max("doc_id").alias("id"))
+    bounds = sorted(row["id"] for row in highest.collect())
+    # The block of bounds an id falls into is looked up first, then its place in the block.
+    blocks = [bounds[i:i + BLOCK] for i in range(0, len(bounds), BLOCK)] or [[]]
+    below = lambda limits: F.size(F.filter(limits, lambda b: b < F.col("doc_id")))
+    array = lambda values: F.array(*map(F.lit, values)).cast("array<bigint>")
+    block = below(array([b[-1] for b in blocks if b]))
+    limits = F.coalesce(F.get(F.array(*map(array, blocks)), block), array([]))
+    run = block * BLOCK + below(limits)
     above = F.pmod(run + 1, F.lit(max(len(bounds), 1)))
     leads = F.array_contains(limits, F.col("doc_id"))
     place = lambda number, lent: F.struct(number.alias("run"), F.lit(lent).alias("lent"))
     places = F.when(leads, F.array(place(run, False), place(above, True))).otherwise(F.array(place(run, False)))
-    order = Window.partitionBy("run").orderBy("lent", F.desc_nulls_last("doc_id"))
+    order = Window.partitionBy("run").orderBy("lent", F.desc_nulls_last("doc_id"), "text")
     return (docs.select("*", F.inline(places))
             .select("*", *(F.lead(c).over(order).alias(f"next_{c}") for c in columns))
             .where(~F.col("lent")).drop("run", "lent"))

@@ -2,7 +2,8 @@
 
 A gear hash rolls over the text, and a word begins a new chunk when the hash of the bytes before
 it falls into a fixed range. Cuts depend on nearby bytes alone: after an insertion they fall on
-the same words as before. A digest covers two neighbouring chunks, so that a few common words do
+the same words as before. Text without blanks, as in Chinese, Japanese or Thai, is first divided into
+pieces in the same way, which then count as words. A digest covers two neighbouring chunks, so that a few common words do
 not pass for a copy. Digests found in several documents are joined back to their chunks, and
 neighbouring chunks are merged into passages.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reptier.llm.byte_words import NOT_BLANK, find_words, range_hashes, text_slices
+from reptier.llm.byte_words import NOT_BLANK, Words, find_words, range_hashes, text_slices
 from reptier.llm.common import id_and_text, read_documents
 
 #: One in so many words begins a chunk.
@@ -27,6 +28,8 @@ CHUNK_WORDS = 4
 PASSAGE_WORDS = 20
 #: A chunk without a cut is divided after so many words; it takes text that repeats one word.
 LONGEST_CHUNK = 32
+#: A word of more bytes is text without blanks, and one in so many of its characters begins a piece.
+LONGEST_WORD, PIECE_CHARACTERS = 64, 4
 GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256, dtype=np.uint16)
 
 
@@ -39,6 +42,23 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def divide_long_words(words: Words, offsets: np.ndarray, gear: np.ndarray) -> Words:
+    """``words`` with those beyond LONGEST_WORD cut into pieces. The cuts depend on other bits of the
+    gear hash than those that begin a chunk."""
+    long = words.ends - words.starts > LONGEST_WORD
+    if not long.any():
+        return words
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.starts[long] + 1], edges[words.ends[long]] = 1, -1
+    inside = np.cumsum(edges[:-1], dtype=np.int8) > 0
+    character = (words.data & 0xC0) != 0x80
+    chosen = np.concatenate([[False], (gear[:-1] >> np.uint16(6)) % PIECE_CHARACTERS == 0])
+    cuts = np.flatnonzero(inside & character & chosen)
+    starts, ends = np.sort(np.concatenate([words.starts, cuts])), np.sort(np.concatenate([words.ends, cuts]))
+    first = np.searchsorted(starts, offsets)
+    return Words(words.data, starts, ends, np.repeat(np.arange(len(offsets) - 1), np.diff(first)), first)
+
+
 def chunk_table(texts: pa.Array, chunk_words: int) -> Iterator[tuple[np.ndarray, ...]]:
     """(text number, word, end_word, begin, until, digest) of every chunk joined with the one after
     it: word numbers and characters within the text. The last chunk of a text stands alone."""
@@ -46,9 +66,11 @@ def chunk_table(texts: pa.Array, chunk_words: int) -> Iterator[tuple[np.ndarray,
         words = find_words(data, offsets, NOT_BLANK)
         if not len(words.starts):
             continue
+        gear = gear_hashes(data)
+        words = divide_long_words(words, offsets, gear)
         opens = np.zeros(len(words.starts), bool)
         later = words.starts > offsets[words.doc]
-        opens[later] = gear_hashes(data)[words.starts[later] - 1] < (1 << 16) // chunk_words
+        opens[later] = gear[words.starts[later] - 1] < (1 << 16) // chunk_words
         opens[words.first[:-1][np.diff(words.first) > 0]] = True
         numbers = np.arange(len(opens))
         opens |= (numbers - np.maximum.accumulate(np.where(opens, numbers, 0))) % LONGEST_CHUNK == 0
