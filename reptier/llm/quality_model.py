@@ -6,7 +6,8 @@ known by their shape only, and a word that repeats the one before is marked as s
 tables of fragments, symbol noise and endless repetition all look unlike prose.
 
 Counts of word pairs grow with the trusted text, so they stay in shards: texts go in blocks, each
-block asks once for every pair that it holds, and a join brings the counts. Trusted texts are
+block asks every shard once for the pairs that it holds, and gets their counts back in the same order.
+Pairs and counts travel as packed lists. Trusted texts are
 dealt into two halves, and each document is judged by the counts of the half it is not in. A text
 is rejected when its perplexity lies above nearly all trusted texts in its language.
 """
@@ -18,11 +19,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reptier.llm.byte_words import NOT_BLANK, Words, byte_set, find_words, text_slices, word_hashes
+from reptier.llm.byte_words import NOT_BLANK, Words, byte_set, find_words, mixed, text_slices, word_hashes
 from reptier.llm.common import broadcast_up_to, id_and_text, new_folder, read_documents, saved
 
 #: Numbers of words and shapes, which fit two bytes.
@@ -35,6 +37,9 @@ REPEATED = 17
 LEAST_SEEN = 8
 #: Words of a block of texts, at most about; a longer text is a block of its own.
 BLOCK_WORDS = 2_000_000
+#: Words of text for each shard of the pair counts, and word counts that a task adds up before it
+#: sends them.
+SHARD_WORDS, HELD_COUNTS = 4_000_000, 1_000_000
 #: Trusted ids, and languages with limits, that are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: The share of trusted texts in a language that the filter keeps.
@@ -49,14 +54,61 @@ CAPITALS, DIGITS = byte_set([(0x41, 0x5A)]), byte_set([(0x30, 0x39)])
 SIGNS = byte_set([(0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E)])
 
 
+def added_up(keys: np.ndarray, *numbers: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct ``keys`` in order, with the sums of their ``numbers``."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[starts], [np.add.reduceat(n[order], starts) if len(starts) else n for n in numbers]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed; the highest bytes of all come first, as most are 0."""
+    return zstandard.compress(values.astype(">i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(">i8").ravel().astype(np.int64)
+
+
+def pack_ordered(values: np.ndarray) -> bytes:
+    """Ascending numbers as their differences."""
+    return pack(np.diff(values, prepend=0))
+
+
+def shard_count(texts: DataFrame) -> int:
+    """How many shards the word pairs of encoded ``texts`` are dealt over."""
+    return int((texts.agg(F.sum(F.length("codes"))).first()[0] or 0) // (2 * SHARD_WORDS)) + 1
+
+
+def by_shard(pairs: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(shard, places of its pairs) for every shard that holds any of ``pairs``."""
+    shard = (mixed(pairs.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+    return ((s, np.flatnonzero(shard == s)) for s in np.unique(shard).tolist())
+
+
 def frequent_words(docs: DataFrame, count: int = CODES - FIRST_WORD) -> np.ndarray:
     """Sorted hashes of the corpus's most frequent words, ``count`` at most. Every occurrence
     counts, so they are the same however the texts are dealt over files and tasks."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
             for _, data, offsets in text_slices(batch["text"]):
-                hashes, numbers = np.unique(word_hashes(find_words(data, offsets, NOT_BLANK)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(numbers)], ["word", "n"])
+                held.append(np.unique(word_hashes(find_words(data, offsets, NOT_BLANK)), return_counts=True))
+                if sum(len(words) for words, _ in held) > HELD_COUNTS:
+                    held = [total(held)]
+                    if len(held[0][0]) > HELD_COUNTS // 2:
+                        yield table(held.pop())
+        if held:
+            yield table(total(held))
+
+    def total(held: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        words, (numbers,) = added_up(*map(np.concatenate, zip(*held)))
+        return words, numbers
+
+    def table(counted: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counted[0].view(np.int64)), pa.array(counted[1])], ["word", "n"])
 
     top = (id_and_text(docs).mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
            .where(F.col("n") >= LEAST_SEEN).orderBy(F.desc("n"), "word").limit(count).select("word").toPandas())
@@ -119,19 +171,30 @@ def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(pairs, between), lengths
 
 
+#: Word pairs in ascending order and their counts in both halves, each a packed list.
+PACKED = "pairs binary, n0 binary, n1 binary"
+
+
 def count_pairs(texts: DataFrame) -> DataFrame:
     """(pair, n0, n1): how often each pair stands in the texts of half 0 and of half 1."""
+    shards = shard_count(texts)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 pairs, lengths = word_pairs(batch["codes"].to_pylist())
-                second = np.repeat(batch["half"].to_numpy(), lengths)
-                found, at = np.unique(pairs, return_inverse=True)
-                n1 = np.bincount(at, second, len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(at) - n1), pa.array(n1)], ["pair", "n0", "n1"])
+                second = np.repeat(batch["half"].to_numpy(), lengths).astype(np.int64)
+                found, counts = added_up(pairs, 1 - second, second)
+                yield pa.RecordBatch.from_pylist([{"shard": shard, "pairs": pack_ordered(found[at]), "n0": pack(counts[0][at]),
+                                                   "n1": pack(counts[1][at])} for shard, at in by_shard(found, shards)])
 
-    return (texts.select("half", "codes").mapInArrow(count, "pair long, n0 long, n1 long")
-            .groupBy("pair").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
+    def merge(lists: pa.Table) -> pa.Table:
+        columns = [[unpack(x) for x in lists[name]] for name in ("pairs", "n0", "n1")]
+        pairs, counts = added_up(np.concatenate([np.cumsum(x) for x in columns[0]]), *map(np.concatenate, columns[1:]))
+        return pa.table({"pair": pairs, "n0": counts[0], "n1": counts[1]})
+
+    return (texts.select("half", "codes").mapInArrow(count, f"shard long, {PACKED}")
+            .groupBy("shard").applyInArrow(merge, "pair long, n0 long, n1 long"))
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -185,28 +248,48 @@ def text_costs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     would thin out the cost. ``pairs`` has the counts of trusted text."""
     models = texts.sparkSession.sparkContext.broadcast((smoothing(pairs, "n0"), smoothing(pairs, "n1")))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch["block"].to_numpy()
-            for block in np.unique(blocks):
-                asked = np.unique(word_pairs(batch["codes"].filter(pa.array(blocks == block)).to_pylist())[0])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(asked), block)), pa.array(asked)], ["block", "pair"])
+    shards = shard_count(texts)
+
+    def ask(block: pa.Table) -> pa.Table:
+        asked = np.unique(word_pairs(block["codes"].to_pylist())[0])
+        rows = [(block["block"][0].as_py(), shard, pack_ordered(asked[at])) for shard, at in by_shard(asked, shards)]
+        return pa.table(dict(zip(("block", "shard", "asked"), map(list, zip(*rows)))))
 
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                order = np.argsort(batch["pair"].to_numpy())
+                found, n0, n1 = (batch[name].to_numpy()[order] for name in ("pair", "n0", "n1"))
+                yield pa.RecordBatch.from_pylist([{"shard": shard, "pairs": pack_ordered(found[at]), "n0": pack(n0[at]), "n1": pack(n1[at])}
+                                                  for shard, at in by_shard(found, shards)])
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        pairs = np.concatenate([np.zeros(0, np.int64), *(np.cumsum(unpack(x)) for x in known["pairs"])])
+        order = np.argsort(pairs)
+        pairs = np.append(pairs[order], -1)
+        halves = [np.append(np.concatenate([np.zeros(0, np.int64), *map(unpack, known[name])])[order], 0) for name in ("n0", "n1")]
+        answers = []
+        for block, wanted in zip(asked["block"].to_pylist(), asked["asked"]):
+            wanted = np.cumsum(unpack(wanted))
+            at = np.searchsorted(pairs[:-1], wanted)
+            answers.append(pack(np.where(pairs[at] == wanted, halves[1 - block % 2][at], 0)))
+        return pa.table({"block": asked["block"], "shard": asked["shard"], "n": pa.array(answers, pa.binary())})
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         found, lengths = word_pairs(block["codes"].to_pylist())
-        known = known.sort_by("pair")
-        known_pairs = np.append(known["pair"].to_numpy(), -1)
-        at = np.searchsorted(known_pairs[:-1], found)
-        hit = known_pairs[at] == found
-        counts = np.where(hit, np.append(known["n"].to_numpy(), 0)[at], 0)
-        bits = models.value[1 - block["half"][0].as_py()].bits(found, counts)
+        asked, at = np.unique(found, return_inverse=True)
+        places, counts = dict(by_shard(asked, shards)), np.zeros(len(asked), np.int64)
+        for shard, numbers in zip(answers["shard"].to_pylist(), answers["n"]):
+            counts[places[shard]] = unpack(numbers)
+        bits = models.value[1 - block["half"][0].as_py()].bits(found, counts[at])
         starts = np.cumsum(lengths) - lengths
         new = np.add.reduceat((found % CODES != REPEATED).astype(np.int64), starts)
         return pa.table({"doc_id": block["doc_id"], "lang": block["lang"], "bits": np.add.reduceat(bits, starts), "words": new})
 
-    asked = texts.select("block", "codes").mapInArrow(ask, "block long, pair long")
-    other_half = F.when(F.col("block") % 2 == 0, F.col("n1")).otherwise(F.col("n0"))
-    answers = asked.join(pairs, "pair").select("block", "pair", other_half.alias("n")).where("n > 0")
+    # Texts are grouped twice, by the same shuffle.
+    asked = texts.groupBy("block").applyInArrow(ask, "block long, shard long, asked binary")
+    known = pairs.mapInArrow(deal, f"shard long, {PACKED}")
+    answers = asked.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(answer, "block long, shard long, n binary")
     return (texts.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(score, "doc_id long, lang string, bits double, words long"))
 
