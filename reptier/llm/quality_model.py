@@ -37,9 +37,9 @@ REPEATED = 17
 LEAST_SEEN = 8
 #: Words of a block of texts, at most about; a longer text is a block of its own.
 BLOCK_WORDS = 2_000_000
-#: Words of text for each shard of the pair counts, and word counts that a task adds up before it
+#: Characters of text for each shard of the counts, and word counts that a task adds up before it
 #: sends them.
-SHARD_WORDS, HELD_COUNTS = 4_000_000, 1_000_000
+SHARD_CHARACTERS, HELD_COUNTS = 24_000_000, 1_000_000
 #: Trusted ids, and languages with limits, that are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 #: The share of trusted texts in a language that the filter keeps.
@@ -74,12 +74,12 @@ def unpack(packed: pa.BinaryScalar) -> np.ndarray:
 
 def pack_ordered(values: np.ndarray) -> bytes:
     """Ascending numbers as their differences."""
-    return pack(np.diff(values, prepend=0))
+    return pack(np.diff(values.view(np.int64), prepend=0))
 
 
-def shard_count(texts: DataFrame) -> int:
-    """How many shards the word pairs of encoded ``texts`` are dealt over."""
-    return int((texts.agg(F.sum(F.length("codes"))).first()[0] or 0) // (2 * SHARD_WORDS)) + 1
+def shard_count(docs: DataFrame) -> int:
+    """How many shards the counts of ``docs`` are dealt over."""
+    return int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARACTERS) + 1
 
 
 def by_shard(pairs: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -88,9 +88,11 @@ def by_shard(pairs: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
     return ((s, np.flatnonzero(shard == s)) for s in np.unique(shard).tolist())
 
 
-def frequent_words(docs: DataFrame, count: int = CODES - FIRST_WORD) -> np.ndarray:
+def frequent_words(docs: DataFrame, count: int = CODES - FIRST_WORD, shards: int | None = None) -> np.ndarray:
     """Sorted hashes of the corpus's most frequent words, ``count`` at most. Every occurrence
     counts, so they are the same however the texts are dealt over files and tasks."""
+    shards = shards or shard_count(docs)
+
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
@@ -99,19 +101,30 @@ def frequent_words(docs: DataFrame, count: int = CODES - FIRST_WORD) -> np.ndarr
                 if sum(len(words) for words, _ in held) > HELD_COUNTS:
                     held = [total(held)]
                     if len(held[0][0]) > HELD_COUNTS // 2:
-                        yield table(held.pop())
+                        yield lists(*held.pop())
         if held:
-            yield table(total(held))
+            yield lists(*total(held))
 
     def total(held: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
         words, (numbers,) = added_up(*map(np.concatenate, zip(*held)))
         return words, numbers
 
-    def table(counted: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counted[0].view(np.int64)), pa.array(counted[1])], ["word", "n"])
-
-    top = (id_and_text(docs).mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .where(F.col("n") >= LEAST_SEEN).orderBy(F.desc("n"), "word").limit(count).select("word").toPandas())
+    def lists(words: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        # Shards are ranges of the hash, so the differences between its sorted values stay small.
+        shard = (words >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+        ends = np.searchsorted(shard, np.arange(shards, dtype=np.uint64), "right")
+        parts = [(i, a, b) for i, (a, b) in enumerate(zip([0, *ends[:-1]], ends)) if a < b]
+        return pa.RecordBatch.from_arrays([
+            pa.array([i for i, _, _ in parts], pa.int64()), pa.array([pack_ordered(words[a:b]) for _, a, b in parts], pa.binary()),
+            pa.array([pack(numbers[a:b]) for _, a, b in parts], pa.binary())], ["shard", "words", "numbers"])
+
+    def merge(table: pa.Table) -> pa.Table:
+        words, numbers = total([(np.cumsum(unpack(w)), unpack(n)) for w, n in zip(table["words"], table["numbers"])])
+        often = numbers >= LEAST_SEEN
+        return pa.table({"word": words[often], "n": numbers[often]})
+
+    top = (id_and_text(docs).mapInArrow(counts, "shard long, words binary, numbers binary").groupBy("shard")
+           .applyInArrow(merge, "word long, n long").orderBy(F.desc("n"), "word").limit(count).select("word").toPandas())
     return np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -175,9 +188,8 @@ def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 PACKED = "pairs binary, n0 binary, n1 binary"
 
 
-def count_pairs(texts: DataFrame) -> DataFrame:
+def count_pairs(texts: DataFrame, shards: int = 1) -> DataFrame:
     """(pair, n0, n1): how often each pair stands in the texts of half 0 and of half 1."""
-    shards = shard_count(texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,14 +254,12 @@ def smoothing(pairs: DataFrame, count: str) -> Smoothing:
     return Smoothing(taken, total, left_over, single)
 
 
-def text_costs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def text_costs(texts: DataFrame, pairs: DataFrame, shards: int = 1) -> DataFrame:
     """(doc_id, lang, bits, words) of encoded texts: what all words of each cost, and their number
     with the end of the text. A repeated word costs bits but is not counted, or else repetition
     would thin out the cost. ``pairs`` has the counts of trusted text."""
     models = texts.sparkSession.sparkContext.broadcast((smoothing(pairs, "n0"), smoothing(pairs, "n1")))
 
-    shards = shard_count(texts)
-
     def ask(block: pa.Table) -> pa.Table:
         asked = np.unique(word_pairs(block["codes"].to_pylist())[0])
         rows = [(block["block"][0].as_py(), shard, pack_ordered(asked[at])) for shard, at in by_shard(asked, shards)]
@@ -304,12 +314,11 @@ def score_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_
     trusted text at all, everything is accepted.
     """
     spark = docs.sparkSession
-    folder = new_folder(spark, "word-pairs")
-    encode_texts(docs, frequent_words(docs)).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
+    shards, folder = shard_count(docs), new_folder(spark, "word-pairs")
+    frequent = frequent_words(docs, shards=shards)
     trusted = broadcast_up_to(trusted.select("doc_id").distinct(), BROADCAST_ROWS)
-    count_pairs(texts.join(trusted, "doc_id", "left_semi")).write.parquet(f"{folder}/pairs")
-    costs = saved(text_costs(texts, spark.read.parquet(f"{folder}/pairs")))
+    count_pairs(encode_texts(docs.join(trusted, "doc_id", "left_semi"), frequent), shards).write.parquet(folder)
+    costs = saved(text_costs(encode_texts(docs, frequent), spark.read.parquet(folder), shards))
     known = costs.join(trusted, "doc_id", "left_semi")
     mean_bits = known.agg(F.sum("bits") / F.sum("words")).first()[0] or 0.0
     perplexity = F.pow(F.lit(2.0), (F.col("bits") + ADDED_WORDS * mean_bits) / (F.col("words") + ADDED_WORDS))

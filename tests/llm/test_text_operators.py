@@ -272,10 +272,10 @@ def test_pair_counts_join_does_not_change_costs(spark, sf001):
     folder = new_folder(spark, "codes")
     quality_model.encode_texts(docs, quality_model.frequent_words(docs)).write.parquet(folder)
     texts = spark.read.parquet(folder)
-    pairs = quality_model.count_pairs(texts)
+    pairs = quality_model.count_pairs(texts, shards=5)
     known = {r["pair"]: (r["n0"], r["n1"]) for r in pairs.collect()}
     models = [quality_model.smoothing(pairs, "n0"), quality_model.smoothing(pairs, "n1")]
-    costs = by_id(quality_model.text_costs(texts, pairs))
+    costs = by_id(quality_model.text_costs(texts, pairs, shards=3))
     for row in texts.collect():
         found, _ = quality_model.word_pairs([bytes(row["codes"])])
         other = 1 - row["half"]
