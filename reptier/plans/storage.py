@@ -245,12 +245,13 @@ def read_kpi_export(spark, path: str, fmt: str = "parquet") -> DataFrame:
 def check_columns(file: str, found: T.StructType, wanted: T.StructType) -> None:
     """Raise unless ``found`` has all columns of ``wanted``, each in its type or a narrower whole number."""
     types = {field.name: field.dataType for field in found}
+    missing = sorted(set(wanted.names) - set(types))
+    if missing:
+        raise ValueError(f"{file} lacks the columns {', '.join(missing)}")
     for field in wanted:
-        fits = types.get(field.name) == field.dataType or \
-            isinstance(field.dataType, T.LongType) and isinstance(types.get(field.name), T.IntegralType)
-        if not fits:
-            raise ValueError(f"{file}: {field.name} should be {field.dataType.simpleString()}, not "
-                             f"{types[field.name].simpleString() if field.name in types else 'missing'}")
+        kind = types[field.name]
+        if kind != field.dataType and not (isinstance(field.dataType, T.LongType) and isinstance(kind, T.IntegralType)):
+            raise ValueError(f"{file}: {field.name} should be {field.dataType.simpleString()}, not {kind.simpleString()}")
 
 
 def write_records(df: DataFrame, path: str) -> None:
