@@ -215,3 +215,28 @@ def test_revenue_choices(spark, sf0001):
     assert_same_rows(same, default)
     blend = ranking.rank_by_revenue(wh, score=F.col("NumOfReg") / F.greatest(F.col("NumOfCalls"), F.lit(1)))
     assert blend.count() == len(default)
+
+
+def test_allocation_plan_splits_calls(spark):
+    """Buckets get 70, 20 and 10 % of a segment's calls, or their part of what is present."""
+    cards = spark.createDataFrame([
+        ("Hebrew Related", 1, "a", 600, 10.0, "High"), ("Hebrew Related", 2, "b", 300, 90.0, "High"),
+        ("Hebrew Related", 3, "c", 75, -5.0, "Low"), ("Hebrew Related", 4, "d", 25, 30.0, "High"),
+        ("Langaroo", 5, "e", 50, 5.0, "High"), ("Coding", 6, "f", 10, 5.0, "High")],
+        "SemesterCategory string, EmployeeID long, Rep string, Calls long, LiftSOVperCall double, Confidence string")
+    ranks = spark.createDataFrame([
+        (1, 327, 1, S, 5, 4, 0), (2, 327, 1, S, 5, 2, 0), (3, 327, 1, S, 5, 1, 0), (4, 327, 1, S, 5, 4, 1),
+        (1, 327, 1, S - dt.timedelta(days=7), 9, 1, 0), (2, 327, 2, S, 4, 4, 0)],
+        "EmployeeID long, gk_semester long, MainLanguageID long, Date date, NumOfCalls long, RankRegFromCalls int, IsBelow2Months int")
+    segments = spark.createDataFrame([("Hebrew Related", "High"), ("Langaroo", "High"), ("Coding", "Medium")],
+                                     "SemesterCategory string, Confidence string")
+    plan = {r.Rep: (r.bucket, round(r.target_calls, 6), round(r.bucket_share, 6))
+            for r in diagnostics.allocation_plan(cards, ranks, segments).collect()}
+    assert plan == {"a": ("exploit", 700.0, 70.0), "b": ("develop", 200.0, 20.0), "c": ("explore", 75.0, 10.0),
+                    "d": ("explore", 25.0, 10.0), "e": ("explore", 50.0, 100.0)}
+
+
+def test_call_quantiles_of_small_segments(spark):
+    cards = spark.createDataFrame([("A", 10 * i) for i in range(1, 9)] + [("B", 7)], "SemesterCategory string, Calls long")
+    got = {r.SemesterCategory: tuple(r)[1:] for r in diagnostics.segment_call_quantiles(cards).collect()}
+    assert got == {"A": (8, 20, 40, 60), "B": (1, 7, 7, 7)}
