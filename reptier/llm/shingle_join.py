@@ -17,7 +17,7 @@ the task, for the links of a large group are too many to list.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,9 @@ FANOUT = 16
 #: Documents of a region that are sought among each other in one task.
 TILE = 2048
 #: Shingles of a group's members that are compared among each other in one task.
-TILE_SHINGLES = 1 << 19
+TILE_SHINGLES = 1 << 21
+#: Shingles of all pairs that are checked in one task, before sets in several pairs are sent only once.
+PAIR_SHINGLES = 1 << 23
 #: Shingles whose frequency is known when they are put in order. Any order gives the same links.
 RANKED_SHINGLES = 200_000
 BROADCAST_ROWS = 1_000_000
@@ -152,16 +154,63 @@ def shingle_points(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "set_id long, n long, point binary").dropDuplicates(["set_id"])
 
 
-def packed_shingles(docs: DataFrame) -> DataFrame:
-    """(set_id, shingles) of each text."""
+def pack(table: pa.Table) -> bytes:
+    """``table`` as one compressed value. Near copies have long runs of their sorted shingles in
+    common, so together they take little more room than one of them."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+    with pa.ipc.new_stream(sink, table.schema, options=options) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(values: pa.ChunkedArray) -> pa.Table:
+    """All rows of some packed tables, each set once."""
+    table = pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in values)
+    return table.take(np.unique(table["set_id"].to_numpy(), return_index=True)[1])
+
+
+def fine_counts(shingles: np.ndarray) -> bytes:
+    """Counts of a set's shingles by group, with two to four groups for each shingle."""
+    bits = max(len(shingles).bit_length() + 1, 8)
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype("<u2").tobytes()
+
+
+def most_shared(x: bytes, y: bytes) -> int:
+    """How many shingles two sets can share by their fine counts; the finer ones are added up to
+    the groups of the others."""
+    x, y = sorted((np.frombuffer(v, "<u2") for v in (x, y)), key=len)
+    return int(np.minimum(x, y.reshape(len(x), -1).sum(1)).sum())
+
+
+def shared(x: bytes, y: bytes) -> int:
+    """How many shingles two sets share."""
+    return len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+
+
+def packed_sets(docs: DataFrame, wanted: DataFrame, by: list[str], code: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> DataFrame:
+    """The ``by`` columns, which are integers, and ``sets``: a packed table of the other columns of
+    ``wanted`` (source, set_id and more) and the shingles, written by ``code``. The columns are joined to the texts, and
+    a slice of the texts gives one value for all its sets that go to the same place."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, bounds, shingles in sets_of(batch["text"]):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(bounds, shingles)),
-                     pa.array([shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["set_id", "shingles"])
-
-    return docs.mapInArrow(collect, "set_id long, shingles binary")
+            for at, bounds, shingles in sets_of(batch["text"]):
+                part = batch.slice(at, len(bounds) - 1)
+                keys = np.stack([part[c].to_numpy() for c in by])
+                order = np.lexsort(keys)
+                order = order[(set_ids(bounds, shingles) == part["set_id"].to_numpy())[order]]
+                if len(order):
+                    packed = pa.array([code(shingles[bounds[k]:bounds[k + 1]]) for k in order], pa.binary())
+                    rows = pa.table(part.select(kept).take(pa.array(order)).columns + [packed], [*kept, "shingles"])
+                    starts = np.flatnonzero(np.append(True, (np.diff(keys[:, order]) != 0).any(0)))
+                    values = [pack(rows.slice(a, b - a)) for a, b in zip(starts, np.append(starts[1:], len(order)))]
+                    yield pa.RecordBatch.from_arrays([*part.select(by).take(pa.array(order[starts])).columns, pa.array(values, pa.binary())],
+                                                     [*by, "sets"])
+
+    kept = [c for c in wanted.columns if c not in ("source", *by)]
+    texts = docs.select(source().alias("source"), "text").join(broadcast_up_to(saved(wanted), BROADCAST_ROWS), "source").drop("source")
+    types = ", ".join(f"{c} {wanted.schema[c].dataType.simpleString()}" for c in by)
+    return texts.mapInArrow(collect, f"{types}, sets binary")
 
 
 def may_link(n: np.ndarray, m: np.ndarray, shared: np.ndarray) -> np.ndarray:
@@ -185,18 +234,43 @@ def bounded_pairs(pairs: DataFrame, points: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(bound, "a long, b long")
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
-    """The pairs (a, b) that share enough shingles. Only texts in a pair are read for it."""
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = ([np.frombuffer(x, np.uint64) for x in batch[c].to_pylist()] for c in ("shingles_a", "shingles_b"))
-            linked = [bool(may_link(len(x), len(y), len(np.intersect1d(x, y, assume_unique=True)))) for x, y in zip(a, b)]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+def meeting_places(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the ``cell`` and ``part`` in which they are compared. All pairs of one b
+    are together, and so are the b that have the same smallest a: each set is sent about once, however
+    many pairs it is in. A cell takes as many small ones as fit, and large ones are split by b."""
+    size = lambda x: owners.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"))
+    pairs = saved(pairs.join(size("a"), "a").join(size("b"), "b")
+                  .withColumn("first", F.min("a").over(Window.partitionBy("b"))).withColumn("load", F.col("n_a") + F.col("n_b")))
+    loads = pairs.groupBy("first").agg(F.sum("load").alias("load"))
+    cells = (pairs.agg(F.sum("load")).first()[0] or 0) // PAIR_SHINGLES + 1
+    small = F.col("load") < PAIR_SHINGLES
+    return pairs.drop("load").join(loads, "first").select(
+        "a", "b", F.when(small, F.pmod(F.xxhash64("first"), F.lit(cells))).otherwise(F.col("first")).alias("cell"),
+        F.when(small, F.lit(0)).otherwise(F.pmod(F.xxhash64("b"), F.ceil(F.col("load") / PAIR_SHINGLES))).cast("long").alias("part"))
+
+
+def compared(pairs: DataFrame, docs: DataFrame, owners: DataFrame, code: Callable[[np.ndarray], bytes],
+             common: Callable[[bytes, bytes], int]) -> DataFrame:
+    """The pairs (a, b) that link if they share what ``common`` finds in the sets written by ``code``.
+    Only texts in a pair are read for it."""
+    def compare(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+        sets = unpack(sets["sets"])
+        known = {i: (n, x.as_buffer()) for i, n, x in zip(sets["set_id"].to_pylist(), sets["n"].to_pylist(), sets["shingles"])}
+        both = ((*known[a], *known[b]) for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()))
+        linked = [bool(may_link(n, m, common(x, y))) for n, x, m, y in both]
+        return pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    placed = saved(meeting_places(pairs, owners))
+    wanted = (placed.select("cell", "part", F.explode(F.array("a", "b")).alias("set_id")).distinct()
+              .join(owners.select("set_id", "source", "n"), "set_id"))
+    return saved(placed.groupBy("cell", "part").cogroup(packed_sets(docs, wanted, ["cell", "part"], code).groupBy("cell", "part"))
+                 .applyInArrow(compare, "a long, b long"))
 
-    pairs = saved(pairs)
-    sets = packed_shingles(owned(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), owners))
-    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"shingles_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(verify, "a long, b long").distinct()
+
+def verified_links(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share enough shingles. In long texts every one of the point's groups is
+    full, whatever they say, so finer counts come first; they take a tenth of the room of the sets."""
+    return compared(compared(pairs, docs, owners, fine_counts, most_shared), docs, owners, np.ndarray.tobytes, shared)
 
 
 def box_levels(points: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -253,14 +327,15 @@ def remaining_pairs(meeting: DataFrame, labels: DataFrame, points: DataFrame) ->
             .groupBy("shingle", "i", "j").applyInArrow(search, "a long, b long").distinct())
 
 
-def count_links(table: pa.Table) -> pa.Table:
+def count_links(packed: pa.Table) -> pa.Table:
     """(set_id, linked) of the sets in tiles i and j of a component: how many documents of the other
     tile link with each. Inside one tile, a set's own documents count too."""
-    tile, n, copies = (table[c].to_numpy() for c in ("tile", "n", "copies"))
-    left, right = (np.flatnonzero(tile == table[c][0].as_py()) for c in ("i", "j"))
+    table = unpack(packed["sets"])
+    tile, n, copies = (table[c].to_numpy() for c in ("in_tile", "n", "copies"))
+    left, right = (np.flatnonzero(tile == packed[c][0].as_py()) for c in ("i", "j"))
     linked = np.zeros(len(tile), np.int64)
     if len(left) and len(right):
-        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
         known, others = np.unique(np.concatenate([sets[b] for b in right]), return_inverse=True)
         starts = np.cumsum(n[right]) - n[right]
         held = np.zeros(len(known), np.int64)
@@ -280,16 +355,17 @@ def linked_documents(labels: DataFrame, owners: DataFrame, docs: DataFrame) -> D
     """(set_id, linked) of every set in ``labels``: the number of documents that have this set or
     link with it. Two sets that are a component of their own must link; in larger ones every pair
     of sets is compared once, in tiles."""
-    members = labels.withColumnRenamed("id", "set_id").join(owners, "set_id").select("set_id", "component", "n", "copies")
+    members = labels.withColumnRenamed("id", "set_id").join(owners, "set_id").select("set_id", "source", "component", "n", "copies")
     sizes = members.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"), F.sum("copies").alias("linked"))
     members = saved(members.join(sizes, "component"))
     pairs, larger = members.where(F.col("sets") == 2), members.where(F.col("sets") > 2)
     tiles = F.ceil(F.greatest(F.col("sets") / TILE, F.col("shingles") / TILE_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), tiles).cast("int")
-    other = F.transform(F.sequence(F.lit(0), tiles - 1), lambda t: F.struct(F.least(t, own).alias("i"), F.greatest(t, own).alias("j")))
-    counted = (packed_shingles(owned(docs, larger, owners)).dropDuplicates(["set_id"])
-               .join(larger.select("set_id", "component", "n", "copies", own.alias("tile"), other.alias("other")), "set_id")
-               .select("set_id", "component", "n", "copies", "tile", "shingles", F.inline("other"))
+    placed = larger.withColumn("tiles", tiles).select(
+        "source", "set_id", "component", "n", "copies", "tiles", F.pmod(F.xxhash64("set_id"), "tiles").cast("int").alias("tile"))
+    other = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
+                        lambda t: F.struct(F.least(t, "tile").alias("i"), F.greatest(t, "tile").alias("j")))
+    counted = (packed_sets(docs, placed.withColumn("in_tile", F.col("tile")), ["component", "tile", "tiles"])
+               .select("component", "sets", F.inline(other))
                .groupBy("component", "i", "j").applyInArrow(count_links, "set_id long, linked long")
                .groupBy("set_id").agg(F.sum("linked").alias("linked")))
     return pairs.select("set_id", "linked").union(counted)
@@ -312,20 +388,19 @@ def similar_documents(docs: DataFrame, with_links: bool = False) -> DataFrame:
     points = saved(shingle_points(owned(docs, meeting, owners)))
     side = lambda x: meeting.select("shingle", "place", F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"))
     alike = PERCENT * F.greatest("n_a", "n_b") <= 100 * F.least("n_a", "n_b")
-    first = (side("a").where(F.col("place") <= HUBS).drop("place").join(side("b").drop("place"), "shingle")
-             .where((F.col("a") != F.col("b")) & alike)
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = saved(verified_links(bounded_pairs(first, points), docs, owners))
+    first = (side("a").where(F.col("place") <= HUBS).withColumnRenamed("place", "hub").join(side("b"), "shingle")
+             .where((F.col("hub") < F.col("place")) & alike).select("a", "b").distinct())
+    links = verified_links(bounded_pairs(first, points), docs, owners)
     rest = remaining_pairs(meeting, connected_components(links), points)
     labels = connected_components(links.union(verified_links(rest, docs, owners)))
     grouped = owners.join(labels.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "set_id", "doc_id", "copies", F.coalesce("component", "set_id").alias("component"))
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     counts = []
     if with_links:
         grouped = (grouped.join(linked_documents(labels, owners, docs), "set_id", "left")
                    .withColumn("n_links", F.coalesce("linked", "copies") - 1))
         counts = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (members.join(grouped.drop("doc_id").join(smallest, "component"), "set_id", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), *counts))
 

@@ -228,6 +228,16 @@ def test_tree_join_finds_what_the_bound_allows():
     assert len(found) >= 100
 
 
+def test_fine_counts_never_hide_a_shared_shingle():
+    chance = np.random.default_rng(5)
+    for size, other, common in [(1, 1, 1), (3000, 2500, 2400), (5000, 5000, 0), (200, 70_000, 150)]:
+        drawn = chance.integers(0, 1 << 63, size + other - common, dtype=np.uint64) * np.uint64(2)
+        a, b = np.unique(drawn[:size]), np.unique(drawn[size - common:])
+        most = shingle_join.most_shared(shingle_join.fine_counts(a), shingle_join.fine_counts(b))
+        assert most >= shingle_join.shared(a.tobytes(), b.tobytes()) == common
+        assert common or most < 0.5 * size
+
+
 def test_components_of_a_long_chain(spark):
     ids = random.Random(2).sample(range(1000), 60)
     links = spark.createDataFrame(list(zip(ids, ids[1:])) + [(2000, 2001)], "a long, b long")
