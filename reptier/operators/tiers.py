@@ -17,7 +17,6 @@ boundary go to the lower tier without any rounding.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,29 +38,28 @@ def add_running_sums(df: DataFrame, group: Sequence[str], specs: Sequence[tuple[
     a group's rows up to and with this one, and of all.
 
     No task ever sums a whole group. ``ranges`` is a column that never falls as rows go up the order; it
-    cuts a group into stretches that are summed apart. What the stretches weigh, a few numbers per group
-    and spec, is joined to the rows. Both sides use the same columns of ``df``, so a shuffle that ends it
-    is done once and read twice.
+    cuts a group into stretches that are summed apart. What the stretches weigh is joined to the rows by
+    stretch, so the work on a row does not grow with the number of stretches. Both sides use the same
+    columns of ``df``, so a shuffle that ends it is done once and read twice.
     """
-    of_group = [f"_of_{c}" for c in group]
-    stretches = F.array(*[F.struct(F.struct(F.lit(i).alias("spec"), ranges.alias("range")).alias("stretch"),
-                                   F.col(weight).cast("bigint").alias("weight")) for i, (_, weight, _, ranges) in enumerate(specs)])
-    sums = (df.select(*[F.col(c).alias(of) for c, of in zip(group, of_group)], F.inline(stretches))
-            .groupBy(*of_group, "stretch").agg(F.sum("weight").alias("weight")))
-    one_spec = Window.partitionBy(*of_group, "stretch.spec")
-    reached = F.sum("weight").over(one_spec.orderBy("stretch.range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    weights = sums.select(*of_group, F.struct("stretch", F.struct(
-        (reached - F.col("weight")).alias("before"), F.sum("weight").over(one_spec).alias("total"))).alias("entry")) \
-        .groupBy(*of_group).agg(F.map_from_entries(F.collect_list("entry")).alias("_weights"))
+    # One struct per stretch: rows whose group is NULL in a column meet in a join by equality, and the
+    # join finds them where the running sum left them.
+    stretches = [F.struct(F.lit(i).alias("spec"), F.struct(*group).alias("group"), ranges.alias("range"))
+                 for i, (_, _, _, ranges) in enumerate(specs)]
+    weighed = [F.struct(stretch.alias("_stretch"), F.col(weight).cast("bigint").alias("_weight"))
+               for stretch, (_, weight, _, _) in zip(stretches, specs)]
+    sums = df.select(F.inline(F.array(*weighed))).groupBy("_stretch").agg(F.sum("_weight").alias("_weight"))
+    one_spec = Window.partitionBy("_stretch.spec", "_stretch.group")
+    reached = F.sum("_weight").over(one_spec.orderBy("_stretch.range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    weights = sums.select("_stretch", (reached - F.col("_weight")).alias("_before"), F.sum("_weight").over(one_spec).alias("_total"))
 
-    for out, weight, order, ranges in specs:
-        inside = Window.partitionBy(*group, ranges).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        df = df.withColumn(out, F.sum(weight).over(inside))
-    df = df.join(weights, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(of)) for c, of in zip(group, of_group)]))
-    for i, (out, _, _, ranges) in enumerate(specs):
-        known = F.col("_weights")[F.struct(F.lit(i).alias("spec"), ranges.alias("range"))]
-        df = df.withColumn(out, F.struct((known["before"] + F.col(out)).alias("running"), known["total"].alias("total")))
-    return df.drop("_weights", *of_group)
+    for (out, weight, order, _), stretch in zip(specs, stretches):
+        inside = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        df = (df.withColumn("_stretch", stretch).withColumn(out, F.sum(weight).over(inside))
+              .join(weights, "_stretch")
+              .withColumn(out, F.struct((F.col("_before") + F.col(out)).alias("running"), F.col("_total").alias("total")))
+              .drop("_stretch", "_before", "_total"))
+    return df
 
 
 def add_weighted_tiers(df: DataFrame, group: Sequence[str], specs: Sequence[tuple], tiers: int = 4) -> DataFrame:

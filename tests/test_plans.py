@@ -50,3 +50,8 @@ def test_scan_prunes_columns(spark, sf0001):
     text = _formatted(jobs.daily_activity(spark, sf0001))
     calls_schema = re.search(r"rep_calls\.parquet\]\n.*?ReadSchema: (struct<[^>]*>)", text, re.S)
     assert calls_schema and "LoadedAt" not in calls_schema.group(1) and "CallID" not in calls_schema.group(1)
+
+
+def test_filter_on_ranks_searches_no_list_of_ranges(spark, sf0001):
+    """A filter on a rank repeats its expression, which must not search all ranges of the peer group."""
+    assert "map_from_entries" not in _plan(jobs.segment_baselines(spark, sf0001))
