@@ -5,7 +5,8 @@ Instead of re-reading the facts once per Sunday (or planning a range join, which
 as a nested loop), the facts are first summed per key and week bucket, which leaves at most
 two rows per key and week (Sunday rows and the rest). Each bucket row is then fanned out to
 the Sundays it feeds (10 or 11 of them with a 70-day window) and summed again per key and
-Sunday. Both aggregations combine map-side, so a hot key costs no more than any other key.
+Sunday, in the task that holds the key. The first sum combines map-side and leaves few rows of any
+key, so a hot key costs no more than any other key.
 """
 
 from __future__ import annotations
@@ -31,6 +32,15 @@ def window_days_span(first_sunday: dt.date, last_sunday: dt.date,
 BUCKET_COLUMNS = ["_wk", "_sun"]
 
 
+def _by_key(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All buckets of a key in one task, so that they are dealt to Sundays and summed there: what is
+    shuffled are the buckets, not their copy for each Sunday. The number of tasks is fixed, because rows
+    that are few before they are dealt out would be merged into too few tasks."""
+    if not keys:
+        return buckets
+    return buckets.repartition(int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def week_buckets(df: DataFrame, keys: Sequence[str], measures: dict[str, Column],
                  day: str) -> DataFrame:
     """Sum ``measures`` per key, week (Sunday start, ``_wk``) and is-Sunday flag (``_sun``).
@@ -57,7 +67,7 @@ def fan_out(buckets: DataFrame, keys: Sequence[str], names: Sequence[str],
     last = F.date_add("_wk", window_days)
     lo = F.greatest(first, F.lit(first_sunday))
     hi = F.least(last, F.lit(last_sunday))
-    fanned = (buckets
+    fanned = (_by_key(buckets, keys)
               .withColumn("_lo", lo).withColumn("_hi", hi)
               .where(F.col("_lo") <= F.col("_hi"))
               .select(F.explode(F.sequence("_lo", "_hi", _week())).alias(out_col), *keys, *names))
@@ -84,7 +94,7 @@ def trailing_sums(df: DataFrame, keys: Sequence[str], measures: dict[str, Column
         *[F.sum(expr).alias(name) for name, expr in measures.items()])
     first = F.when(is_sunday("_day"), F.col("_day")).otherwise(F.date_add(week_start("_day"), 7))
     last = week_start(F.date_add("_day", window_days))
-    fanned = (partial
+    fanned = (_by_key(partial, keys)
               .withColumn("_lo", F.greatest(first, F.lit(first_sunday)))
               .withColumn("_hi", F.least(last, F.lit(last_sunday)))
               .where(F.col("_lo") <= F.col("_hi"))
@@ -109,7 +119,7 @@ def window_sums(buckets: DataFrame, keys: Sequence[str], names: Sequence[str], w
     lows, highs = zip(*reach.values())
     lo = F.greatest(F.least(*lows, F.lit(last_sunday)), F.lit(first_sunday))
     hi = F.least(F.greatest(*highs, F.lit(first_sunday)), F.lit(last_sunday))
-    spread = buckets.withColumn("Date", F.explode(F.sequence(lo, hi, _week())))
+    spread = _by_key(buckets, keys).withColumn("Date", F.explode(F.sequence(lo, hi, _week())))
     held = {w: F.col("Date").between(*reach[w]) & condition for w, (_, _, condition) in windows.items()}
     spread = spread.select("Date", *keys, *names, *[inside.alias(w) for w, inside in held.items()])
     return (spread.where(F.greatest(*windows) if len(windows) > 1 else F.col(*windows)).groupBy("Date", *keys).agg(

@@ -81,7 +81,7 @@ def rank_backtest(wh: Warehouse, window_weeks: Sequence[int] = (4, 10, 26), hori
     later = [F.when(F.col("Category").isNull(), 0).otherwise(F.col(f"next_{n}")).alias(out) for out, n in later.items()]
     windows = [F.when(F.col(f"w{w}"), F.struct(F.lit(w).alias("window_weeks"), *_volumes(f"w{w}"))) for w in window_weeks]
     keys = sums.select("Date", *ranking.KEY, *later, F.inline(F.filter(F.array(*windows), lambda w: w.isNotNull())))
-    ranked = ranking.rank_keys(ranking.rostered_from_counts(wh, keys), apart=["window_weeks"])
+    ranked = ranking.rank_keys(ranking.rostered_from_counts(wh, keys), contacts=None, apart=["window_weeks"])
     return (ranked.groupBy("window_weeks", canonical_key("Category").alias("gk_semester"), "RankRegFromCalls")
             .agg(F.count("*").alias("rank_rows"), F.sum("calls").alias("calls"), F.sum("orders").alias("orders"),
                  F.sum("SOV").cast("decimal(28,2)").alias("SOV"))

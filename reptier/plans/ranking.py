@@ -184,13 +184,14 @@ def rank_rows_by_category(wh: Warehouse, as_of: dt.date = config.AS_OF,
     return rank_keys(rostered_keys(wh, as_of, backfill_from, window_days, sundays=sundays), tiers)
 
 
-def rank_keys(keys: DataFrame, tiers: int = config.TIERS, contacts: str = "NumOfContacted",
+def rank_keys(keys: DataFrame, tiers: int = config.TIERS, contacts: str | None = "NumOfContacted",
               calls: str = "NumOfCalls", apart: Sequence[str] = ()) -> DataFrame:
     """Both weighted tiers of rostered keys within their peer groups, by the volumes in the columns
-    ``contacts`` and ``calls``. Rows that differ in a column of ``apart`` are no peers."""
+    ``contacts`` and ``calls``. Rows that differ in a column of ``apart`` are no peers. Without
+    ``contacts`` only the calls rank is added."""
+    by_contacts = [_tier("RankRegFromContacted", contacts, "RegFromContacted", "NumOfReg", 0.01)] if contacts else []
     return add_weighted_tiers(keys, [*PEER_GROUP, *apart], [
-        _tier("RankRegFromContacted", contacts, "RegFromContacted", "NumOfReg", 0.01),
-        _tier("RankRegFromCalls", calls, "RegFromCalls", "NumOfReg", 0.01)], tiers)
+        *by_contacts, _tier("RankRegFromCalls", calls, "RegFromCalls", "NumOfReg", 0.01)], tiers)
 
 
 def _tier(out: str, weight: str, score: str, tie: str, step: float) -> tuple:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from reptier import jobs
+from reptier.operators.trailing import fan_out, window_sums
 
 
 def _plan(df) -> str:
@@ -55,3 +59,15 @@ def test_scan_prunes_columns(spark, sf0001):
 def test_filter_on_ranks_searches_no_list_of_ranges(spark, sf0001):
     """A filter on a rank repeats its expression, which must not search all ranges of the peer group."""
     assert "map_from_entries" not in _plan(jobs.segment_baselines(spark, sf0001))
+
+
+def test_buckets_are_shuffled_before_they_are_dealt_to_sundays(spark):
+    first, last = dt.date(2024, 1, 7), dt.date(2024, 3, 31)
+    buckets = spark.createDataFrame([(None, dt.date(2024, 1, 7), True, 2), (None, dt.date(2024, 1, 7), False, 3), (5, first, True, 1)],
+                                    "rep long, _wk date, _sun boolean, n long")
+    dealt = fan_out(buckets, ["rep"], ["n"], first, last, 14)
+    assert {(r.Date.day, r.rep): r.n for r in dealt.collect()} == {(7, None): 2, (14, None): 5, (21, None): 5, (7, 5): 1, (14, 5): 1, (21, 5): 1}
+    windows = window_sums(buckets, ["rep"], ["n"], {"w": (-14, 0, F.lit(True))}, first, last)
+    for df in (dealt, windows):
+        above, below = df._jdf.queryExecution().executedPlan().toString().split("Generate", 1)
+        assert "Exchange" not in above.split("== Initial Plan ==")[-1] and "Exchange" in below
