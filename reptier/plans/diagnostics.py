@@ -125,21 +125,20 @@ def rank_monotonicity(cells: DataFrame, metric: str = "SOVperCall",
                       label: str = "RankCalls") -> DataFrame:
     """Does ``metric`` rise strictly from R1 to R4 in each segment? Best rank and R4/R1."""
     n = _rank_number(label)
+    # Cells without the metric stay in, so that their segment has a row, but are never a step.
     present = cells.select("SemesterCategory", n.alias("_rank"), F.col(label).alias("_label"),
                            F.col(metric).cast("double").alias("_m"))
-    valid = present.where(F.col("_m").isNotNull())
-    prev = F.lag("_m").over(Window.partitionBy("SemesterCategory").orderBy("_rank"))
-    steps = valid.select("*", prev.alias("_prev"))
+    before = Window.partitionBy("SemesterCategory").orderBy("_rank") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    steps = present.select("*", F.last("_m", ignorenulls=True).over(before).alias("_prev"))
+    best = F.max(F.when(F.col("_m").isNotNull(), F.struct(F.col("_m"), -F.col("_rank"), F.col("_label").alias("label"))))
     per_segment = steps.groupBy("SemesterCategory").agg(
         F.bool_and(F.col("_prev").isNull() | (F.col("_m") > F.col("_prev"))).alias("monotonic"),
-        F.max_by("_label", F.struct(F.col("_m"), -F.col("_rank"))).alias("best_rank"),
+        best["label"].alias("best_rank"),
         F.max(F.when(F.col("_rank") == 4, F.col("_m"))).alias("_r4"),
         F.max(F.when(F.col("_rank") == 1, F.col("_m"))).alias("_r1"))
-    segments = cells.select("SemesterCategory").distinct()
-    return (segments.join(per_segment, "SemesterCategory", "left")
-            .select("SemesterCategory",
-                    F.coalesce("monotonic", F.lit(True)).alias("monotonic"), "best_rank",
-                    ratio("_r4", "_r1").alias("multiple")))
+    return per_segment.select("SemesterCategory", F.coalesce("monotonic", F.lit(True)).alias("monotonic"),
+                              "best_rank", ratio("_r4", "_r1").alias("multiple"))
 
 
 def acquisition_agreement(cells: DataFrame, label: str = "RankCalls") -> DataFrame:
