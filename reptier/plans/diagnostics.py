@@ -143,17 +143,15 @@ def rank_monotonicity(cells: DataFrame, metric: str = "SOVperCall",
 
 def acquisition_agreement(cells: DataFrame, label: str = "RankCalls") -> DataFrame:
     """Do acquisitions per call and orders per call order a segment's ranks the same way?"""
-    valid = cells.where(F.col("OrdersPerCall").isNotNull() & F.col("AcqPerCall").isNotNull())
-    w = Window.partitionBy("SemesterCategory")
-    placed = valid.select("SemesterCategory",
-                          F.dense_rank().over(w.orderBy("OrdersPerCall")).alias("_o"),
-                          F.dense_rank().over(w.orderBy("AcqPerCall")).alias("_a"))
-    per_segment = placed.groupBy("SemesterCategory").agg(
-        F.count(F.lit(1)).alias("ranks"), F.bool_and(F.col("_o") == F.col("_a")).alias("agree"))
-    segments = cells.select("SemesterCategory").distinct()
-    return (segments.join(per_segment, "SemesterCategory", "left")
-            .select("SemesterCategory", F.coalesce("ranks", F.lit(0)).cast("bigint").alias("ranks"),
-                    F.coalesce("agree", F.lit(True)).alias("agree")))
+    # Cells without both rates stay in, so that their segment has a row, but are placed apart.
+    valid = F.col("OrdersPerCall").isNotNull() & F.col("AcqPerCall").isNotNull()
+    w = Window.partitionBy("SemesterCategory", "_valid")
+    placed = cells.select("*", valid.alias("_valid")).select(
+        "SemesterCategory", "_valid", F.dense_rank().over(w.orderBy("OrdersPerCall")).alias("_o"),
+        F.dense_rank().over(w.orderBy("AcqPerCall")).alias("_a"))
+    return placed.groupBy("SemesterCategory").agg(
+        F.count_if("_valid").alias("ranks"),
+        F.coalesce(F.bool_and(F.when(F.col("_valid"), F.col("_o") == F.col("_a"))), F.lit(True)).alias("agree"))
 
 
 def allocation_gap(cells: DataFrame, threshold: float = 10.0, label: str = "RankCalls"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reptier import jobs
 from reptier.operators.trailing import fan_out, window_sums
+from reptier.plans import diagnostics
 
 
 def _plan(df) -> str:
@@ -71,3 +72,14 @@ def test_buckets_are_shuffled_before_they_are_dealt_to_sundays(spark):
     for df in (dealt, windows):
         above, below = df._jdf.queryExecution().executedPlan().toString().split("Generate", 1)
         assert "Exchange" not in above.split("== Initial Plan ==")[-1] and "Exchange" in below
+
+
+def test_cells_are_computed_once(spark):
+    cells = spark.createDataFrame(
+        [("a", "R1", 1.0, 1.0, 5.0), ("a", "R2", None, None, 6.0), ("a", "R4", 3.0, 2.0, 7.0), ("b", "R1", 2.0, 2.0, 1.0),
+         ("b", "R2", 2.0, 1.0, 3.0), ("c", "R3", None, None, None)],
+        "SemesterCategory string, RankCalls string, SOVperCall double, OrdersPerCall double, AcqPerCall double")
+    rising, agreeing = diagnostics.rank_monotonicity(cells), diagnostics.acquisition_agreement(cells)
+    assert "Join" not in _plan(rising) + _plan(agreeing)
+    assert sorted(map(tuple, rising.collect())) == [("a", True, "R4", 3.0), ("b", False, "R1", None), ("c", True, None, None)]
+    assert sorted(map(tuple, agreeing.collect())) == [("a", 2, True), ("b", 2, False), ("c", 0, True)]
