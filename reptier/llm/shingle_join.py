@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -139,6 +140,13 @@ def owned(docs: DataFrame, sets: DataFrame, owners: DataFrame) -> DataFrame:
     return docs.withColumn("source", source()).join(broadcast_up_to(wanted, BROADCAST_ROWS), "source", "left_semi").drop("source")
 
 
+def pack_points(points: np.ndarray) -> pa.Array:
+    """Each point as one compressed value. Points are sent once for every region of their set, and few
+    counts need more than a byte."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(p.astype("u1" if p.max() < 256 else "<u4").tobytes()) for p in points], pa.binary())
+
+
 def shingle_points(docs: DataFrame) -> DataFrame:
     """(set_id, n, point) of each text: the number of its shingles, and their counts by group."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +154,9 @@ def shingle_points(docs: DataFrame) -> DataFrame:
             for _, bounds, shingles in sets_of(batch["text"]):
                 sizes = np.diff(bounds)
                 group = np.repeat(np.arange(len(sizes)), sizes) * GROUPS + (shingles >> np.uint64(56)).astype(np.int64)
-                points = np.bincount(group, minlength=len(sizes) * GROUPS).astype("<u4").reshape(-1, GROUPS)
+                points = np.bincount(group, minlength=len(sizes) * GROUPS).reshape(-1, GROUPS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(bounds, shingles)), pa.array(sizes), pa.array([p.tobytes() for p in points], pa.binary())],
+                    [pa.array(set_ids(bounds, shingles)), pa.array(sizes), pack_points(points)],
                     ["set_id", "n", "point"])
 
     return docs.mapInArrow(count, "set_id long, n long, point binary").dropDuplicates(["set_id"])
@@ -218,8 +226,13 @@ def may_link(n: np.ndarray, m: np.ndarray, shared: np.ndarray) -> np.ndarray:
     return 100 * shared >= PERCENT * (n + m - shared)
 
 
-def as_points(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), "<u4").astype(np.int64).reshape(-1, GROUPS)
+def as_points(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    points = np.zeros((len(column), GROUPS), np.int64)
+    for point, packed in zip(points, column.to_pylist()):
+        counts = decompress(packed)
+        point[:] = np.frombuffer(counts, "u1" if len(counts) == GROUPS else "<u4")
+    return points
 
 
 def bounded_pairs(pairs: DataFrame, points: DataFrame) -> DataFrame:

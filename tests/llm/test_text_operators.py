@@ -334,3 +334,11 @@ def test_bpe_digests(docs):
         ids = encoding.encode_ordinary(row.text or "")
         expected.append((row.doc_id, len(ids), sha(" ".join(map(str, ids)).encode()), sha((row.text or "").encode())))
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+
+
+def test_points_of_texts_travel_packed():
+    counts = np.random.default_rng(1).poisson(1.4, (100, shingle_join.GROUPS))
+    counts[7, 3] = 70_000
+    packed = shingle_join.pack_points(counts)
+    assert (shingle_join.as_points(packed) == counts).all()
+    assert packed.nbytes / len(packed) < 150
