@@ -25,11 +25,13 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 def _kpi(spark: SparkSession, root: str, rank_table: str | None = None,
          kpi_from: dt.date = config.KPI_FROM, as_of: dt.date = config.AS_OF,
-         view_name: str | None = None) -> DataFrame:
+         view_name: str | None = None, only: str | None = None) -> DataFrame:
     """The KPI table; with ``rank_table`` the stored ranks are attached instead of being
-    recomputed from the facts."""
-    ranks = tables.read_table(spark, rank_table, tables.RANK_SCHEMA) if rank_table else None
-    return kpi_plans.kpi_daily(_wh(spark, root), kpi_from, as_of, ranks=ranks, view_name=view_name)
+    recomputed from the facts. ``only`` names the one rank that the job reads."""
+    wh = _wh(spark, root)
+    ranks = (tables.read_table(spark, rank_table, tables.RANK_SCHEMA) if rank_table
+             else ranking.rank_history(wh, as_of=as_of, only=only))
+    return kpi_plans.kpi_daily(wh, kpi_from, as_of, ranks=ranks, view_name=view_name)
 
 
 # --- ranks --------------------------------------------------------------------------------
@@ -94,8 +96,8 @@ def rank_coverage_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reports ------------------------------------------------------------------------------
 
-def _labelled(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
-    return reports.kpi_labelled(_kpi(spark, root, rank_table))
+def _labelled(spark: SparkSession, root: str, rank_table: str | None = None, only: str | None = None) -> DataFrame:
+    return reports.kpi_labelled(_kpi(spark, root, rank_table, only=only))
 
 
 def kpi_labelled(spark: SparkSession, root: str, salt: str = "") -> DataFrame:
@@ -115,7 +117,7 @@ def segment_totals(spark: SparkSession, root: str, rank_table: str | None = None
 
 def segment_rank_calls(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Segment x calls-rank cells with shares and rates."""
-    return reports.segment_rank_cells(_labelled(spark, root, rank_table), "calls")
+    return reports.segment_rank_cells(_labelled(spark, root, rank_table, "calls"), "calls")
 
 
 def segment_rank_contacted(spark: SparkSession, root: str,
@@ -126,7 +128,7 @@ def segment_rank_contacted(spark: SparkSession, root: str,
 
 def segment_baselines(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """Baseline SOV per call and orders per 100 calls per segment."""
-    return reports.segment_baselines(_labelled(spark, root, rank_table))
+    return reports.segment_baselines(_labelled(spark, root, rank_table, "calls"))
 
 
 def segment_language_baselines(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
@@ -274,13 +276,13 @@ def monthly_reslice(spark: SparkSession, root: str, month_from: str = "2024-07",
 def rank_monotonicity(spark: SparkSession, root: str, metric: str = "SOVperCall") -> DataFrame:
     """Does the metric rise strictly from R1 to R4 per segment?"""
     return diagnostics.rank_monotonicity(
-        reports.segment_rank_cells(_labelled(spark, root), "calls"), metric)
+        reports.segment_rank_cells(_labelled(spark, root, only="calls"), "calls"), metric)
 
 
 def acquisition_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Do acquisitions and orders per call order the ranks alike?"""
     return diagnostics.acquisition_agreement(
-        reports.segment_rank_cells(_labelled(spark, root), "calls"))
+        reports.segment_rank_cells(_labelled(spark, root, only="calls"), "calls"))
 
 
 def allocation_gap(spark: SparkSession, root: str, threshold: float = 10.0,

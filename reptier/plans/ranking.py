@@ -179,19 +179,20 @@ REPS_IN_RANGE = 65_536
 def rank_rows_by_category(wh: Warehouse, as_of: dt.date = config.AS_OF,
                           backfill_from: dt.date = config.BACKFILL_FROM,
                           window_days: int = config.WINDOW_DAYS, tiers: int = config.TIERS,
-                          sundays: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                          sundays: tuple[dt.date, dt.date] | None = None, only: str | None = None) -> DataFrame:
     """Ranked rows keyed by raw Category (before the canonical key is applied)."""
-    return rank_keys(rostered_keys(wh, as_of, backfill_from, window_days, sundays=sundays), tiers)
+    volumes = {name: None for rank, name in (("calls", "contacts"), ("contacted", "calls")) if rank == only}
+    return rank_keys(rostered_keys(wh, as_of, backfill_from, window_days, sundays=sundays), tiers, **volumes)
 
 
 def rank_keys(keys: DataFrame, tiers: int = config.TIERS, contacts: str | None = "NumOfContacted",
-              calls: str = "NumOfCalls", apart: Sequence[str] = ()) -> DataFrame:
+              calls: str | None = "NumOfCalls", apart: Sequence[str] = ()) -> DataFrame:
     """Both weighted tiers of rostered keys within their peer groups, by the volumes in the columns
-    ``contacts`` and ``calls``. Rows that differ in a column of ``apart`` are no peers. Without
-    ``contacts`` only the calls rank is added."""
-    by_contacts = [_tier("RankRegFromContacted", contacts, "RegFromContacted", "NumOfReg", 0.01)] if contacts else []
+    ``contacts`` and ``calls``. Rows that differ in a column of ``apart`` are no peers. Without one of
+    the volumes, its rank is not added."""
+    volumes = {"Contacted": contacts, "Calls": calls}
     return add_weighted_tiers(keys, [*PEER_GROUP, *apart], [
-        *by_contacts, _tier("RankRegFromCalls", calls, "RegFromCalls", "NumOfReg", 0.01)], tiers)
+        _tier(f"RankRegFrom{name}", volume, f"RegFrom{name}", "NumOfReg", 0.01) for name, volume in volumes.items() if volume], tiers)
 
 
 def _tier(out: str, weight: str, score: str, tie: str, step: float) -> tuple:
@@ -208,19 +209,21 @@ def rank_history(wh: Warehouse, as_of: dt.date = config.AS_OF,
                  backfill_from: dt.date = config.BACKFILL_FROM,
                  window_days: int = config.WINDOW_DAYS, tiers: int = config.TIERS,
                  segment_keys: dict[str, int] | None = None,
-                 sundays: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                 sundays: tuple[dt.date, dt.date] | None = None, only: str | None = None) -> DataFrame:
     """The rank table: one row per snapshot Sunday, rostered rep, category and language.
 
     The category is stored as its canonical segment key; every other category becomes -1,
-    so two unmapped categories of one rep and language give two rows with key -1.
+    so two unmapped categories of one rep and language give two rows with key -1. For jobs that read
+    one rank, ``only`` 'calls' or 'contacted' leaves the other NULL: each rank sorts all rows.
     """
-    ranked = rank_rows_by_category(wh, as_of, backfill_from, window_days, tiers, sundays)
+    ranked = rank_rows_by_category(wh, as_of, backfill_from, window_days, tiers, sundays, only)
     return to_rank_table(ranked, segment_keys)
 
 
 def to_rank_table(ranked: DataFrame, segment_keys: dict[str, int] | None = None) -> DataFrame:
     """Map the category to its canonical key and keep the rank table columns."""
-    return ranked.withColumn("gk_semester", canonical_key("Category", segment_keys)) \
+    absent = {c: F.lit(None).cast("int") for c in ("RankRegFromContacted", "RankRegFromCalls") if c not in ranked.columns}
+    return ranked.withColumns({"gk_semester": canonical_key("Category", segment_keys), **absent}) \
         .select(*RANK_COLUMNS)
 
 

@@ -83,3 +83,9 @@ def test_cells_are_computed_once(spark):
     assert "Join" not in _plan(rising) + _plan(agreeing)
     assert sorted(map(tuple, rising.collect())) == [("a", True, "R4", 3.0), ("b", False, "R1", None), ("c", True, None, None)]
     assert sorted(map(tuple, agreeing.collect())) == [("a", 2, True), ("b", 2, False), ("c", 0, True)]
+
+
+def test_reports_on_one_rank_do_not_compute_the_other(spark, sf0001):
+    for job, read, unread in ((jobs.segment_rank_calls, "RegFromCalls", "RegFromContacted"),):
+        text = _plan(job(spark, sf0001))
+        assert read in text and unread not in text
