@@ -123,7 +123,7 @@ def segment_rank_calls(spark: SparkSession, root: str, rank_table: str | None =
 def segment_rank_contacted(spark: SparkSession, root: str,
                            rank_table: str | None = None) -> DataFrame:
     """Segment x contacts-rank cells with shares and rates."""
-    return reports.segment_rank_cells(_labelled(spark, root, rank_table), "contacted")
+    return reports.segment_rank_cells(_labelled(spark, root, rank_table, "contacted"), "contacted")
 
 
 def segment_baselines(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:

@@ -86,6 +86,7 @@ def test_cells_are_computed_once(spark):
 
 
 def test_reports_on_one_rank_do_not_compute_the_other(spark, sf0001):
-    for job, read, unread in ((jobs.segment_rank_calls, "RegFromCalls", "RegFromContacted"),):
+    for job, read, unread in ((jobs.segment_rank_calls, "RegFromCalls", "RegFromContacted"),
+                              (jobs.segment_rank_contacted, "RegFromContacted", "RegFromCalls")):
         text = _plan(job(spark, sf0001))
         assert read in text and unread not in text
