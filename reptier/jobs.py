@@ -334,7 +334,7 @@ def allocation_plan(spark: SparkSession, root: str) -> DataFrame:
 def concentration_caps(spark: SparkSession, root: str, rank_cap: float = 40.0,
                        rep_cap: float = 15.0, margin: float = 50.0) -> DataFrame:
     """Cells and reps over the concentration caps without the efficiency to justify it."""
-    labelled = _labelled(spark, root)
+    labelled = _labelled(spark, root, only="calls")
     return diagnostics.concentration_caps(reports.segment_rank_cells(labelled, "calls"),
                                           reports.rep_scorecard(labelled), rank_cap, rep_cap,
                                           margin)
