@@ -290,7 +290,7 @@ def allocation_gap(spark: SparkSession, root: str, threshold: float = 10.0,
     """SOV share minus call share per segment and rank, flagged."""
     _, label = reports._rank_columns(rank_type)
     return diagnostics.allocation_gap(
-        reports.segment_rank_cells(_labelled(spark, root), rank_type), threshold, label)
+        reports.segment_rank_cells(_labelled(spark, root, only=rank_type), rank_type), threshold, label)
 
 
 def high_potential_reps(spark: SparkSession, root: str, lift: float = 20.0,
