@@ -344,7 +344,7 @@ def under_tested(spark: SparkSession, root: str, min_rank_share: float = 5.0,
                  min_contacts: int = 30) -> DataFrame:
     """Ranks with too small a call share and rank rows with too few contacts."""
     wh = _wh(spark, root)
-    ranks = ranking.rank_history(wh)
+    ranks = ranking.rank_history(wh, only="calls")
     labelled = reports.kpi_labelled(kpi_plans.kpi_daily(wh, ranks=ranks))
     return diagnostics.under_tested(reports.segment_rank_cells(labelled, "calls"), ranks,
                                     min_rank_share, min_contacts)
