@@ -180,7 +180,7 @@ def pseudonym_collisions(spark: SparkSession, root: str) -> DataFrame:
 def segment_language_rank_calls(spark: SparkSession, root: str,
                                 rank_table: str | None = None) -> DataFrame:
     """Segment x language x calls-rank cells."""
-    return reports.segment_language_rank_calls(_labelled(spark, root, rank_table))
+    return reports.segment_language_rank_calls(_labelled(spark, root, rank_table, "calls"))
 
 
 def segment_language_totals(spark: SparkSession, root: str,
