@@ -263,7 +263,7 @@ def segment_comparison(spark: SparkSession, root: str, rank_table: str | None =
 
 def rank_efficiency(spark: SparkSession, root: str, rank_type: str = "calls") -> DataFrame:
     """Efficiency per rank pooled over segments."""
-    return diagnostics.rank_efficiency(_labelled(spark, root), rank_type)
+    return diagnostics.rank_efficiency(_labelled(spark, root, only=rank_type), rank_type)
 
 
 def monthly_reslice(spark: SparkSession, root: str, month_from: str = "2024-07",
