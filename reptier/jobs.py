@@ -133,7 +133,7 @@ def segment_baselines(spark: SparkSession, root: str, rank_table: str | None = N
 
 def segment_language_baselines(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
     """The same baselines per segment and language, for lifts over peers who speak the language."""
-    return reports.segment_baselines(_labelled(spark, root, rank_table), by_language=True)
+    return reports.segment_baselines(_labelled(spark, root, rank_table, "calls"), by_language=True)
 
 
 def rep_scorecard(spark: SparkSession, root: str, rank_table: str | None = None) -> DataFrame:
