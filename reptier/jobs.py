@@ -353,7 +353,7 @@ def under_tested(spark: SparkSession, root: str, min_rank_share: float = 5.0,
 def shift_value(spark: SparkSession, root: str, from_rank: str = "R1", to_rank: str = "R4",
                 calls: float = 1000) -> DataFrame:
     """Extra SOV from moving calls between ranks per segment."""
-    return diagnostics.shift_value(reports.segment_rank_cells(_labelled(spark, root), "calls"),
+    return diagnostics.shift_value(reports.segment_rank_cells(_labelled(spark, root, only="calls"), "calls"),
                                    from_rank, to_rank, calls)
 
 
