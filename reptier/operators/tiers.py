@@ -53,9 +53,11 @@ def add_running_sums(df: DataFrame, group: Sequence[str], specs: Sequence[tuple[
     reached = F.sum("_weight").over(one_spec.orderBy("_stretch.range").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     weights = sums.select("_stretch", (reached - F.col("_weight")).alias("_before"), F.sum("_weight").over(one_spec).alias("_total"))
 
+    # The number of tasks is fixed: these rows compress so well that few tasks would get them all to sort.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for (out, weight, order, _), stretch in zip(specs, stretches):
         inside = Window.partitionBy("_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        df = (df.withColumn("_stretch", stretch).withColumn(out, F.sum(weight).over(inside))
+        df = (df.withColumn("_stretch", stretch).repartition(tasks, "_stretch").withColumn(out, F.sum(weight).over(inside))
               .join(weights, "_stretch")
               .withColumn(out, F.struct((F.col("_before") + F.col(out)).alias("running"), F.col("_total").alias("total")))
               .drop("_stretch", "_before", "_total"))

@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from reptier import jobs
+from reptier.operators.tiers import add_weighted_tiers
 from reptier.operators.trailing import fan_out, window_sums
 from reptier.plans import diagnostics
 
@@ -90,3 +91,9 @@ def test_reports_on_one_rank_do_not_compute_the_other(spark, sf0001):
                               (jobs.segment_rank_contacted, "RegFromContacted", "RegFromCalls")):
         text = _plan(job(spark, sf0001))
         assert read in text and unread not in text
+
+
+def test_stretches_are_sorted_in_a_fixed_number_of_tasks(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 10).alias("score"), F.lit(1).alias("weight"), F.lit("a").alias("peers"))
+    text = _plan(add_weighted_tiers(rows, ["peers"], [("tier", "weight", ["score", "id"])]))
+    assert "REPARTITION_BY_NUM" in text.split("Window", 1)[1].split("Join", 1)[0]
