@@ -14,7 +14,7 @@ is rejected when its perplexity lies above nearly all trusted texts in its langu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +50,8 @@ ADDED_WORDS = 15
 #: Trusted texts that a language needs for a limit of its own.
 LEAST_TRUSTED = 50
 
+Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 CAPITALS, DIGITS = byte_set([(0x41, 0x5A)]), byte_set([(0x30, 0x39)])
 SIGNS = byte_set([(0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E)])
 
@@ -148,9 +150,14 @@ def word_codes(words: Words, frequent: np.ndarray) -> np.ndarray:
     return np.where(again, REPEATED, shape).astype(np.uint16)
 
 
-def encode_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, lang, half, block, codes): two bytes for each word of the text. Even blocks hold
-    texts of half 0, and odd ones those of half 1."""
+def with_halves(docs: DataFrame) -> DataFrame:
+    """(doc_id, lang, half, text) of every document."""
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
+    return docs.select("doc_id", "lang", half, F.coalesce("text", F.lit("")).alias("text"))
+
+
+def encoder(frequent: np.ndarray) -> Encoder:
+    """What turns the rows of :func:`with_halves` into those of :func:`encode_texts`."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId() << 32
         total = [0, 0]
@@ -169,16 +176,22 @@ def encode_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], batch["half"], pa.array(block), pa.array(codes, pa.binary())],
                                              ["doc_id", "lang", "half", "block", "codes"])
 
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half")
-    texts = docs.select("doc_id", "lang", half, F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, lang string, half int, block long, codes binary")
+    return encode
+
+
+def encode_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """(doc_id, lang, half, block, codes): two bytes for each word of the text. Even blocks hold
+    texts of half 0, and odd ones those of half 1."""
+    return with_halves(docs).mapInArrow(encoder(frequent), "doc_id long, lang string, half int, block long, codes binary")
 
 
 def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """(pairs, number of pairs of each text); a text has one more pair than words. Repeated words
     are no context for others, or else one repetition would excuse the next."""
-    codes = np.frombuffer(b"".join(b"\0\0" + x + b"\1\0" for x in texts), "<u2").astype(np.int64)
-    pairs = np.where(codes[:-1] == REPEATED, 0, codes[:-1]) * CODES + codes[1:]
+    codes = np.frombuffer(b"".join(b"\0\0" + x + b"\1\0" for x in texts), "<u2")
+    pairs = np.where(codes[:-1] == REPEATED, np.uint16(0), codes[:-1]).astype(np.uint32)
+    pairs *= np.uint32(CODES)
+    pairs += codes[1:]
     lengths = np.array([len(x) // 2 + 1 for x in texts])
     between = np.cumsum(lengths + 1)[:-1] - 1
     return np.delete(pairs, between), lengths
@@ -188,15 +201,18 @@ def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 PACKED = "pairs binary, n0 binary, n1 binary"
 
 
-def count_pairs(texts: DataFrame, shards: int = 1) -> DataFrame:
-    """(pair, n0, n1): how often each pair stands in the texts of half 0 and of half 1."""
+def count_pairs(texts: DataFrame, shards: int = 1, encode: Encoder = iter) -> DataFrame:
+    """(pair, n0, n1): how often each pair stands in the texts of half 0 and of half 1. Texts without
+    codes are encoded by ``encode`` where they are counted; as a step before, that would take a second
+    Python worker for each core, and workers keep their memory."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in encode(batches):
             if len(batch):
                 pairs, lengths = word_pairs(batch["codes"].to_pylist())
                 second = np.repeat(batch["half"].to_numpy(), lengths).astype(np.int64)
                 found, counts = added_up(pairs, 1 - second, second)
+                found = found.astype(np.int64)
                 yield pa.RecordBatch.from_pylist([{"shard": shard, "pairs": pack_ordered(found[at]), "n0": pack(counts[0][at]),
                                                    "n1": pack(counts[1][at])} for shard, at in by_shard(found, shards)])
 
@@ -205,7 +221,7 @@ def count_pairs(texts: DataFrame, shards: int = 1) -> DataFrame:
         pairs, counts = added_up(np.concatenate([np.cumsum(x) for x in columns[0]]), *map(np.concatenate, columns[1:]))
         return pa.table({"pair": pairs, "n0": counts[0], "n1": counts[1]})
 
-    return (texts.select("half", "codes").mapInArrow(count, f"shard long, {PACKED}")
+    return (texts.mapInArrow(count, f"shard long, {PACKED}")
             .groupBy("shard").applyInArrow(merge, "pair long, n0 long, n1 long"))
 
 
@@ -261,7 +277,7 @@ def text_costs(texts: DataFrame, pairs: DataFrame, shards: int = 1) -> DataFrame
     models = texts.sparkSession.sparkContext.broadcast((smoothing(pairs, "n0"), smoothing(pairs, "n1")))
 
     def ask(block: pa.Table) -> pa.Table:
-        asked = np.unique(word_pairs(block["codes"].to_pylist())[0])
+        asked = np.unique(word_pairs(block["codes"].to_pylist())[0]).astype(np.int64)
         rows = [(block["block"][0].as_py(), shard, pack_ordered(asked[at])) for shard, at in by_shard(asked, shards)]
         return pa.table(dict(zip(("block", "shard", "asked"), map(list, zip(*rows)))))
 
@@ -291,7 +307,8 @@ def text_costs(texts: DataFrame, pairs: DataFrame, shards: int = 1) -> DataFrame
         places, counts = dict(by_shard(asked, shards)), np.zeros(len(asked), np.int64)
         for shard, numbers in zip(answers["shard"].to_pylist(), answers["n"]):
             counts[places[shard]] = unpack(numbers)
-        bits = models.value[1 - block["half"][0].as_py()].bits(found, counts[at])
+        # A pair costs the same wherever it stands, so the costs are found once for each.
+        bits = models.value[1 - block["half"][0].as_py()].bits(asked.astype(np.int64), counts)[at]
         starts = np.cumsum(lengths) - lengths
         new = np.add.reduceat((found % CODES != REPEATED).astype(np.int64), starts)
         return pa.table({"doc_id": block["doc_id"], "lang": block["lang"], "bits": np.add.reduceat(bits, starts), "words": new})
@@ -317,7 +334,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_
     shards, folder = shard_count(docs), new_folder(spark, "word-pairs")
     frequent = frequent_words(docs, shards=shards)
     trusted = broadcast_up_to(trusted.select("doc_id").distinct(), BROADCAST_ROWS)
-    count_pairs(encode_texts(docs.join(trusted, "doc_id", "left_semi"), frequent), shards).write.parquet(folder)
+    count_pairs(with_halves(docs.join(trusted, "doc_id", "left_semi")), shards, encoder(frequent)).write.parquet(folder)
     costs = saved(text_costs(encode_texts(docs, frequent), spark.read.parquet(folder), shards))
     known = costs.join(trusted, "doc_id", "left_semi")
     mean_bits = known.agg(F.sum("bits") / F.sum("words")).first()[0] or 0.0

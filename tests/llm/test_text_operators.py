@@ -293,6 +293,18 @@ def test_pair_counts_join_does_not_change_costs(spark, sf001):
         assert np.isclose(costs[row["doc_id"]]["bits"], bits.sum())
 
 
+def test_word_pairs_are_counted_where_texts_are_encoded(spark, monkeypatch):
+    """One Python step encodes and counts, so that no core needs two workers; the counts are the same."""
+    docs = spark.createDataFrame([(i, f"some words that all hold and word{i % 3} again again", "en") for i in range(40)],
+                                 "doc_id long, text string, lang string")
+    counted, count_pairs = [], quality_model.count_pairs
+    monkeypatch.setattr(quality_model, "count_pairs", lambda *given: counted.append(count_pairs(*given)) or counted[-1])
+    quality_model.score_quality(docs, docs.select("doc_id"))
+    assert counted[0]._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    encoded = quality_model.encode_texts(docs, quality_model.frequent_words(docs))
+    assert sorted(counted[0].collect()) == sorted(count_pairs(encoded).collect())
+
+
 def test_quality_on_held_out_texts(spark, sf001):
     """Documents labelled bad are rejected and good ones kept, when half of the good ones train."""
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
