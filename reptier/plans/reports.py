@@ -174,12 +174,12 @@ MONTHLY_MEASURES = ["Calls", "Contacted", "Orders", "Acquisitions", "SOV", "Upsa
 def monthly_facts(labelled: DataFrame, by_language: bool = False,
                   segments: Sequence[str] | None = None,
                   languages: Sequence[str] | None = None,
-                  revenue_col: str = "ActualStatCRMCourseSOV") -> DataFrame:
+                  revenue_col: str = "ActualStatCRMCourseSOV", also: Sequence[Column] = ()) -> DataFrame:
     """Monthly rollup by segment[, language], pseudonym and both rank labels.
 
     Reps sharing a pseudonym are merged, as a published rollup would merge them. SOV is the
     actual revenue by default (``revenue_col`` picks the other definition, StatSOVCRM).
-    ``segments``/``languages`` restrict to a scope (exact names).
+    ``segments``/``languages`` restrict to a scope (exact names). ``also`` adds further aggregates.
     """
     rows = labelled
     keys = ["Month", "SemesterCategory"]
@@ -195,7 +195,7 @@ def monthly_facts(labelled: DataFrame, by_language: bool = False,
         F.sum("Calls").alias("Calls"), F.sum("Contacted").alias("Contacted"),
         F.sum("Orders").alias("Orders"), F.sum("Acquisitions").alias("Acquisitions"),
         F.round(_money(revenue_col), 2).alias("SOV"),
-        F.round(_money("UpsalesAmount"), 2).alias("Upsales"))
+        F.round(_money("UpsalesAmount"), 2).alias("Upsales"), *also)
 
 
 def export_metadata(labelled: DataFrame, facts: DataFrame,

@@ -42,7 +42,7 @@ def rank_backfill(wh: Warehouse, table_path: str, as_of: dt.date = config.AS_OF,
     table continues from here. Returns the stored rows.
     """
     spark = wh.spark
-    _, newest = _touched(_new_rows(wh, RANK_FACTS, None))
+    _, _, newest = _touched(_new_rows(wh, RANK_FACTS, None))
     ranks = tables.materialise(ranking.rank_history(wh, as_of=as_of))
     tables.write_replacing(ranks.where(F.col("MainLanguageID").isNotNull()), table_path, "Date",
                            RANK_SORT)
@@ -65,9 +65,7 @@ def rank_weekly_refresh(wh: Warehouse, table_path: str, from_sunday: dt.date | N
     hi = min(last, dates.sunday_on_or_before(to_sunday or last))
     if lo > hi:
         return wh.spark.createDataFrame([], tables.RANK_SCHEMA)
-    ranks = tables.materialise(
-        ranking.rank_history(wh, as_of=as_of, sundays=(lo, hi))
-        .where(F.col("MainLanguageID").isNotNull()))
+    ranks = ranking.rank_history(wh, as_of=as_of, sundays=(lo, hi)).where(F.col("MainLanguageID").isNotNull())
     tables.write_partitions(ranks, table_path, "Date", _sundays(lo, hi), tables.RANK_SCHEMA,
                             RANK_SORT)
     return tables.read_table(wh.spark, table_path, tables.RANK_SCHEMA) \
@@ -80,16 +78,15 @@ def _new_rows(wh: Warehouse, facts: tuple[str, ...], watermark: dt.datetime | No
         df = wh.table(name)
         if watermark is not None:
             df = df.where(F.col("LoadedAt") > moment(watermark))
-        parts.append(df.select(day_of("Date").alias("day"), "LoadedAt"))
+        parts.append(df.select(day_of("Date").alias("day"), "LoadedAt", F.lit(name in RANK_FACTS).alias("ranked")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _touched(new_rows: DataFrame) -> tuple[list[dt.date], dt.datetime | None]:
-    """Distinct days of the new rows (bounded by the calendar) and their greatest load time."""
-    days = new_rows.groupBy("day").agg(F.max("LoadedAt").alias("m")).collect()
-    if not days:
-        return [], None
-    return [r["day"] for r in days], max(r["m"] for r in days)
+def _touched(new_rows: DataFrame) -> tuple[list[dt.date], list[dt.date], dt.datetime | None]:
+    """Distinct days of the new rows (bounded by the calendar), those of them with rows that count for
+    ranks, and the greatest load time."""
+    days = new_rows.groupBy("day").agg(F.max("LoadedAt").alias("m"), F.bool_or("ranked").alias("ranked")).collect()
+    return [r["day"] for r in days], [r["day"] for r in days if r["ranked"]], max((r["m"] for r in days), default=None)
 
 
 def _sundays_holding(days: list[dt.date], first: dt.date, last: dt.date,
@@ -132,14 +129,13 @@ def rank_incremental_refresh(wh: Warehouse, table_path: str, state_path: str | N
     spark = wh.spark
     state_path = state_path or f"{table_path.rstrip('/')}_watermark"
     watermark, ranked_until = tables.latest_watermark(spark, state_path)
-    days, newest = _touched(_new_rows(wh, RANK_FACTS, watermark))
+    days, _, newest = _touched(_new_rows(wh, RANK_FACTS, watermark))
     first, last = dates.snapshot_range(as_of)
     unseen = first if ranked_until is None else dates.snapshot_range(ranked_until)[1] + dt.timedelta(days=7)
     sundays = sorted({*_sundays_holding(days, first, last), *_sundays(max(first, unseen), last)})
     empty = spark.createDataFrame([], "Date date, rank_rows bigint")
     if sundays:
-        ranks = tables.materialise(
-            _ranks_for(wh, sundays, as_of).where(F.col("MainLanguageID").isNotNull()))
+        ranks = _ranks_for(wh, sundays, as_of).where(F.col("MainLanguageID").isNotNull())
         tables.write_partitions(ranks, table_path, "Date", sundays, tables.RANK_SCHEMA, RANK_SORT)
     tables.record_watermark(spark, state_path, newest or watermark, as_of)
     if not sundays:
@@ -189,9 +185,8 @@ def kpi_incremental_refresh(wh: Warehouse, table_path: str, state_path: str | No
     spark = wh.spark
     state_path = state_path or f"{table_path.rstrip('/')}_watermark"
     watermark, closed_until = tables.latest_watermark(spark, state_path)
-    days, newest = _touched(_new_rows(wh, ALL_FACTS, watermark))
+    days, rank_days, newest = _touched(_new_rows(wh, ALL_FACTS, watermark))
     empty = spark.createDataFrame([], "Date date, kpi_rows bigint")
-    rank_days, _ = _touched(_new_rows(wh, RANK_FACTS, watermark))
     first, last = dates.snapshot_range(as_of)
     open_days = (as_of - closed_until).days if closed_until else 0
     touched = {*days, *(closed_until + dt.timedelta(days=i) for i in range(open_days))}
@@ -203,8 +198,7 @@ def kpi_incremental_refresh(wh: Warehouse, table_path: str, state_path: str | No
         ranks = (tables.read_table(spark, rank_table, tables.RANK_SCHEMA).where(F.col("Date").isin(weeks)) if rank_table
                  else _ranks_for(wh, weeks, as_of))
         days_of_weeks = kpi_plans.kpi_daily(wh, min(touched), max(touched) + dt.timedelta(days=1), ranks=ranks, view_name=None)
-        kpi = tables.materialise(days_of_weeks.where(F.col("Date").isin(touched)))
-        tables.write_partitions(kpi, table_path, "Date", touched, tables.KPI_SCHEMA,
+        tables.write_partitions(days_of_weeks.where(F.col("Date").isin(touched)), table_path, "Date", touched, tables.KPI_SCHEMA,
                                 ["SemesterCategory", "LanguageName", "EmployeeID"])
     tables.record_watermark(spark, state_path, newest or watermark, as_of)
     if not touched:
@@ -307,18 +301,20 @@ def compact_export(labelled: DataFrame, out_dir: str,
     """Write the monthly facts with short keys and the metadata record as JSON.
 
     ``labelled`` holds the rows to publish; if they are a part of all rows, ``scope`` names that
-    part in the metadata. Returns the fact records read back from the files.
+    part in the metadata. They are read once: each fact keeps its first and last day for the metadata.
+    Returns the fact records read back from the files.
     """
     spark = labelled.sparkSession
-    labelled = tables.materialise(labelled)
-    facts = tables.materialise(reports.monthly_facts(labelled, by_language=by_language))
+    days = F.array(F.min("Date"), F.max("Date")).alias("days")
+    dated = tables.materialise(reports.monthly_facts(labelled, by_language=by_language, also=[days]))
+    facts = dated.drop("days")
     keys = [(src, key) for src, key in COMPACT_KEYS if src in facts.columns]
     compact = facts.select(*[(F.round(F.col(src), 2) if key in ("v", "u") else
                               F.col(src).cast("bigint") if key in ("c", "ct", "o", "a")
                               else F.col(src)).alias(key) for src, key in keys])
     out = out_dir.rstrip("/")
     compact.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/facts")
-    metadata = reports.export_metadata(labelled, facts, generated_at)
+    metadata = reports.export_metadata(dated.withColumn("Date", F.explode("days")), facts, generated_at)
     if scope:
         metadata = metadata.withColumn("Scope", F.lit(scope))
     metadata.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/meta")

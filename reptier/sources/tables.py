@@ -95,19 +95,27 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, values: Itera
     """Replace the partitions ``values`` of the table at ``path`` with the rows of ``df``.
 
     Partitions outside ``values`` are left as they are. A value with no rows in ``df`` is
-    overwritten with an empty partition, so a date that lost all its rows reads as empty.
+    overwritten with an empty partition, so a date that lost all its rows reads as empty. As the
+    new files tell which values have rows, ``df`` is computed once and need not be materialised,
+    unless it reads the table itself.
     """
     spark = df.sparkSession
     values = sorted(set(values))
+    before = _files(spark, path, schema)
     (df.repartition(partition_col).sortWithinPartitions(partition_col, *sort_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-    present = {r[0] for r in df.select(partition_col).distinct().collect()}
+    written = {file.rsplit("/", 2)[-2] for file in _files(spark, path, schema) - before}
     data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
     for value in values:
-        if value not in present:
-            spark.createDataFrame([], data_schema).write.mode("overwrite") \
-                .parquet(f"{path}/{partition_col}={value.isoformat()}")
+        partition = f"{partition_col}={value.isoformat()}"
+        if partition not in written:
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{partition}")
+
+
+def _files(spark: SparkSession, path: str, schema: T.StructType) -> set[str]:
+    """The data files of a stored table, none before it is first written. Every write names its own."""
+    return set(spark.read.schema(schema).parquet(path).inputFiles()) if table_exists(spark, path) else set()
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -208,3 +208,23 @@ def test_reports_from_the_stored_rank_table(spark, sf0001, tmp_path):
     storage.rank_backfill(Warehouse(spark, sf0001), table)
     assert_same_rows(_pdf(jobs.rep_scorecard(spark, sf0001, rank_table=table)),
                      _pdf(jobs.rep_scorecard(spark, sf0001)))
+
+
+def test_partitions_are_replaced_in_one_pass(spark, tmp_path):
+    """The rows are computed once, and a day that lost its rows is emptied all the same."""
+    schema, path, computed = "n long, Date date", f"{tmp_path}/table", spark.sparkContext.accumulator(0)
+    days = [dt.date(2025, 1, day) for day in (5, 12, 19)]
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    def replace(rows, values):
+        df = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+        tables.write_partitions(df, path, "Date", values, df.schema)
+        return sorted(map(tuple, tables.read_table(spark, path, df.schema).collect()))
+    assert replace([(1, days[0]), (2, days[1]), (3, days[2])], days) == [(1, days[0]), (2, days[1]), (3, days[2])]
+    assert replace([(4, days[1])], days[:2]) == [(3, days[2]), (4, days[1])]
+    assert replace([], days[1:]) == []
+    assert computed.value == 4
